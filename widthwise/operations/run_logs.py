@@ -41,8 +41,9 @@ def _first_time(words: str) -> str:
 
 def time_runs(logs: DataFrame) -> DataFrame:
     """One row per run with its start, the milliseconds that each stage took and its outcome."""
+    # Subtraction, unlike timestampdiff, does not pass through the session's time zone.
     durations = [
-        f"timestampdiff(MILLISECOND, {_first_time(begin)}, {_first_time(end)}) AS {name}"
+        f"({_first_time(end)} - {_first_time(begin)}) DIV INTERVAL '0.001' SECOND AS {name}"
         for name, (begin, end) in STAGES.items()
     ]
     outcome = """CASE WHEN bool_or(log_level = 'ERROR') THEN 'failed'
