@@ -1,12 +1,15 @@
 import os
+import shutil
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
-from tests.support import session_settings
+from tests.support import session_settings, write_table
 from widthwise.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from widthwise.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +40,17 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, odd_dir) -> str:
+    """Layouts and configurations, but no data."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    for name in ("layout_files", "run_configs"):
+        shutil.copy(Path(odd_dir) / f"{name}.parquet", folder)
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Settings under which small tables take the paths meant for large ones, far from UTC."""

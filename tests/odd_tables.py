@@ -80,10 +80,10 @@ UNSOUND = [
     layout_json([{"position": 1, "length": 1}]),
 ]
 
-ODD_TEXTS = ["", "\t", " ", " x", 'a"b\\', "é", "😀", "\x01\x1f", "usa", "0042", "null"]
+ODD_TEXTS = ["", "\t", " ", " x", 'a"b\\', "é", "😀", "\x01\x1f", "usa", "0042", "555-12 3456", "null"]
 ODD_DATES = [
     *("", "2023-02-29", "2024-02-29", "0000-02-29", "0001-01-01", "1582-10-10", "9999-12-31"),
-    *("2021-3-4", "2021/03/04", "２０２１-03-04", "2031-01-01", "1880-01-01"),
+    *("03/04/2021", "13/04/2021", "20210304", "2021-3-4", "2021/03/04", "２０２１-03-04", "2031-01-01", "1880-01-01"),
 ]
 NAMES = ["Anna", "ANNA", "Ana", "Annie", "Zoë", "ZOË", "Bo", "Maximilianus-X", "𝒜nna"]
 ROSTER_DATES = [date(2024, month, day) for month, day in ((1, 1), (2, 1), (2, 15), (4, 1), (6, 1))]
@@ -186,7 +186,8 @@ def _deliveries(make: _Maker) -> tuple[list[dict], list[dict]]:
         sender = make.hot("large", make.choice(["small", "Small", "", "ünï/=%"]))
         layout_id = make.choice([1, 1, 1, 1, 2, 3, 4, 5, 16, 99, None])
         numbers = [make.hot(0, make.randrange(40)) for _ in range(make.choice([0, 3, 10, 25]))]
-        texts = [make.line(layout_id, number) for number in numbers]
+        written_in = make.sometimes(0.1, [1], layout_id)
+        texts = [make.line(written_in, number) for number in numbers]
         texts += texts[:1]
         if sender in last_texts and make.random() < 1 / 3:
             layout_id, earlier = last_texts[sender]
@@ -220,6 +221,10 @@ def _deliveries(make: _Maker) -> tuple[list[dict], list[dict]]:
             line = {"layout_id": 1, "file_date": file_date, "line_text": line_for(ROSTER, values)}
             arrival = {"line_id": len(lines) + 1, "received_at": make.choice(ARRIVALS)}
             lines.append({**lines[0], **line, **arrival})
+    # A file that is clean under another layout than the one it names.
+    for number in range(4):
+        line = {"file_id": 200, "layout_id": 3, "line_text": line_for(ROSTER, make.member(number, 0))}
+        lines.append({**lines[0], **line, "line_id": len(lines) + 1})
     return files, make.sample(lines, len(lines))
 
 

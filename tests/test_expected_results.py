@@ -2,15 +2,12 @@
 
 import importlib
 import pkgutil
-import shutil
 from collections.abc import Callable
-from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, write_table
+from tests.support import assert_matches_sql
 from widthwise.expected import PACKAGE, expected_sql
-from widthwise.sources.tables import SCHEMAS
 
 STATEMENTS = sorted(f"{path.parent.name}/{path.stem}" for path in PACKAGE.glob("*/*.sql"))
 
@@ -25,17 +22,6 @@ def job_for(statement: str) -> Callable:
     raise LookupError(f"no job for {statement}.sql")
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory, odd_dir) -> str:
-    """Layouts and configurations, but no data."""
-    folder = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
-        write_table(folder, name, [])
-    for name in ("layout_files", "run_configs"):
-        shutil.copy(Path(odd_dir) / f"{name}.parquet", folder)
-    return str(folder)
-
-
 @pytest.mark.parametrize("statement", STATEMENTS)
 def test_on_sample_data(spark, sample_dir, statement):
     result = job_for(statement)(spark, sample_dir)

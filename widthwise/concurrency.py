@@ -1,11 +1,11 @@
-"""Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+"""Keep the cluster busy when jobs or inputs are small."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_JOBS_AT_ONCE = 8
 
@@ -17,3 +17,14 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def spread(scan: DataFrame, *ids: str) -> DataFrame:
+    """Share rows out among all cores, but only if their files would leave most cores idle.
+
+    That is so for small or unsplittable files, whose lines cost far more to check than to shuffle.
+    A large input is returned as it is. ``scan`` must not hold a shuffle or a join, which counting
+    its splits would run.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *ids) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -4,7 +4,7 @@ Spark's JSON readers stop after the first value and ignore what follows. Both fu
 embed the text in an outer object whose last key is reached only if nothing else is in between.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widthwise.functions.text import quoted
@@ -24,9 +24,10 @@ def json_object(column: str) -> Column:
     return F.expr(f"IF({is_object} AND {is_closed}, try_variant_get({outer}, '$.body'), NULL)")
 
 
-def flat_object(column: str) -> Column:
-    """The object as a map of strings; null for any other text."""
+def with_flat_object(table: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the object in ``column`` as a map of strings; null for any other text."""
     schema = "body MAP<STRING, STRING>, closed BOOLEAN, _corrupt_record STRING"
-    outer = F.array(F.from_json(F.expr(_embedded(column)), schema, STRICT_JSON))
-    intact = F.filter(outer, lambda parsed: parsed["closed"] & parsed["_corrupt_record"].isNull())
-    return F.get(intact, 0)["body"]
+    # Exploding a one-element array keeps later filters from parsing the text again.
+    outer = F.explode(F.array(F.from_json(F.expr(_embedded(column)), schema, STRICT_JSON)))
+    body = "IF(_outer.closed AND _outer._corrupt_record IS NULL, _outer.body, NULL)"
+    return table.withColumn("_outer", outer).selectExpr("* EXCEPT (_outer)", f"{body} AS {name}")

@@ -45,8 +45,9 @@ def _close_names(names: DataFrame) -> DataFrame:
     )
     key = ["date_of_birth", "signature"]
     left, right = (signed.selectExpr(*key, f"struct(name, blocks) AS {side}") for side in "ab")
+    # Spark's size estimate overlooks the explode, and could otherwise choose to broadcast a side.
     return (
-        left.join(right.hint("shuffle_hash"), key)
+        left.join(right.hint("merge"), key)
         .where("a.name < b.name")
         .selectExpr("*", f"levenshtein(a.name, b.name, {MAX_EDITS}) AS edit_distance")
         .where("edit_distance >= 0")

@@ -72,7 +72,7 @@ def predict_departures(periods: DataFrame, root: str, day: date = PREDICTION_DAY
     The ``model``, the ``scores`` and their ``quality`` against that outcome are stored under ``root``.
     """
     snapshots = yearly_snapshots(periods, day)
-    model = CategoricalModel.train(snapshots, FEATURES, "left", shrinkage=10.0)
+    model = CategoricalModel.train(snapshots, FEATURES, "left", shrinkage=100.0)
 
     stayers = periods.where(f"{_years_after(day, 1)} BETWEEN first_day AND last_day")
     outcomes = (

@@ -6,8 +6,8 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +62,9 @@ class CategoricalModel:
         training = patterns.unionByName(prior, allowMissingColumns=True).select(
             "label", "examples", array_to_vector(F.expr(f"array({indicators})")).alias("features")
         )
-        fit = LogisticRegression(
-            weightCol="examples", regParam=shrinkage / total, standardization=False, tol=1e-4
+        # With this few weights, reweighted least squares needs a fraction of L-BFGS's passes.
+        fit = GeneralizedLinearRegression(
+            family="binomial", weightCol="examples", regParam=shrinkage / total, tol=1e-2
         ).fit(training)
         return cls(fit.intercept, dict(zip(values, map(float, fit.coefficients))))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widthwise.concurrency import run_together
+from widthwise.functions.text import lower_sql
 from widthwise.members import ENROLLMENT_ORDER
 from widthwise.models.logistic import CategoricalModel, ranking_quality
 from widthwise.operators.lookup import Lookup
@@ -19,22 +20,21 @@ log = logging.getLogger(__name__)
 HELD_OUT = "pair_id % 5 = 0"
 
 
-def _without_placeholders(number: str) -> str:
-    return rf"IF({number} RLIKE '^(.)\\1*$', '', {number})"
+_AS_IS, _FOLDED = "{0}", lower_sql("{0}")
+_NUMBER = r"IF({0} RLIKE '^(.)\\1*$', '', {0})"
 
-
-# What members are compared on. Blank values and placeholders are no evidence either way.
+# The columns that members are compared on. Blanks and placeholders are no evidence either way.
 _ATTRIBUTES = {
-    "first_name": "lower(first_name)",
-    "last_name": "lower(last_name)",
-    "birth_date": "string(nullif(date_of_birth, DATE '1900-01-01'))",
-    "tax_number": _without_placeholders("social_security_number"),
-    "phone": _without_placeholders("phone_number"),
-    "address": "lower(address1)",
-    "sex": "sex_code",
-    "family": "family_id",
+    "first_name": _FOLDED,
+    "last_name": _FOLDED,
+    "date_of_birth": "string(nullif({0}, DATE '1900-01-01'))",
+    "social_security_number": _NUMBER,
+    "phone_number": _NUMBER,
+    "address1": _FOLDED,
+    "sex_code": _AS_IS,
+    "family_id": _AS_IS,
 }
-_TYPED_BY_HAND = {"first_name", "last_name", "birth_date", "tax_number"}
+_TYPED_BY_HAND = {"first_name", "last_name", "date_of_birth", "social_security_number"}
 FEATURES = [*_ATTRIBUTES, "names_swapped"]
 
 
@@ -46,12 +46,11 @@ def _agreement(name: str) -> str:
 
 def compare_pairs(pairs: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Add the ``FEATURES``, which do not depend on who is listed first, and ``both_known``."""
-    profile = ", ".join(f"'{name}', nullif({value}, '')" for name, value in _ATTRIBUTES.items())
-    profiles = enrollments.where("member_id IS NOT NULL").selectExpr(
-        "member_id", f"named_struct({profile}) AS profile", *ENROLLMENT_ORDER
-    )
-    latest = newest(profiles, ["member_id"], ENROLLMENT_ORDER).select("member_id", "profile")
-    members, described = Lookup(latest, ["member_id"]), pairs
+    rows = enrollments.select("member_id", *_ATTRIBUTES, *ENROLLMENT_ORDER)
+    latest = newest(rows.where("member_id IS NOT NULL"), ["member_id"], ENROLLMENT_ORDER)
+    cleaned = [f"nullif({clean.format(name)}, '') AS {name}" for name, clean in _ATTRIBUTES.items()]
+    profiles = latest.selectExpr("member_id", f"struct({', '.join(cleaned)}) AS profile")
+    members, described = Lookup(profiles, ["member_id"]), pairs
     for side in "ab":
         keyed = described.selectExpr("*", f"member_id_{side} AS member_id")
         joined = members.join(keyed, ["pair_id"], "left")
@@ -83,7 +82,7 @@ def train_match_model(labels: DataFrame, enrollments: DataFrame, root: str) -> D
     pairs = labels.selectExpr("*", f"{HELD_OUT} AS held_out")
     compared = materialize(compare_pairs(pairs, enrollments))
     training = compared.where("both_known AND NOT held_out")
-    model = CategoricalModel.train(training, FEATURES, "same_person", shrinkage=1.0)
+    model = CategoricalModel.train(training, FEATURES, "same_person", shrinkage=20.0)
 
     scored = _scored(model, compared)
     quality = ranking_quality(scored.where("held_out"), "score", "same_person")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from widthwise.functions.dates import export_text_sql
-from widthwise.functions.json_text import flat_object
+from widthwise.functions.json_text import with_flat_object
 from widthwise.functions.text import literal, quoted
 from widthwise.members import MEMBER_FIELDS
 
@@ -41,7 +41,7 @@ def to_documents(table: DataFrame, columns: Mapping[str, str] | None = None) ->
 
 def with_entries(documents: DataFrame) -> DataFrame:
     """Add ``entries``, the keys and values of ``json_text``; null if it is no JSON object."""
-    return documents.withColumn("entries", flat_object("json_text"))
+    return with_flat_object(documents, "json_text", "entries")
 
 
 def document_members(documents: DataFrame, *kept: str) -> DataFrame:

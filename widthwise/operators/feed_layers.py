@@ -50,7 +50,9 @@ class FeedLayers:
             if present.issuperset(columns.values()):
                 branches.append(f"WHEN {layout_id} THEN {document_sql(schema, columns)}")
         document = f"CASE layout_id {' '.join(branches)} END AS json_text"
-        return gold_rows.selectExpr("line_id", "layout_id", document)
+        # As a generator the rendering is compiled apart from the cutting; in one method the two
+        # would be too long for the JVM to optimise.
+        return gold_rows.selectExpr(f"inline(array(struct(line_id, layout_id, {document})))")
 
     def member_sql(self, rows: DataFrame) -> dict[str, str]:
         """For each member column, the expression that selects it from a layer."""

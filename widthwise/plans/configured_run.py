@@ -102,7 +102,7 @@ def _load(
         run_log.info(f"checking {field.name} as {field.rule}")
     counts = Observation()
     lines = scan_lines(spark, config.input_file_path, options.charset)
-    checked = layers.bronze(lines.select("value", "_source_file"), record_type, stamp, options.mode)
+    checked = layers.bronze(lines, record_type, stamp, options.mode)
     bronze = storage.write_layer(checked.observe(counts, *layers.verdict_counts()), config.bronze_path)
     run_log.info(f"bronze written: {config.bronze_path} {counts.get}")
 

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from widthwise.operators.layers import RunStamp
@@ -33,8 +35,15 @@ class RunLog:
             raise
         finally:
             if folder:
-                name = f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}-{self.stamp.run_id}.log"
-                storage.create_text(self.spark, f"{folder}/{name}", "".join(self.entries))
+                self._save(folder)
+
+    def _save(self, folder: str) -> None:
+        """A log that cannot be saved must not fail a load that is done: its rerun would export twice."""
+        name = f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}-{self.stamp.run_id}.log"
+        try:
+            storage.create_text(self.spark, f"{folder}/{name}", "".join(self.entries))
+        except (OSError, Py4JError, PySparkException):
+            log.exception("%s: the log cannot be saved to %s", self.stamp.run_id, folder)
 
     def _add(self, level: int, message: str) -> None:
         log.log(level, "%s: %s", self.stamp.run_id, message)

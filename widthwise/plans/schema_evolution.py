@@ -30,20 +30,22 @@ class EvolvingSilver:
         }
         self.columns = column_names(n for kind in self.record_types.values() for n in kind.names)
 
-    def append(self, lines: DataFrame, file_date: date, layout_ids: list[int]) -> None:
-        """Append one date's loaded records of these layouts. A date is only ever appended once."""
+    def append(self, feed: Feed) -> None:
+        """Append the feed's roster dates in order, skipping those that the table already has."""
+        # The calendar and the catalog bound this list.
+        rosters = feed.records().frame.groupBy("file_date").agg(F.collect_set("layout_id")).collect()
+        self.table.append_each(
+            {str(day): self._roster(feed.lines, day, layouts) for day, layouts in sorted(rosters)}
+        )
+
+    def _roster(self, lines: DataFrame, file_date: date, layout_ids: list[int]) -> DataFrame:
+        """One date's loaded records, with the columns of only those layouts that it uses."""
         record_types = {layout_id: self.record_types[layout_id] for layout_id in sorted(layout_ids)}
         roster = lines.where(f"file_date = DATE '{file_date}'")
         loaded = Records.from_lines(roster, record_types).known().loaded()
         fields = {self.columns[n]: n for kind in record_types.values() for n in kind.names}
-        rows = cast_dates(loaded.fields(fields), [name.lower() for name in DATE_FIELDS])
-        self.table.append(rows.drop("line_text"), file_date.isoformat())
-
-    def append_all(self, feed: Feed) -> None:
-        """Append every roster date in order. The calendar and the catalog bound their list."""
-        rosters = feed.records().frame.groupBy("file_date").agg(F.collect_set("layout_id"))
-        for file_date, layout_ids in sorted(rosters.collect()):
-            self.append(feed.lines, file_date, layout_ids)
+        dates = [name.lower() for name in DATE_FIELDS]
+        return cast_dates(loaded.fields(fields), dates).drop("line_text")
 
     def column_history(self) -> DataFrame:
         """For each data column, when it arrived and how many stored rows are null, empty or filled."""
@@ -83,5 +85,5 @@ def silver_schema_evolution(
     """Append the data folder's rosters to one table and describe the columns it ends up with."""
     feed = read_feed(spark, data_dir)
     silver = EvolvingSilver(spark, output or scratch_folder(spark, "silver"), feed.catalog)
-    silver.append_all(feed)
+    silver.append(feed)
     return silver.column_history()

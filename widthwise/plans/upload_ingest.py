@@ -1,6 +1,6 @@
 """Ingest uploaded files of any layout, record type and charset, with a receipt for each."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from widthwise.operators.slicing import column_names, slice_fields
 from widthwise.sources import storage
 from widthwise.sources.layout_files import read_catalog
 from widthwise.sources.tables import read_table
-from widthwise.sources.uploads import IS_DECODABLE, UploadTypes, split_lines
+from widthwise.sources.uploads import IS_DECODABLE, UploadTypes
 
 _OUTCOME = f"""CASE WHEN NOT {IS_DECODABLE} THEN 'undecodable'
     WHEN type_key IS NULL THEN 'no_layout' ELSE 'ingested' END"""
@@ -24,15 +24,13 @@ _COUNTS = ["lines", "load_count", "report_count", "reject_count", "violations"]
 
 def _check_lines(uploads: DataFrame, types: UploadTypes) -> tuple[DataFrame, list[int]]:
     """Store the checked lines apart per record type, so that each type's job reads only its own."""
-    lines = split_lines(uploads.where("type_key IS NOT NULL"))
-    # A file is decoded by one task; this spreads the lines of a large one before they are checked.
-    spread = lines.selectExpr(
+    lines = types.lines(uploads).selectExpr(
         "type_key", "upload_id", "line_no", "line_text", "file_name AS _source_file"
-    ).hint("rebalance", "type_key", "upload_id", "line_no")
-    checked = Records.from_lines(spread, types.record_types, "type_key").with_violations().frame
+    )
+    checked = Records.from_lines(lines, types.record_types, "type_key").with_violations().frame
     keys = Observation()
     stored = storage.write_layer(
-        checked.select(*spread.columns, STATUS, VERDICT, VIOLATIONS).observe(
+        checked.select(*lines.columns, STATUS, VERDICT, VIOLATIONS).observe(
             keys, F.collect_set("type_key").alias("keys")
         ),
         storage.scratch_folder(uploads.sparkSession, "upload-lines"),
@@ -56,9 +54,9 @@ def ingest_uploads(uploads: DataFrame, catalog: Catalog, root: str, stamp: RunSt
     Files that cannot be ingested go to ``quarantine`` whole, with the reason as ``outcome``.
     """
     types = UploadTypes(catalog)
-    resolved = types.resolve(uploads).withColumn("outcome", F.expr(_OUTCOME))
-    lines, keys = _check_lines(resolved, types)
+    lines, keys = _check_lines(uploads, types)
 
+    resolved = types.resolve(uploads).withColumn("outcome", F.expr(_OUTCOME))
     refused = resolved.where("outcome != 'ingested'").drop("type_key")
     jobs = [partial(storage.write_layer, refused, f"{root}/quarantine")]
     for key in sorted(keys, key=lambda key: -len(types.record_types[key].fields)):
@@ -68,11 +66,12 @@ def ingest_uploads(uploads: DataFrame, catalog: Catalog, root: str, stamp: RunSt
     quarantine = run_together(uploads.sparkSession, jobs)[0]
 
     counts = lines.groupBy("upload_id").agg(F.count("*").alias("lines"), *layers.verdict_counts())
-    receipts = reduce(
-        lambda left, right: left.join(right, "upload_id", "left"),
-        [uploads.select("upload_id"), quarantine.select("upload_id", "outcome"), counts],
+    return (
+        uploads.select("upload_id")
+        .join(quarantine.select("upload_id", "outcome"), "upload_id", "left")
+        .join(counts, "upload_id", "left")
+        .fillna({"outcome": "ingested", **dict.fromkeys(_COUNTS, 0)})
     )
-    return receipts.fillna({"outcome": "ingested", **dict.fromkeys(_COUNTS, 0)})
 
 
 def upload_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

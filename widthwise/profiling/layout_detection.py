@@ -1,31 +1,34 @@
-"""Propose the best-fitting known layout for files that arrived without one."""
+"""Find the known layout that fits a file best, where it names none or names the wrong one."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widthwise.layout import first_record_types
+from widthwise.layout import RecordType, first_record_types
+from widthwise.operators.lookup import Lookup
 from widthwise.operators.records import Records
 from widthwise.sources.constants import constant_table
 from widthwise.sources.feed import Feed, read_feed
 
 
-def detect_layouts(feed: Feed) -> DataFrame:
-    """For each file's unread lines, the layout under which the fewest rule checks fail.
+def best_layouts(
+    lines: DataFrame, record_types: Mapping[int, RecordType], group: list[str]
+) -> DataFrame:
+    """For each ``group`` of lines, the layout under which the least share of rule checks fails.
 
     Each line is tried under every layout that has a rule, and reduced to counts in the same task.
     """
-    record_types = first_record_types(feed.catalog)
     rule_counts = {
         layout_id: active
         for layout_id, kind in record_types.items()
         if (active := sum(field.is_active() for field in kind.fields))
     }
     candidate = F.expr(f"explode(CAST(array({', '.join(map(str, rule_counts))}) AS ARRAY<BIGINT>))")
-    trials = Records.from_lines(feed.unread().select("file_id", "line_text"), record_types).transform(
-        lambda lines: lines.withColumn("layout_id", candidate)
-    )
+    trials = Records.from_lines(lines.select(*group, "line_text"), record_types, "candidate")
+    trials = trials.transform(lambda frame: frame.withColumn("candidate", candidate))
 
-    trial = ["file_id", "layout_id"]
+    trial = [*group, "candidate"]
     violations = trials.violations().groupBy(*trial).agg(F.count("*").alias("violations"))
     sizes = (
         trials.with_rejected()
@@ -33,17 +36,17 @@ def detect_layouts(feed: Feed) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.expr("count_if(NOT rejected) AS loadable_lines"))
     )
     rules = constant_table(
-        feed.lines.sparkSession, list(rule_counts.items()), "layout_id bigint, rules bigint"
+        lines.sparkSession, list(rule_counts.items()), "candidate bigint, rules bigint"
     )
     rate = "coalesce(violations, 0) / (lines * rules) AS violation_rate"
     return (
         sizes.join(violations, trial, "left")
-        .join(rules, "layout_id")
-        .groupBy("file_id")
-        .agg(F.expr(f"min(struct({rate}, layout_id, lines, loadable_lines)) AS best"))
+        .join(rules, "candidate")
+        .groupBy(*group)
+        .agg(F.expr(f"min(struct({rate}, candidate, lines, loadable_lines)) AS best"))
         .selectExpr(
-            "file_id",
-            "best.layout_id AS best_layout_id",
+            *group,
+            "best.candidate AS best_layout_id",
             "best.lines",
             "best.violation_rate",
             "best.loadable_lines",
@@ -51,6 +54,38 @@ def detect_layouts(feed: Feed) -> DataFrame:
     )
 
 
+def detect_layouts(feed: Feed) -> DataFrame:
+    """The best layout for each file's lines that have no sound one."""
+    return best_layouts(feed.unread(), first_record_types(feed.catalog), ["file_id"])
+
+
+def find_mislabelled(feed: Feed) -> DataFrame:
+    """Files of which their own layout loads less than half, and the best layout more than half.
+
+    Only the files that fail the first test are tried under the other layouts.
+    """
+    labelled, records = ["file_id", "layout_id"], feed.records()
+    suspects = Lookup(
+        records.with_rejected()
+        .frame.groupBy(*labelled)
+        .agg(F.count("*").alias("lines"), F.expr("count_if(NOT rejected) AS loaded_lines"))
+        .where("2 * loaded_lines < lines")
+        .drop("lines"),
+        labelled,
+    )
+    lines = suspects.join(feed.lines, ["line_id"])
+    return (
+        best_layouts(lines, records.record_types, [*labelled, "loaded_lines"])
+        .where("2 * loadable_lines > lines")
+        .select(*labelled, "best_layout_id", "lines", "loaded_lines", "loadable_lines")
+    )
+
+
 def layout_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best known layout for each of the data folder's files without a sound one."""
     return detect_layouts(read_feed(spark, data_dir))
+
+
+def mislabelled_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's files that were written in another layout than the one they name."""
+    return find_mislabelled(read_feed(spark, data_dir))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widthwise.concurrency import spread
 from widthwise.functions import rules
 from widthwise.functions.dates import parse_date_sql
 from widthwise.functions.text import names_where
@@ -79,5 +80,5 @@ def malformed_phone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every entry that names a sound layout."""
-    entries = read_table(spark, data_dir, "member_entries")
+    entries = spread(read_table(spark, data_dir, "member_entries"), "entry_id")
     return validate_entries(entries, read_catalog(spark, data_dir))

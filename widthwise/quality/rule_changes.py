@@ -1,11 +1,13 @@
-"""Preview what a change of verdict mode or of layout would do, before making it."""
+"""Preview what a change of verdict mode, of layout or of a single rule would do."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widthwise.functions.text import filled_or_null
 from widthwise.functions.verdicts import STATUS, VERDICT
-from widthwise.layout import REJECT, Mode, first_record_types
+from widthwise.layout import OPTIONAL, REJECT, REJECT_RECORD, REQUIRED, Field, Mode, first_record_types
 from widthwise.operators.records import Records
 from widthwise.sources.feed import Feed, read_feed
 
@@ -43,6 +45,34 @@ def preview_successors(feed: Feed) -> DataFrame:
     return counts.select(*keys, feed.successor_id().alias("successor_id"), "records", "members")
 
 
+def _enforced(field: Field) -> Field:
+    """The field as a rule that rejects, with the reason why it does not as its code."""
+    rule, reason = (REQUIRED, "optional") if field.rule == OPTIONAL else (field.rule, "ignored")
+    return replace(field, rule=rule, code=reason, reaction_type=REJECT_RECORD)
+
+
+def preview_enforcement(records: Records) -> DataFrame:
+    """For each field that is optional or ignored, what rejecting its failures would cost.
+
+    An optional field is taken as required. ``newly_rejected`` counts failures that load today.
+    """
+    enforced = {
+        layout_id: kind.with_fields(_enforced(field) for field in kind.fields if not field.is_active())
+        for layout_id, kind in records.record_types.items()
+    }
+    return (
+        records.with_rejected()
+        .read_as(enforced)
+        .field_values()
+        .groupBy("layout_id", "field_name", F.col("reaction_code").alias("reason"))
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("count_if(violated) AS would_fail"),
+            F.expr("count_if(violated AND NOT rejected) AS newly_rejected"),
+        )
+    )
+
+
 def verdict_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's records that a switch from legacy verdicts would treat differently."""
     return compare_modes(read_feed(spark, data_dir).records())
@@ -51,3 +81,8 @@ def verdict_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sender's verdicts would change if its layout were replaced by the successor."""
     return preview_successors(read_feed(spark, data_dir))
+
+
+def unenforced_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the optional and ignored fields of the data folder's layouts let through."""
+    return preview_enforcement(read_feed(spark, data_dir).records())

@@ -9,12 +9,14 @@ application at a time may write to a table.
 import json
 import re
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from widthwise.concurrency import run_together
 from widthwise.operators.newest import newest
 from widthwise.sources import storage
 
@@ -57,6 +59,14 @@ class BatchTable:
         """Add the rows. Returns false, without reading them, if this batch is already in."""
         return self._write(rows, batch, keep_earlier=True)
 
+    def append_each(self, batches: Mapping[str, DataFrame]) -> None:
+        """Append these batches one after another. Only their files are written side by side."""
+        applied = self.applied()
+        new = [batch for batch in batches if batch not in applied]
+        staging = [partial(self._stage, batches[batch], batch) for batch in new]
+        for batch, schema in zip(new, run_together(self.spark, staging)):
+            self._commit(batch, schema, keep_earlier=True)
+
     def replace(self, rows: DataFrame, batch: str) -> bool:
         """Like ``append``, but the rows take the place of all others. They may be read from here."""
         return self._write(rows, batch, keep_earlier=False)
@@ -91,8 +101,15 @@ class BatchTable:
     def _write(self, rows: DataFrame, batch: str, keep_earlier: bool) -> bool:
         if batch in self.applied():
             return False
+        self._commit(batch, self._stage(rows, batch), keep_earlier)
+        return True
+
+    def _stage(self, rows: DataFrame, batch: str) -> StructType:
         rows = rows.drop("batch")
         storage.overwrite(rows, self._folder(batch), partition_by=self.partition_by)
+        return rows.schema
+
+    def _commit(self, batch: str, schema: StructType, keep_earlier: bool) -> None:
         with self._commit_lock:
             last = self._manifest()
             earlier = last if keep_earlier else _Manifest()
@@ -100,11 +117,10 @@ class BatchTable:
                 "number": last.number + 1,
                 "applied": [*last.applied, batch],
                 "live": [*earlier.live, batch],
-                "schema": _widened(earlier.schema, rows.schema).jsonValue(),
+                "schema": _widened(earlier.schema, schema).jsonValue(),
             }
             path = f"{self.path}/_manifests/{manifest['number']:010d}.json"
             storage.create_text(self.spark, path, json.dumps(manifest))
-        return True
 
 
 class KeyedTable(BatchTable):

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widthwise.concurrency import spread
 from widthwise.layout import Catalog, first_record_types, successors
 from widthwise.operators.records import Records
 from widthwise.sources.layout_files import read_catalog
@@ -49,4 +50,5 @@ class Feed:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(read_table(spark, data_dir, "feed_lines"), read_catalog(spark, data_dir))
+    lines = spread(read_table(spark, data_dir, "feed_lines"), "line_id")
+    return Feed(lines, read_catalog(spark, data_dir))

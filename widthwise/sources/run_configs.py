@@ -1,5 +1,6 @@
 """Run configuration files: where a job reads, which layout it uses and where it writes."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from widthwise.sources.layout_files import parse_layouts
 from widthwise.sources.tables import read_table
 from widthwise.sources.text_files import read_json_documents
 
+log = logging.getLogger(__name__)
+
 CONFIG_SCHEMA = """STRUCT<
     input_file_path: STRING, file_layout_path: STRING,
     output_paths: STRUCT<bronze: STRING, silver: STRING, gold: STRING>,
@@ -57,11 +60,10 @@ def load_config(spark: SparkSession, path: str) -> RunConfig:
     return RunConfig(**rows[0].asDict())
 
 
-def check_configs(run_configs: DataFrame, layout_files: DataFrame) -> DataFrame:
-    """What each configuration says, and the first ``problem`` that keeps it from running."""
-    parsed = run_configs.withColumn(
-        "config", F.try_variant_get(json_object("json_text"), "$", CONFIG_SCHEMA)
-    ).selectExpr(
+def parse_configs(run_configs: DataFrame) -> DataFrame:
+    """What each ``json_text`` says, and whether it is ``unreadable``, in which case it says nothing."""
+    config = F.try_variant_get(json_object("json_text"), "$", CONFIG_SCHEMA)
+    return run_configs.withColumn("config", config).selectExpr(
         "config_id",
         "file_path",
         *(f"config.{key} AS {name}" for name, key in _PATHS.items()),
@@ -69,6 +71,11 @@ def check_configs(run_configs: DataFrame, layout_files: DataFrame) -> DataFrame:
         "config.spark_config.app_name",
         "config IS NULL AS unreadable",
     )
+
+
+def check_configs(run_configs: DataFrame, layout_files: DataFrame) -> DataFrame:
+    """What each configuration says, and the first ``problem`` that keeps it from running."""
+    parsed = parse_configs(run_configs)
     layouts = (
         parse_layouts(layout_files)
         .groupBy(F.col("file_path").alias("file_layout_path"))
@@ -86,7 +93,8 @@ def check_configs(run_configs: DataFrame, layout_files: DataFrame) -> DataFrame:
 
 
 def read_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the data folder's configurations can drive a run; each row names its file."""
-    return check_configs(
-        read_table(spark, data_dir, "run_configs"), read_table(spark, data_dir, "layout_files")
-    )
+    """Which of the data folder's configurations can drive a run. Unreadable ones are also logged."""
+    run_configs = read_table(spark, data_dir, "run_configs")
+    for (path,) in parse_configs(run_configs).where("unreadable").select("file_path").toLocalIterator():
+        log.error("%s is empty or does not hold one JSON object", path)
+    return check_configs(run_configs, read_table(spark, data_dir, "layout_files"))

@@ -3,6 +3,7 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from widthwise.functions.json_text import json_object
 from widthwise.functions.text import literal
@@ -20,10 +21,11 @@ def scan_lines(
     """One row per line, blank ones included, as ``value`` with its ``_source_file``.
 
     ``charset`` may be any encoding that writes line ends as ASCII does. ``folder_columns`` declares
-    the columns that folders named ``column=value`` below ``path`` add.
+    the columns to take from folders named ``column=value`` below ``path``.
     """
-    files = spark.read.schema(", ".join(filter(None, ["value string", folder_columns]))).text(path)
-    lines = files.withColumn("_source_file", F.col("_metadata.file_path"))
+    columns = ", ".join(filter(None, ["value string", folder_columns, "_source_file string"]))
+    files = spark.read.text(path).withColumn("_source_file", F.col("_metadata.file_path"))
+    lines = files.to(StructType.fromDDL(columns))
     if charset.upper() == "UTF-8":
         return lines
     return lines.withColumn("value", F.decode(F.col("value").cast("binary"), charset))

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widthwise.concurrency import spread
 from widthwise.layout import Catalog, RecordType
 from widthwise.operators.slicing import cut_sql, prepare_cut, slice_fields
 from widthwise.sources.constants import constant_table
@@ -70,6 +71,11 @@ class UploadTypes:
         asked = F.expr("layout_id = _layout_id AND record_type <=> _record_type")
         return uploads.join(requests, asked, "left").drop("_layout_id", "_record_type")
 
+    def lines(self, uploads: DataFrame) -> DataFrame:
+        """The lines, with their ``type_key``, of the uploads that can be decoded and have one."""
+        lines = spread(split_lines(uploads), "upload_id", "line_no")
+        return self.resolve(lines).where("type_key IS NOT NULL")
+
 
 def cut_uploads(uploads: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per line of every readable upload, with its ``field_values`` in layout order."""
@@ -82,8 +88,7 @@ def cut_uploads(uploads: DataFrame, catalog: Catalog) -> DataFrame:
         ],
         "type_key bigint, type_name string, offsets array<struct<start: int, size: int>>",
     )
-    lines = split_lines(types.resolve(uploads).join(offsets, "type_key"))
-    return prepare_cut(lines, "line_text").selectExpr(
+    return prepare_cut(types.lines(uploads), "line_text").join(offsets, "type_key").selectExpr(
         "upload_id",
         "line_no",
         "layout_id",
