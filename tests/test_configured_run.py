@@ -163,6 +163,24 @@ def test_an_unusable_configuration_is_named_and_touches_nothing(spark, base, cha
     assert sorted(base.rglob("*")) == before
 
 
+def test_a_base_folder_confines_uris_and_shared_outputs_run_in_turn(spark, base):
+    outputs = {layer: f"gs://made-up-bucket/{layer}" for layer in ("bronze", "silver", "gold")}
+    write_config(base, output_paths=outputs, input_file_path="/in")
+    (base / "first.json").write_text((base / "config.json").read_text())
+    write_config(base, output_paths=outputs, date_columns=[])
+    paths = [f"{base}/first.json", f"{base}/config.json"]
+    outcomes = ww.run_configs(spark, paths, options=ww.RunOptions(str(base)))
+    assert [outcome.load_count for outcome in outcomes.values()] == [2, 2]
+    gold = spark.read.parquet(f"{base}/made-up-bucket/gold")
+    assert (gold.count(), dict(gold.dtypes)["dateOfBirth"]) == (4, "string")
+
+
+def test_a_log_that_cannot_be_saved_does_not_fail_the_run(spark, base, caplog):
+    write_config(base, log_path="layout.json/logs")
+    assert run(spark, base).load_count == 2
+    assert "the log cannot be saved" in caplog.text
+
+
 @pytest.mark.parametrize("text", ["", " ", "[{}]", '{"a": 1', '{"a": 1} x'])
 def test_an_unreadable_json_file_is_named(spark, tmp_path, text):
     (tmp_path / "broken.json").write_text(text)

@@ -8,6 +8,7 @@ shortened forms. A date with just a few names skips that and compares them direc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widthwise.concurrency import spread
 from widthwise.functions.text import is_filled
 from widthwise.members import ENROLLMENT_ORDER
 from widthwise.operators.lookup import Lookup
@@ -27,31 +28,42 @@ MEMBERS_PER_BLOCK = 1000
 
 _PERSON = ["date_of_birth", "name"]
 
-# Positions from size + 1 on delete nothing, which covers the forms with one deletion or none.
-_SHORTENED_FORMS = f"""flatten(transform(sequence(1, length(head) + 1), i ->
-    transform(sequence(i + 1, length(head) + {MAX_EDITS}), j -> xxhash64(concat(
-        left(head, i - 1), substring(head, i + 1, j - i - 1), substring(head, j + 1))))))"""
 
-
-def _close_names(names: DataFrame) -> DataFrame:
-    """Pairs ``a`` and ``b`` of different names on one date that are within ``MAX_EDITS``."""
+def _with_signatures(names: DataFrame) -> DataFrame:
+    """One row per name and shortened form, or a single row per name on a date with few names."""
     # One row per day of the calendar at most, which bounds the broadcast.
     crowded = names.groupBy("date_of_birth").count().where(f"count > {FEW_NAMES}")
-    signatures = f"IF(count IS NULL, array(0L), array_distinct({_SHORTENED_FORMS}))"
-    signed = (
-        names.join(F.broadcast(crowded), "date_of_birth", "left")
-        .selectExpr("*", f"left(name, {DELETION_SPAN}) AS head")
-        .selectExpr("date_of_birth", "name", "blocks", f"explode({signatures}) AS signature")
+    # The characters at positions i < j are deleted. Positions past the end delete nothing, which
+    # gives the forms with one deletion and with none.
+    form = "concat(left(head, i - 1), substring(head, i + 1, j - i - 1), substring(head, j + 1))"
+    return (
+        spread(names, *_PERSON)
+        .join(F.broadcast(crowded), "date_of_birth", "left")
+        .selectExpr("*", f"IF(count IS NULL, '', left(name, {DELETION_SPAN})) AS head")
+        .selectExpr("*", "explode(sequence(1, length(head) + 1)) AS i")
+        .selectExpr("*", "explode(sequence(i + 1, length(head) + 2)) AS j")
+        .selectExpr(*names.columns, f"xxhash64(date_of_birth, {form}) AS signature")
     )
-    key = ["date_of_birth", "signature"]
-    left, right = (signed.selectExpr(*key, f"struct(name, blocks) AS {side}") for side in "ab")
-    # Spark's size estimate overlooks the explode, and could otherwise choose to broadcast a side.
+
+
+def _close_names(names: DataFrame) -> DataFrame:
+    """Pairs of different names on one date that are within ``MAX_EDITS``."""
+    signed = _with_signatures(names)
+    a, b = (signed.toDF(*(f"{name}_{side}" for name in signed.columns)) for side in "ab")
+    # Sorting by one number is far cheaper than by several columns, so the dates are compared after
+    # the join. Spark's size estimate overlooks the explode, so the hint rules out a broadcast.
     return (
-        left.join(right.hint("merge"), key)
-        .where("a.name < b.name")
-        .selectExpr("*", f"levenshtein(a.name, b.name, {MAX_EDITS}) AS edit_distance")
+        a.join(b.hint("merge"), F.expr("signature_a = signature_b"))
+        .where("name_a < name_b AND datediff(date_of_birth_a, date_of_birth_b) = 0")
+        .selectExpr(
+            "date_of_birth_a AS date_of_birth",
+            "name_a",
+            "blocks_a",
+            "name_b",
+            "blocks_b",
+            f"levenshtein(name_a, name_b, {MAX_EDITS}) AS edit_distance",
+        )
         .where("edit_distance >= 0")
-        .drop("signature")
         .distinct()
     )
 
@@ -72,16 +84,15 @@ def find_near_duplicates(enrollments: DataFrame) -> DataFrame:
         ),
         _PERSON,
     )
-    own_name = "struct(name, blocks)"
+    both_sides = [f"{name} AS {name}_{side}" for side in "ab" for name in ("name", "blocks")]
     same_name = names.table.where("members > 1").selectExpr(
-        "date_of_birth", f"{own_name} AS a", f"{own_name} AS b", "0 AS edit_distance"
+        "date_of_birth", *both_sides, "0 AS edit_distance"
     )
     blocks = (
         _close_names(names.table.drop("members"))
         .unionByName(same_name)
-        .selectExpr("*", "explode(sequence(0L, a.blocks - 1)) AS block_a")
-        .selectExpr("*", "explode(sequence(0L, b.blocks - 1)) AS block_b")
-        .selectExpr("* EXCEPT (a, b)", "a.name AS name_a", "b.name AS name_b")
+        .selectExpr("*", "explode(sequence(0L, blocks_a - 1)) AS block_a")
+        .selectExpr("*", "explode(sequence(0L, blocks_b - 1)) AS block_b")
     )
 
     pairs, placed = blocks, names.join(members, ["member_id"])

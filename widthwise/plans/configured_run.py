@@ -4,13 +4,11 @@ The text is read once, and each layer is built from the stored layer before it.
 """
 
 import logging
-import posixpath
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import permutations
+from functools import partial
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from widthwise.concurrency import run_together
 from widthwise.layout import LayoutError, Mode, RecordType
@@ -32,8 +30,8 @@ log = logging.getLogger(__name__)
 class RunOptions:
     """What a configuration file does not say.
 
-    ``base`` is the folder under which the file's relative paths lie. ``lenient`` accepts layouts
-    with unknown rule or reaction names, as legacy loads did.
+    With a ``base``, every path in the file is taken to lie below that folder. ``lenient`` accepts
+    layouts with unknown rule or reaction names, as legacy loads did.
     """
 
     base: str | None = None
@@ -55,77 +53,64 @@ class RunResult:
     documents: int
 
 
-def _under(base: str | None, path: str) -> str:
-    """``path`` below ``base``, unless it is absolute or a URI."""
-    path = path.rstrip("/")
-    if base is None or re.match(r"/|[A-Za-z][A-Za-z0-9+.-]*:/", path):
-        return path
-    relative = posixpath.normpath(path)
-    if relative.split("/")[0] in (".", ".."):
-        raise ConfigError(f"{path!r} does not lie below the base folder")
-    return f"{base.rstrip('/')}/{relative}"
+class ConfiguredRun:
+    """One run. Creating it reads and checks the configuration and its layout, but no data."""
 
-
-def audit_path(config: RunConfig) -> str:
-    """The validation audit lies beside bronze."""
-    return f"{config.bronze_path}_audit"
-
-
-def _located(config: RunConfig, base: str | None) -> RunConfig:
-    """The configuration with full paths. Outputs are replaced, so none may hold another path."""
-    inputs = [_under(base, path) for path in (config.input_file_path, config.file_layout_path)]
-    outputs = [_under(base, p) for p in (config.bronze_path, config.silver_path, config.gold_path)]
-    log_path = config.log_path
-    if log_path and base:
-        log_path = _under(base, posixpath.join(config.log_bucket or "", log_path))
-    elif log_path and config.log_bucket:
-        log_path = f"gs://{config.log_bucket}/{log_path}"
-    located = RunConfig(*inputs, *outputs, config.date_columns, log_path=log_path)
-
-    outputs.append(audit_path(located))
-    for output, other in [*permutations(outputs, 2), *((o, i) for o in outputs for i in inputs)]:
-        if f"{other}/".startswith(f"{output}/"):
-            raise ConfigError(f"writing {output} would replace {other}")
-    return located
-
-
-def _load(
-    spark: SparkSession,
-    config: RunConfig,
-    record_type: RecordType,
-    collection: Collection | None,
-    options: RunOptions,
-    stamp: RunStamp,
-    run_log: RunLog,
-) -> RunResult:
-    for field in record_type.fields:
-        run_log.info(f"checking {field.name} as {field.rule}")
-    counts = Observation()
-    lines = scan_lines(spark, config.input_file_path, options.charset)
-    checked = layers.bronze(lines, record_type, stamp, options.mode)
-    bronze = storage.write_layer(checked.observe(counts, *layers.verdict_counts()), config.bronze_path)
-    run_log.info(f"bronze written: {config.bronze_path} {counts.get}")
-
-    columns = column_names(record_type.names)
-    date_fields = record_type.date_fields if config.date_columns is None else config.date_columns
-    date_columns = [columns[name] for name in date_fields if name in columns]
-
-    def serve() -> int:
-        clean = layers.silver(bronze, date_columns, options.mode)
-        silver = storage.write_layer(clean, config.silver_path)
-        run_log.info(f"silver written: {config.silver_path}")
-        gold = storage.write_layer(layers.gold(silver), config.gold_path)
-        run_log.info(f"gold written: {config.gold_path}")
+    def __init__(self, spark: SparkSession, config_path: str, options: RunOptions, stamp: RunStamp):
+        self.spark, self.options, self.stamp = spark, options, stamp
+        self.log = RunLog(spark, stamp)
+        self.log.info(f"run started: {config_path}")
+        try:
+            self.config = load_config(spark, config_path, options.base)
+            tolerated = LEGACY_TOLERATED if options.lenient else ()
+            layout = load_layout(spark, self.config.file_layout_path, tolerated)
+            self.record_type = layout.record_type(options.record_type)
+        except (ConfigError, LayoutError, UnreadableFile) as error:
+            raise ConfigError(f"{config_path} is unusable: {error}") from error
+        self.log.info(f"layout read: {self.config.file_layout_path}")
+
+    def execute(self, collection: Collection | None) -> RunResult:
+        with self.log.saved_to(self.config.log_path):
+            bronze, counts = self._write_bronze()
+            audit = layers.audit_trail(bronze, "_source_file", "_run_id")
+            sent, _ = run_together(
+                self.spark,
+                [
+                    lambda: self._serve(bronze, collection),
+                    lambda: storage.overwrite(audit, self.config.audit_path),
+                ],
+            )
+            self.log.info("run ended")
+        return RunResult(self.stamp.run_id, self.config, self.record_type, **counts, documents=sent)
+
+    def _write_bronze(self) -> tuple[DataFrame, dict[str, int]]:
+        for field in self.record_type.fields:
+            self.log.info(f"checking {field.name} as {field.rule}")
+        lines = scan_lines(self.spark, self.config.input_file_path, self.options.charset)
+        checked = layers.bronze(lines, self.record_type, self.stamp, self.options.mode)
+        counts = Observation()
+        counted = checked.observe(counts, *layers.verdict_counts())
+        bronze = storage.write_layer(counted, self.config.bronze_path)
+        self.log.info(f"bronze written: {self.config.bronze_path} {counts.get}")
+        return bronze, counts.get
+
+    def _serve(self, bronze: DataFrame, collection: Collection | None) -> int:
+        columns, date_fields = column_names(self.record_type.names), self.config.date_columns
+        if date_fields is None:
+            date_fields = self.record_type.date_fields
+        date_columns = [columns[name] for name in date_fields if name in columns]
+
+        clean = layers.silver(bronze, date_columns, self.options.mode)
+        silver = storage.write_layer(clean, self.config.silver_path)
+        self.log.info(f"silver written: {self.config.silver_path}")
+        gold = storage.write_layer(layers.gold(silver), self.config.gold_path)
+        self.log.info(f"gold written: {self.config.gold_path}")
         if collection is None:
             return 0
-        sent = collection.append(to_documents(gold, columns), stamp)
-        run_log.info(f"export finished: {sent} documents sent")
+        sent = collection.append(to_documents(gold, columns), self.stamp)
+        self.log.info(f"export finished: {sent} documents sent")
         return sent
 
-    audit = layers.audit_trail(bronze, "_source_file", "_run_id")
-    sent, _ = run_together(spark, [serve, lambda: storage.overwrite(audit, audit_path(config))])
-    return RunResult(stamp.run_id, config, record_type, **counts.get, documents=sent)
-
 
 def run_pipeline(
     spark: SparkSession,
@@ -138,22 +123,7 @@ def run_pipeline(
 
     An unusable configuration or layout raises ``ConfigError`` before any data is touched.
     """
-    stamp = stamp or RunStamp()
-    run_log = RunLog(spark, stamp)
-    run_log.info(f"run started: {config_path}")
-    try:
-        config = _located(load_config(spark, config_path), options.base)
-        tolerated = LEGACY_TOLERATED if options.lenient else ()
-        layout = load_layout(spark, config.file_layout_path, tolerated)
-        record_type = layout.record_type(options.record_type)
-    except (ConfigError, LayoutError, UnreadableFile) as error:
-        raise ConfigError(f"{config_path} is unusable: {error}") from error
-
-    with run_log.saved_to(config.log_path):
-        run_log.info(f"layout read: {config.file_layout_path}")
-        result = _load(spark, config, record_type, collection, options, stamp, run_log)
-        run_log.info("run ended")
-    return result
+    return ConfiguredRun(spark, config_path, options, stamp or RunStamp()).execute(collection)
 
 
 def run_configs(
@@ -162,14 +132,27 @@ def run_configs(
     collection: Collection | None = None,
     options: RunOptions = RunOptions(),
 ) -> dict[str, RunResult | ConfigError]:
-    """Run many configuration files side by side. An unusable one is logged and stops no other."""
+    """Run many configuration files. An unusable one is logged and stops no other.
+
+    They run side by side, except that one waits for earlier ones with which it shares a folder.
+    """
 
-    def attempt(path: str) -> RunResult | ConfigError:
+    def prepare(path: str) -> ConfiguredRun | ConfigError:
         try:
-            return run_pipeline(spark, path, collection, options)
+            return ConfiguredRun(spark, path, options, RunStamp())
         except ConfigError as error:
             log.error("%s", error)
             return error
 
     paths = list(config_paths)
-    return dict(zip(paths, run_together(spark, [lambda p=path: attempt(p) for path in paths])))
+    outcomes = dict(zip(paths, run_together(spark, [partial(prepare, path) for path in paths])))
+    waiting = [(path, run) for path, run in outcomes.items() if isinstance(run, ConfiguredRun)]
+    while waiting:
+        ready = {
+            path: partial(run.execute, collection)
+            for n, (path, run) in enumerate(waiting)
+            if not any(run.config.interferes_with(earlier.config) for _, earlier in waiting[:n])
+        }
+        outcomes.update(zip(ready, run_together(spark, ready.values())))
+        waiting = [(path, run) for path, run in waiting if path not in ready]
+    return outcomes

@@ -73,8 +73,9 @@ def load_with_quarantine(
 def replay_rejects(catalog: Catalog, silver: BatchTable, quarantine: Quarantine) -> DataFrame:
     """Move the rejects that pass under their layout's successor to silver, and return them.
 
-    They are stored under the successor's ``layout_id``. The batch is named after the version of the
-    quarantine that it came from, so a replay that is stopped halfway cannot add it twice.
+    They are stored under the successor's ``layout_id`` and marked by a ``_replay_verdict``. The batch
+    is named after the version of the quarantine that it came from, so a replay that is stopped
+    halfway cannot add it twice.
     """
     batch = f"replay-{len(quarantine.table.applied())}"
     held = Feed(quarantine.read(), catalog)

@@ -8,7 +8,7 @@ MAX_CATALOG_FIELDS = "spark.widthwise.maxCatalogFields"
 
 DEFAULTS = {
     # A lookup table that measures more than this is joined by shuffle instead of broadcast.
-    BROADCAST_BYTES: 64 * 1024 * 1024,
+    BROADCAST_BYTES: 32 * 1024 * 1024,
     # A join key with more rows than this is split over several tasks.
     ROWS_PER_TASK: 2_000_000,
     # Layouts are broadcast; a catalog with more fields than this is refused.

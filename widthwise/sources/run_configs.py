@@ -1,7 +1,12 @@
 """Run configuration files: where a job reads, which layout it uses and where it writes."""
 
+from __future__ import annotations
+
 import logging
+import posixpath
+import re
 from dataclasses import dataclass
+from itertools import permutations, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +39,16 @@ class ConfigError(ValueError):
     """A configuration cannot drive a run."""
 
 
+def _holds(folder: str, path: str) -> bool:
+    return f"{path}/".startswith(f"{folder}/")
+
+
 @dataclass(frozen=True)
 class RunConfig:
-    """``date_columns`` of ``None`` stands for the fields that have a date rule."""
+    """``date_columns`` of ``None`` stands for the fields that have a date rule.
+
+    Outputs are replaced whole, so none may hold an input or another output.
+    """
 
     input_file_path: str
     file_layout_path: str
@@ -44,20 +56,56 @@ class RunConfig:
     silver_path: str
     gold_path: str
     date_columns: list[str] | None = None
-    log_bucket: str | None = None
     log_path: str | None = None
 
+    def __post_init__(self) -> None:
+        for output, other in [*permutations(self.outputs, 2), *product(self.outputs, self.inputs)]:
+            if _holds(output, other):
+                raise ConfigError(f"writing {output} would replace {other}")
+
+    @property
+    def audit_path(self) -> str:
+        return f"{self.bronze_path}_audit"
+
+    @property
+    def inputs(self) -> list[str]:
+        return [self.input_file_path, self.file_layout_path]
+
+    @property
+    def outputs(self) -> list[str]:
+        return [self.bronze_path, self.audit_path, self.silver_path, self.gold_path]
+
+    def interferes_with(self, other: RunConfig) -> bool:
+        """Whether either writes where the other reads or writes."""
+        return any(
+            _holds(output, path)
+            for writer, user in ((self, other), (other, self))
+            for output, path in product(writer.outputs, user.inputs + user.outputs)
+        )
+
+
+def locate(path: str, base: str | None) -> str:
+    """Where a configured path lies. With a ``base``, even an absolute path or a URI is below it."""
+    if base is None:
+        return path.rstrip("/")
+    relative = posixpath.normpath(re.sub(r"^([A-Za-z][A-Za-z0-9+.-]*:)?/+", "", path))
+    if relative.split("/")[0] in (".", ".."):
+        raise ConfigError(f"{path!r} does not lie below the base folder")
+    return f"{base.rstrip('/')}/{relative}"
+
 
-def load_config(spark: SparkSession, path: str) -> RunConfig:
+def load_config(spark: SparkSession, path: str, base: str | None = None) -> RunConfig:
     """Read one configuration file. Its ``spark_config`` is ignored: the caller owns the session."""
-    paths = [f"{key} AS {name}" for name, key in _PATHS.items()]
-    documents = read_json_documents(spark, path, CONFIG_SCHEMA)
-    rows = documents.selectExpr(*paths, "date_columns", "log_bucket", "log_path").take(2)
-    if len(rows) > 1:
+    columns = [*_PATHS.values(), "date_columns", "log_bucket", "log_path"]
+    config, *others = read_json_documents(spark, path, CONFIG_SCHEMA).select(*columns).take(2)
+    if others:
         raise ConfigError(f"{path} names more than one file")
-    if missing := [key for name, key in _PATHS.items() if not rows[0][name]]:
+    *paths, date_columns, log_bucket, log_path = config
+    if missing := [key for key, value in zip(_PATHS.values(), paths) if not value]:
         raise ConfigError(f"{path} lacks {', '.join(missing)}")
-    return RunConfig(**rows[0].asDict())
+    if log_path:
+        log_path = locate(f"gs://{log_bucket}/{log_path}" if log_bucket else log_path, base)
+    return RunConfig(*(locate(each, base) for each in paths), date_columns, log_path)
 
 
 def parse_configs(run_configs: DataFrame) -> DataFrame:

@@ -118,5 +118,8 @@ def upload_lines(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def upload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field values of every uploaded line, whatever its layout and record type."""
+    """The field values of every uploaded line, whatever its layout and record type.
+
+    ``record_type_table`` offers the same values for one record type, in named columns.
+    """
     return cut_uploads(read_table(spark, data_dir, "raw_uploads"), read_catalog(spark, data_dir))
