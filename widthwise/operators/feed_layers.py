@@ -42,7 +42,7 @@ class FeedLayers:
         return layers.cast_dates(self._cut(records).drop("line_text"), self.date_columns)
 
     def documents(self, gold_rows: DataFrame) -> DataFrame:
-        """``line_id``, ``layout_id`` and a ``json_text`` with exactly that layout's fields."""
+        """Each row's ids and a ``json_text`` with exactly the fields of its layout."""
         schema, present = gold_rows.schema, set(gold_rows.columns)
         branches = ["WHEN NULL THEN CAST(NULL AS STRING)"]
         for layout_id, record_type in self.record_types.items():
@@ -50,17 +50,17 @@ class FeedLayers:
             if present.issuperset(columns.values()):
                 branches.append(f"WHEN {layout_id} THEN {document_sql(schema, columns)}")
         document = f"CASE layout_id {' '.join(branches)} END AS json_text"
+        ids = ", ".join(name for name in ("line_id", "layout_id") if name in present)
         # As a generator the rendering is compiled apart from the cutting; in one method the two
         # would be too long for the JVM to optimise.
-        return gold_rows.selectExpr(f"inline(array(struct(line_id, layout_id, {document})))")
+        return gold_rows.selectExpr(f"inline(array(struct({ids}, {document})))")
 
-    def member_sql(self, rows: DataFrame) -> dict[str, str]:
-        """For each member column, the expression that selects it from a layer."""
+    def member_sql(self, rows: DataFrame, typed: bool = True) -> dict[str, str]:
+        """For each member column, the expression that selects it from a layer; bronze is untyped."""
         present, selected = set(rows.columns), {}
         for member_column, name in MEMBER_FIELDS.items():
             column = self.columns.get(name)
-            is_date = name in DATE_FIELDS and "_violations" not in present
-            missing = f"CAST(NULL AS {'DATE' if is_date else 'STRING'})"
+            missing = "date(NULL)" if typed and name in DATE_FIELDS else "string(NULL)"
             value = quoted(column) if column in present else missing
             selected[member_column] = f"{value} AS {member_column}"
         return selected

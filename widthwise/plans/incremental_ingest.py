@@ -36,7 +36,9 @@ class IncrementalIngest:
 
     def append_bronze(self, feed: Feed, batch: str) -> None:
         files = self.ledger.read(batch).select("file_id")
-        records = feed.records().in_use()
+        # Files are numbered as they arrive, so this range lets the scan skip those of earlier runs.
+        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+        records = feed.records().where(f"file_id BETWEEN {first} AND {last}").in_use()
         claimed = records.transform(
             lambda lines: lookup(lines, files, ["file_id"], ["line_id"], "left_semi")
         )

@@ -90,7 +90,7 @@ class Lake:
             "_client AS client_name",
             "_record_type AS record_type",
             "_record_hash AS record_hash",
-            *self.layers.member_sql(bronze).values(),
+            *self.layers.member_sql(bronze, typed=False).values(),
             STATUS,
             VERDICT,
             f"size({VIOLATIONS}) AS violation_count",

@@ -72,6 +72,6 @@ class StreamingLayers(StreamJob):
             .agg(*(F.expr(f"count_if(place = '{name}') AS {name}") for name in copies))
         )
         bronze = self.bronze.read()
-        member_id = self.layers.member_sql(bronze)["member_id"]
+        member_id = self.layers.member_sql(bronze, typed=False)["member_id"]
         verdicts = bronze.selectExpr("line_id", "layout_id", member_id, STATUS, VERDICT)
         return verdicts.join(counts, "line_id", "left").fillna(0, list(copies))
