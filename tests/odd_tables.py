@@ -83,7 +83,8 @@ UNSOUND = [
 ODD_TEXTS = ["", "\t", " ", " x", 'a"b\\', "é", "😀", "\x01\x1f", "usa", "0042", "555-12 3456", "null"]
 ODD_DATES = [
     *("", "2023-02-29", "2024-02-29", "0000-02-29", "0001-01-01", "1582-10-10", "9999-12-31"),
-    *("03/04/2021", "13/04/2021", "20210304", "2021-3-4", "2021/03/04", "２０２１-03-04", "2031-01-01", "1880-01-01"),
+    *("03/04/2021", "13/04/2021", "20210304", "2021-3-4", "2021/03/04"),
+    *("２０２１-03-04", "2031-01-01", "1880-01-01"),
 ]
 NAMES = ["Anna", "ANNA", "Ana", "Annie", "Zoë", "ZOË", "Bo", "Maximilianus-X", "𝒜nna"]
 ROSTER_DATES = [date(2024, month, day) for month, day in ((1, 1), (2, 1), (2, 15), (4, 1), (6, 1))]
@@ -258,6 +259,8 @@ def _member_entries(make: _Maker) -> list[dict]:
 
 
 def _enrollments(make: _Maker) -> list[dict]:
+    unusable_numbers = ["000000000", "12345678", ""]
+    birth_dates = [None, date(1900, 1, 1), date(2005, 12, 31), date(2006, 1, 1), date(2024, 1, 1)]
     rows = []
     for enrollment_id in range(500):
         member = make.member(make.hot(0, make.randrange(90)), 0.05)
@@ -267,8 +270,8 @@ def _enrollments(make: _Maker) -> list[dict]:
         row |= {
             "enrollment_id": enrollment_id,
             "loaded_at": make.choice(ARRIVALS),
-            "social_security_number": make.sometimes(0.6, ["000000000", "12345678", ""], row["social_security_number"]),
-            "date_of_birth": make.choice([None, date(1900, 1, 1), date(2005, 12, 31), date(2006, 1, 1), date(2024, 1, 1)]),
+            "social_security_number": make.sometimes(0.6, unusable_numbers, row["social_security_number"]),
+            "date_of_birth": make.choice(birth_dates),
             "effective_date": make.sometimes(0.03, [None], start),
             "termination_date": make.sometimes(0.04, [None, date.max], start + timedelta(days)),
         }

@@ -90,8 +90,9 @@ def test_exported_times_do_not_depend_on_the_session_zone(spark, zone):
 def test_a_batch_that_fails_is_invisible_and_can_be_tried_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.append(spark.range(2), "first")
+    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('made-up failure')) AS id")
     with pytest.raises(Exception, match="made-up failure"):
-        table.append(spark.range(9).selectExpr("IF(id < 8, id, raise_error('made-up failure')) AS id"), "second")
+        table.append(failing, "second")
     spark.range(100).write.mode("overwrite").parquet(f"{tmp_path}/batch=second")
     assert table.read().count() == 2
 
@@ -109,4 +110,5 @@ def test_upserts_give_the_same_rows_before_and_after_folding(spark, tmp_path, mo
         table.upsert(spark.range(size).withColumn("version", F.lit(version)), str(batch))
     assert not table.upsert(spark.range(9).withColumn("version", F.lit(99)), "0")
     assert rows_of(table.current()) == [(0, 9), (1, 7), (2, 5), (3, 1)]
+    assert BatchTable(spark, str(tmp_path)).applied() == ["0", "1", "2", "3"]
     assert table.superseded_folders() == [f"{tmp_path}/batch=0", f"{tmp_path}/batch=1"]

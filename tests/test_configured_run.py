@@ -88,7 +88,7 @@ def test_layers_audit_and_documents(spark, base):
 
     audit = spark.read.parquet(f"{base}/lake/bronze_audit")
     assert audit.count() == result.violations == 14
-    assert set(audit.columns) == {"_source_file", "_run_id", "_record_hash", "field", "rule", "code", "reaction"}
+    assert audit.columns == ["_source_file", "_run_id", "_record_hash", "field", "rule", "code", "reaction"]
 
     documents = [json.loads(row.json_text) for row in collection.read().collect()]
     dates = {name: f"{CLEAN[name]}T00:00:00.000Z" for name in ("dateOfBirth", "terminationDate")}

@@ -37,15 +37,16 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, as_if_large,
 
 def test_links_chain_through_numbers_and_names_but_not_placeholders(spark, tmp_path):
     # All people and numbers are made up.
-    born = date(1980, 1, 1)
+    born, number = {"date_of_birth": date(1980, 1, 1)}, {"social_security_number": "900000001"}
+    at_work = {"social_security_number": "999999999", "address1": "1 Works Yard", "country": "USA"}
     rows = [
-        enrollment(1, "b", social_security_number="900000001"),
-        enrollment(2, "c", social_security_number="900000001", first_name="ZOË", last_name="A b", date_of_birth=born),
-        enrollment(3, "a", first_name="zoë", last_name="a B", date_of_birth=born),
-        enrollment(4, "d", first_name="zoë a", last_name="b", date_of_birth=born),
-        enrollment(5, "e", social_security_number="999999999", address1="1 Works Yard", country="USA", last_name="x"),
-        enrollment(6, "f", social_security_number="999999999", address1="1 Works Yard", country="USA", last_name="y"),
-        enrollment(7, "", social_security_number="900000001"),
+        enrollment(1, "b", **number),
+        enrollment(2, "c", first_name="ZOË", last_name="A b", **born, **number),
+        enrollment(3, "a", first_name="zoë", last_name="a B", **born),
+        enrollment(4, "d", first_name="zoë a", last_name="b", **born),
+        enrollment(5, "e", last_name="x", **at_work),
+        enrollment(6, "f", last_name="y", **at_work),
+        enrollment(7, "", **number),
     ]
     write_table(tmp_path, "enrollments", rows)
     assert rows_of(member_identity_clusters(spark, str(tmp_path))) == [
@@ -84,7 +85,8 @@ def all_close_pairs(data_dir: str) -> set[tuple]:
 
 
 def assert_finds_every_pair(spark, data_dir: str) -> None:
-    found, expected = rows_of(near_duplicates.near_duplicate_members(spark, data_dir)), all_close_pairs(data_dir)
+    found = rows_of(near_duplicates.near_duplicate_members(spark, data_dir))
+    expected = all_close_pairs(data_dir)
     assert len(found) == len(expected) > 0 and set(found) == expected
 
 
@@ -107,9 +109,9 @@ def test_near_duplicates_on_a_crowded_date(spark, as_if_large, tmp_path, monkeyp
     names = [("a", "b"), ("Maria", "Stone"), ("Wolfeschlegel" * 3, "abc"), ("x", "Featherstonehaugh" * 3)]
     rows = []
     for n in range(240):
-        first, last = make.choice(names)
+        first, last = map(mistyped, make.choice(names))
         born = date(1900, 1, 1 + (n % 20 == 0))
-        rows.append(enrollment(n, f"M{n}", first_name=mistyped(first), last_name=mistyped(last), date_of_birth=born))
+        rows.append(enrollment(n, f"M{n}", first_name=first, last_name=last, date_of_birth=born))
     rows.append(enrollment(999, "M1", loaded_at=datetime(2024, 1, 1)))
     write_table(tmp_path, "enrollments", rows)
     assert_finds_every_pair(spark, str(tmp_path))

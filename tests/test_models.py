@@ -137,6 +137,7 @@ def test_inferred_boundaries_and_dates_match_the_hidden_layouts(spark, sample_di
 
 def test_odd_files_get_sound_drafts(spark, odd_dir, as_if_large, tmp_path):
     drafted = layout_inference(spark, odd_dir, str(tmp_path))
-    files = connect(odd_dir).sql("SELECT file_id FROM feed_lines WHERE layout_id IS NULL AND trim(line_text, ' ') != ''")
+    unlabelled = "layout_id IS NULL AND trim(line_text, ' ') != ''"
+    files = connect(odd_dir).sql(f"SELECT file_id FROM feed_lines WHERE {unlabelled}")
     assert {row.file_id for row in drafted.collect()} == {n for (n,) in files.fetchall()}
     assert check_layouts(spark.read.parquet(f"{tmp_path}/layouts")).where("NOT sound").isEmpty()

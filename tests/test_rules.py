@@ -55,7 +55,8 @@ LINES = ["1AP", " AP", "1?P", " ?P", "1? "]
 def verdicts(spark, fields, mode) -> list[tuple[str, str]]:
     """Status and verdict of each of ``LINES``, on which both ways of checking must agree."""
     record_type = RecordType(tuple(fields))
-    lines = spark.createDataFrame([(n, 7, line) for n, line in enumerate(LINES)], "n int, layout_id long, line_text string")
+    numbered = [(n, 7, line) for n, line in enumerate(LINES)]
+    lines = spark.createDataFrame(numbered, "n int, layout_id long, line_text string")
     columns = ("n", "validation_status", "reaction_type", "_violations")
     one_layout = ww.validate(ww.slice_fields(lines, record_type, "line_text"), record_type, mode)
     any_layout = Records.from_lines(lines, {7: record_type}).with_violations(mode).frame

@@ -63,12 +63,12 @@ def follow(spark, odd_dir, tmp_path, monkeypatch):
 def test_layers_hold_each_line_once(spark, feed, records, follow, tmp_path):
     collection = FolderCollection(spark, f"{tmp_path}/collection")
     job = follow(lambda root: StreamingLayers(spark, root, feed.catalog, collection))
-    traced = job.trace_lines(collection.read())
-    assert sorted(rows_of(traced, "line_id", "reaction_type", "silver_rows", "gold_rows", "documents")) == sorted(
-        (r.line_id, r.reaction_type, *[int(r.reaction_type != "Reject")] * 3) for r in records
-    )
+    traced = job.trace_lines(collection.read()).drop("layout_id", "member_id", "validation_status")
+    expected = [(r.line_id, r.reaction_type, *[int(r.reaction_type != "Reject")] * 3) for r in records]
+    assert sorted(rows_of(traced)) == sorted(expected)
     assert rows_of(job.unread.read(), "line_id") == rows_of(feed.unread(), "line_id")
-    assert rows_of(job.audit.read(), "line_id", "field") == rows_of(feed.records().violations(), "line_id", "field_name")
+    violations = rows_of(feed.records().violations(), "line_id", "field_name")
+    assert rows_of(job.audit.read(), "line_id", "field") == violations
 
 
 def test_each_distinct_line_is_passed_on_once(spark, feed, records, follow):
@@ -85,9 +85,10 @@ def test_each_distinct_line_is_passed_on_once(spark, feed, records, follow):
 
 def test_each_member_shows_its_newest_loaded_record(spark, feed, records, follow):
     current = follow(lambda root: CurrentMembers(spark, root, feed.catalog)).read().collect()
-    in_order = sorted(records, key=lambda r: [r[name] for name in FEED_ORDER])
+    loaded = [r for r in records if r.member_id and r.reaction_type != "Reject"]
+    in_order = sorted(loaded, key=lambda r: [r[name] for name in FEED_ORDER])
     columns = [*MEMBER_COLUMNS, "line_id", "sender", "file_date"]
-    newest = {r.member_id: tuple(r[c] for c in columns) for r in in_order if r.member_id and r.reaction_type != "Reject"}
+    newest = {r.member_id: tuple(r[name] for name in columns) for r in in_order}
     assert len(current) == len(newest) and {row.member_id: tuple(row) for row in current} == newest
 
 
@@ -121,8 +122,10 @@ def test_streaks_match_a_walk_back_through_the_rosters(spark, feed, records, fol
 
 def test_a_late_correction_withdraws_an_alert(spark, feed, tmp_path: Path):
     # A made-up member whose plan is missing until a correction for March arrives.
-    member = {name: "2024-01-01" for name in ("effectiveDate", "terminationDate")} | {
-        "memberId": "M1", "groupId": "G", "familyId": "F", "firstName": "Ann", "address1": "A", "country": "USA"
+    member = {
+        **dict.fromkeys(("effectiveDate", "terminationDate"), "2024-01-01"),
+        **dict.fromkeys(("memberId", "groupId", "familyId", "firstName", "address1"), "Ann"),
+        "country": "USA",
     }
     rejected, loaded = line_for(ROSTER, member), line_for(ROSTER, member | {"plan": "GOLD"})
     job, lengths = RejectStreaks(spark, f"{tmp_path}/job", feed.catalog), []

@@ -44,11 +44,11 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()):
         self.spark, self.path, self.partition_by = spark, path, partition_by
-        self._commit_lock = threading.Lock()
+        self._last_read, self._commit_lock = _Manifest(), threading.Lock()
 
     def applied(self) -> list[str]:
         """Every batch that was ever committed, in order."""
-        return self._manifest().applied
+        return list(self._manifest().applied)
 
     def superseded_folders(self) -> list[str]:
         """Folders that ``replace`` has left behind; the table itself never deletes them."""
@@ -90,13 +90,23 @@ class BatchTable:
             raise ValueError(f"{batch!r} cannot name a batch")
         return f"{self.path}/batch={batch}"
 
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:010d}.json"
+
     def _manifest(self) -> _Manifest:
-        names = storage.list_names(self.spark, f"{self.path}/_manifests")
-        committed = [name for name in names if name.endswith(".json")]
-        if not committed:
-            return _Manifest()
-        saved = json.loads(storage.read_text(self.spark, f"{self.path}/_manifests/{committed[-1]}"))
-        return _Manifest(**{**saved, "schema": StructType.fromJson(saved["schema"])})
+        """The latest manifest. Their numbers have no gaps, so it is found without listing them."""
+        manifest = self._last_read
+        number, step = manifest.number, 1
+        while step:
+            if storage.exists(self.spark, self._manifest_path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != manifest.number:
+            saved = json.loads(storage.read_text(self.spark, self._manifest_path(number)))
+            schema = StructType.fromJson(saved["schema"])
+            manifest = self._last_read = _Manifest(number, saved["applied"], saved["live"], schema)
+        return manifest
 
     def _write(self, rows: DataFrame, batch: str, keep_earlier: bool) -> bool:
         if batch in self.applied():
@@ -114,13 +124,11 @@ class BatchTable:
             last = self._manifest()
             earlier = last if keep_earlier else _Manifest()
             manifest = {
-                "number": last.number + 1,
                 "applied": [*last.applied, batch],
                 "live": [*earlier.live, batch],
                 "schema": _widened(earlier.schema, schema).jsonValue(),
             }
-            path = f"{self.path}/_manifests/{manifest['number']:010d}.json"
-            storage.create_text(self.spark, path, json.dumps(manifest))
+            storage.create_text(self.spark, self._manifest_path(last.number + 1), json.dumps(manifest))
 
 
 class KeyedTable(BatchTable):
