@@ -79,11 +79,13 @@ def test_filters_and_columns_reach_the_scan_and_top_values_are_cut_early(feed, p
     assert re.search(r"row_number\(\), 10, Partial", plan)
 
 
-def test_only_inputs_with_few_splits_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores)
-    assert spread(wide, "id") is wide
-    assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+@pytest.mark.parametrize(("rows", "files", "is_spread"), [(10**5, 1, True), (10**5, 8, False), (9, 1, False)])
+def test_a_sizeable_input_with_few_splits_is_spread(spark, tmp_path, monkeypatch, rows, files, is_spread):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    table = spark.range(rows, numPartitions=files).selectExpr("id", "sha1(string(id)) AS text")
+    scan = storage.write_layer(table, f"{tmp_path}/a b%20c")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": files}):
+        assert (spread(scan, "id") is not scan) == is_spread
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests import odd_tables
 from tests.support import connect, rows_of
 from widthwise import FolderCollection, RunStamp, read_feed
-from widthwise.members import FEED_ORDER, MEMBER_COLUMNS
+from widthwise.members import MEMBER_COLUMNS
 from widthwise.plans.document_export import upsert_gold
-from widthwise.plans.enrollment_merge import merge_feed, merge_members, newest_per_cover
+from widthwise.plans.enrollment_merge import merge_feed, merge_members, split_by_cover_key
 from widthwise.plans.incremental_ingest import IncrementalIngest
 from widthwise.plans.lake import Lake
 from widthwise.plans.layout_migration import layout_migration
@@ -108,19 +108,24 @@ def test_a_replay_moves_lines_from_quarantine_to_silver_once(spark, feed, loaded
 def test_a_repeated_upsert_changes_no_document(spark, feed, odd_dir, tmp_path):
     collection = FolderCollection(spark, f"{tmp_path}/collection")
     collection.adopt(read_table(spark, odd_dir, "member_documents"))
-    states = []
-    for _ in range(2):
-        sent = upsert_gold(feed, collection, f"{tmp_path}/keyless", RunStamp())
-        states.append(rows_of(collection.read(), "doc_id", "json_text"))
-    assert states[0] == states[1]
-    exported = [json.loads(text) for doc_id, text in states[1] if doc_id is None]
-    assert len({(body["memberId"], body["effectiveDate"]) for body in exported}) == len(exported) == sent
+    sent = upsert_gold(feed, collection, f"{tmp_path}/keyless", RunStamp())
+    exported = collection.read().where("doc_id IS NULL").select("json_text")
+    bodies = [json.loads(text) for (text,) in exported.collect()]
+    assert len({(body["memberId"], body["effectiveDate"]) for body in bodies}) == len(bodies) == sent
+
+    documents, files = rows_of(collection.read(), "doc_id", "json_text"), snapshot(tmp_path / "collection")
+    assert upsert_gold(feed, collection, f"{tmp_path}/keyless", RunStamp()) == 0
+    assert snapshot(tmp_path / "collection") == files
+
+    collection.append(exported.orderBy("json_text").limit(2), RunStamp())
+    assert upsert_gold(feed, collection, f"{tmp_path}/keyless", RunStamp()) == 2
+    assert rows_of(collection.read(), "doc_id", "json_text") == documents
     assert spark.read.parquet(f"{tmp_path}/keyless").count() > 0
 
 
 def test_merging_again_changes_no_member(spark, feed, odd_dir, tmp_path):
     merged = merge_feed(feed, read_table(spark, odd_dir, "enrollments"), str(tmp_path))
-    source = newest_per_cover(feed.records().loaded().members(typed=True), FEED_ORDER)
+    source = split_by_cover_key(feed)[0].members(typed=True)
     again = merge_members(merged.drop("action"), source)
     assert rows_of(again, *MEMBER_COLUMNS) == rows_of(merged, *MEMBER_COLUMNS)
     assert {row.action for row in again.collect()} == {"kept", "unchanged"}

@@ -2,12 +2,16 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from widthwise.sources import storage
+
 MAX_JOBS_AT_ONCE = 8
+MIN_BYTES_TO_SPREAD = 512 * 1024
 
 T = TypeVar("T")
 
@@ -19,12 +23,17 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame, *ids: str) -> DataFrame:
+def spread(scan: DataFrame, *ids: str, parts: int = 1) -> DataFrame:
     """Share rows out among all cores, but only if their files would leave most cores idle.
 
-    That is so for small or unsplittable files, whose lines cost far more to check than to shuffle.
-    A large input is returned as it is. ``scan`` must not hold a shuffle or a join, which counting
-    its splits would run.
+    That is so for a few small or unsplittable files, whose lines cost far more to check than to
+    shuffle. Large inputs and tiny ones are returned as they are. An input that will be worked through
+    in several ``parts``, one after another, needs that many times the splits. ``scan`` must not hold
+    a shuffle or a join, which counting its splits would run.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *ids) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores * parts:
+        return scan
+    sizes = accumulate(storage.size_of(spark, uri) for uri in scan.inputFiles())
+    return scan.repartition(cores, *ids) if any(size >= MIN_BYTES_TO_SPREAD for size in sizes) else scan

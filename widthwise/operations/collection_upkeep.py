@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from widthwise.functions.dates import parse_date_sql
 from widthwise.functions.text import names_where
-from widthwise.members import COVER_KEY, DATE_COLUMNS, ENROLLMENT_ORDER, MEMBER_COLUMNS
+from widthwise.members import COVER_KEY, DATE_COLUMNS, MEMBER_COLUMNS
 from widthwise.operators.documents import document_members, with_entries
 from widthwise.operators.newest import newest
-from widthwise.plans.enrollment_merge import has_cover_key, newest_per_cover
+from widthwise.plans.enrollment_merge import has_cover_key, newest_enrollments
 from widthwise.sources.storage import scratch_folder, write_layer
 from widthwise.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def reconcile(enrollments: DataFrame, documents: DataFrame) -> DataFrame:
 
     compared = sorted(name for name in MEMBER_COLUMNS if name not in COVER_KEY)
     values = f"struct({', '.join(compared)})"
-    rows = newest_per_cover(enrollments, ENROLLMENT_ORDER).selectExpr(*COVER_KEY, f"{values} AS row")
+    rows = newest_enrollments(enrollments).selectExpr(*COVER_KEY, f"{values} AS row")
     both = rows.join(latest.selectExpr(*COVER_KEY, f"{values} AS doc", "documents"), COVER_KEY, "full")
     outcome = """CASE WHEN doc IS NULL THEN 'missing' WHEN row IS NULL THEN 'orphan'
         WHEN row = doc THEN 'same' ELSE 'different' END"""

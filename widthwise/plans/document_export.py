@@ -5,12 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from widthwise.concurrency import run_together
-from widthwise.members import COVER_KEY, FEED_ORDER, MEMBER_FIELDS
+from widthwise.members import COVER_KEY, MEMBER_FIELDS
 from widthwise.operators.documents import document_members, format_datetimes
 from widthwise.operators.feed_layers import FeedLayers
 from widthwise.operators.layers import RunStamp
-from widthwise.operators.newest import newest
-from widthwise.plans.enrollment_merge import has_cover_key
+from widthwise.plans.enrollment_merge import split_by_cover_key
 from widthwise.plans.lake import Lake
 from widthwise.sources import storage
 from widthwise.sources.collection import Collection, FolderCollection
@@ -39,20 +38,15 @@ def upsert_gold(feed: Feed, collection: Collection, keyless_path: str, stamp: Ru
 
     Loaded records without that key are written to ``keyless_path`` instead.
     """
-    # The uncut line is the most compact form in which a record can go through the shuffle.
-    records = feed.records().in_use()
-    loaded = records.loaded().members(*COVER_KEY, typed=True)
-    keyed = loaded.where(has_cover_key()).select(*COVER_KEY, *FEED_ORDER, "layout_id", "line_text")
-    winners = Feed(newest(keyed, COVER_KEY, FEED_ORDER).drop(*COVER_KEY), feed.catalog)
-
+    winners, keyless = split_by_cover_key(feed)
     layers = FeedLayers(feed.catalog)
-    documents = layers.documents(layers.typed(winners.all_lines().read_as(records.record_types)))
+    documents = layers.documents(layers.typed(winners.read_as(feed.records().in_use().record_types)))
     key_fields = [MEMBER_FIELDS[column] for column in COVER_KEY]
     sent, _ = run_together(
         feed.lines.sparkSession,
         [
             lambda: collection.upsert(documents, key_fields, stamp),
-            lambda: storage.overwrite(loaded.where(~has_cover_key()), keyless_path),
+            lambda: storage.overwrite(keyless.frame.select(*feed.lines.columns), keyless_path),
         ],
     )
     log.info("export finished: %d documents upserted", sent)

@@ -7,6 +7,7 @@ from widthwise.concurrency import run_together
 from widthwise.functions.text import is_filled
 from widthwise.members import COVER_KEY, ENROLLMENT_ORDER, FEED_ORDER, MEMBER_COLUMNS
 from widthwise.operators.newest import newest
+from widthwise.operators.records import Records
 from widthwise.sources import storage
 from widthwise.sources.feed import Feed, read_feed
 from widthwise.sources.tables import read_table
@@ -16,10 +17,26 @@ def has_cover_key() -> Column:
     return is_filled("member_id") & F.col("effective_date").isNotNull()
 
 
-def newest_per_cover(rows: DataFrame, order: list[str]) -> DataFrame:
+def split_by_cover_key(feed: Feed) -> tuple[Records, Records]:
+    """The newest loaded record of each member and effective date, and the loaded ones without both.
+
+    Only the key is cut here: the uncut line is the most compact form in which a record can go
+    through the shuffle, and most lines lose to a newer one.
+    """
+    keyed = feed.records().loaded().members(*COVER_KEY, typed=True).where(has_cover_key())
+    winners = newest(keyed.select(*COVER_KEY, *FEED_ORDER, "layout_id", "line_text"), COVER_KEY, FEED_ORDER)
+    keyless = feed.records().members(*COVER_KEY, typed=True).where(~has_cover_key())
+
+    def as_records(lines: DataFrame) -> Records:
+        return Feed(lines.drop(*COVER_KEY), feed.catalog).all_lines()
+
+    return as_records(winners), as_records(keyless).loaded()
+
+
+def newest_enrollments(enrollments: DataFrame) -> DataFrame:
     """The member columns of the newest row for each member and effective date."""
-    keyed = rows.where(has_cover_key()).select(*MEMBER_COLUMNS, *order)
-    return newest(keyed, COVER_KEY, order).select(*MEMBER_COLUMNS)
+    keyed = enrollments.where(has_cover_key()).select(*MEMBER_COLUMNS, *ENROLLMENT_ORDER)
+    return newest(keyed, COVER_KEY, ENROLLMENT_ORDER).select(*MEMBER_COLUMNS)
 
 
 def merge_members(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -42,14 +59,14 @@ def merge_feed(feed: Feed, enrollments: DataFrame, root: str) -> DataFrame:
 
     The standing table is only read, so a repeated or restarted merge writes the same tables.
     """
-    loaded = feed.records().loaded().members(typed=True)
-    merged = merge_members(
-        newest_per_cover(enrollments, ENROLLMENT_ORDER), newest_per_cover(loaded, FEED_ORDER)
-    )
+    winners, keyless_records = split_by_cover_key(feed)
+    merged = merge_members(newest_enrollments(enrollments), winners.members(typed=True))
     keyless = (
-        enrollments.select("enrollment_id", *MEMBER_COLUMNS)
-        .unionByName(loaded.select("line_id", *MEMBER_COLUMNS), allowMissingColumns=True)
-        .where(~has_cover_key())
+        enrollments.where(~has_cover_key())
+        .select("enrollment_id", *MEMBER_COLUMNS)
+        .unionByName(
+            keyless_records.members(typed=True).select("line_id", *MEMBER_COLUMNS), allowMissingColumns=True
+        )
     )
     stored, _ = run_together(
         enrollments.sparkSession,

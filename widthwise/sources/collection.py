@@ -45,7 +45,8 @@ class Collection(Protocol):
 class FolderCollection:
     """A collection kept as Parquet. Each run's export arrives exactly once, however often it is tried.
 
-    Other columns of the exported rows, such as ``line_id``, are stored beside the document.
+    Only adopted documents have a ``doc_id``. Other columns of the exported rows, such as ``line_id``,
+    are stored beside the document.
     """
 
     STANDING = "standing"
@@ -63,10 +64,11 @@ class FolderCollection:
 
     def append(self, documents: DataFrame, stamp: RunStamp) -> int:
         sent = Observation()
-        counted = _timed(documents, stamp).observe(sent, F.expr("count(*) AS documents"))
+        counted = _as_exported(documents, stamp).observe(sent, F.expr("count(*) AS documents"))
         return sent.get["documents"] if self.table.append(counted, stamp.run_id) else 0
 
     def upsert(self, documents: DataFrame, key_fields: Sequence[str], stamp: RunStamp) -> int:
+        """Documents that an earlier export left as the only one of their key are not sent again."""
         if stamp.run_id in self.table.applied():
             return 0
         keys = {f"_key_{n}": f"entries[{literal(name)}]" for n, name in enumerate(key_fields)}
@@ -75,17 +77,27 @@ class FolderCollection:
             selected = [f"{value} AS {key}" for key, value in keys.items()]
             return document_rows.with_entries(rows).selectExpr("* EXCEPT (entries)", *selected)
 
-        sent, total = materialize_measured(_timed(documents, stamp), F.count("*"))
-        replaced = Lookup(with_keys(sent).select(*keys), list(keys))
-        stored = self.read()
-        kept = replaced.join(with_keys(stored), stored.columns, "left_anti").select(*stored.columns)
-        self.table.replace(kept.unionByName(sent, allowMissingColumns=True), stamp.run_id)
+        stored, digest = self.read(), F.sha2("json_text", 256)
+        if set(self.table.applied()) - {self.STANDING}:
+            settled = (
+                with_keys(stored)
+                .groupBy(*keys)
+                .agg(F.max(digest).alias("_digest"), F.expr("count(*) = 1 AND count(doc_id) = 0 AS sole"))
+                .where("sole")
+            )
+            documents = documents.join(settled, digest == F.col("_digest"), "left_anti")
+
+        sent, total = materialize_measured(_as_exported(documents, stamp), F.count("*"))
+        if total:
+            replaced = Lookup(with_keys(sent).select(*keys), list(keys))
+            kept = replaced.join(with_keys(stored), stored.columns, "left_anti").drop(*keys)
+            self.table.replace(kept.unionByName(sent, allowMissingColumns=True), stamp.run_id)
         return total
 
 
-def _timed(documents: DataFrame, stamp: RunStamp) -> DataFrame:
+def _as_exported(documents: DataFrame, stamp: RunStamp) -> DataFrame:
     utc_time = stamp.started_at.astimezone(UTC).replace(tzinfo=None)
-    return documents.withColumn("inserted_at", F.expr(f"TIMESTAMP_NTZ '{utc_time}'"))
+    return documents.selectExpr("bigint(NULL) AS doc_id", f"TIMESTAMP_NTZ '{utc_time}' AS inserted_at", "*")
 
 
 @dataclass(frozen=True)

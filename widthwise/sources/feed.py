@@ -49,6 +49,7 @@ class Feed:
         return F.expr(f"try_element_at(CAST(map({pairs}) AS MAP<BIGINT, BIGINT>), layout_id)")
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> Feed:
-    lines = spread(read_table(spark, data_dir, "feed_lines"), "line_id")
+def read_feed(spark: SparkSession, data_dir: str, parts: int = 1) -> Feed:
+    """The data folder's feed, to be worked through in that many consecutive ``parts``."""
+    lines = spread(read_table(spark, data_dir, "feed_lines"), "line_id", parts=parts)
     return Feed(lines, read_catalog(spark, data_dir))

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -22,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file that ``DataFrame.inputFiles`` names."""
+    file_system, target = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(target).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, target = _locate(spark, folder)
