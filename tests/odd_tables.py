@@ -48,6 +48,7 @@ AWKWARD = packed(
     ("reaction_type", 2, "optional"),
     ("_line", 2, "optional"),
     ("value", 2, "optional"),
+    ("reason", 1, "optional"),
     ("tier.code", 3, "list", ["EE", "FAM"]),
     ("it's `odd`", 2, "checkstringlengthbounds", {"min": 0, "max": 1}, "report"),
     ("DateOfBirth", 10, "optional"),

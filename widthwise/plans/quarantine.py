@@ -8,6 +8,7 @@ from widthwise.functions.verdicts import VERDICT, VIOLATIONS
 from widthwise.layout import Catalog
 from widthwise.operators.feed_layers import FeedLayers
 from widthwise.operators.layers import RunStamp
+from widthwise.operators.records import Records
 from widthwise.sources.batch_table import BatchTable
 from widthwise.sources.feed import Feed, read_feed
 from widthwise.sources.storage import scratch_folder
@@ -78,17 +79,16 @@ def replay_rejects(catalog: Catalog, silver: BatchTable, quarantine: Quarantine)
     halfway cannot add it twice.
     """
     batch = f"replay-{len(quarantine.table.applied())}"
-    held = Feed(quarantine.read(), catalog)
-    revised = held.under_successors()
+    held = quarantine.read()
+    feed, layers = Feed(held.drop(*_REASONS), catalog), FeedLayers(catalog)
+    revised = feed.under_successors()
 
-    layers = FeedLayers(catalog)
-    passing = revised.loaded().with_verdict("_replay_verdict")
-    recovered = layers.typed(passing).drop(*_REASONS).withColumn("layout_id", held.successor_id())
-    silver.append(recovered, batch)
+    recovered = layers.typed(revised.loaded().with_verdict("_replay_verdict"))
+    silver.append(recovered.withColumn("layout_id", feed.successor_id()), batch)
 
-    lines = held.all_lines().read_as(revised.record_types).with_rejected()
+    lines = Records.from_lines(held, revised.record_types).with_rejected()
     remaining = lines.where(F.col("rejected") | ~lines.is_known()).frame
-    quarantine.replace(remaining.select(*held.lines.columns), batch)
+    quarantine.replace(remaining.select(*held.columns), batch)
 
     added = silver.read(batch)
     return added.selectExpr(

@@ -33,11 +33,12 @@ def measure_drift(records: Records, columns: Sequence[str] = CODED_COLUMNS) -> D
     # Both shares are scaled to whole numbers, so that equal mixes give exactly 0.
     smaller_share = "least(double(n) * previous_records, double(n_before) * records)"
     overlap = f"sum(IF({in_both}, value_count * {smaller_share}, 0))"
+    whole = "(double(records) * max(previous_records))"
     return (
         movements.join(roster_calendar(records).where("previous_file_date IS NOT NULL"), ROSTER)
         .groupBy(*ROSTER, "column_name", "previous_file_date", "records")
         .agg(
-            F.expr(f"1 - {overlap} / (double(records) * max(previous_records)) AS distance"),
+            F.expr(f"({whole} - {overlap}) / {whole} AS distance"),
             F.expr(f"sum(IF({in_both}, 0, value_count)) AS new_values"),
         )
     )

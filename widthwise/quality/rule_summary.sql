@@ -1,3 +1,3 @@
 SELECT layout_id, field_name, rule, reaction, count(*) AS checked,
-    count(*) FILTER (violated) AS failed, avg(violated::INT) AS fail_rate
+    count(*) FILTER (violated) AS failed, count(*) FILTER (violated) / count(*) AS fail_rate
 FROM cells GROUP BY ALL
