@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
-from tests.support import session_settings, write_table
-from widthwise.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from tests.support import AS_IF_LARGE, session_settings, write_table
 from widthwise.sources.tables import SCHEMAS
 
 
@@ -53,16 +52,5 @@ def empty_dir(tmp_path_factory, odd_dir) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Settings under which small tables take the paths meant for large ones, far from UTC."""
-    with session_settings(
-        spark,
-        {
-            BROADCAST_BYTES: 0,
-            ROWS_PER_TASK: 5,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": 3,
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    ):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -13,8 +13,19 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from widthwise.members import DATE_COLUMNS, MEMBER_COLUMNS
+from widthwise.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from widthwise.sources.tables import SCHEMAS
 
+# Settings under which small tables take the paths meant for large ones, in a zone far from UTC.
+AS_IF_LARGE = {
+    BROADCAST_BYTES: 0,
+    ROWS_PER_TASK: 5,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

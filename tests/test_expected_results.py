@@ -2,15 +2,19 @@
 
 import importlib
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 from widthwise.expected import PACKAGE, expected_sql
 
 STATEMENTS = sorted(f"{path.parent.name}/{path.stem}" for path in PACKAGE.glob("*/*.sql"))
 
+# For each fixture that holds tables, the settings under which the jobs run on them.
+SETTINGS = {"sample_dir": {}, "odd_dir": AS_IF_LARGE, "empty_dir": {}}
+
 
 def job_for(statement: str) -> Callable:
     """The function in the statement's package that has the statement's name."""
@@ -22,18 +26,28 @@ def job_for(statement: str) -> Callable:
     raise LookupError(f"no job for {statement}.sql")
 
 
-@pytest.mark.parametrize("statement", STATEMENTS)
-def test_on_sample_data(spark, sample_dir, statement):
-    result = job_for(statement)(spark, sample_dir)
-    assert assert_matches_sql(result, expected_sql(statement), sample_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run several at a time because one alone leaves most cores idle."""
 
+    def compare(job: Callable, statement: str, data_dir: str, settings: dict) -> int:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, str(value))
+        return assert_matches_sql(job(session, data_dir), expected_sql(statement), data_dir)
 
-@pytest.mark.parametrize("statement", STATEMENTS)
-def test_on_odd_rows_as_if_large(spark, odd_dir, as_if_large, statement):
-    result = job_for(statement)(spark, odd_dir)
-    assert assert_matches_sql(result, expected_sql(statement), odd_dir) > 0
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            statement, tables = item.callspec.params["statement"], item.callspec.params["tables"]
+            arguments = (job_for(statement), statement, request.getfixturevalue(tables), SETTINGS[tables])
+            started[statement, tables] = pool.submit(compare, *arguments)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("statement", STATEMENTS)
-def test_without_data(spark, empty_dir, statement):
-    assert_matches_sql(job_for(statement)(spark, empty_dir), expected_sql(statement), empty_dir)
+def test_the_job_returns_what_its_statement_says(comparisons, statement, tables):
+    matching_rows = comparisons[statement, tables].result()
+    assert matching_rows > 0 or tables == "empty_dir"
