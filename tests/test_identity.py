@@ -105,10 +105,11 @@ def test_near_duplicates_on_a_crowded_date(spark, as_if_large, tmp_path, monkeyp
             text = text[:at] + make.choice(["", "a", "😀"]) + text[at + make.randrange(2) :]
         return text
 
-    # Made-up names, from one letter to more than the span in which deletions are tried.
+    # Made-up names, from one letter to long ones, with some on the border between the two methods.
     names = [("a", "b"), ("Maria", "Stone"), ("Wolfeschlegel" * 3, "abc"), ("x", "Featherstonehaugh" * 3)]
+    names += [("Cholmondeley" * 3, "jpqz"), ("Cholmondeley" * 3, "Wu")]
     rows = []
-    for n in range(240):
+    for n in range(360):
         first, last = map(mistyped, make.choice(names))
         born = date(1900, 1, 1 + (n % 20 == 0))
         rows.append(enrollment(n, f"M{n}", first_name=first, last_name=last, date_of_birth=born))

@@ -1,8 +1,8 @@
 """Find pairs of member ids with the same birth date whose names differ by a typing error.
 
-The search is exact and never compares everyone who shares a birth date. Two names are within two
-edits only if deleting at most two characters from each makes them equal, so names meet only on such
-shortened forms. A date with just a few names skips that and compares them directly.
+The search is exact and never compares everyone who shares a crowded birth date. Each name is given
+signatures such that two close names always have one in common, and names meet only on those. A date
+with just a few names skips that and compares them directly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,30 +20,51 @@ MAX_EDITS = 2
 
 # Up to this many names on a date, comparing them directly is cheaper than shortening each.
 FEW_NAMES = 48
-# Deletions are tried within this many leading characters. That loses no pair, since close names
-# have close beginnings, and the distance is always measured on the whole names.
-DELETION_SPAN = 40
+# The ways to delete two characters grow with the square of the length, so names longer than this
+# meet on classes of characters instead. Characters fall into this many classes.
+LONG_NAME, CHARACTER_CLASSES = 40, 8
 # Members with one name and birth date are paired in blocks of about this many.
 MEMBERS_PER_BLOCK = 1000
 
 _PERSON = ["date_of_birth", "name"]
+_NAME_COLUMNS = [*_PERSON, "blocks"]
 
 
-def _with_signatures(names: DataFrame) -> DataFrame:
-    """One row per name and shortened form, or a single row per name on a date with few names."""
-    # One row per day of the calendar at most, which bounds the broadcast.
-    crowded = names.groupBy("date_of_birth").count().where(f"count > {FEW_NAMES}")
+def _deletion_forms(names: DataFrame) -> DataFrame:
+    """Close names become equal once at most two characters are deleted from each."""
     # The characters at positions i < j are deleted. Positions past the end delete nothing, which
     # gives the forms with one deletion and with none.
-    form = "concat(left(head, i - 1), substring(head, i + 1, j - i - 1), substring(head, j + 1))"
+    form = "concat(left(text, i - 1), substring(text, i + 1, j - i - 1), substring(text, j + 1))"
     return (
+        names.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
+        .selectExpr("*", "explode(sequence(i + 1, length(text) + 2)) AS j")
+        .selectExpr(*_NAME_COLUMNS, f"xxhash64(date_of_birth, {form}) AS signature")
+    )
+
+
+def _class_forms(names: DataFrame) -> DataFrame:
+    """An edit touches two classes at most, so close names agree in the characters of all others."""
+    untouched = CHARACTER_CLASSES - 2 * MAX_EDITS
+    choices = [mask for mask in range(2**CHARACTER_CLASSES) if mask.bit_count() == untouched]
+    form = f"filter(split(text, ''), c -> getbit(kept, ascii(c) % {CHARACTER_CLASSES}) = 1)"
+    return names.withColumn("kept", F.explode(F.lit(choices))).selectExpr(
+        *_NAME_COLUMNS, f"xxhash64(date_of_birth, kept, {form}) AS signature"
+    )
+
+
+def _with_signatures(names: DataFrame) -> DataFrame:
+    """One row per name and signature. On a date with few names, all have the same single one."""
+    # One row per day of the calendar at most, which bounds the broadcast.
+    crowded = names.groupBy("date_of_birth").count().where(f"count > {FEW_NAMES}")
+    texts = (
         spread(names, *_PERSON)
         .join(F.broadcast(crowded), "date_of_birth", "left")
-        .selectExpr("*", f"IF(count IS NULL, '', left(name, {DELETION_SPAN})) AS head")
-        .selectExpr("*", "explode(sequence(1, length(head) + 1)) AS i")
-        .selectExpr("*", "explode(sequence(i + 1, length(head) + 2)) AS j")
-        .selectExpr(*names.columns, f"xxhash64(date_of_birth, {form}) AS signature")
+        .selectExpr("*", "IF(count IS NULL, '', name) AS text")
     )
+    # The two ranges overlap, so that close names always lie in one of them together.
+    short = texts.where(f"length(text) <= {LONG_NAME + MAX_EDITS}")
+    long = texts.where(f"length(text) > {LONG_NAME}")
+    return _deletion_forms(short).union(_class_forms(long))
 
 
 def _close_names(names: DataFrame) -> DataFrame:
