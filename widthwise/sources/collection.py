@@ -117,12 +117,18 @@ class ClientCollection:
     def upsert(
         self, documents: DataFrame, key_fields: Sequence[str], stamp: RunStamp | None = None
     ) -> int:
+        # Spark kills the slower of two copies of a task, possibly between a delete and its insert.
+        if documents.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+            raise RuntimeError("an upsert through a client can lose documents under spark.speculation")
         return self._send(documents, key_fields)
 
     def _send(self, documents: DataFrame, key_fields: Sequence[str]) -> int:
         send = partial(_send_partition, self.open_collection, self.batch_size, key_fields)
-        counts = documents.select("json_text").mapInArrow(send, "sent bigint")
-        return counts.agg(F.sum("sent")).first()[0] or 0
+        counts, total = documents.select("json_text").mapInArrow(send, "sent bigint"), Observation()
+        # No shuffle may follow: if an executor were lost with its output, its finished tasks would
+        # run and send again.
+        counts.observe(total, F.expr("sum(sent) AS sent")).write.format("noop").mode("append").save()
+        return total.get["sent"] or 0
 
 
 def _send_partition(
