@@ -41,7 +41,7 @@ def plan_of(spark, capsys):
 
 def feed_to_documents(feed: ww.Feed) -> DataFrame:
     layers = FeedLayers(feed.catalog)
-    return layers.documents(layers.silver(layers.bronze(feed.records().in_use(), ww.RunStamp())))
+    return layers.documents(layers.silver(layers.bronze(feed.records_in_use(), ww.RunStamp())))
 
 
 def text_to_bronze(feed: ww.Feed) -> DataFrame:

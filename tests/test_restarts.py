@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.support import connect, rows_of
-from widthwise import FolderCollection, RunStamp, read_feed
+from widthwise import FolderCollection, RunStamp, read_feed, read_text_feed
 from widthwise.members import MEMBER_COLUMNS
+from widthwise.operators.records import Records
 from widthwise.plans.document_export import upsert_gold
 from widthwise.plans.enrollment_merge import merge_feed, merge_members, split_by_cover_key
 from widthwise.plans.incremental_ingest import IncrementalIngest
@@ -62,7 +63,7 @@ def test_a_stopped_run_resumes_from_stored_layers(spark, feed, loaded_ids, tmp_p
 
 
 def test_a_reload_without_rows_leaves_every_layout_an_empty_table(spark, feed, loaded_ids, tmp_path):
-    lake, records = Lake(spark, str(tmp_path), feed.catalog), feed.records().in_use()
+    lake, records = Lake(spark, str(tmp_path), feed.catalog), feed.records_in_use()
     collection = {n: FolderCollection(spark, f"{tmp_path}/c{n}") for n in records.record_types}
     lake.reload(records, collection.get, RunStamp())
     lake.reload(records.where("false"), collection.get, RunStamp())
@@ -72,6 +73,19 @@ def test_a_reload_without_rows_leaves_every_layout_an_empty_table(spark, feed, l
     assert sum(each.read().count() for each in collection.values()) == len(loaded_ids)
 
 
+def test_landed_text_loads_like_the_table_without_a_search_for_layouts(spark, feed, tmp_path, monkeypatch):
+    feed.lines.select("layout_id", "line_text").write.partitionBy("layout_id").text(f"{tmp_path}/landing")
+    from_table, from_text = (Lake(spark, f"{tmp_path}/{name}", feed.catalog) for name in ("table", "text"))
+    from_table.ingest(feed, RunStamp())
+    monkeypatch.setattr(Records, "in_use", stop)
+    from_text.ingest(read_text_feed(spark, f"{tmp_path}/landing", feed.catalog), RunStamp())
+
+    assert from_text.layout_ids() == from_table.layout_ids()
+    assert rows_of(from_text.bronze_members()) == rows_of(from_table.bronze_members())
+    set_aside = spark.read.parquet(f"{tmp_path}/text/unread")
+    assert rows_of(set_aside, "layout_id", "line_text") == rows_of(feed.unread(), "layout_id", "line_text")
+
+
 def test_incremental_runs_take_each_file_once(spark, feed, odd_dir, tmp_path, monkeypatch):
     listing, ingest = read_table(spark, odd_dir, "feed_files"), IncrementalIngest(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -20,7 +20,7 @@ from widthwise.sources.collection import (
     mongodb_collection,
     write_documents,
 )
-from widthwise.sources.feed import Feed, read_feed
+from widthwise.sources.feed import Feed, read_feed, read_text_feed
 from widthwise.sources.layout_files import load_catalog, load_layout
 from widthwise.sources.run_configs import ConfigError
 from widthwise.sources.storage import write_layer
@@ -55,6 +55,7 @@ __all__ = [
     "read_feed",
     "read_fixed_width",
     "read_json_documents",
+    "read_text_feed",
     "run_configs",
     "run_pipeline",
     "scan_lines",

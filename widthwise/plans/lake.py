@@ -46,7 +46,7 @@ class Lake:
         run_together(
             self.spark,
             [
-                lambda: self.write_bronze(feed.records().in_use(), stamp),
+                lambda: self.write_bronze(feed.records_in_use(), stamp),
                 lambda: storage.overwrite(feed.unread(), f"{self.root}/unread"),
             ],
         )

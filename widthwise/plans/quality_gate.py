@@ -41,7 +41,7 @@ def publish_passing_files(feed: Feed, listing: DataFrame, root: str) -> DataFram
         spark,
         [
             lambda: storage.write_layer(decide_files(feed, listing), f"{root}/decisions"),
-            feed.records().in_use,
+            feed.records_in_use,
         ],
     )
 

@@ -65,7 +65,7 @@ def load_with_quarantine(
     run_together(
         silver.spark,
         [
-            lambda: silver.replace(layers.typed(feed.records().in_use().loaded()), stamp.run_id),
+            lambda: silver.replace(layers.typed(feed.records_in_use().loaded()), stamp.run_id),
             lambda: quarantine.replace(unloadable_lines(feed), stamp.run_id),
         ],
     )

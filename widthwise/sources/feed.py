@@ -1,5 +1,6 @@
 """The feed: delivered lines, each naming its layout, and the catalog that explains them."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,16 +9,22 @@ from pyspark.sql import functions as F
 from widthwise.concurrency import spread
 from widthwise.layout import Catalog, first_record_types, successors
 from widthwise.operators.records import Records
+from widthwise.sources import storage
 from widthwise.sources.layout_files import read_catalog
 from widthwise.sources.tables import read_table
+from widthwise.sources.text_files import scan_lines
 
 
 @dataclass(frozen=True)
 class Feed:
-    """``lines`` is a batch or a stream with at least ``layout_id`` and ``line_text``."""
+    """``lines`` is a batch or a stream with at least ``layout_id`` and ``line_text``.
+
+    ``all_in_use`` says that the catalog is already narrowed to the layouts of these lines.
+    """
 
     lines: DataFrame
     catalog: Catalog
+    all_in_use: bool = False
 
     def all_lines(self) -> Records:
         """Every line, whether or not a sound layout reads it."""
@@ -27,6 +34,10 @@ class Feed:
         """The lines with a sound layout, read by its first record type."""
         return self.all_lines().known()
 
+    def records_in_use(self) -> Records:
+        """The records, without the record types that none of them has."""
+        return self.records() if self.all_in_use else self.records().in_use()
+
     def unread(self) -> DataFrame:
         """The lines whose layout is missing, unknown or unsound."""
         return self.lines.where(~self.all_lines().is_known())
@@ -53,3 +64,14 @@ def read_feed(spark: SparkSession, data_dir: str, parts: int = 1) -> Feed:
     """The data folder's feed, to be worked through in that many consecutive ``parts``."""
     lines = spread(read_table(spark, data_dir, "feed_lines"), "line_id", parts=parts)
     return Feed(lines, read_catalog(spark, data_dir))
+
+
+def read_text_feed(spark: SparkSession, path: str, catalog: Catalog, charset: str = "UTF-8") -> Feed:
+    """The text files in the folders ``layout_id=<id>`` directly below ``path``.
+
+    The folder names tell which layouts are in use, so that the text is read only once.
+    """
+    folders = (re.fullmatch(r"layout_id=(-?[0-9]+)", name) for name in storage.list_names(spark, path))
+    named = {int(folder[1]) for folder in folders if folder}
+    lines = scan_lines(spark, path, charset, "layout_id bigint").withColumnRenamed("value", "line_text")
+    return Feed(lines, {key: layout for key, layout in catalog.items() if key in named}, all_in_use=True)

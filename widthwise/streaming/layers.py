@@ -40,7 +40,7 @@ class StreamingLayers(StreamJob):
         batch = stamp.run_id
 
         def ingest() -> None:
-            self.bronze.append(self.layers.bronze(feed.records().in_use(), stamp), batch)
+            self.bronze.append(self.layers.bronze(feed.records_in_use(), stamp), batch)
 
         def serve() -> None:
             self.silver.append(self.layers.silver(self.bronze.read(batch)), batch)
