@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EDGES_PER_CHUNK = 2_000_000
 
 
-def _least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For vertices numbered from 0, the least number in each one's component."""
     root = np.arange(size)
     while (open_edges := root[left] != root[right]).any():
@@ -47,7 +47,7 @@ def _stars(edges: pa.Table) -> list[pa.RecordBatch]:
 
     by_priority = np.argsort(priority)
     number_of_end = np.argsort(by_priority)[vertex_of_end]
-    root = _least_reachable(len(priority), *np.split(number_of_end, 2))
+    root = least_reachable(len(priority), *np.split(number_of_end, 2))
     vertices = ends.dictionary.take(by_priority)
     return pa.table({"vertex": vertices, "centre": vertices.take(root)}).to_batches()
 

@@ -31,6 +31,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table, size = materialize_measured(table, _table_bytes(table.schema))
+        self.is_empty = size == 0
         self.fits_broadcast = size <= setting(table.sparkSession, BROADCAST_BYTES)
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:

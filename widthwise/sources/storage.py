@@ -60,6 +60,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach.
 
