@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding, with merges ordered by a hierarchical-bitmap rank queue.
 
-A pre-token is a linked list of symbols. Each neighbouring pair that the vocabulary knows waits in
-the bucket of its rank, and two find-first-set steps give the lowest rank that has a bucket. A merge
-therefore never scans the pre-token, and one of a million bytes costs no more per byte than a word.
+The distinct pre-tokens of a slice of texts form one linked list of symbols. Each neighbouring pair
+that the vocabulary knows waits in the bucket of its rank, and two find-first-set steps give the lowest
+rank that has a bucket. Its stale entries are skipped and the others merged together. A merge
+therefore never scans a pre-token, and one of a million bytes costs no more per byte than a word.
 The ids are those of the tiktoken library for the same ranks, without special tokens.
 
 Tasks work on their own rows and nothing is shuffled. A null or empty text has no tokens, repeated
@@ -13,11 +14,11 @@ same name.
 import base64
 import hashlib
 import os
-from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,41 +35,52 @@ PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p
 # 1 for each byte that cannot begin a white-space character in UTF-8.
 _BEGINS_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 
-# A task remembers the ids of this many pieces of at most this length, and then starts afresh.
-CACHED_PIECES = 300_000
-CACHED_PIECE_BYTES = 64
+# Larger slices share each step of the queue among more pre-tokens.
+ENCODE_SLICE_BYTES = 4 * 1024 * 1024
 
 
 class RankQueue:
-    """Positions by rank and then from left to right, under a bitmap of two levels."""
+    """A bucket of positions per rank, under a bitmap of two levels that marks the filled buckets."""
 
     def __init__(self, n_ranks: int):
-        self.buckets: dict[int, list[int]] = {}
+        self.n_ranks = n_ranks
+        self.buckets: dict[int, list[np.ndarray]] = {}
         self.leaves = [0] * (n_ranks // 256 + 1)
         self.root = 0
 
-    def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-        else:
-            self.buckets[rank] = [position]
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Queue each position under its rank. The rank ``n_ranks`` stands for none."""
+        known = ranks < self.n_ranks
+        ranks, positions = ranks[known], positions[known]
+        if not len(ranks):
+            return
+        order = ranks.argsort()
+        ranks, positions = ranks[order], positions[order]
+        firsts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
+        for rank, start, end in zip(ranks[firsts].tolist(), firsts, [*firsts[1:], len(ranks)]):
+            self.buckets.setdefault(rank, []).append(positions[start:end])
             self.leaves[rank >> 8] |= 1 << (rank & 255)
             self.root |= 1 << (rank >> 8)
 
-    def pop(self) -> tuple[int, int]:
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank and all its positions."""
         root_bit = self.root & -self.root
         index = root_bit.bit_length() - 1
-        leaf = self.leaves[index]
-        leaf_bit = leaf & -leaf
+        leaf_bit = self.leaves[index] & -self.leaves[index]
+        self.leaves[index] ^= leaf_bit
+        if not self.leaves[index]:
+            self.root ^= root_bit
         rank = (index << 8) + leaf_bit.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.leaves[index] = leaf ^ leaf_bit
-            if leaf == leaf_bit:
-                self.root ^= root_bit
-        return rank, position
+        return rank, np.concatenate(self.buckets.pop(rank))
+
+
+def _without_overlaps(lefts: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Of sorted pairs that share symbols, as in "aaaa", every other one from the left."""
+    overlaps = lefts[1:] == after[lefts[:-1]]
+    if not overlaps.any():
+        return lefts
+    place = np.arange(len(lefts))
+    return lefts[(place - np.maximum.accumulate(place * np.append(True, ~overlaps))) % 2 == 0]
 
 
 class Tokenizer:
@@ -77,68 +89,82 @@ class Tokenizer:
     def __init__(self, ranks: dict[bytes, int]):
         if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
             raise ValueError(f"the vocabulary has no token for the bytes {missing}")
-        self.ranks = ranks
         tokens = {rank: token for token, rank in ranks.items()}
-        self.tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
-        self._queue = RankQueue(len(self.tokens))
-        self._cache: dict[bytes, bytes] = {}
+        self.n_ranks = max(tokens) + 1
+        self.tokens = pa.array([tokens.get(rank) for rank in range(self.n_ranks)], pa.large_binary())
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        pairs = [
+            (ranks[token[:at]] << 32 | ranks[token[at:]], rank)
+            for token, rank in ranks.items()
+            for at in range(1, len(token))
+            if token[:at] in ranks and token[at:] in ranks
+        ]
+        self._pairs, self._pair_ranks = np.array([*sorted(pairs), (2**62, self.n_ranks)]).T.copy()
 
     @classmethod
     def load(cls, path: str | None = None) -> "Tokenizer":
         """Read lines of base64 token and rank; by default ``RANK_FILE`` in ``$TOKENIZER_DIR``."""
-        lines = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)).read_bytes().splitlines()
-        return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))})
-
-    def merge(self, pre_token: bytes) -> list[int]:
-        """The ids of one pre-token."""
-        rank_of, queue, size = self.ranks.get, self._queue, len(pre_token)
-        if (whole := rank_of(pre_token)) is not None:
-            return [whole]
-        before, after = list(range(-1, size)), list(range(1, size + 2))
+        fields = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)).read_bytes().split()
+        return cls(dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]))))
+
+    def _rank_of_pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        at = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[at] == pairs, self._pair_ranks[at], self.n_ranks)
+
+    def _merge_all(self, symbols: np.ndarray) -> None:
+        """Merge in place, leaving -1 where a symbol was absorbed. ``n_ranks`` fences the pre-tokens."""
+        after = np.arange(1, len(symbols) + 1, dtype=np.int32)
+        before = after - 2
         # The rank of the pair that begins at each position. A queue entry with another rank is stale.
-        pair_rank = [rank_of(pre_token[at : at + 2]) for at in range(size - 1)] + [None]
-        for at, rank in enumerate(pair_rank):
-            if rank is not None:
-                queue.push(rank, at)
+        pair_rank = np.append(self._rank_of_pair(symbols[:-1], symbols[1:]), self.n_ranks).astype(np.int32)
+        queue = RankQueue(self.n_ranks)
+        queue.push(pair_rank, np.arange(len(symbols)))
         while queue.root:
-            rank, left = queue.pop()
-            if pair_rank[left] != rank:
+            rank, lefts = queue.pop()
+            waiting = lefts[pair_rank[lefts] == rank]
+            if not len(waiting):
                 continue
-            right = after[left]
-            end = after[left] = after[right]
-            before[end], pair_rank[right] = left, None
-            rank = pair_rank[left] = rank_of(pre_token[left : after[end]]) if end < size else None
-            if rank is not None:
-                queue.push(rank, left)
-            if left:
-                rank = pair_rank[before[left]] = rank_of(pre_token[before[left] : end])
-                if rank is not None:
-                    queue.push(rank, before[left])
-        ids, at = [], 0
-        while at < size:
-            ids.append(rank_of(pre_token[at : after[at]]))
-            at = after[at]
-        return ids
-
-    def _remember(self, piece: bytes, packed: bytes) -> bytes:
-        if len(piece) <= CACHED_PIECE_BYTES:
-            if len(self._cache) >= CACHED_PIECES:
-                self._cache.clear()
-            self._cache[piece] = packed
-        return packed
-
-    def _packed_ids(self, piece: bytes) -> bytes:
-        parts = [
-            self._cache.get(token) or self._remember(token, np.array(self.merge(token), "<i4").tobytes())
-            for token in map(str.encode, PRE_TOKEN.findall(piece.decode()))
-        ]
-        return self._remember(piece, b"".join(parts))
+            waiting.sort()
+            lefts = _without_overlaps(waiting, after)
+            rights = after[lefts]
+            ends, merged = after[rights], np.full(len(lefts), rank)
+            # Each merge sees its neighbours as if those to its left had been made, and no others.
+            previous = symbols[before[lefts]]
+            previous[1:][lefts[1:] == ends[:-1]] = rank
+            new_ranks = self._rank_of_pair(np.array([previous, merged]), np.array([merged, symbols[ends]]))
+            if new_ranks.min() < rank:
+                # An unusual vocabulary has made an earlier pair, which the remaining merges must wait for.
+                made = (new_ranks < rank).any(axis=0).argmax() + 1
+                lefts, rights, ends, new_ranks = lefts[:made], rights[:made], ends[:made], new_ranks[:, :made]
+                waiting = waiting[waiting >= ends[-1]]
+                queue.push(np.full(len(waiting), rank), waiting)
+            symbols[lefts], symbols[rights], pair_rank[rights] = rank, -1, self.n_ranks
+            after[lefts], before[ends] = ends, lefts
+            changed = np.array([before[lefts], lefts])
+            pair_rank[lefts], pair_rank[changed[0]] = new_ranks[1], new_ranks[0]
+            queue.push(new_ranks.ravel(), changed.ravel())
+
+    def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.Array:
+        """The packed ids of each pre-token. One that is itself a token needs no merging."""
+        data, offsets = utf8(pre_tokens)
+        symbols = self._byte_ids[np.frombuffer(data, np.uint8)]
+        whole = pc.index_in(pre_tokens, self.tokens).fill_null(-1).to_numpy()
+        is_whole = whole >= 0
+        symbols[np.repeat(is_whole, np.diff(offsets))] = -1
+        symbols[offsets[:-1][is_whole]] = whole[is_whole]
+        symbols = np.insert(symbols, offsets, self.n_ranks)
+        symbols = symbols[symbols >= 0]
+        self._merge_all(symbols)
+        symbols = symbols[symbols >= 0]
+        fences = np.flatnonzero(symbols == self.n_ranks)
+        return cut(np.delete(symbols, fences).astype("<i4").tobytes(), 4 * (fences - np.arange(len(fences))))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text.
 
         A space before a visible character always begins a pre-token. The texts are cut there first,
-        so that the pattern and the queue see each distinct piece only once.
+        so that the pattern sees each distinct piece only once, and the queue each distinct pre-token.
         """
         data, offsets = utf8(texts)
         is_edge = np.zeros(len(data) + 1, bool)
@@ -147,9 +173,12 @@ class Tokenizer:
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         pieces = cut(data, edges).dictionary_encode()
-        known = self._cache.get
-        distinct = [known(piece) or self._packed_ids(piece) for piece in pieces.dictionary.to_pylist()]
-        packed, ends = utf8(pa.array(distinct, pa.large_binary()).take(pieces.indices))
+
+        distinct = pieces.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        split = pa.array(map(PRE_TOKEN.findall, distinct), pa.list_(pa.large_string()), size=len(distinct))
+        pre_tokens = split.flatten().cast(pa.large_binary()).dictionary_encode()
+        packed, ends = utf8(self._encode_pre_tokens(pre_tokens.dictionary).take(pre_tokens.indices))
+        packed, ends = utf8(cut(packed, ends[split.offsets.to_numpy()]).take(pieces.indices))
         bounds = ends[np.searchsorted(edges, offsets)] // 4
         return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(packed, "<i4"))
 
@@ -164,7 +193,7 @@ class Tokenizer:
 
 
 def encoded(text: Column, tokenizer: Tokenizer) -> Column:
-    return computed(tokenizer.encode, "array<int>", text)
+    return computed(tokenizer.encode, "array<int>", text, slice_bytes=ENCODE_SLICE_BYTES)
 
 
 def decoded(token_ids: Column, tokenizer: Tokenizer) -> Column:

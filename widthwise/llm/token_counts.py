@@ -10,11 +10,11 @@ empty table has an empty histogram, no quantiles and truncated totals of 0.
 from collections.abc import Sequence
 from fractions import Fraction
 
-import pyarrow.compute as pc
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from widthwise.llm.bpe import Tokenizer
+from widthwise.llm.bpe import ENCODE_SLICE_BYTES, Tokenizer
 from widthwise.llm.columns import computed, whole_text
 from widthwise.llm.tables import read_table
 from widthwise.sources.storage import materialize
@@ -26,7 +26,11 @@ BAND = 4096
 
 def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``n_tokens`` and ``n_docs`` for each length that occurs."""
-    length = computed(lambda texts: pc.list_value_length(tokenizer.encode(texts)), "int", whole_text())
+
+    def count(texts: pa.Array) -> pa.Array:
+        return tokenizer.encode(texts).value_lengths()
+
+    length = computed(count, "int", whole_text(), slice_bytes=ENCODE_SLICE_BYTES)
     return docs.select(length.cast("long").alias("n_tokens")).groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
 
 
