@@ -61,8 +61,8 @@ class QualityRules:
     min_reference_words: int = 2000
     min_chars_to_judge: int = 100
     min_words_to_judge: int = 50
-    max_class_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_class_distance: float = 0.25
+    max_word_distance: float = 0.25
 
 
 @dataclass(frozen=True)
@@ -211,22 +211,20 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> lis
     return references
 
 
-def _too_far(distance: Column, limit: float, bins: int, sample: Column, least_sample: int) -> Column:
-    # Chance alone gives a sample a squared distance of about (bins - 1) / (8 n ln 2); twice that is allowed.
-    by_chance = F.try_divide(F.lit((bins - 1) / (4 * math.log(2))), sample)
-    return F.coalesce((sample >= least_sample) & (distance * distance > limit**2 + by_chance), F.lit(False))
+def _too_far(distance: Column, limit: float, bins: int, n_words: Column) -> Column:
+    """Chance alone gives ``n`` words a squared distance of about ``(bins - 1) / (8 n ln 2)``."""
+    by_chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), n_words)
+    return F.coalesce(distance * distance > limit**2 + by_chance, F.lit(False))
 
 
 def _verdicts(measures: Column, references: list[Reference], rules: QualityRules) -> Column:
-    n_words, n_chars = measures["n_words"], measures["word_chars"]
+    n_words = measures["n_words"]
     repetitive = 100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words
     judged = F.col("lang").isNull() | whole_text("lang").isin([reference.lang for reference in references])
-    odd_classes = _too_far(
-        measures["class_distance"], rules.max_class_distance, len(CLASSES), n_chars, rules.min_chars_to_judge
-    )
-    odd_words = _too_far(
-        measures["word_distance"], rules.max_word_distance, rules.common_words + 1, n_words, rules.min_words_to_judge
-    )
+    odd_classes = _too_far(measures["class_distance"], rules.max_class_distance, len(CLASSES), n_words)
+    odd_classes &= measures["word_chars"] >= rules.min_chars_to_judge
+    odd_words = _too_far(measures["word_distance"], rules.max_word_distance, rules.common_words + 1, n_words)
+    odd_words &= n_words >= rules.min_words_to_judge
     reason = (
         F.when(n_words < rules.min_words, "too short")
         .when(repetitive, "repetitive")
