@@ -1,8 +1,8 @@
 """Quality rules: base measures, then each document's distance from the references of languages.
 
 A reference holds a language's typical shares of character classes and of its commonest words. Both
-come from the whole corpus; the shares of classes are medians, which junk hardly moves. A document is
-kept if both its histograms are near some reference by Jensen-Shannon distance. Short texts are far
+come from all documents that pass the base rules, and the shares of classes are medians, which junk
+hardly moves. A document is kept if both its histograms are near some reference by Jensen-Shannon distance. Short texts are far
 from any reference by chance, so the limits widen for them, and the shortest are not judged at all.
 
 A null or empty text has no words and fails the base rules. A language with too little text gets no
@@ -160,24 +160,27 @@ def _measure(texts: pa.Array, references: list[Reference], table: np.ndarray) ->
     )
 
 
-def _tally(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _tally(batches: Iterator[pa.RecordBatch], rules: QualityRules, table: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Counts per language: of each word, and of documents by each class's share in thousandths."""
     for batch in batches:
         for texts, langs in slices(batch.columns):
             words, langs = split_words(texts, BETWEEN_SPACES), langs.dictionary_encode()
             numbers, vocabulary = words.numbered()
             lang_of = langs.indices.to_numpy().astype(np.int64)
+            text_of, n_words = owners(words.bounds), np.diff(words.bounds)
+            repeated = _repeated_words(numbers, text_of, len(texts))
+            sound = (n_words >= max(rules.min_words, 1)) & (100 * repeated <= rules.max_repeat_percent * n_words)
+
             bare = _bare(vocabulary).dictionary_encode()
-            cells = lang_of[owners(words.bounds)] << 32 | bare.indices.to_numpy()[numbers]
-            cells, times = np.unique(cells, return_counts=True)
+            cells = lang_of[text_of] << 32 | bare.indices.to_numpy()[numbers]
+            cells, times = np.unique(cells[sound[text_of]], return_counts=True)
             part, keys = np.full(len(cells), _WORD_PART), bare.dictionary.take(cells & 0xFFFFFFFF)
             yield pa.record_batch({"lang": langs.dictionary.take(cells >> 32), "part": part, "key": keys, "n": times})
 
-            has_words = np.diff(words.bounds) > 0
-            classes = _class_counts(words, table)[has_words]
+            classes = _class_counts(words, table)[sound]
             shares = (1000 * classes // classes.sum(axis=1, keepdims=True)).ravel()
             yield pa.record_batch({
-                "lang": langs.dictionary.take(np.repeat(lang_of[has_words], len(CLASSES))),
+                "lang": langs.dictionary.take(np.repeat(lang_of[sound], len(CLASSES))),
                 "part": np.tile(np.arange(len(CLASSES)), len(classes)),
                 "key": pa.array(shares).cast(pa.string()),
                 "n": np.ones(len(shares), np.int64),
@@ -185,9 +188,9 @@ def _tally(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.
 
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
-    """A reference for each ``lang`` with enough words, from all its documents."""
+    """A reference for each ``lang`` with enough words, from all its documents that pass the base rules."""
     labelled = docs.where("lang IS NOT NULL").select(whole_text().alias("text"), whole_text("lang").alias("lang"))
-    tallies = labelled.mapInArrow(partial(_tally, table=_class_table()), "lang string, part long, key string, n long")
+    tallies = labelled.mapInArrow(partial(_tally, rules=rules, table=_class_table()), "lang string, part long, key string, n long")
     counts = materialize(tallies.groupBy("lang", "part", "key").agg(F.sum("n").alias("n")))
 
     words = counts.where(F.col("part") == _WORD_PART)
