@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from widthwise.functions.text import filled_or_null, is_filled
 from widthwise.operators.components import connected_components
 from widthwise.operators.lookup import Lookup, lookup
-from widthwise.sources.storage import materialize, scratch_folder, write_layer
+from widthwise.sources.storage import keeps_only_result, materialize, scratch_folder, write_layer
 from widthwise.sources.tables import read_table
 
 
@@ -91,12 +91,14 @@ def build_households(enrollments: DataFrame, mapping_path: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each member id, by social security number or by name and birth date."""
     clusters = cluster_members(read_table(spark, data_dir, "enrollments"), PERSON_IDENTIFIERS)
     return clusters.withColumnRenamed("cluster_id", "person_id")
 
 
+@keeps_only_result
 def household_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Families joined into households, for mailings and for checking duplicate cover."""
     enrollments = read_table(spark, data_dir, "enrollments")

@@ -5,12 +5,18 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _scratch_lock = threading.Lock()
 
+# A local property, so that the threads and streams which a job starts inherit it.
+_STEP_SCOPE = "widthwise.stepScope"
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -85,6 +91,41 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A new shared path for an intermediate result, which ``releasing_steps`` removes."""
+    scope = spark.sparkContext.getLocalProperty(_STEP_SCOPE)
+    return f"{scope}/{uuid.uuid4().hex[:12]}" if scope else scratch_folder(spark, "step")
+
+
+@contextmanager
+def releasing_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results in a new folder, and remove that folder when it ends.
+
+    They may hold personal data. Whatever is built on them must be written inside the block.
+    """
+    context, own_folder = spark.sparkContext, scratch_folder(spark, "steps")
+    outer = context.getLocalProperty(_STEP_SCOPE)
+    context.setLocalProperty(_STEP_SCOPE, own_folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STEP_SCOPE, outer)
+        file_system, target = _locate(spark, own_folder)
+        file_system.delete(target, True)
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of ``(spark, ...)`` store its result and release all the steps that led to it."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        result_folder = step_folder(spark)
+        with releasing_steps(spark):
+            return write_layer(job(spark, *arguments, **options), result_folder)
+
+    return run
+
+
 def overwrite(
     frame: DataFrame, path: str, format: str = "parquet", partition_by: tuple[str, ...] = ()
 ) -> None:
@@ -103,7 +144,7 @@ def write_layer(
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared scratch folder, where it outlives any executor."""
-    return write_layer(frame, scratch_folder(frame.sparkSession, "step"))
+    return write_layer(frame, step_folder(frame.sparkSession))
 
 
 def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, int]:
