@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import widthwise as ww
 from tests.support import rows_of, session_settings
+from widthwise.settings import TABLE_BUCKETS
 from widthwise.sources.batch_table import BatchTable, KeyedTable
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,8 +39,10 @@ class RecordingClient:
 @contextmanager
 def open_recording(folder: str):
     client = RecordingClient()
-    yield client
-    (Path(folder) / f"{uuid.uuid4().hex}.json").write_text(json.dumps(client.calls))
+    try:
+        yield client
+    finally:
+        (Path(folder) / f"{uuid.uuid4().hex}.json").write_text(json.dumps(client.calls))
 
 
 def sessions(folder: Path) -> list[list]:
@@ -62,10 +65,38 @@ def test_nothing_is_opened_for_an_empty_table_and_failures_are_raised(spark, tmp
         ww.write_documents(spark.range(1).selectExpr("'poison' AS id"), open_client)
 
 
-def test_a_client_upsert_deletes_each_key_before_inserting(spark, tmp_path):
+def test_a_client_upsert_inserts_before_it_deletes_the_other_copies(spark, tmp_path):
     collection = ww.ClientCollection(partial(open_recording, str(tmp_path)))
     collection.upsert(ww.to_documents(spark.range(1).selectExpr("'a' AS id", "'x' AS v")), ["id"])
-    assert sessions(tmp_path) == [[["delete", {"$or": [{"id": "a"}]}], ["insert", [{"id": "a", "v": "x"}]]]]
+    (((first, (body,)), second),) = sessions(tmp_path)
+    assert (first, body) == ("insert", {"id": "a", "v": "x", "_id": body["_id"]})
+    assert second == ["delete", {"$or": [{"id": "a"}], "_id": {"$nin": [body["_id"]]}}]
+
+
+def test_a_client_upsert_that_fails_for_good_removes_no_document(spark, tmp_path):
+    collection = ww.ClientCollection(partial(open_recording, str(tmp_path)))
+    with pytest.raises(PythonException, match="made-up outage"):
+        collection.upsert(ww.to_documents(spark.range(1).selectExpr("'poison' AS id")), ["id"])
+    assert sessions(tmp_path) and not any(sessions(tmp_path))
+
+
+def test_an_upsert_of_one_key_leaves_the_other_buckets_alone(spark, tmp_path):
+    def documents(ids: str, version: int):
+        return ww.to_documents(spark.range(200).where(ids).withColumn("version", F.lit(version)))
+
+    collection = ww.FolderCollection(spark, str(tmp_path))
+    for _ in range(2):
+        collection.append(documents("id < 100", 0), ww.RunStamp())
+    assert collection.upsert(documents("id >= 50", 1), ["id"], ww.RunStamp()) == 150
+    parts = set(collection.table.parts())
+    assert collection.upsert(documents("id = 7", 2).union(documents("id = 60", 1)), ["id"], ww.RunStamp()) == 1
+    assert len(parts - set(collection.table.parts())) == 1 < len(parts)
+
+    stored = [tuple(json.loads(row.json_text).values()) for row in collection.read().collect()]
+    assert sorted(stored) == sorted([(n, 0) for n in range(50) if n != 7] * 2 + [(7, 2), *((n, 1) for n in range(50, 200))])
+    # Under other key fields, the buckets say nothing about where a key lies.
+    assert collection.upsert(documents("id = 0", 1), ["version"], ww.RunStamp()) == 1
+    assert collection.read().count() == len(stored) - 149
 
 
 def test_a_folder_takes_each_export_once(spark, tmp_path):
@@ -105,10 +136,24 @@ def test_a_batch_that_fails_is_invisible_and_can_be_tried_again(spark, tmp_path)
 
 def test_upserts_give_the_same_rows_before_and_after_folding(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "BATCHES_BEFORE_FOLDING", 2)
-    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    with session_settings(spark, {TABLE_BUCKETS: 1}):
+        table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
     for batch, (size, version) in enumerate([(3, 5), (4, 1), (1, 9), (2, 7)]):
         table.upsert(spark.range(size).withColumn("version", F.lit(version)), str(batch))
     assert not table.upsert(spark.range(9).withColumn("version", F.lit(99)), "0")
     assert rows_of(table.current()) == [(0, 9), (1, 7), (2, 5), (3, 1)]
     assert BatchTable(spark, str(tmp_path)).applied() == ["0", "1", "2", "3"]
-    assert table.superseded_folders() == [f"{tmp_path}/batch=0", f"{tmp_path}/batch=1"]
+    assert table.superseded_folders() == [f"{tmp_path}/batch={n}/key_bucket=keys-1-0" for n in "01"]
+
+
+def test_folding_touches_only_busy_buckets_and_manifests_do_not_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "BATCHES_BEFORE_FOLDING", 3)
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    table.upsert(spark.range(100).withColumn("version", F.lit(0)), "first")
+    first = set(table.parts())
+    for version in range(1, 16):
+        table.upsert(spark.range(1).withColumn("version", F.lit(version)), str(version))
+    assert len(first - set(table.parts())) == 1 and len(table.parts()) < len(first) + 6
+    assert sorted(rows_of(table.current())) == [(0, 15), *((n, 0) for n in range(1, 100))]
+    sizes = [path.stat().st_size for path in sorted((tmp_path / "_manifests").glob("*.json"))]
+    assert max(sizes[1:]) < 1.5 * sizes[1]

@@ -48,13 +48,14 @@ class UnreliableDatabase:
 
     def insert_many(self, bodies):
         for body in bodies:
-            (self.folder / f"{body['id']}-{uuid.uuid4().hex}").write_text(json.dumps(body))
+            (self.folder / f"{body['id']}-{body.get('_id', uuid.uuid4().hex)}").write_text(json.dumps(body))
         die_on_first_attempt()
 
     def delete_many(self, condition):
         for key in condition["$or"]:
             for document in self.folder.glob(f"{key['id']}-*"):
-                document.unlink()
+                if document.name.split("-")[1] not in condition["_id"]["$nin"]:
+                    document.unlink()
 
 
 @contextmanager

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.widthwise.broadcastBytes"
 ROWS_PER_TASK = "spark.widthwise.rowsPerTask"
 MAX_CATALOG_FIELDS = "spark.widthwise.maxCatalogFields"
+TABLE_BUCKETS = "spark.widthwise.tableBuckets"
 
 DEFAULTS = {
     # A lookup table that measures more than this is joined by shuffle instead of broadcast.
@@ -13,6 +14,8 @@ DEFAULTS = {
     ROWS_PER_TASK: 2_000_000,
     # Layouts are broadcast; a catalog with more fields than this is refused.
     MAX_CATALOG_FIELDS: 200_000,
+    # A table that is changed by key is divided into this many buckets, the units of a rewrite.
+    TABLE_BUCKETS: 8,
 }
 
 

@@ -1,32 +1,37 @@
 """Parquet tables that are changed batch by batch and survive a stop at any moment.
 
-Each batch is written to its own folder and then named in a new, numbered manifest. Readers follow
-the latest manifest, so they never see half a batch, and a batch that is offered again is skipped.
-This is the little that the jobs need of a table format where only plain Spark is installed. One
-application at a time may write to a table.
+Each batch is written to its own folder and then named in a new, numbered manifest, which says only
+what that batch adds and retires. Readers follow the manifests, so they never see half a batch, and a
+batch that is offered again is skipped. This is the little that the jobs need of a table format where
+only plain Spark is installed. One application at a time may write to a table.
 """
 
 import json
 import re
 import threading
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from widthwise.concurrency import run_together
 from widthwise.operators.newest import newest
+from widthwise.settings import TABLE_BUCKETS, setting
 from widthwise.sources import storage
 
+BUCKET = "key_bucket"
 
-@dataclass(frozen=True)
-class _Manifest:
-    number: int = 0
-    applied: list[str] = field(default_factory=list)
-    live: list[str] = field(default_factory=list)
-    schema: StructType = field(default_factory=StructType)
+
+class Part(NamedTuple):
+    """A folder of a table: a whole batch, or one bucket of it."""
+
+    batch: str
+    bucket: str | None = None
 
 
 def _widened(schema: StructType, other: StructType) -> StructType:
@@ -44,111 +49,162 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()):
         self.spark, self.path, self.partition_by = spark, path, partition_by
-        self._last_read, self._commit_lock = _Manifest(), threading.Lock()
+        self._applied: dict[str, None] = {}
+        self._live: dict[Part, int] = {}
+        self._retired: list[Part] = []
+        self._schema, self._lock = StructType(), threading.RLock()
 
     def applied(self) -> list[str]:
         """Every batch that was ever committed, in order."""
-        return list(self._manifest().applied)
+        with self._lock:
+            self._catch_up()
+            return list(self._applied)
+
+    def parts(self) -> dict[Part, int]:
+        """The parts that make up the table, and how many batches have gone into each."""
+        with self._lock:
+            self._catch_up()
+            return dict(self._live)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that ``replace`` has left behind; the table itself never deletes them."""
-        manifest = self._manifest()
-        return [self._folder(batch) for batch in manifest.applied if batch not in manifest.live]
+        """Folders that later batches have replaced; the table itself never deletes them."""
+        self._catch_up()
+        return [self._folder(*part) for part in self._retired]
 
     def append(self, rows: DataFrame, batch: str) -> bool:
         """Add the rows. Returns false, without reading them, if this batch is already in."""
-        return self._write(rows, batch, keep_earlier=True)
+        return self.rewrite(rows, batch, [])
 
     def append_each(self, batches: Mapping[str, DataFrame]) -> None:
         """Append these batches one after another. Only their files are written side by side."""
         applied = self.applied()
         new = [batch for batch in batches if batch not in applied]
         staging = [partial(self._stage, batches[batch], batch) for batch in new]
-        for batch, schema in zip(new, run_together(self.spark, staging)):
-            self._commit(batch, schema, keep_earlier=True)
+        for batch, buckets in zip(new, run_together(self.spark, staging)):
+            self._commit(batch, buckets, batches[batch], [])
 
     def replace(self, rows: DataFrame, batch: str) -> bool:
         """Like ``append``, but the rows take the place of all others. They may be read from here."""
-        return self._write(rows, batch, keep_earlier=False)
+        return self.rewrite(rows, batch, list(self.parts()))
+
+    def rewrite(self, rows: DataFrame, batch: str, parts: Sequence[Part]) -> bool:
+        """Like ``append``, but the rows take the place of those in ``parts``."""
+        self._catch_up()
+        if batch in self._applied:
+            return False
+        self._commit(batch, self._stage(rows, batch), rows, parts)
+        return True
 
-    def read(self, batch: str | None = None, if_new: str | None = None) -> DataFrame:
-        """The table, or one batch of it, with the name of each row's ``batch``.
+    def read(
+        self, batch: str | None = None, if_new: str | None = None, parts: Sequence[Part] | None = None
+    ) -> DataFrame:
+        """The table, one batch or some parts of it, with the name of each row's ``batch``.
 
         A table that was never written is empty with the schema ``if_new``, or an error without one.
         """
-        manifest = self._manifest()
-        if not manifest.live:
+        live = self.parts()
+        if not self._applied:
             if if_new is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
             return self.spark.createDataFrame([], f"{if_new}, batch string").limit(0)
-        schema = StructType([*manifest.schema, StructField("batch", StringType())])
-        folders = map(self._folder, manifest.live if batch is None else [batch])
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-
-    def _folder(self, batch: str) -> str:
+        schema = StructType([*self._schema, StructField("batch", StringType())])
+        chosen = [part for part in (live if parts is None else parts) if batch in (None, part.batch)]
+        if not chosen:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(self._folder(*part) for part in chosen)).drop(BUCKET)
+
+    def _folder(self, batch: str, bucket: str | None = None) -> str:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
             raise ValueError(f"{batch!r} cannot name a batch")
-        return f"{self.path}/batch={batch}"
-
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.path}/_manifests/{number:010d}.json"
-
-    def _manifest(self) -> _Manifest:
-        """The latest manifest. Their numbers have no gaps, so it is found without listing them."""
-        manifest = self._last_read
-        number, step = manifest.number, 1
-        while step:
-            if storage.exists(self.spark, self._manifest_path(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != manifest.number:
-            saved = json.loads(storage.read_text(self.spark, self._manifest_path(number)))
-            schema = StructType.fromJson(saved["schema"])
-            manifest = self._last_read = _Manifest(number, saved["applied"], saved["live"], schema)
-        return manifest
-
-    def _write(self, rows: DataFrame, batch: str, keep_earlier: bool) -> bool:
-        if batch in self.applied():
-            return False
-        self._commit(batch, self._stage(rows, batch), keep_earlier)
-        return True
+        return f"{self.path}/batch={batch}" + (f"/{BUCKET}={bucket}" if bucket else "")
+
+    def _next_manifest(self) -> str:
+        return f"{self.path}/_manifests/{len(self._applied) + 1:010d}.json"
+
+    def _catch_up(self) -> None:
+        """Read the manifests that are new to this object. Their numbers have no gaps."""
+        with self._lock:
+            while storage.exists(self.spark, self._next_manifest()):
+                saved = json.loads(storage.read_text(self.spark, self._next_manifest()))
+                folded = defaultdict(int)
+                for part in (Part(*names) for names in saved["retired"]):
+                    folded[part.bucket] += self._live.pop(part)
+                    self._retired.append(part)
+                self._live |= {Part(saved["batch"], name): 1 + folded[name] for name in saved["buckets"]}
+                self._schema = StructType.fromJson(saved["schema"])
+                self._applied[saved["batch"]] = None
+
+    def _stage(self, rows: DataFrame, batch: str) -> list[str | None]:
+        """Write a batch's files, and return the buckets that it has."""
+        storage.overwrite(rows.drop("batch"), self._folder(batch), partition_by=self.partition_by)
+        return [None]
+
+    def _commit(self, batch: str, buckets: list[str | None], rows: DataFrame, retired: Sequence[Part]) -> None:
+        with self._lock:
+            self._catch_up()
+            schema = _widened(self._schema, rows.drop("batch").schema).jsonValue()
+            manifest = {"batch": batch, "buckets": buckets, "retired": retired, "schema": schema}
+            storage.create_text(self.spark, self._next_manifest(), json.dumps(manifest))
+
+
+class BucketedTable(BatchTable):
+    """A table whose batches are divided by a hash of ``keys``, so that a change rewrites few of them.
+
+    Buckets are named after their number and ``scheme``. A part that was written under others, or
+    without keys, may hold any key, and is divided anew by the first rewrite.
+    """
 
-    def _stage(self, rows: DataFrame, batch: str) -> StructType:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], scheme: str = "keys"):
+        super().__init__(spark, path)
+        self.keys, self._buckets = keys, setting(spark, TABLE_BUCKETS)
+        self._prefix = f"{scheme}-{self._buckets}-"
+
+    def is_divided(self, part: Part) -> bool:
+        return part.bucket.startswith(self._prefix)
+
+    def parts_holding(self, rows: DataFrame) -> list[Part]:
+        """The parts in which the keys of ``rows`` may lie."""
+        buckets = set(rows.agg(F.collect_set(self._bucket())).first()[0])
+        return [part for part in self.parts() if part.bucket in buckets or buckets and not self.is_divided(part)]
+
+    def _bucket(self) -> Column:
+        return F.concat(F.lit(self._prefix), F.pmod(F.xxhash64(*self.keys), F.lit(self._buckets)))
+
+    def _stage(self, rows: DataFrame, batch: str) -> list[str | None]:
         rows = rows.drop("batch")
-        storage.overwrite(rows, self._folder(batch), partition_by=self.partition_by)
-        return rows.schema
-
-    def _commit(self, batch: str, schema: StructType, keep_earlier: bool) -> None:
-        with self._commit_lock:
-            last = self._manifest()
-            earlier = last if keep_earlier else _Manifest()
-            manifest = {
-                "applied": [*last.applied, batch],
-                "live": [*earlier.live, batch],
-                "schema": _widened(earlier.schema, schema).jsonValue(),
-            }
-            storage.create_text(self.spark, self._manifest_path(last.number + 1), json.dumps(manifest))
-
-
-class KeyedTable(BatchTable):
+        if self.keys:
+            divided = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+            storage.overwrite(divided, self._folder(batch), partition_by=(BUCKET,))
+        else:
+            storage.overwrite(rows, self._folder(batch, "undivided"))
+        names = storage.list_names(self.spark, self._folder(batch))
+        return [name.removeprefix(f"{BUCKET}=") for name in names if name.startswith(f"{BUCKET}=")]
+
+
+class KeyedTable(BucketedTable):
     """A table with one current row per key: the one with the greatest ``order`` values.
 
-    An upsert writes only its own rows, and reading settles which row wins. Every few upserts are
-    folded into the rest, so a small batch does not pay for rewriting a large table.
+    An upsert writes only its own rows, and reading settles which row wins. Once a bucket has gathered
+    enough parts of a like size, the next upsert folds those and no others. A row is thus rewritten a
+    number of times that grows with the logarithm of the number of batches.
     """
 
     BATCHES_BEFORE_FOLDING = 16
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys, self.order = keys, order
+        super().__init__(spark, path, keys)
+        self.order = order
 
     def upsert(self, rows: DataFrame, batch: str) -> bool:
-        if len(self._manifest().live) < self.BATCHES_BEFORE_FOLDING:
-            return self.append(rows, batch)
-        everything = self.read().drop("batch").unionByName(rows)
-        return self.replace(newest(everything, self.keys, self.order), batch)
-
-    def current(self) -> DataFrame:
-        return newest(self.read().drop("batch"), self.keys, self.order)
+        tiers = defaultdict(list)
+        for part, batches in self.parts().items():
+            tier = next(n for n in count() if batches < self.BATCHES_BEFORE_FOLDING ** (n + 1))
+            tiers[part.bucket, tier].append(part)
+        full = [part for alike in tiers.values() if len(alike) >= self.BATCHES_BEFORE_FOLDING for part in alike]
+        if full:
+            rows = newest(self.read(parts=full).drop("batch").unionByName(rows), self.keys, self.order)
+        return self.rewrite(rows, batch, full)
+
+    def current(self, parts: Sequence[Part] | None = None) -> DataFrame:
+        return newest(self.read(parts=parts).drop("batch"), self.keys, self.order)

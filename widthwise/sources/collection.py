@@ -3,8 +3,10 @@
 Both take a DataFrame with a ``json_text`` column. A failed export raises.
 """
 
+import hashlib
 import json
 import sys
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
@@ -21,8 +23,8 @@ from widthwise.functions.text import literal
 from widthwise.operators import documents as document_rows
 from widthwise.operators.layers import RunStamp
 from widthwise.operators.lookup import Lookup
-from widthwise.sources.batch_table import BatchTable
-from widthwise.sources.storage import materialize_measured
+from widthwise.sources.batch_table import BucketedTable, Part
+from widthwise.sources.storage import materialize, materialize_measured, releasing_steps
 from widthwise.sources.tables import SCHEMAS
 
 # The sending functions travel with their tasks, so executors need not have this package installed.
@@ -52,7 +54,7 @@ class FolderCollection:
     STANDING = "standing"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path)
+        self.table = BucketedTable(spark, path, keys=())
 
     def adopt(self, standing: DataFrame) -> None:
         """Take over the documents of an existing collection, with their ids and times."""
@@ -60,7 +62,7 @@ class FolderCollection:
 
     def read(self) -> DataFrame:
         """All documents, with the ``batch`` that stored each."""
-        return self.table.read(if_new=SCHEMAS["member_documents"])
+        return self.table.read(if_new=SCHEMAS["member_documents"]).drop("_key", "_digest")
 
     def append(self, documents: DataFrame, stamp: RunStamp) -> int:
         sent = Observation()
@@ -68,33 +70,54 @@ class FolderCollection:
         return sent.get["documents"] if self.table.append(counted, stamp.run_id) else 0
 
     def upsert(self, documents: DataFrame, key_fields: Sequence[str], stamp: RunStamp) -> int:
-        """Documents that an earlier export left as the only one of their key are not sent again."""
-        if stamp.run_id in self.table.applied():
+        """Rewrite only the buckets in which a document changes.
+
+        The first upsert stores each document's key and digest beside it and buckets them by key, so
+        later ones parse no stored document again. A document that an earlier export left as the
+        only one of its key is not sent again.
+        """
+        spark, applied = self.table.spark, self.table.applied()
+        if stamp.run_id in applied:
             return 0
-        keys = {f"_key_{n}": f"entries[{literal(name)}]" for n, name in enumerate(key_fields)}
-
-        def with_keys(rows: DataFrame) -> DataFrame:
-            selected = [f"{value} AS {key}" for key, value in keys.items()]
-            return document_rows.with_entries(rows).selectExpr("* EXCEPT (entries)", *selected)
-
-        stored, digest = self.read(), F.sha2("json_text", 256)
-        if set(self.table.applied()) - {self.STANDING}:
-            settled = (
-                with_keys(stored)
-                .groupBy(*keys)
-                .agg(F.max(digest).alias("_digest"), F.expr("count(*) = 1 AND count(doc_id) = 0 AS sole"))
-                .where("sole")
-            )
-            documents = documents.join(settled, digest == F.col("_digest"), "left_anti")
-
-        sent, total = materialize_measured(_as_exported(documents, stamp), F.count("*"))
-        if total:
-            replaced = Lookup(with_keys(sent).select(*keys), list(keys))
-            kept = replaced.join(with_keys(stored), stored.columns, "left_anti").drop(*keys)
-            self.table.replace(kept.unionByName(sent, allowMissingColumns=True), stamp.run_id)
+        scheme = "keys" + hashlib.sha256(json.dumps(list(key_fields)).encode()).hexdigest()[:12]
+        table = BucketedTable(spark, self.table.path, ["_key"], scheme)
+
+        def stored(parts: list[Part]) -> DataFrame:
+            def read(divided: bool) -> DataFrame:
+                chosen = [part for part in parts if table.is_divided(part) == divided]
+                return table.read(if_new=SCHEMAS["member_documents"], parts=chosen).drop("batch")
+
+            return _with_key(read(False), key_fields).unionByName(read(True), allowMissingColumns=True)
+
+        with releasing_steps(spark):
+            offered = _with_key(_as_exported(documents, stamp), key_fields)
+            if set(applied) - {self.STANDING}:
+                offered = materialize(offered)
+                copies = stored(table.parts_holding(offered)).groupBy("_key")
+                settled = copies.agg(
+                    F.max("_digest").alias("_digest"), F.expr("count(*) = 1 AND count(doc_id) = 0 AS sole")
+                )
+                offered = offered.join(settled.where("sole"), ["_key", "_digest"], "left_anti")
+            sent, total = materialize_measured(offered, F.count("*"))
+            if total:
+                parts = table.parts_holding(sent)
+                kept = Lookup(sent.select("_key"), ["_key"]).join(stored(parts), ["doc_id", "_digest"], "left_anti")
+                changed = kept.unionByName(sent, allowMissingColumns=True)
+                table.rewrite(changed.select(*dict.fromkeys(_LEADING + changed.columns)), stamp.run_id, parts)
         return total
 
 
+_LEADING = ["doc_id", "inserted_at", "json_text"]
+
+
+def _with_key(documents: DataFrame, key_fields: Sequence[str]) -> DataFrame:
+    """Add ``_digest`` and ``_key``. A document without a complete key is filed under its digest."""
+    texts = f"array({', '.join(f'entries[{literal(name)}]' for name in key_fields)})"
+    digested = document_rows.with_entries(documents).withColumn("_digest", F.sha2("json_text", 256))
+    key = F.expr(f"IF(exists({texts}, text -> text IS NULL), _digest, to_json({texts}))")
+    return digested.withColumn("_key", key).drop("entries")
+
+
 def _as_exported(documents: DataFrame, stamp: RunStamp) -> DataFrame:
     utc_time = stamp.started_at.astimezone(UTC).replace(tzinfo=None)
     return documents.selectExpr("bigint(NULL) AS doc_id", f"TIMESTAMP_NTZ '{utc_time}' AS inserted_at", "*")
@@ -105,7 +128,9 @@ class ClientCollection:
     """A collection behind a client with ``insert_many`` and ``delete_many``, as MongoDB's has.
 
     Each task that has documents calls ``open_collection`` once and sends bounded batches. A retried
-    task sends its batches again, so ``append`` delivers at least once; ``upsert`` leaves no copies.
+    task sends its batches again, so ``append`` delivers at least once. ``upsert`` inserts each document
+    under a new ``_id`` before it deletes the others with its key, so a failure can leave a copy, which
+    the retry removes, but never a gap.
     """
 
     open_collection: OpenCollection
@@ -117,7 +142,7 @@ class ClientCollection:
     def upsert(
         self, documents: DataFrame, key_fields: Sequence[str], stamp: RunStamp | None = None
     ) -> int:
-        # Spark kills the slower of two copies of a task, possibly between a delete and its insert.
+        # Two copies of a task that run at once could each delete what the other has inserted.
         if documents.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("an upsert through a client can lose documents under spark.speculation")
         return self._send(documents, key_fields)
@@ -131,6 +156,13 @@ class ClientCollection:
         return total.get["sent"] or 0
 
 
+def _replace(client: Any, bodies: list[dict], key_fields: Sequence[str]) -> None:
+    new_ids = [uuid.uuid4().hex for _ in bodies]
+    client.insert_many([body | {"_id": new_id} for body, new_id in zip(bodies, new_ids)])
+    keys = [{name: body[name] for name in key_fields} for body in bodies]
+    client.delete_many({"$or": keys, "_id": {"$nin": new_ids}})
+
+
 def _send_partition(
     open_collection: OpenCollection,
     batch_size: int,
@@ -146,9 +178,9 @@ def _send_partition(
                 if client is None:
                     client = cleanup.enter_context(open_collection())
                 if key_fields:
-                    keys = [{name: body[name] for name in key_fields} for body in bodies]
-                    client.delete_many({"$or": keys})
-                client.insert_many(bodies)
+                    _replace(client, bodies, key_fields)
+                else:
+                    client.insert_many(bodies)
             yield pa.record_batch({"sent": [batch.num_rows]})
 
 
