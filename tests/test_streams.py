@@ -14,7 +14,7 @@ from widthwise.members import FEED_ORDER, MEMBER_COLUMNS
 from widthwise.sources.batch_table import BatchTable
 from widthwise.sources.tables import SCHEMAS
 from widthwise.streaming.alerts import RejectRateWindows, RejectStreaks
-from widthwise.streaming.job import read_line_stream
+from widthwise.streaming.job import STATE_STORE, read_line_stream
 from widthwise.streaming.layers import StreamingLayers
 from widthwise.streaming.serving import CurrentMembers, DistinctRecords
 
@@ -40,10 +40,10 @@ def follow(spark, odd_dir, tmp_path, monkeypatch):
         for part in range(3):
             pq.write_table(lines.take(order[part::3]), landing / f"{part}.parquet")
 
-        append = BatchTable.append
+        rewrite = BatchTable.rewrite
 
-        def append_then_stop(table, rows, batch):
-            appended = append(table, rows, batch)
+        def append_then_stop(table, rows, batch, parts):
+            appended = rewrite(table, rows, batch, parts)
             if batch.endswith("1"):
                 raise InterruptedError("made-up stop")
             return appended
@@ -51,7 +51,7 @@ def follow(spark, odd_dir, tmp_path, monkeypatch):
         settings = {"spark.sql.shuffle.partitions": 2, "spark.sql.session.timeZone": "America/New_York"}
         with session_settings(spark, settings):
             with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
-                patch.setattr(BatchTable, "append", append_then_stop)
+                patch.setattr(BatchTable, "rewrite", append_then_stop)
                 make_job(f"{tmp_path}/job").catch_up(read_line_stream(spark, str(landing), 1))
             job = make_job(f"{tmp_path}/job")
             job.catch_up(read_line_stream(spark, str(landing), 1))
@@ -71,6 +71,24 @@ def test_layers_hold_each_line_once(spark, feed, records, follow, tmp_path):
     assert rows_of(job.audit.read(), "line_id", "field") == violations
 
 
+def test_two_streams_deliver_all_their_documents_to_one_collection(spark, feed, records, odd_dir, tmp_path):
+    collection = FolderCollection(spark, f"{tmp_path}/collection")
+    for name in ("first", "second", "first"):
+        job = StreamingLayers(spark, f"{tmp_path}/{name}", feed.catalog, collection)
+        job.catch_up(read_line_stream(spark, f"{odd_dir}/feed_lines*"))
+    assert collection.read().count() == 2 * sum(r.reaction_type != "Reject" for r in records)
+
+
+@pytest.mark.parametrize("chosen", ["", "HDFSBackedStateStoreProvider"])
+@pytest.mark.parametrize("job", [DistinctRecords, RejectStreaks])
+def test_lasting_state_is_on_rocksdb_unless_the_caller_chose_a_store(spark, feed, odd_dir, tmp_path, job, chosen):
+    settings = {STATE_STORE: f"org.apache.spark.sql.execution.streaming.state.{chosen}"} if chosen else {}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1, **settings}):
+        job(spark, str(tmp_path), feed.catalog).catch_up(read_line_stream(spark, f"{odd_dir}/feed_lines*"))
+        assert spark.conf.get(STATE_STORE, None) == settings.get(STATE_STORE)
+    assert (chosen or "RocksDBStateStoreProvider") in (tmp_path / "_checkpoint/offsets/0").read_text()
+
+
 def test_each_distinct_line_is_passed_on_once(spark, feed, records, follow):
     passed = follow(lambda root: DistinctRecords(spark, root, feed.catalog)).read().collect()
     copies = {

@@ -56,6 +56,7 @@ class RejectStreaks(StreamJob):
     """
 
     MIN_STREAK = 3
+    keeps_state_for_ever = True
 
     def __init__(self, spark: SparkSession, root: str, catalog: Catalog):
         super().__init__(spark, root, catalog)

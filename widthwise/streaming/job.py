@@ -1,14 +1,19 @@
 """What the streaming jobs share: the source, the checkpoint and exactly-once batches."""
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from widthwise.layout import Catalog
+from widthwise.sources import storage
 from widthwise.sources.feed import Feed
 from widthwise.sources.tables import SCHEMAS
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder, or a glob of folders, in which Parquet files of feed lines land."""
@@ -26,6 +31,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "update"
+    # State that never expires would outgrow the executors' heaps.
+    keeps_state_for_ever = False
 
     def __init__(self, spark: SparkSession, root: str, catalog: Catalog):
         self.spark, self.root, self.catalog = spark, root, catalog
@@ -38,17 +45,32 @@ class StreamJob(ABC):
     def write(self, rows: DataFrame, batch_no: int) -> bool:
         """Store one batch of the query's output. Returns false if that was not needed."""
 
+    def lasting_id(self) -> str:
+        """The id that Spark gave the stream at its first start, and keeps in the checkpoint."""
+        return json.loads(storage.read_text(self.spark, f"{self.root}/_checkpoint/metadata"))["id"]
+
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch at every ``interval``; without one, take what has landed and then stop."""
+        """Run a batch at every ``interval``; without one, take what has landed and then stop.
+
+        State that never expires is kept in RocksDB, unless the session names another state store.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(Feed(lines, self.catalog))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .foreachBatch(self._write_batch)
             .trigger(**trigger)
-            .start()
         )
+        settings = lines.sparkSession.conf
+        if not self.keeps_state_for_ever or settings.get(STATE_STORE, None):
+            return writer.start()
+        # A stream copies the session's settings as it starts.
+        settings.set(STATE_STORE, ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            settings.unset(STATE_STORE)
 
     def catch_up(self, lines: DataFrame) -> None:
         """Process everything that has landed since the last start."""

@@ -19,7 +19,7 @@ class StreamingLayers(StreamJob):
     """Appends each batch to bronze, the audit, silver, gold and the collection, without state.
 
     Lines without a sound layout go to ``unread``. A batch that was cut short is finished from the
-    first table that lacks it.
+    first table that lacks it. Batches are named after the stream, so several may share a collection.
     """
 
     output_mode = "append"
@@ -36,7 +36,7 @@ class StreamingLayers(StreamJob):
         return feed.lines
 
     def write(self, rows: DataFrame, batch_no: int) -> bool:
-        feed, stamp = Feed(rows, self.catalog), RunStamp(f"stream-{batch_no}")
+        feed, stamp = Feed(rows, self.catalog), RunStamp(f"stream-{self.lasting_id()}-{batch_no}")
         batch = stamp.run_id
 
         def ingest() -> None:

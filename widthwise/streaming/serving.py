@@ -15,9 +15,11 @@ from widthwise.streaming.job import StreamJob
 class DistinctRecords(StreamJob):
     """Appends each loaded line once per sender, roster date and layout, however often it is sent.
 
-    The state holds one entry per distinct line, so a large feed needs the RocksDB state store.
+    The state holds one entry per distinct line.
     """
 
+    keeps_state_for_ever = True
+
     def __init__(self, spark: SparkSession, root: str, catalog: Catalog):
         super().__init__(spark, root, catalog)
         self.table = BatchTable(spark, f"{root}/records")
