@@ -1,20 +1,21 @@
 """One silver table across all layouts and their revisions, which gains columns as they do."""
 
+from collections import defaultdict
 from dataclasses import replace
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from widthwise.functions.text import literal, quoted
 from widthwise.layout import Catalog, first_record_types
 from widthwise.members import DATE_FIELDS
 from widthwise.operators.layers import cast_dates
+from widthwise.operators.lookup import lookup
 from widthwise.operators.records import Records
 from widthwise.operators.slicing import column_names
+from widthwise.sources import storage
 from widthwise.sources.batch_table import BatchTable
 from widthwise.sources.feed import Feed, read_feed
-from widthwise.sources.storage import scratch_folder
 
 _COLUMN_COUNTS = "STRUCT<column_name: STRING, first_file_date: DATE, known: LONG, empty: LONG>"
 
@@ -31,18 +32,32 @@ class EvolvingSilver:
         self.columns = column_names(n for kind in self.record_types.values() for n in kind.names)
 
     def append(self, feed: Feed) -> None:
-        """Append the feed's roster dates in order, skipping those that the table already has."""
-        # The calendar and the catalog bound this list.
-        rosters = feed.records().frame.groupBy("file_date").agg(F.collect_set("layout_id")).collect()
-        self.table.append_each(
-            {str(day): self._roster(feed.lines, day, layouts) for day, layouts in sorted(rosters)}
-        )
+        """Append the files that the table lacks, in the order of their roster dates.
+
+        The stored ``file_id`` values are the ledger, so a late file for a stored month is taken, a
+        replayed one is not, and no stop can part the two. The feed is read once.
+        """
+        spark, delivery = self.table.spark, len(self.table.applied())
+        with storage.releasing_steps(spark):
+            loaded, rosters = feed.records().loaded().frame.select(*feed.lines.columns), Observation()
+            if delivery:
+                taken = self.table.read().select("file_date", "file_id").distinct()
+                loaded = lookup(loaded, taken, ["file_date", "file_id"], ["line_id"], "left_anti")
+            # The calendar and the catalog bound this set.
+            seen = loaded.observe(rosters, F.expr("collect_set(struct(file_date, layout_id)) AS layouts"))
+            staged = storage.write_layer(seen, storage.step_folder(spark), partition_by=("file_date",))
+            layouts = defaultdict(list)
+            for day, layout_id in sorted(rosters.get.get("layouts") or []):
+                layouts[day].append(layout_id)
+            self.table.append_each({
+                f"{day}-{delivery}": self._roster(staged.where(f"file_date = DATE '{day}'"), layout_ids)
+                for day, layout_ids in layouts.items()
+            })
 
-    def _roster(self, lines: DataFrame, file_date: date, layout_ids: list[int]) -> DataFrame:
-        """One date's loaded records, with the columns of only those layouts that it uses."""
-        record_types = {layout_id: self.record_types[layout_id] for layout_id in sorted(layout_ids)}
-        roster = lines.where(f"file_date = DATE '{file_date}'")
-        loaded = Records.from_lines(roster, record_types).known().loaded()
+    def _roster(self, lines: DataFrame, layout_ids: list[int]) -> DataFrame:
+        """One date's loaded lines, with the columns of only those layouts that it uses."""
+        record_types = {layout_id: self.record_types[layout_id] for layout_id in layout_ids}
+        loaded = Records.from_lines(lines, record_types)
         fields = {self.columns[n]: n for kind in record_types.values() for n in kind.names}
         dates = [name.lower() for name in DATE_FIELDS]
         return cast_dates(loaded.fields(fields), dates).drop("line_text")
@@ -84,6 +99,6 @@ def silver_schema_evolution(
 ) -> DataFrame:
     """Append the data folder's rosters to one table and describe the columns it ends up with."""
     feed = read_feed(spark, data_dir)
-    silver = EvolvingSilver(spark, output or scratch_folder(spark, "silver"), feed.catalog)
+    silver = EvolvingSilver(spark, output or storage.scratch_folder(spark, "silver"), feed.catalog)
     silver.append(feed)
     return silver.column_history()
