@@ -1,18 +1,19 @@
 """The learnt scores, measured on cases that they did not learn from."""
 
 from bisect import bisect_left, bisect_right
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import ROSTER
-from tests.support import connect, feed_line, line_for, rows_of
+from tests.support import connect, enrollment, feed_line, line_for, rows_of
 from widthwise import Feed, load_catalog, read_feed
 from widthwise.layout import first_record_types
 from widthwise.membership.periods import as_periods
-from widthwise.models.disenrollment import disenrollment_model, predict_departures
+from widthwise.models.disenrollment import PREDICTION_DAY, disenrollment_model, predict_departures, yearly_snapshots
 from widthwise.models.file_anomalies import file_anomaly_scores, score_files
+from widthwise.models.logistic import CategoricalModel
 from widthwise.models.member_match import member_match_model, score_pairs, train_match_model
 from widthwise.profiling.layout_inference import as_layout_files, infer_layouts, layout_inference
 from widthwise.sources.layout_files import check_layouts
@@ -76,6 +77,32 @@ def test_departures_are_predicted_without_looking_ahead(spark, sample_dir, tmp_p
     assert rows_of(again, "member_id", "risk") == rows_of(risks, "member_id", "risk")
 
 
+def test_a_rare_value_among_thousands_gets_its_weight(spark):
+    common = spark.range(12_000).selectExpr("string(id % 1500) AS plan", "id < 6000 AS left")
+    examples = common.union(spark.range(5).selectExpr("'rare' AS plan", "true AS left"))
+    model = CategoricalModel.train(examples, ["plan"], "left", shrinkage=1.0)
+    risks = dict(model.score(examples.select("plan").distinct(), ["plan"], "risk").collect())
+    assert risks.pop("rare") > 0.7 and max(risks.values()) < 0.6
+
+
+def test_every_earlier_year_of_cover_is_learnt_from(spark):
+    cover = {"effective_date": date(2010, 1, 1), "termination_date": date(2014, 12, 31)}
+    periods = as_periods(spark.createDataFrame([enrollment(1, "m", **cover)], SCHEMAS["enrollments"]))
+    assert sorted(rows_of(yearly_snapshots(periods, PREDICTION_DAY), "year_no", "tenure", "left")) == [
+        (year - 2022, year - 2009, year == 2014) for year in range(2010, 2015)
+    ]
+
+
+def test_files_with_extreme_scores_keep_their_order(spark, odd_dir):
+    listing = [
+        (n, "sender", "", "", date(2024, 1, 1), None, datetime(2024, 1, 2) + timedelta(delay), None)
+        for n, delay in enumerate([9000, 6000, *[0] * 20])
+    ]
+    feed = Feed(spark.createDataFrame([], SCHEMAS["feed_lines"]), read_feed(spark, odd_dir).catalog)
+    scores = score_files(feed, spark.createDataFrame(listing, SCHEMAS["feed_files"]))
+    assert rows_of(scores.where("anomaly_score > 1000"), "file_id", "anomaly_rank") == [(0, 1), (1, 2)]
+
+
 def test_every_covered_member_gets_a_risk(spark, odd_dir, as_if_large):
     risks = disenrollment_model(spark, odd_dir)
     assert sorted(rows_of(risks, "member_id", "has_left")) == true_outcomes(odd_dir)

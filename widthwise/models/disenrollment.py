@@ -12,14 +12,13 @@ from widthwise.membership.periods import read_periods
 from widthwise.models.logistic import CategoricalModel, ranking_quality
 from widthwise.operators.lookup import lookup
 from widthwise.operators.newest import newest
-from widthwise.sources.storage import materialize, scratch_folder, write_layer
+from widthwise.sources.storage import keeps_only_result, materialize, scratch_folder, write_layer
 
 log = logging.getLogger(__name__)
 
 PREDICTION_DAY = date(2022, 7, 1)
-TRAINING_YEARS = 3
 
-FEATURES = ["plan", "relationship", "family_type", "own_decade", "subscriber_decade", "tenure"]
+FEATURES = ["plan", "relationship", "family_type", "own_decade", "subscriber_decade", "is_new", "tenure"]
 
 
 def _years_after(day: date, years: str | int) -> str:
@@ -27,15 +26,17 @@ def _years_after(day: date, years: str | int) -> str:
 
 
 def yearly_snapshots(periods: DataFrame, day: date) -> DataFrame:
-    """Each member covered on ``day`` (``year_no`` 0) or on its earlier anniversaries (below 0).
+    """Each member covered on ``day`` (``year_no`` 0) or on any earlier anniversary (below 0).
 
     Has the ``FEATURES`` and, for earlier years, whether the member ``left`` by the next one. All
     that is asked of a period is whether it covers one of these days, so nothing later can leak in.
     """
     covers = f"{_years_after(day, 'year_no')} BETWEEN first_day AND last_day"
+    years = f"year(first_day) - {day.year}, least(year(last_day) - {day.year}, 0)"
     attributes = ["family_id", "plan", "relationship", "family_type"]
     covering = (
-        periods.selectExpr("*", f"explode(sequence(-{TRAINING_YEARS}, 0)) AS year_no")
+        periods.where(f"first_day <= DATE '{day}'")
+        .selectExpr("*", f"explode(sequence({years})) AS year_no")
         .where(covers)
         .selectExpr(
             "member_id",
@@ -52,7 +53,8 @@ def yearly_snapshots(periods: DataFrame, day: date) -> DataFrame:
             "year_no",
             *attributes,
             "own_decade",
-            f"least(row_number() {in_order}, {TRAINING_YEARS}) AS tenure",
+            f"row_number() {in_order} = 1 AS is_new",
+            f"row_number() {in_order} AS tenure",
             f"IF(year_no < 0, NOT lead(year_no) {in_order} <=> year_no + 1, NULL) AS left",
         )
     )
@@ -76,8 +78,7 @@ def predict_departures(periods: DataFrame, root: str, day: date = PREDICTION_DAY
 
     stayers = periods.where(f"{_years_after(day, 1)} BETWEEN first_day AND last_day")
     outcomes = (
-        snapshots.where("year_no = 0")
-        .withColumn("risk", model.probability())
+        model.score(snapshots.where("year_no = 0"), FEATURES, "risk")
         .join(stayers.selectExpr("member_id", "true AS stays").distinct(), "member_id", "left")
         .selectExpr("member_id", "stays IS NULL AS has_left", "risk")
     )
@@ -92,6 +93,7 @@ def predict_departures(periods: DataFrame, root: str, day: date = PREDICTION_DAY
     return run_together(spark, [evaluate, lambda: model.save(spark, f"{root}/model")])[0]
 
 
+@keeps_only_result
 def disenrollment_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn from the data folder's earlier years, and test the prediction on the following one."""
     root = output or scratch_folder(spark, "disenrollment-model")

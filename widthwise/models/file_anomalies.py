@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widthwise.operators.lookup import lookup
+from widthwise.operators.ranking import with_running_total
 from widthwise.sources.feed import Feed, read_feed
 from widthwise.sources.storage import materialize
 from widthwise.sources.tables import read_table
@@ -17,8 +18,6 @@ MIN_FILES_FOR_OWN_NORMAL = 3
 
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
-# Scores have two decimals and stop here, which bounds the number of distinct ones to be ranked.
-_TOP_SCORE = 1000
 
 # For each measure: how it is taken, and the least spread that is assumed for it. A rate is allowed
 # to vary more in a short file, where one line makes a large difference.
@@ -90,12 +89,14 @@ def score_files(feed: Feed, listing: DataFrame) -> DataFrame:
         lookup(files, per_sender, ["sender"], ["file_id"])
         .withColumn("overall", files.agg(_normals()).scalar())
         .selectExpr(*files.columns, *map(_deviation, _MEASURES))
-        .selectExpr("*", f"least(round(sqrt({squares}), 2), {_TOP_SCORE}) AS anomaly_score")
+        .selectExpr("*", f"round(sqrt({squares}), 2) AS anomaly_score")
         .selectExpr("*", f"IF(anomaly_score > 0, greatest({reasons}).name, NULL) AS main_reason")
     )
-    rank = "sum(count) OVER (ORDER BY anomaly_score DESC) - count + 1 AS anomaly_rank"
-    ranks = scored.groupBy("anomaly_score").count().selectExpr("anomaly_score", rank)
-    return scored.join(F.broadcast(ranks), "anomaly_score").select(*scored.columns, "anomaly_rank")
+    ties = scored.groupBy("anomaly_score").count()
+    ranks = with_running_total(ties, [F.desc("anomaly_score")], F.col("count"), "so_far").selectExpr(
+        "anomaly_score", "so_far - count + 1 AS anomaly_rank"
+    )
+    return lookup(scored, ranks, ["anomaly_score"], ["file_id"]).select(*scored.columns, "anomaly_rank")
 
 
 def file_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widthwise.functions.text import literal
 from widthwise.sources import storage
 from widthwise.sources.constants import constant_table
 
-# Only this many of the commonest feature values get a weight, which bounds the model's size.
-MAX_WEIGHTS = 1000
+# Feature values are hashed to this many slots. That bounds the model without leaving any value out.
+SLOTS = 2**20
 SCORE_DIGITS = 6
 
-_WEIGHT_SCHEMA = "feature string, value string, weight double"
+_WEIGHT_SCHEMA = "slot int, weight double"
+
+
+def _slot(feature: str) -> str:
+    return f"IF({feature} IS NULL, NULL, int(pmod(xxhash64({literal(feature)}, string({feature})), {SLOTS})))"
 
 
 @dataclass(frozen=True)
 class CategoricalModel:
-    """A weight for each value of each feature. Nulls and unseen values weigh nothing.
-
-    It is stored as a table that an analyst can read, and scores with a plain column expression.
-    """
+    """A weight for the slot of each value of each feature. Nulls and unseen values weigh nothing."""
 
     intercept: float
-    weights: dict[tuple[str, str], float]
+    weights: dict[int, float]
 
     @classmethod
     def train(
@@ -38,66 +38,51 @@ class CategoricalModel:
     ) -> CategoricalModel:
         """Fit on the rows whose Boolean ``label`` is not null.
 
-        Equal examples are counted first, so the solver iterates over their few distinct patterns
+        Equal examples are counted first, so the solver iterates over their distinct patterns
         instead of over the data. ``shrinkage`` is the strength of a prior that pulls weights to 0,
         and so matters less the more examples there are.
         """
-        texts = [F.expr(f"string({name}) AS {name}") for name in features]
+        slots = F.expr(f"CAST(array_compact(array({', '.join(map(_slot, features))})) AS ARRAY<STRING>) AS slots")
         patterns, total = storage.materialize_measured(
             examples.where(f"{label} IS NOT NULL")
-            .groupBy(*texts, F.expr(f"double({label}) AS label"))
+            .groupBy(slots, F.expr(f"double({label}) AS label"))
             .agg(F.expr("double(count(*)) AS examples"))
-            .sortWithinPartitions(*features, "label"),
+            .sortWithinPartitions("slots", "label"),
             F.sum("examples"),
         )
-        values = _commonest_values(patterns, features)
-        if not values:
+        in_use = sorted(slot for (slot,) in patterns.select(F.explode("slots")).distinct().collect())
+        if not in_use:
             return cls(0.0, {})
 
         # One featureless example of each class keeps the fit defined when a class is absent.
         prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-            "double(id) AS label", "1D AS examples"
-        )
-        indicators = ", ".join(f"double({name} <=> {literal(value)})" for name, value in values)
-        training = patterns.unionByName(prior, allowMissingColumns=True).select(
-            "label", "examples", array_to_vector(F.expr(f"array({indicators})")).alias("features")
+            "CAST(array() AS ARRAY<STRING>) AS slots", "double(id) AS label", "1D AS examples"
         )
-        # With this few weights, reweighted least squares needs a fraction of L-BFGS's passes.
-        fit = GeneralizedLinearRegression(
-            family="binomial", weightCol="examples", regParam=shrinkage / total, tol=1e-2
-        ).fit(training)
-        return cls(fit.intercept, dict(zip(values, map(float, fit.coefficients))))
+        sparse = CountVectorizerModel.from_vocabulary(in_use, "slots", "features")
+        solver = LogisticRegression(weightCol="examples", regParam=shrinkage / total, standardization=False, tol=1e-5)
+        fit = solver.fit(sparse.transform(patterns.unionByName(prior)))
+        return cls(fit.intercept, dict(zip(map(int, in_use), map(float, fit.coefficients.toArray()))))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CategoricalModel:
-        rows = spark.read.schema(_WEIGHT_SCHEMA).parquet(path).collect()
-        weights = {(row.feature, row.value): row.weight for row in rows}
-        return cls(weights.pop((None, None)), weights)
+        weights = dict(spark.read.schema(_WEIGHT_SCHEMA).parquet(path).collect())
+        return cls(weights.pop(None), weights)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """One row per weight; the intercept has no feature and no value."""
-        rows = [(None, None, self.intercept), *((*key, w) for key, w in self.weights.items())]
+        """One row per weight; the intercept has no slot."""
+        rows = [(None, self.intercept), *self.weights.items()]
         storage.overwrite(constant_table(spark, rows, _WEIGHT_SCHEMA).coalesce(1), path)
 
-    def probability(self) -> Column:
-        """The probability that the label is true, for a table that has the feature columns."""
-        branches = defaultdict(list)
-        for (name, value), weight in sorted(self.weights.items()):
-            branches[name].append(f"WHEN {literal(value)} THEN {weight!r}D")
-        terms = [f"CASE string({name}) {' '.join(b)} ELSE 0D END" for name, b in branches.items()]
-        log_odds = " + ".join([f"{self.intercept!r}D", *terms])
-        return F.expr(f"round(1 / (1 + exp(-({log_odds}))), {SCORE_DIGITS})")
-
-
-def _commonest_values(patterns: DataFrame, features: Sequence[str]) -> list[tuple[str, str]]:
-    counts = (
-        patterns.unpivot("examples", list(features), "feature", "value")
-        .where("value IS NOT NULL")
-        .groupBy("feature", "value")
-        .agg(F.sum("examples").alias("examples"))
-    )
-    commonest = counts.orderBy(F.desc("examples"), "feature", "value").take(MAX_WEIGHTS)
-    return sorted((row.feature, row.value) for row in commonest)
+    def score(self, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+        """Add the probability that the label is true. ``SLOTS`` bounds the broadcast of the weights."""
+        weights = constant_table(rows.sparkSession, list(self.weights.items()), _WEIGHT_SCHEMA)
+        joined, terms = rows, [f"{self.intercept!r}D"]
+        for n, feature in enumerate(features):
+            own = F.broadcast(weights.toDF(f"_slot_{n}", f"_weight_{n}"))
+            joined = joined.join(own, F.expr(f"_slot_{n} = {_slot(feature)}"), "left")
+            terms.append(f"coalesce(_weight_{n}, 0D)")
+        probability = f"round(1 / (1 + exp(-({' + '.join(terms)}))), {SCORE_DIGITS}) AS {name}"
+        return joined.selectExpr(*rows.columns, probability)
 
 
 def ranking_quality(scored: DataFrame, score: str, label: str) -> DataFrame:

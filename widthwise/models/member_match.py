@@ -11,7 +11,7 @@ from widthwise.members import ENROLLMENT_ORDER
 from widthwise.models.logistic import CategoricalModel, ranking_quality
 from widthwise.operators.lookup import Lookup
 from widthwise.operators.newest import newest
-from widthwise.sources.storage import materialize, scratch_folder, write_layer
+from widthwise.sources.storage import keeps_only_result, materialize, scratch_folder, write_layer
 from widthwise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,8 @@ def compare_pairs(pairs: DataFrame, enrollments: DataFrame) -> DataFrame:
     rows = enrollments.select("member_id", *_ATTRIBUTES, *ENROLLMENT_ORDER)
     latest = newest(rows.where("member_id IS NOT NULL"), ["member_id"], ENROLLMENT_ORDER)
     cleaned = [f"nullif({clean.format(name)}, '') AS {name}" for name, clean in _ATTRIBUTES.items()]
+    reviewed = pairs.selectExpr("explode(array(member_id_a, member_id_b)) AS member_id").distinct()
+    latest = latest.join(reviewed, "member_id", "left_semi")
     profiles = latest.selectExpr("member_id", f"struct({', '.join(cleaned)}) AS profile")
     members, described = Lookup(profiles, ["member_id"]), pairs
     for side in "ab":
@@ -64,8 +66,8 @@ def compare_pairs(pairs: DataFrame, enrollments: DataFrame) -> DataFrame:
 
 
 def _scored(model: CategoricalModel, compared: DataFrame) -> DataFrame:
-    score = F.when(F.col("both_known"), model.probability())
-    return compared.withColumn("score", score).drop("both_known", *FEATURES)
+    score = F.when(F.col("both_known"), F.col("score"))
+    return model.score(compared, FEATURES, "score").withColumn("score", score).drop("both_known", *FEATURES)
 
 
 def score_pairs(model_path: str, pairs: DataFrame, enrollments: DataFrame) -> DataFrame:
@@ -98,6 +100,7 @@ def train_match_model(labels: DataFrame, enrollments: DataFrame, root: str) -> D
     return scored.select("pair_id", "held_out", "score")
 
 
+@keeps_only_result
 def member_match_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the data folder's labelled pairs and score all of them."""
     return train_match_model(

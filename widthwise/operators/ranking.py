@@ -1,4 +1,4 @@
-"""Rank all rows of a table without passing them through one task."""
+"""Number or total all rows of a table in order, without passing them through one task."""
 
 from collections.abc import Sequence
 
@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from widthwise.sources.storage import materialize
 
 
-def with_row_number(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Add each row's place in ``order``, from 1. Rows that tie are numbered in any order.
+def with_running_total(rows: DataFrame, order: Sequence[Column], amount: Column, name: str) -> DataFrame:
+    """Add the sum of ``amount`` up to and including each row. Rows that tie are taken in any order.
 
-    Rows are numbered within ranges of the order, and each range adds the sizes of those before it.
+    Rows are summed within ranges of the order, and each range adds the sums of those before it.
     The ranges are stored, because a second computation would sample other boundaries. ``rows`` is
     computed twice, for that sample and for the shuffle, so store it first if it is expensive.
     """
     ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("_size"))
-    offsets = sizes.selectExpr("_range", "sum(_size) OVER (ORDER BY _range) - _size AS _offset")
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_offset")
-    numbered = ranges.join(F.broadcast(offsets), "_range").withColumn(name, place)
-    return numbered.drop("_range", "_offset")
+    # One row per partition, which bounds this window and its broadcast.
+    sums = ranges.groupBy("_range").agg(F.sum(amount).alias("_sum"))
+    offsets = sums.selectExpr("_range", "sum(_sum) OVER (ORDER BY _range) - _sum AS _offset")
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = ranges.join(F.broadcast(offsets), "_range")
+    return joined.withColumn(name, F.sum(amount).over(so_far) + F.col("_offset")).drop("_range", "_offset")
+
+
+def with_row_number(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add each row's place in ``order``, from 1."""
+    return with_running_total(rows, order, F.lit(1), name)

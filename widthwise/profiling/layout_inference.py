@@ -2,7 +2,7 @@
 
 Most files are too short to show their own structure, so files are pooled by shape: the columns at
 which their lines hold dates. Boundaries are then read from what each position holds across a
-pool, and rules from the values between the boundaries. Two fields that are both always full and of
+pool, and rules from the values of all its files' lines, whatever their shape. Two fields that are both always full and of
 one character class, such as a digit code before a phone number, cannot be told apart and stay one.
 """
 
@@ -23,6 +23,9 @@ _STARTS_A_FIELD = """position = 1
     OR filled_after_gap >= 0.9
     OR letter_after_digit >= 0.5
     OR (filled_after_padding >= 0.03 AND filled_after_padding >= 0.5 * least(after_padding, filled))"""
+# Past the positions that are usually filled, the first value that stands apart begins a sparse field.
+_STARTS_A_SPARSE_END = """position > usual_width AND filled > 0
+    AND (filled_after_padding > 0 OR filled_before = 0 OR filled_before >= 0.9)"""
 
 
 def _with_shape(lines: DataFrame) -> DataFrame:
@@ -48,16 +51,18 @@ def _file_drafts(lines: DataFrame) -> DataFrame:
         lines.groupBy("file_id", "shape")
         .count()
         .groupBy("file_id")
-        .agg(F.expr("max_by(shape, struct(count, length(shape), shape)) AS shape"))
-        .selectExpr("*", "xxhash64(shape, IF(shape = 'no dates', file_id, 0)) AS draft_id")
+        .agg(F.expr("max_by(shape, struct(count, length(shape), shape)) AS file_shape"))
+        .selectExpr("*", "xxhash64(file_shape, IF(file_shape = 'no dates', file_id, 0)) AS draft_id")
     )
 
 
 def _find_fields(pooled: DataFrame) -> DataFrame:
     """``draft_id``, its ``evidence_lines``, and its ``offsets`` as an array of start and size."""
+    # A line of another shape than its file's may be shifted, so it shows no boundaries.
     # The pattern is ASCII, so its bytes give each position and the two before it in constant time.
     windows = (
-        pooled.groupBy("draft_id", F.rtrim("pattern").alias("pattern"))
+        pooled.where("shape = file_shape")
+        .groupBy("draft_id", F.rtrim("pattern").alias("pattern"))
         .agg(F.count("*").alias("n"))
         .selectExpr("*", "binary(concat('  ', pattern)) AS bytes")
         .selectExpr("*", "explode(sequence(1, octet_length(pattern))) AS position")
@@ -89,21 +94,37 @@ def _find_fields(pooled: DataFrame) -> DataFrame:
     )
     offsets = """transform(starts, (start, i) ->
         named_struct('start', start, 'size', coalesce(get(starts, i + 1), width + 1) - start))"""
+    starts = f"collect_list(IF({_STARTS_A_FIELD}, position, NULL))"
+    sparse_end = f"min(IF({_STARTS_A_SPARSE_END}, position, NULL))"
+    # Padding shows where a record ends. Lines without it may be trimmed, so then the longest does.
+    width = """IF(avg(int(endswith(line_text, ' '))) >= 0.5,
+        mode(length(line_text), true), max(length(rtrim(line_text)))) AS width"""
+    widths = pooled.groupBy("draft_id").agg(F.expr(width))
     return (
-        positions.groupBy("draft_id", "evidence_lines")
+        positions.selectExpr(
+            "*",
+            "max(IF(filled >= 0.01, position, 1)) OVER (PARTITION BY draft_id) AS usual_width",
+            "lag(filled) OVER (PARTITION BY draft_id ORDER BY position) AS filled_before",
+        )
+        .groupBy("draft_id", "evidence_lines")
         .agg(
-            F.expr(f"sort_array(collect_list(IF({_STARTS_A_FIELD}, position, NULL))) AS starts"),
-            F.expr("coalesce(max(IF(filled >= 0.01, position, NULL)), 1) AS width"),
+            F.expr(f"sort_array(array_union({starts}, array({sparse_end}))) AS starts"),
+            F.expr("max(usual_width) AS usual_width"),
         )
+        .join(widths, "draft_id")
+        .withColumn("width", F.greatest("width", "usual_width"))
+        .withColumn("starts", F.expr("filter(starts, start -> start <= width)"))
         .selectExpr("draft_id", "evidence_lines", f"{offsets} AS offsets")
     )
 
 
 def infer_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file and drafted field. Files with the same ``draft_id`` share their fields."""
+    """One row per file and drafted field. Files with the same ``draft_id`` share their fields.
+
+    The fields cover the whole width of a record, and every line that is not blank informs their rules.
+    """
     shaped = storage.materialize(_with_shape(lines))
-    files = Lookup(_file_drafts(shaped), ["file_id", "shape"])
-    # Lines of another shape than their file's are headers, trailers or damaged, and are no evidence.
+    files = Lookup(_file_drafts(shaped), ["file_id"])
     pooled = files.join(shaped, ["line_id"])
 
     values = (
@@ -123,7 +144,7 @@ def infer_layouts(lines: DataFrame) -> DataFrame:
     drafts = fields.groupBy("draft_id").agg(
         F.collect_list(F.struct(*fields.columns[1:])).alias("fields")
     )
-    drafted = lookup(files.table.drop("shape"), drafts, ["draft_id"], ["file_id"])
+    drafted = lookup(files.table.drop("file_shape"), drafts, ["draft_id"], ["file_id"])
     return drafted.selectExpr("file_id", "draft_id", "inline(fields)")
 
 
@@ -154,6 +175,7 @@ def layout_inference(spark: SparkSession, data_dir: str, output: str | None = No
     """Draft layouts for the data folder's files that name none; ``layouts`` has them as JSON."""
     root = output or storage.scratch_folder(spark, "layout-drafts")
     lines = read_table(spark, data_dir, "feed_lines").where("layout_id IS NULL")
-    fields = storage.write_layer(infer_layouts(lines), f"{root}/fields")
+    with storage.releasing_steps(spark):
+        fields = storage.write_layer(infer_layouts(lines), f"{root}/fields")
     storage.overwrite(as_layout_files(fields), f"{root}/layouts")
     return fields
