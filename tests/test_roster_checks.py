@@ -10,11 +10,12 @@ FIELDS = packed(
     ("memberId", 6, "required"),
     ("effectiveDate", 10, "date"),
     ("terminationDate", 10, "optional"),
+    ("plan", 1, "optional"),
 )
 
 
-def records_of(spark, folder, entries: list[tuple[int, str, str, str]]):
-    """One sender's records, each given as roster month, member, first and last day of cover."""
+def records_of(spark, folder, entries: list[tuple]):
+    """One sender's records, each given as roster month, member, first and last day, and any plan."""
     names = [entry["fieldName"] for entry in FIELDS]
     lines = [
         feed_line(n, line_for(FIELDS, dict(zip(names, values))), month=month)
@@ -50,6 +51,32 @@ def test_only_days_before_the_roster_are_billed_or_refunded(spark, tmp_path):
     ]
 
 
+def test_no_day_is_billed_twice_when_a_start_or_a_plan_changes(spark, tmp_path):
+    entries = [
+        # A start that is corrected to a later day, and one to an earlier day.
+        (1, "later", "2023-01-01", "2024-12-31"),
+        (2, "later", "2023-02-01", "2024-12-31"),
+        (1, "sooner", "2023-02-01", "2024-12-31"),
+        (2, "sooner", "2023-01-01", "2024-12-31"),
+        # A change of plan in mid-year, reported with the old cover or without it, and then undone.
+        (1, "both", "2024-01-01", "2024-12-31", "A"),
+        (4, "both", "2024-01-01", "2024-02-29", "A"),
+        (4, "both", "2024-03-01", "2024-12-31", "B"),
+        (1, "undone", "2024-01-01", "2024-12-31", "A"),
+        (4, "undone", "2024-03-01", "2024-12-31", "B"),
+        (5, "undone", "2024-01-01", "2024-12-31", "A"),
+        # A renewal that is reported a month late.
+        (1, "renew", "2023-01-01", "2023-12-31", "A"),
+        (2, "renew", "2024-01-01", "2024-12-31", "A"),
+    ]
+    changes = find_retroactive_changes(records_of(spark, tmp_path, entries))
+    assert rows_of(changes, "member_id", "change_type", "first_day", "last_day", "days") == [
+        ("later", "ended", date(2023, 1, 1), date(2023, 1, 31), -31),
+        ("renew", "extended", date(2024, 1, 1), date(2024, 1, 31), 31),
+        ("sooner", "added", date(2023, 1, 1), date(2023, 1, 31), 31),
+    ]
+
+
 def test_a_roster_is_held_for_unexplained_losses_only(spark, tmp_path):
     stayers = [(month, f"s{n}", "2024-01-01", "") for month in (1, 2) for n in range(10)]
     leavers = [(1, f"l{n}", "2024-01-01", "2024-01-31") for n in range(10)]

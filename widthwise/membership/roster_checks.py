@@ -1,7 +1,7 @@
 """What to look at before a roster is billed: changes made after the fact, and unexplained losses.
 
-Both first reduce a member to one record per roster date, so the windows that follow are bounded by
-the calendar however often a member is repeated.
+Both first reduce a member to one record per roster date and cover, so what follows is bounded by the
+calendar however often a member is repeated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,43 +18,68 @@ from widthwise.sources.feed import read_feed
 
 _LAST_DAY = f"coalesce(termination_date, {OPEN_END}) AS last_day"
 
+# The first day that a report speaks of: its earliest start, or that of an earlier cover which it corrects.
+_HORIZON = """array_min(concat(report.covers.first_day, coalesce(filter(get(reports, n - 1).covers, old ->
+    exists(report.covers, new -> new.plan <=> old.plan
+        AND new.first_day <= old.last_day AND old.first_day <= new.last_day)).first_day, array())))"""
 
-def _past_days(last_day: str) -> str:
-    """How many of a cover's days, up to that last one, lie before the roster's date."""
-    return f"greatest(datediff(least({last_day}, date_sub(file_date, 1)), effective_date) + 1, 0)"
+
+def _is_covered(day: str, reports: str) -> str:
+    """1 if the last of that many reports which speaks of the day has cover on it, else 0."""
+    speaking = f"try_element_at(filter(slice(reports, 1, {reports}), r -> r.horizon <= {day}), -1)"
+    return f"int(coalesce(exists({speaking}.covers, c -> {day} BETWEEN c.first_day AND c.last_day), false))"
 
 
 def find_retroactive_changes(records: Records) -> DataFrame:
-    """Days before a roster's date whose cover it has ``added``, ``extended`` or ``ended``.
+    """Runs of days before a roster's date whose cover it has ``added``, ``extended`` or ``ended``.
 
-    Each loaded cover is compared with its sender's previous report of it. ``days`` is positive for
-    days to bill and negative for days to refund. A sender's first roster changes nothing.
+    A member's covered days are compared with those that the sender had reported until then, so no
+    day is billed twice. A cover that overlaps an earlier one of the same plan corrects it. Otherwise
+    a roster says nothing about the days before its first cover, as after a renewal or a change of
+    plan. ``days`` is positive for days to bill and negative for days to refund. A sender's first
+    roster changes nothing.
     """
-    cover = ["sender", *COVER_KEY]
-    members = records.loaded().members(*COVER_KEY, "termination_date", typed=True)
+    member, cover = ["sender", "member_id"], ["sender", *COVER_KEY, "file_date"]
+    members = records.loaded().members(*COVER_KEY, "termination_date", "plan", typed=True)
     keyed = members.where(is_filled("member_id") & F.col("effective_date").isNotNull())
-    reports = newest(keyed.selectExpr(*cover, *FEED_ORDER, _LAST_DAY), [*cover, "file_date"], FEED_ORDER)
-    in_order = f"OVER (PARTITION BY {', '.join(cover)} ORDER BY file_date)"
-    changes = (
-        reports.selectExpr("*", f"lag(last_day) {in_order} AS last_day_before")
+    covers = newest(keyed.selectExpr("sender", *COVER_KEY, "plan", *FEED_ORDER, _LAST_DAY), cover, FEED_ORDER)
+    histories = (
+        covers.groupBy(*member, "file_date")
+        .agg(F.expr("sort_array(collect_list(struct(effective_date AS first_day, last_day, plan))) AS covers"))
+        .groupBy(*member)
+        .agg(F.expr("sort_array(collect_list(struct(file_date, covers))) AS reports"))
         .selectExpr(
-            "*",
-            f"IF(last_day_before IS NULL, 0, {_past_days('last_day_before')}) AS before",
-            f"{_past_days('last_day')} AS now",
+            *member,
+            f"transform(reports, (report, n) -> struct(report.covers AS covers, {_HORIZON} AS horizon)) AS reports",
+            "flatten(reports.covers) AS all_covers",
+            "posexplode(reports.file_date) AS (n, file_date)",
         )
-        .where("now != before")
+        .where("n = 0 OR reports[n].covers != get(reports, n - 1).covers")
+    )
+    # Cover can only change at the edges of covers, so each edge stands for the days up to the next.
+    edges = """array_sort(array_distinct(filter(
+        concat(all_covers.first_day, transform(all_covers, c -> date_add(least(c.last_day, file_date), 1))),
+        day -> day < file_date)))"""
+    change = f"{_is_covered('day', 'n + 1')} - {_is_covered('day', 'n')}"
+    changes = (
+        histories.selectExpr("*", f"transform({edges}, day -> struct(day AS day, {change} AS sign)) AS steps")
+        .selectExpr("*", "filter(steps, (step, i) -> NOT step.sign <=> get(steps, i - 1).sign) AS runs")
+        .selectExpr("*", "posexplode(runs) AS (i, run)")
+        .where("run.sign != 0")
+        .selectExpr("*", "date_sub(coalesce(get(runs, i + 1).day, file_date), 1) AS last_day")
         .selectExpr(
-            *cover,
+            *member,
             "file_date",
-            """CASE WHEN last_day_before IS NULL THEN 'added' WHEN now > before THEN 'extended'
-                ELSE 'ended' END AS change_type""",
-            "date_add(effective_date, least(before, now)) AS first_day",
-            "date_add(effective_date, greatest(before, now) - 1) AS last_day",
-            "now - before AS days",
+            f"""CASE WHEN run.sign < 0 THEN 'ended'
+                WHEN {_is_covered('date_sub(run.day, 1)', 'n + 1')} = 1 THEN 'extended'
+                ELSE 'added' END AS change_type""",
+            "run.day AS first_day",
+            "last_day",
+            "run.sign * (datediff(last_day, run.day) + 1) AS days",
         )
     )
     later_rosters = roster_calendar(records).where("previous_file_date IS NOT NULL").select(*ROSTER)
-    return lookup(changes, later_rosters, ROSTER, COVER_KEY, "left_semi").select(*changes.columns)
+    return lookup(changes, later_rosters, ROSTER, ["member_id"], "left_semi").select(*changes.columns)
 
 
 def find_partial_rosters(

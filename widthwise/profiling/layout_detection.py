@@ -13,11 +13,12 @@ from widthwise.sources.feed import Feed, read_feed
 
 
 def best_layouts(
-    lines: DataFrame, record_types: Mapping[int, RecordType], group: list[str]
+    lines: DataFrame, record_types: Mapping[int, RecordType], group: list[str], eligible: str = "true"
 ) -> DataFrame:
     """For each ``group`` of lines, the layout under which the least share of rule checks fails.
 
     Each line is tried under every layout that has a rule, and reduced to counts in the same task.
+    Only layouts that are ``eligible``, a condition on ``lines`` and ``loadable_lines``, compete.
     """
     rule_counts = {
         layout_id: active
@@ -40,7 +41,8 @@ def best_layouts(
     )
     rate = "coalesce(violations, 0) / (lines * rules) AS violation_rate"
     return (
-        sizes.join(violations, trial, "left")
+        sizes.where(eligible)
+        .join(violations, trial, "left")
         .join(rules, "candidate")
         .groupBy(*group)
         .agg(F.expr(f"min(struct({rate}, candidate, lines, loadable_lines)) AS best"))
@@ -60,9 +62,9 @@ def detect_layouts(feed: Feed) -> DataFrame:
 
 
 def find_mislabelled(feed: Feed) -> DataFrame:
-    """Files of which their own layout loads less than half, and the best layout more than half.
+    """Files of which their own layout loads less than half, and another layout more than half.
 
-    Only the files that fail the first test are tried under the other layouts.
+    Of several such layouts the best is named. Only the files that fail the first test are tried under the other layouts.
     """
     labelled, records = ["file_id", "layout_id"], feed.records()
     suspects = Lookup(
@@ -74,11 +76,8 @@ def find_mislabelled(feed: Feed) -> DataFrame:
         labelled,
     )
     lines = suspects.join(feed.lines, ["line_id"])
-    return (
-        best_layouts(lines, records.record_types, [*labelled, "loaded_lines"])
-        .where("2 * loadable_lines > lines")
-        .select(*labelled, "best_layout_id", "lines", "loaded_lines", "loadable_lines")
-    )
+    best = best_layouts(lines, records.record_types, [*labelled, "loaded_lines"], "2 * loadable_lines > lines")
+    return best.select(*labelled, "best_layout_id", "lines", "loaded_lines", "loadable_lines")
 
 
 def layout_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,5 +10,6 @@ checks AS (
 SELECT file_id, layout_id, candidate AS best_layout_id, lines, loaded_lines,
     lines - count(DISTINCT line_id) FILTER (violated AND reaction = 'Reject') AS loadable_lines
 FROM checks GROUP BY file_id, layout_id, candidate, lines, loaded_lines
-QUALIFY loadable_lines > lines / 2 AND row_number() OVER (
+HAVING loadable_lines > lines / 2
+QUALIFY row_number() OVER (
     PARTITION BY file_id, layout_id ORDER BY count(*) FILTER (violated) / count(*), candidate) = 1
