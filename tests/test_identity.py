@@ -97,6 +97,7 @@ def test_near_duplicates_equal_all_pairs(spark, request, tables):
 
 def test_near_duplicates_on_a_crowded_date(spark, as_if_large, tmp_path, monkeypatch):
     monkeypatch.setattr(near_duplicates, "MEMBERS_PER_BLOCK", 3)
+    monkeypatch.setattr(near_duplicates, "NAMES_PER_BLOCK", 4)
     make = random.Random(9)
 
     def mistyped(text: str) -> str:

@@ -13,7 +13,7 @@ from widthwise.functions.text import is_filled
 from widthwise.members import ENROLLMENT_ORDER
 from widthwise.operators.lookup import Lookup
 from widthwise.operators.newest import newest
-from widthwise.sources.storage import materialize
+from widthwise.sources.storage import keeps_only_result, materialize
 from widthwise.sources.tables import read_table
 
 MAX_EDITS = 2
@@ -25,6 +25,8 @@ FEW_NAMES = 48
 LONG_NAME, CHARACTER_CLASSES = 40, 8
 # Members with one name and birth date are paired in blocks of about this many.
 MEMBERS_PER_BLOCK = 1000
+# Names with one signature are compared in blocks of about this many.
+NAMES_PER_BLOCK = 500
 
 _PERSON = ["date_of_birth", "name"]
 _NAME_COLUMNS = [*_PERSON, "blocks"]
@@ -67,10 +69,26 @@ def _with_signatures(names: DataFrame) -> DataFrame:
     return _deletion_forms(short).union(_class_forms(long))
 
 
+def _crowded_signatures(names: DataFrame) -> Lookup:
+    """The signatures that need several ``parts``. Only a date with that many names can have one."""
+    crowded_dates = names.groupBy("date_of_birth").count().where(f"count > {NAMES_PER_BLOCK}")
+    signed = _with_signatures(names.join(F.broadcast(crowded_dates), "date_of_birth", "left_semi"))
+    parts = signed.groupBy("signature").agg(F.expr(f"ceil(count(*) / {NAMES_PER_BLOCK}) AS parts"))
+    return Lookup(parts.where("parts > 1"), ["signature"])
+
+
 def _close_names(names: DataFrame) -> DataFrame:
     """Pairs of different names on one date that are within ``MAX_EDITS``."""
-    signed = _with_signatures(names)
-    a, b = (signed.toDF(*(f"{name}_{side}" for name in signed.columns)) for side in "ab")
+    signed = _crowded_signatures(names).join(_with_signatures(names), ["name"], "left")
+    # Each name goes to every pair of parts that includes its own, so each two parts meet in one task.
+    own, other = "pmod(xxhash64(name), coalesce(parts, 1))", "explode(sequence(0L, coalesce(parts, 1) - 1))"
+    signed = signed.selectExpr("*", f"{own} AS own", f"{other} AS other")
+    a, b = (
+        signed.selectExpr(
+            *(f"{name} AS {name}_{side}" for name in _NAME_COLUMNS), f"xxhash64(signature, {cell}) AS signature_{side}"
+        )
+        for side, cell in (("a", "own, other"), ("b", "other, own"))
+    )
     # Sorting by one number is far cheaper than by several columns, so the dates are compared after
     # the join. Spark's size estimate overlooks the explode, so the hint rules out a broadcast.
     return (
@@ -130,6 +148,7 @@ def find_near_duplicates(enrollments: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def near_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of the data folder's member ids that probably are one person with a mistyped name."""
     return find_near_duplicates(read_table(spark, data_dir, "enrollments"))

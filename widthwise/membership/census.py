@@ -69,22 +69,29 @@ def estimate_age_quantiles(periods: DataFrame) -> DataFrame:
 def nest_families(periods: DataFrame, day: date = CENSUS_DAY) -> DataFrame:
     """One row per family covered on that day, with its ``members`` nested in order of their ids.
 
-    A document has to hold its whole family, so the largest family must fit in one task. Members
-    are reduced to one row each beforehand, and those without a family id are left out.
+    A document has to hold its whole family, so the largest family must fit in one task. A large one
+    is gathered and sorted in parts, by ranges of ids, and that task only puts the parts end to end.
+    Members without a family id are left out.
     """
     members = covered_members(periods, day, "family_id", "relationship", "plan", "address1")
     member = "struct(member_id, coalesce(relationship, '') AS relationship, plan)"
-    subscriber = f"min(IF(relationship = '{SUBSCRIBER}', struct(member_id, address1), NULL))"
-    return (
+    parts = (
         members.where(is_filled("family_id"))
-        .groupBy("family_id")
+        .repartitionByRange("family_id", "member_id")
+        .withColumn("part", F.spark_partition_id())
+        .groupBy("family_id", "part")
         .agg(
-            F.expr(f"{subscriber}.member_id AS subscriber_id"),
-            F.expr(f"{subscriber}.address1 AS address1"),
+            F.expr(f"min(IF(relationship = '{SUBSCRIBER}', struct(member_id, address1), NULL)) AS subscriber"),
             F.expr(f"sort_array(collect_list({member})) AS members"),
-            F.expr("sort_array(collect_set(nullif(plan, ''))) AS plans"),
+            F.expr("collect_set(nullif(plan, '')) AS plans"),
         )
     )
+    return parts.groupBy("family_id").agg(
+        F.expr("min(subscriber).member_id AS subscriber_id"),
+        F.expr("min(subscriber).address1 AS address1"),
+        F.expr("flatten(sort_array(collect_list(struct(part, members))).members) AS members"),
+        F.expr("sort_array(array_distinct(flatten(collect_list(plans)))) AS plans"),
+    )
 
 
 def enrollment_census(spark: SparkSession, data_dir: str) -> DataFrame:

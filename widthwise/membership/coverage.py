@@ -9,8 +9,9 @@ from widthwise.functions.dates import months_from
 from widthwise.functions.text import is_filled
 from widthwise.members import ENROLLMENT_ORDER
 from widthwise.membership.periods import merge_periods, read_periods
-from widthwise.operators.lookup import lookup
+from widthwise.operators.lookup import Lookup
 from widthwise.operators.newest import newest
+from widthwise.sources.storage import materialize
 
 # Open-ended cover never ends, so monthly reports need a last month. This is its last day.
 REPORTING_END = date(2024, 12, 31)
@@ -30,42 +31,37 @@ def find_spans(periods: DataFrame) -> DataFrame:
 def find_overlaps(periods: DataFrame) -> DataFrame:
     """Pairs of periods that cover one member on a common day.
 
-    Two periods overlap exactly if one starts while the other runs. So each period is joined only
-    to those that start on its own days: the work follows the number of overlaps, not the square
-    of a member's periods, and a crowded starting day is split into blocks.
+    Two periods overlap exactly if one starts while the other runs. A member's periods are put in
+    numbered blocks by starting day, a crowded day in several, so those that start while a period
+    runs are a range of blocks. The work follows the number of overlaps, not a member's periods.
     """
-    columns = ["enrollment_id", "member_id", "first_day", "last_day", "plan"]
-    distinct = periods.select(*columns).distinct()
-    in_order = "OVER (PARTITION BY member_id ORDER BY first_day)"
-    # One entry per starting day, which the calendar bounds; members without overlaps drop out.
-    start_days = (
-        distinct.groupBy("member_id", "first_day")
-        .agg(F.count("*").alias("periods"), F.max("last_day").alias("last_day"))
-        .selectExpr("*", f"lead(first_day) {in_order} <= last_day OR periods > 1 AS overlaps")
-        .selectExpr("*", f"ceil(periods / {PERIODS_PER_BLOCK}) AS blocks")
-        .groupBy("member_id")
-        .agg(
-            F.expr("map_from_entries(collect_list((first_day, blocks))) AS blocks_on"),
-            F.expr("bool_or(overlaps) AS overlaps"),
-        )
-        .where("overlaps")
-        .drop("overlaps")
+    distinct = periods.select("enrollment_id", "member_id", "first_day", "last_day", "plan").distinct()
+    edges = distinct.selectExpr("member_id", "inline(array((first_day AS day, 1 AS starts), (last_day AS day, 0 AS starts)))")
+    # One row per day on which a period starts or ends, so the calendar bounds these windows.
+    so_far = "OVER (PARTITION BY member_id ORDER BY day)"
+    days = Lookup(
+        edges.groupBy("member_id", "day")
+        .agg(F.expr("sum(starts) AS starts"), F.expr("count_if(starts = 0) AS ends"))
+        .selectExpr("*", f"ceil(starts / {PERIODS_PER_BLOCK}) AS blocks")
+        .selectExpr("*", f"sum(blocks) {so_far} AS last_block", f"sum(starts - ends) {so_far} + ends AS running")
+        .selectExpr("*", "max(running) OVER (PARTITION BY member_id) AS most_at_once")
+        .where("most_at_once > 1")
+        .select("member_id", "day", "blocks", "last_block"),
+        ["member_id", "day"],
     )
-    candidates = lookup(distinct, start_days, ["member_id"], ["enrollment_id"])
-
-    period = "struct(enrollment_id AS id, first_day, last_day, plan)"
-    own_days = "map_filter(blocks_on, (day, blocks) -> day BETWEEN first_day AND last_day)"
-    running = candidates.selectExpr(
-        "member_id", f"{period} AS a", f"explode({own_days}) AS (day, blocks)"
-    ).selectExpr("member_id", "a", "day", "explode(sequence(0L, blocks - 1)) AS block")
-    starting = candidates.selectExpr(
+    placed = days.join(distinct.withColumn("day", F.col("first_day")), ["enrollment_id"]).selectExpr(
         "member_id",
-        f"{period} AS b",
-        "first_day AS day",
-        "pmod(xxhash64(enrollment_id), blocks_on[first_day]) AS block",
+        "enrollment_id",
+        "last_day AS day",
+        "struct(enrollment_id AS id, first_day, last_day, plan) AS period",
+        "last_block - blocks + 1 AS first_block",
+        "last_block - pmod(xxhash64(enrollment_id), blocks) AS own_block",
     )
+    placed = materialize(days.join(placed, ["enrollment_id"]))
+    running = placed.selectExpr("member_id", "period AS a", "explode(sequence(first_block, last_block)) AS block")
+    starting = placed.selectExpr("member_id", "period AS b", "period.first_day AS day", "own_block AS block")
     return (
-        running.join(starting, ["member_id", "day", "block"])
+        running.join(starting, ["member_id", "block"])
         .where("a.first_day < b.first_day OR a.id < b.id")
         .selectExpr(
             "least(a.id, b.id) AS enrollment_id_a",

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widthwise.concurrency import spread
 from widthwise.layout import Catalog, RecordType
 from widthwise.operators.slicing import cut_sql, prepare_cut, slice_fields
 from widthwise.sources.constants import constant_table
@@ -15,6 +14,9 @@ from widthwise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# The lines of an upload are shared out among tasks in runs of this many.
+LINES_PER_RUN = 1000
+
 _CONTENT = "IF(substring(file_bytes, 1, 3) = X'EFBBBF', substring(file_bytes, 4), file_bytes)"
 _IS_UTF8 = r"coalesce(charset_name, 'UTF-8') RLIKE '^(?i)utf-8\\z'"
 _IS_LATIN1 = r"charset_name RLIKE '^(?i)iso-8859-1\\z'"
@@ -43,6 +45,12 @@ def split_lines(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _shared_out(lines: DataFrame) -> DataFrame:
+    """One task has to decode a file, but many may cut and check its lines."""
+    runs = lines.withColumn("_run", F.expr(f"line_no DIV {LINES_PER_RUN}"))
+    return runs.hint("rebalance", "upload_id", "_run").drop("_run")
+
+
 class UploadTypes:
     """The record types that an upload can ask for, numbered by ``type_key``.
 
@@ -73,8 +81,7 @@ class UploadTypes:
 
     def lines(self, uploads: DataFrame) -> DataFrame:
         """The lines, with their ``type_key``, of the uploads that can be decoded and have one."""
-        lines = spread(split_lines(uploads), "upload_id", "line_no")
-        return self.resolve(lines).where("type_key IS NOT NULL")
+        return _shared_out(split_lines(self.resolve(uploads).where("type_key IS NOT NULL")))
 
 
 def cut_uploads(uploads: DataFrame, catalog: Catalog) -> DataFrame:
@@ -105,7 +112,7 @@ def record_type_table(
     types = UploadTypes({layout_id: catalog[layout_id]})
     key = next(key for key, kind in types.record_types.items() if kind is record_type)
     lines = split_lines(types.resolve(uploads).where(F.col("type_key") == key))
-    return slice_fields(lines.select("upload_id", "line_no", "line_text"), record_type, "line_text")
+    return slice_fields(_shared_out(lines.select("upload_id", "line_no", "line_text")), record_type, "line_text")
 
 
 def upload_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
