@@ -10,6 +10,7 @@ import widthwise as ww
 from tests.support import field, layout_json, line_for, packed, rows_of, session_settings
 from widthwise.__main__ import main
 from widthwise.operations.run_logs import time_runs
+from widthwise.plans.configured_run import run_configs
 from widthwise.settings import MAX_CATALOG_FIELDS
 from widthwise.sources.text_files import UnreadableFile
 
@@ -197,6 +198,36 @@ def test_unknown_rules_and_reactions_need_leniency(spark, base):
     assert (result.report_count, result.violations) == (8, 8)
 
 
+def test_lenient_runs_skip_unreadable_parameters_and_read_quoted_bounds(spark, base):
+    fields = [field("id", 1, 5, "list", "1,2"), field("name", 9, 13, "checkStringLengthBounds", {"min": "1", "max": "9"})]
+    (base / "layout.json").write_text(layout_json(fields))
+    with pytest.raises(ww.ConfigError, match="bad_values"):
+        run(spark, base)
+    result = run(spark, base, lenient=True)
+    assert (result.load_count, result.reject_count) == (7, 1)
+
+
+def test_one_failing_configuration_stops_no_other(spark, base, capsys):
+    (base / "short").mkdir()
+    (base / "short/members.txt").write_text(line_for(FIELDS, CLEAN))
+    changes = {"lost": {"input_file_path": "nowhere"}, "bad_log": {"log_path": "../logs"}, "short": {"input_file_path": "short"}}
+    for name, change in changes.items():
+        write_config(base, **change)
+        (base / f"{name}.json").write_text((base / "config.json").read_text())
+    paths, bronze_rows = [f"{base}/{name}.json" for name in changes], []
+
+    def count_bronze(result):
+        bronze_rows.append(spark.read.parquet(result.config.bronze_path).count())
+        return result
+
+    # All three share their output folders, so each waits for the one before.
+    lost, bad_log, short = run_configs(spark, paths, None, ww.RunOptions(str(base)), count_bronze).values()
+    assert "nowhere" in str(lost) and bad_log.config.log_path is None and short.load_count == 1
+    assert bronze_rows == [8, 1]
+    assert main(["run", *paths, "--base", str(base)]) == 1
+    assert "lost.json did not finish" in capsys.readouterr().err
+
+
 def test_a_layout_of_only_list_rules_and_hundreds_of_fields(spark, base):
     fields = packed(*((f"flag {n}", 1, "list", ["Y", "N"]) for n in range(500)))
     (base / "layout.json").write_text(layout_json(fields))

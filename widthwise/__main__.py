@@ -13,7 +13,7 @@ from widthwise.layout import LayoutError, Mode
 from widthwise.plans.configured_run import RunOptions, RunResult, run_configs
 from widthwise.sources.collection import Collection, FolderCollection, mongodb_collection
 from widthwise.sources.layout_files import load_layout
-from widthwise.sources.storage import overwrite
+from widthwise.sources.storage import overwrite, releasing_steps
 from widthwise.sources.text_files import UnreadableFile
 
 
@@ -27,7 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.DOCUMENTED)
     run.add_argument("--record-type", help="the record type to read, instead of the layout's first")
     run.add_argument("--charset", default="UTF-8")
-    run.add_argument("--lenient", action="store_true", help="accept unknown rules and reactions")
+    run.add_argument("--lenient", action="store_true", help="skip rules that cannot be read")
     target = run.add_mutually_exclusive_group()
     target.add_argument("--collection-folder", help="append gold to a collection in this folder")
     target.add_argument(
@@ -64,7 +64,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> bool:
         arguments.base, arguments.mode, arguments.record_type, arguments.charset, arguments.lenient
     )
     outcomes = run_configs(spark, arguments.configs, _collection(spark, arguments), options)
-    return all(isinstance(outcome, RunResult) for outcome in outcomes.values())
+    failed = [path for path, outcome in outcomes.items() if not isinstance(outcome, RunResult)]
+    for path in failed:
+        print(f"{path} did not finish: {outcomes[path]}", file=sys.stderr)
+    return not failed
 
 
 def _check_layouts(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -83,7 +86,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     module, _, name = f"widthwise.{arguments.job}".rpartition(".")
     job = getattr(importlib.import_module(module), name)
     output = {"output": arguments.output} if arguments.output else {}
-    overwrite(job(spark, arguments.data_dir, **output), arguments.result)
+    with releasing_steps(spark):
+        overwrite(job(spark, arguments.data_dir, **output), arguments.result)
     return True
 
 

@@ -4,7 +4,7 @@ The text is read once, and each layer is built from the stored layer before it.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +19,7 @@ from widthwise.operators.slicing import column_names
 from widthwise.plans.run_log import RunLog
 from widthwise.sources import storage
 from widthwise.sources.collection import Collection
-from widthwise.sources.layout_files import LEGACY_TOLERATED, load_layout
+from widthwise.sources.layout_files import load_layout, load_lenient_type
 from widthwise.sources.run_configs import ConfigError, RunConfig, load_config
 from widthwise.sources.text_files import UnreadableFile, scan_lines
 
@@ -30,8 +30,8 @@ log = logging.getLogger(__name__)
 class RunOptions:
     """What a configuration file does not say.
 
-    With a ``base``, every path in the file is taken to lie below that folder. ``lenient`` accepts
-    layouts with unknown rule or reaction names, as legacy loads did.
+    With a ``base``, every path in the file is taken to lie below that folder. ``lenient`` skips the
+    rules that cannot be read instead of refusing their layout, as legacy loads did.
     """
 
     base: str | None = None
@@ -62,9 +62,11 @@ class ConfiguredRun:
         self.log.info(f"run started: {config_path}")
         try:
             self.config = load_config(spark, config_path, options.base)
-            tolerated = LEGACY_TOLERATED if options.lenient else ()
-            layout = load_layout(spark, self.config.file_layout_path, tolerated)
-            self.record_type = layout.record_type(options.record_type)
+            layout_path = self.config.file_layout_path
+            if options.lenient:
+                self.record_type = load_lenient_type(spark, layout_path, options.record_type)
+            else:
+                self.record_type = load_layout(spark, layout_path).record_type(options.record_type)
         except (ConfigError, LayoutError, UnreadableFile) as error:
             raise ConfigError(f"{config_path} is unusable: {error}") from error
         self.log.info(f"layout read: {self.config.file_layout_path}")
@@ -131,10 +133,13 @@ def run_configs(
     config_paths: Iterable[str],
     collection: Collection | None = None,
     options: RunOptions = RunOptions(),
-) -> dict[str, RunResult | ConfigError]:
-    """Run many configuration files. An unusable one is logged and stops no other.
+    when_done: Callable[[RunResult], RunResult] = lambda result: result,
+) -> dict[str, RunResult | Exception]:
+    """Run many configuration files. One that is unusable or fails is logged and stops no other.
 
-    They run side by side, except that one waits for earlier ones with which it shares a folder.
+    Its outcome is the error, a ``ConfigError`` if no data was touched. They run side by side, except
+    that one waits for earlier ones with which it shares a folder. ``when_done`` sees each result
+    before a later run can replace its layers, and returns the outcome to record.
     """
 
     def prepare(path: str) -> ConfiguredRun | ConfigError:
@@ -144,12 +149,19 @@ def run_configs(
             log.error("%s", error)
             return error
 
+    def execute(path: str, run: ConfiguredRun) -> RunResult | Exception:
+        try:
+            return when_done(run.execute(collection))
+        except Exception as error:
+            log.error("%s failed: %s", path, error)
+            return error
+
     paths = list(config_paths)
     outcomes = dict(zip(paths, run_together(spark, [partial(prepare, path) for path in paths])))
     waiting = [(path, run) for path, run in outcomes.items() if isinstance(run, ConfiguredRun)]
     while waiting:
         ready = {
-            path: partial(run.execute, collection)
+            path: partial(execute, path, run)
             for n, (path, run) in enumerate(waiting)
             if not any(run.config.interferes_with(earlier.config) for _, earlier in waiting[:n])
         }

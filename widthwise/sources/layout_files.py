@@ -1,7 +1,8 @@
 """Parse and check layout files. The loaders accept exactly what the check calls sound."""
 
+import logging
 from collections import defaultdict
-from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,7 @@ from widthwise.settings import MAX_CATALOG_FIELDS, setting
 from widthwise.sources.tables import read_table
 from widthwise.sources.text_files import read_whole_files
 
-# Legacy loads skipped an unknown rule and took an unknown reaction for a report.
-LEGACY_TOLERATED = ("bad_reaction", "bad_rule")
+log = logging.getLogger(__name__)
 
 # Values whose JSON type matters stay variants: "17" is no position and "A,B" is no list.
 _LAYOUT_SCHEMA = """STRUCT<clientName: STRING, memberFileLayout: ARRAY<STRUCT<
@@ -43,8 +43,23 @@ def _is_text(value: str) -> str:
     return f"schema_of_variant({value}) <=> 'STRING'"
 
 
-_VALUES = "f.validationValues"
-_FIELD = f"""named_struct(
+def _whole_or_digits(value: str) -> str:
+    """A whole number or a string of digits, brought into a range that no length exceeds."""
+    digits = f"""nullif(regexp_extract(to_json({value}), '^(?:-?[0-9]+|"[0-9]+")$', 0), '')"""
+    number = f"""double(replace({digits}, '"', ''))"""
+    return f"IF({number} IS NULL, NULL, int(greatest(least({number}, {2**31 - 1}), -1)))"
+
+
+def _compiles(pattern: str) -> str:
+    return f"try_reflect('java.util.regex.Pattern', 'compile', {pattern}) IS NOT NULL"
+
+
+def _field_sql(lenient: bool) -> str:
+    written = "f.validationValues"
+    held = f"try_variant_get(try_parse_json(concat('[', string({written}), ',0]')), '$', 'ARRAY<VARIANT>')"
+    values = f"IF({_is_text(written)}, IF(size({held}) = 2, {held}[0], NULL), {written})" if lenient else written
+    whole = _whole_or_digits if lenient else _whole
+    return f"""named_struct(
     'name', f.fieldName,
     'position', {_whole("f.position")},
     'length', {_whole("f.length")},
@@ -54,14 +69,16 @@ _FIELD = f"""named_struct(
     'reaction', CASE {lower_sql("f.reactionType")}
         {" ".join(f"WHEN '{name}' THEN '{meaning}'" for name, meaning in REACTIONS.items())} END,
     'list_values', IF(
-        forall(try_variant_get({_VALUES}, '$', 'ARRAY<VARIANT>'), v -> {_is_text("v")}),
-        try_variant_get({_VALUES}, '$', 'ARRAY<STRING>'), NULL),
-    'min_length', {_whole(f"try_variant_get({_VALUES}, '$.min')")},
-    'max_length', {_whole(f"try_variant_get({_VALUES}, '$.max')")},
-    'pattern', IF({_is_text(_VALUES)}, string({_VALUES}), NULL))"""
+        forall(try_variant_get({values}, '$', 'ARRAY<VARIANT>'), v -> {_is_text("v")}),
+        try_variant_get({values}, '$', 'ARRAY<STRING>'), NULL),
+    'min_length', {whole(f"try_variant_get({values}, '$.min')")},
+    'max_length', {whole(f"try_variant_get({values}, '$.max')")},
+    'pattern', IF({_is_text(written)}, string({written}), NULL))"""
+
 
-_RECORD_TYPES = f"""transform(coalesce(document.memberFileLayout, array()), t -> named_struct(
-    'name', t.recordType, 'fields', transform(coalesce(t.fields, array()), f -> {_FIELD})))"""
+def _record_types_sql(lenient: bool) -> str:
+    return f"""transform(coalesce(document.memberFileLayout, array()), t -> named_struct(
+    'name', t.recordType, 'fields', transform(coalesce(t.fields, array()), f -> {_field_sql(lenient)})))"""
 
 
 def _any_field(test: str) -> str:
@@ -78,7 +95,7 @@ _PROBLEMS = {
     "bad_values": _any_field(f"""CASE f.rule
         WHEN '{LIST}' THEN f.list_values IS NULL
         WHEN '{LENGTH}' THEN f.min_length > f.max_length
-        WHEN '{REGEX}' THEN try_reflect('java.util.regex.Pattern', 'compile', f.pattern) IS NULL
+        WHEN '{REGEX}' THEN NOT {_compiles("f.pattern")}
         ELSE false END"""),
     "no_fields": "document IS NOT NULL AND coalesce(array_min("
     "transform(record_types, t -> size(t.fields))), 0) = 0",
@@ -86,12 +103,15 @@ _PROBLEMS = {
 }
 
 
-def parse_layouts(layout_files: DataFrame) -> DataFrame:
-    """Replace ``json_text`` by ``client_name``, ``record_types`` and the sorted ``problems``."""
+def parse_layouts(layout_files: DataFrame, lenient: bool = False) -> DataFrame:
+    """Replace ``json_text`` by ``client_name``, ``record_types`` and the sorted ``problems``.
+
+    If ``lenient``, parameters may also be strings that hold their JSON, and bounds strings of digits.
+    """
     document = F.try_variant_get(json_object("json_text"), "$", _LAYOUT_SCHEMA)
     return (
         layout_files.withColumn("document", document)
-        .selectExpr("*", "document.clientName AS client_name", f"{_RECORD_TYPES} AS record_types")
+        .selectExpr("*", "document.clientName AS client_name", f"{_record_types_sql(lenient)} AS record_types")
         .withColumn("problems", names_where(_PROBLEMS))
         .drop("json_text", "document")
     )
@@ -137,9 +157,12 @@ def list_fields(layout_files: DataFrame) -> DataFrame:
     )
 
 
-def _fetch_fields(layout_files: DataFrame) -> list[Row]:
+def _fetch_fields(layout_files: DataFrame, lenient: bool = False) -> list[Row]:
     bound = setting(layout_files.sparkSession, MAX_CATALOG_FIELDS)
-    rows = _explode_fields(parse_layouts(layout_files)).take(bound + 1)
+    fields = _explode_fields(parse_layouts(layout_files, lenient))
+    if lenient:
+        fields = fields.withColumn("compiles", F.expr(f"field.pattern IS NOT NULL AND {_compiles('field.pattern')}"))
+    rows = fields.take(bound + 1)
     if len(rows) > bound:
         raise LayoutError(f"the layouts have over {bound} fields; see {MAX_CATALOG_FIELDS}")
     return rows
@@ -179,17 +202,78 @@ def load_catalog(layout_files: DataFrame) -> Catalog:
     return {key: _to_layout(rows, rows[0].successor_id) for key, rows in by_layout.items()}
 
 
-def load_layout(spark: SparkSession, path: str, tolerate: Collection[str] = ()) -> Layout:
-    """Read one layout file. Raises ``LayoutError`` on any problem that is not tolerated."""
-    rows = _fetch_fields(read_whole_files(spark, path))
+def _fetch_file(spark: SparkSession, path: str, lenient: bool = False) -> list[Row]:
+    rows = _fetch_fields(read_whole_files(spark, path), lenient)
     if len({row.file_path for row in rows}) > 1:
         raise LayoutError(f"{path} names more than one layout file")
-    found = rows[0].problems if rows else ["unreadable"]
-    if problems := [problem for problem in found if problem not in tolerate]:
+    return rows
+
+
+def load_layout(spark: SparkSession, path: str) -> Layout:
+    """Read one layout file. Raises ``LayoutError`` on any problem."""
+    rows = _fetch_file(spark, path)
+    if problems := rows[0].problems if rows else ["unreadable"]:
         raise LayoutError(f"{path} is not a sound layout: {', '.join(problems)}")
     return _to_layout(rows)
 
 
+@dataclass(frozen=True)
+class LenientReading:
+    """What can be run of a flawed record type: nothing if there is a ``refusal``."""
+
+    record_type: RecordType | None = None
+    skipped_fields: tuple[int, ...] = ()
+    refusal: str | None = None
+
+
+def _is_readable(field: Row) -> bool:
+    if field.rule == LENGTH:
+        return field.min_length is not None and field.max_length is not None
+    return field.list_values is not None if field.rule == LIST else field.rule in RULES
+
+
+def _read_leniently(rows: list[Row], layout: object, name: str | None = None) -> LenientReading:
+    """The first record type of that name. Fields with a missing or repeated name are given one."""
+    chosen = min((row.type_index or 0 for row in rows if name in (None, row.record_type)), default=0)
+    rows = [row for row in rows if row.type_index == chosen and name in (None, row.record_type) and row.field]
+    rows.sort(key=lambda row: row.field_index)
+    if not rows:
+        return LenientReading(refusal="it cannot be parsed or has no fields")
+    if any(min(row.field.position or 0, row.field.length or 0) < 1 for row in rows):
+        return LenientReading(refusal="a position or length is no whole number from 1")
+    if any(row.field.rule == REGEX and not row.compiles for row in rows):
+        return LenientReading(refusal="a regex rule has no valid pattern")
+
+    fields, skipped, names = [], [], {""}
+    for number, row in enumerate(rows, 1):
+        field = replace(_to_field(row.field), name=row.field.name or "")
+        while field.name.lower() in names:
+            field = replace(field, name=f"{field.name or 'field'}_{number}")
+        names.add(field.name.lower())
+        if not _is_readable(row.field):
+            log.warning("layout %s: the rule of field %d (%s) is skipped", layout, number, field.name)
+            field = replace(field, rule="")
+            skipped.append(number)
+        fields.append(field)
+    return LenientReading(RecordType(tuple(fields), rows[0].record_type, rows[0].client_name), tuple(skipped))
+
+
+def load_lenient_type(spark: SparkSession, path: str, name: str | None = None) -> RecordType:
+    """One record type of a layout file, with the rules that cannot be read logged and skipped."""
+    reading = _read_leniently(_fetch_file(spark, path, lenient=True), path, name)
+    if reading.refusal:
+        raise LayoutError(f"{path} is refused: {reading.refusal}")
+    return reading.record_type
+
+
+def load_lenient_catalog(layout_files: DataFrame) -> dict[int, LenientReading]:
+    """The first record type of every layout, sound or not, by id."""
+    by_layout = defaultdict(list)
+    for row in _fetch_fields(layout_files.select("layout_id", "json_text"), lenient=True):
+        by_layout[row.layout_id].append(row)
+    return {key: _read_leniently(rows, key) for key, rows in sorted(by_layout.items())}
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return load_catalog(read_table(spark, data_dir, "layout_files"))
 

@@ -104,7 +104,11 @@ def load_config(spark: SparkSession, path: str, base: str | None = None) -> RunC
     if missing := [key for key, value in zip(_PATHS.values(), paths) if not value]:
         raise ConfigError(f"{path} lacks {', '.join(missing)}")
     if log_path:
-        log_path = locate(f"gs://{log_bucket}/{log_path}" if log_bucket else log_path, base)
+        try:
+            log_path = locate(f"gs://{log_bucket}/{log_path}" if log_bucket else log_path, base)
+        except ConfigError as error:
+            log.warning("%s runs without a log file: %s", path, error)
+            log_path = None
     return RunConfig(*(locate(each, base) for each in paths), date_columns, log_path)
 
 
