@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 import widthwise as ww
 from tests.support import rows_of, session_settings
 from widthwise.concurrency import spread
+from widthwise.layout import Field, Layout, RecordType
 from widthwise.operators.feed_layers import FeedLayers
 from widthwise.operators.lookup import Lookup
 from widthwise.operators.neighbours import with_previous
-from widthwise.plans.document_export import render_documents
+from widthwise.operators.ranking import with_running_total
+from widthwise.plans.document_export import export_gold, render_documents
+from widthwise.plans.lake import Lake
 from widthwise.quality.rule_changes import preview_successors
 from widthwise.quality.rule_reports import rank_invalid_values
 from widthwise.settings import BROADCAST_BYTES, ROWS_PER_TASK
@@ -72,6 +75,28 @@ def test_generated_methods_are_short_enough_to_be_compiled(feed, plan_of, build)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
+def test_a_wide_layout_does_not_widen_the_narrow_ones(spark, feed, plan_of, tmp_path):
+    wide = Layout((RecordType(tuple(Field(f"flag{n}", n + 1, 1) for n in range(500))),))
+    lines = feed.lines.where("line_id % 20 = 0").withColumn("layout_id", F.expr("IF(line_id % 200 = 0, 999, 1)"))
+    mixed, own = ww.Feed(lines, {1: feed.catalog[1], 999: wide}), feed.catalog[1].record_type().names
+    layers = FeedLayers(mixed.catalog)
+    narrow, _ = layers.split(mixed.records_in_use())
+    plan = plan_of(layers.bronze(narrow, ww.RunStamp()), "formatted")
+    assert f"_position_{len(own) - 1}#" in plan and f"_position_{len(own)}#" not in plan and "flag" not in plan
+
+    lake, collection = Lake(spark, str(tmp_path), mixed.catalog), ww.FolderCollection(spark, f"{tmp_path}/c")
+    export_gold(mixed, lake, collection, ww.RunStamp())
+    assert spark.read.parquet(f"{tmp_path}/gold/layout_id=1").columns[-len(own) :] == own
+    assert lake.read("gold").where("flag499 IS NOT NULL").count() == lines.where("layout_id = 999").count() > 0
+    together = layers.documents(layers.typed(mixed.records().loaded()))
+    assert rows_of(collection.read(), *together.columns) == rows_of(render_documents(mixed)) == rows_of(together)
+
+
+def test_a_running_total_continues_across_ranges(spark, as_if_large):
+    totals = with_running_total(spark.range(100), [F.desc("id")], F.col("id"), "total")
+    assert dict(totals.collect()) == {n: sum(range(n, 100)) for n in range(100)}
+
+
 def test_filters_and_columns_reach_the_scan_and_top_values_are_cut_early(feed, plan_of):
     plan = plan_of(rank_invalid_values(feed.records()), "formatted")
     assert "In(layout_id" in re.search(r"PushedFilters: .*", plan)[0]

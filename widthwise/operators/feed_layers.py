@@ -1,5 +1,8 @@
 """The layers of a feed that mixes layouts: one table per layer, with a column per field name."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from widthwise.functions.text import quoted
@@ -10,6 +13,10 @@ from widthwise.operators.documents import document_sql
 from widthwise.operators.records import Records
 from widthwise.operators.slicing import column_names
 
+# Layouts are cut together while they have this many fields between them. With the columns that a
+# layer adds, that stays below the 100 at which Spark stops generating code for a whole stage.
+FIELDS_CUT_TOGETHER = 64
+
 
 class FeedLayers:
     """Builds layer rows for the layouts of one catalog.
@@ -25,6 +32,41 @@ class FeedLayers:
         )
         self.date_columns = [self.columns[name] for name in DATE_FIELDS if name in self.columns]
 
+    def groups(self, layout_ids: Iterable[int]) -> list[list[int]]:
+        """The layouts in groups of like ones, so that a wide one does not widen the rows of the others.
+
+        There is always a group, if only an empty one. Revisions of one wide layout share theirs.
+        """
+        groups: list[tuple[set[str], list[int]]] = []
+        for layout_id in sorted(layout_ids, key=lambda key: (len(self.record_types[key].fields), key)):
+            names = set(self.record_types[layout_id].names)
+            fitting = (group for group in groups if len(group[0] | names) <= max(FIELDS_CUT_TOGETHER, len(names)))
+            if len(names) > FIELDS_CUT_TOGETHER:
+                fitting = (group for group in fitting if 2 * len(group[0]) > len(names))
+            if (group := next(fitting, None)) is None:
+                groups.append(group := (set(), []))
+            group[0].update(names)
+            group[1].append(layout_id)
+        return [sorted(members) for _, members in groups] or [[]]
+
+    def split(self, records: Records) -> list[Records]:
+        """The records of each group, each with only its own record types."""
+        groups = self.groups(records.record_types)
+        if len(groups) == 1:
+            return [records]
+        return [records.read_as({key: records.record_types[key] for key in group}).known() for group in groups]
+
+    def narrowed(self, rows: DataFrame, layout_ids: list[int]) -> DataFrame:
+        """A layer's rows of these layouts, without the columns that only other layouts have."""
+        own = {self.columns[name] for key in layout_ids for name in self.record_types[key].names}
+        foreign = set(self.columns.values()) - own
+        kept = rows.select(*(quoted(name) for name in rows.columns if name not in foreign))
+        return kept.where(kept["layout_id"].isin(layout_ids))
+
+    def render(self, records: Records) -> DataFrame:
+        """The ``documents`` of records, for jobs that keep no layers."""
+        return reduce(DataFrame.union, (self.documents(self.typed(group)) for group in self.split(records)))
+
     def bronze(self, records: Records, stamp: layers.RunStamp) -> DataFrame:
         metadata = layers.metadata_columns(
             "line_text",

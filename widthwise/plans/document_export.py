@@ -21,8 +21,7 @@ log = logging.getLogger(__name__)
 
 def render_documents(feed: Feed) -> DataFrame:
     """One document per loaded record, keyed by the field names of its layout."""
-    layers = FeedLayers(feed.catalog)
-    return layers.documents(layers.typed(feed.records_in_use().loaded()))
+    return FeedLayers(feed.catalog).render(feed.records_in_use().loaded())
 
 
 def export_gold(feed: Feed, lake: Lake, collection: Collection, stamp: RunStamp) -> int:
@@ -39,8 +38,7 @@ def upsert_gold(feed: Feed, collection: Collection, keyless_path: str, stamp: Ru
     Loaded records without that key are written to ``keyless_path`` instead.
     """
     winners, keyless = split_by_cover_key(feed)
-    layers = FeedLayers(feed.catalog)
-    documents = layers.documents(layers.typed(winners.read_as(feed.records_in_use().record_types)))
+    documents = FeedLayers(feed.catalog).render(winners.read_as(feed.records_in_use().record_types))
     key_fields = [MEMBER_FIELDS[column] for column in COVER_KEY]
     sent, _ = run_together(
         feed.lines.sparkSession,

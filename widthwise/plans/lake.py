@@ -3,9 +3,9 @@
 import json
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from widthwise.concurrency import run_together
@@ -26,7 +26,8 @@ class Lake:
     """Bronze, silver and gold under one root, each with a folder ``layout_id=<id>`` per layout.
 
     A layer's ``_layer.json`` is written last. It records the schema and the layouts, and a layer
-    without it is unfinished and cannot be read.
+    without it is unfinished and cannot be read. Layouts of very different widths are written apart,
+    each with only the columns of its group.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog: Catalog):
@@ -53,20 +54,19 @@ class Lake:
 
     def write_bronze(self, records: Records, stamp: RunStamp) -> None:
         """Every record type of ``records`` gets a folder, even if it has no rows."""
-        self._write("bronze", self.layers.bronze(records, stamp), list(records.record_types))
+        groups = [self.layers.bronze(group, stamp) for group in self.layers.split(records)]
+        self._write("bronze", groups, list(records.record_types))
 
     def write_silver(self) -> None:
-        self._write("silver", self.layers.silver(self.read("bronze")), self.layout_ids())
+        self._write("silver", [self.layers.silver(rows) for rows in self._groups("bronze")], self.layout_ids())
 
     def write_gold(self) -> None:
-        self._write("gold", layers.gold(self.read("silver")), self.layout_ids())
+        self._write("gold", [layers.gold(rows) for rows in self._groups("silver")], self.layout_ids())
 
     def export(self, collection: Collection, stamp: RunStamp, layout_id: int | None = None) -> int:
         """Append gold, or one layout's part of it, to a collection."""
-        gold = self.read("gold")
-        if layout_id is not None:
-            gold = gold.where(F.col("layout_id") == layout_id)
-        sent = collection.append(self.layers.documents(gold), stamp)
+        gold = self._groups("gold", None if layout_id is None else [layout_id])
+        sent = collection.append(reduce(DataFrame.union, map(self.layers.documents, gold)), stamp)
         log.info("export finished: %d documents sent", sent)
         return sent
 
@@ -107,14 +107,22 @@ class Lake:
             raise FileNotFoundError(f"{self.root}/{layer} is missing or unfinished")
         return json.loads(storage.read_text(self.spark, path))
 
-    def _write(self, layer: str, rows: DataFrame, layout_ids: list[int]) -> None:
+    def _groups(self, layer: str, layout_ids: list[int] | None = None) -> list[DataFrame]:
+        rows, groups = self.read(layer), self.layers.groups(layout_ids or self.layout_ids())
+        return [self.layers.narrowed(rows, group) for group in groups]
+
+    def _write(self, layer: str, groups: list[DataFrame], layout_ids: list[int]) -> None:
         path = f"{self.root}/{layer}"
-        storage.overwrite(rows, path, partition_by=("layout_id",))
+        storage.overwrite(groups[0], path, partition_by=("layout_id",))
+        for rows in groups[1:]:
+            rows.write.parquet(path, "append", ["layout_id"])
         written = storage.list_names(self.spark, path)
-        for layout_id in layout_ids:
-            if (folder := f"layout_id={layout_id}") not in written:
-                storage.overwrite(rows.drop("layout_id").limit(0), f"{path}/{folder}")
-        description = {"schema": rows.schema.jsonValue(), "layout_ids": layout_ids}
+        for rows, group in zip(groups, self.layers.groups(layout_ids)):
+            for layout_id in group:
+                if (folder := f"layout_id={layout_id}") not in written:
+                    storage.overwrite(rows.drop("layout_id").limit(0), f"{path}/{folder}")
+        columns = {column.name: column for rows in groups for column in rows.schema}
+        description = {"schema": StructType(list(columns.values())).jsonValue(), "layout_ids": layout_ids}
         storage.create_text(self.spark, f"{path}/_layer.json", json.dumps(description))
         log.info("%s written: %s", layer, path)
 
