@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widthwise.functions.text import is_filled
@@ -14,14 +14,19 @@ from widthwise.sources.tables import read_table
 OPEN_END = "DATE '9999-12-31'"
 
 
+def is_period() -> Column:
+    """Whether an enrollment has a member and usable dates. Never null."""
+    return is_filled("member_id") & F.expr(f"(effective_date <= coalesce(termination_date, {OPEN_END})) <=> true")
+
+
 def as_periods(enrollments: DataFrame) -> DataFrame:
     """The rows with a member and usable dates, with ``first_day`` and ``last_day`` both covered.
 
     Repeated rows remain; whoever counts periods counts distinct ``enrollment_id`` values.
     """
-    return enrollments.selectExpr(
+    return enrollments.where(is_period()).selectExpr(
         "*", "effective_date AS first_day", f"coalesce(termination_date, {OPEN_END}) AS last_day"
-    ).where(is_filled("member_id") & F.expr("first_day <= last_day"))
+    )
 
 
 def read_periods(spark: SparkSession, data_dir: str) -> DataFrame:

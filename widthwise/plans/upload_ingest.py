@@ -2,16 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widthwise.concurrency import run_together
-from widthwise.functions.verdicts import STATUS, VERDICT, VIOLATIONS
-from widthwise.layout import Catalog, RecordType
+from widthwise.layout import Catalog
 from widthwise.operators import layers
 from widthwise.operators.layers import RunStamp
-from widthwise.operators.records import Records
-from widthwise.operators.slicing import column_names, slice_fields
+from widthwise.plans.layers_by_type import check_lines, write_type_layers
 from widthwise.sources import storage
 from widthwise.sources.layout_files import read_catalog
 from widthwise.sources.tables import read_table
@@ -22,31 +20,6 @@ _OUTCOME = f"""CASE WHEN NOT {IS_DECODABLE} THEN 'undecodable'
 _COUNTS = ["lines", "load_count", "report_count", "reject_count", "violations"]
 
 
-def _check_lines(uploads: DataFrame, types: UploadTypes) -> tuple[DataFrame, list[int]]:
-    """Store the checked lines apart per record type, so that each type's job reads only its own."""
-    lines = types.lines(uploads).selectExpr(
-        "type_key", "upload_id", "line_no", "line_text", "file_name AS _source_file"
-    )
-    checked = Records.from_lines(lines, types.record_types, "type_key").with_violations().frame
-    keys = Observation()
-    stored = storage.write_layer(
-        checked.select(*lines.columns, STATUS, VERDICT, VIOLATIONS).observe(
-            keys, F.collect_set("type_key").alias("keys")
-        ),
-        storage.scratch_folder(uploads.sparkSession, "upload-lines"),
-        partition_by=("type_key",),
-    )
-    return stored, sorted(keys.get["keys"])
-
-
-def _write_layers(lines: DataFrame, record_type: RecordType, folder: str, stamp: RunStamp) -> None:
-    stamped = layers.with_ingest_metadata(lines, record_type, stamp, "line_text")
-    bronze = storage.write_layer(slice_fields(stamped, record_type, "line_text"), f"{folder}/bronze")
-    columns = column_names(record_type.names)
-    dates = [columns[name] for name in record_type.date_fields]
-    storage.overwrite(layers.silver(bronze, dates), f"{folder}/silver")
-
-
 def ingest_uploads(uploads: DataFrame, catalog: Catalog, root: str, stamp: RunStamp) -> DataFrame:
     """Write the layers and the quarantine under ``root``, and return one receipt per upload.
 
@@ -54,15 +27,15 @@ def ingest_uploads(uploads: DataFrame, catalog: Catalog, root: str, stamp: RunSt
     Files that cannot be ingested go to ``quarantine`` whole, with the reason as ``outcome``.
     """
     types = UploadTypes(catalog)
-    lines, keys = _check_lines(uploads, types)
+    named = types.lines(uploads).selectExpr("type_key", "upload_id", "line_no", "line_text", "file_name AS _source_file")
+    lines, keys = check_lines(named, types.record_types)
 
     resolved = types.resolve(uploads).withColumn("outcome", F.expr(_OUTCOME))
     refused = resolved.where("outcome != 'ingested'").drop("type_key")
     jobs = [partial(storage.write_layer, refused, f"{root}/quarantine")]
     for key in sorted(keys, key=lambda key: -len(types.record_types[key].fields)):
-        own_lines = lines.where(f"type_key = {key}").drop("type_key")
         folder = "{}/layout-{}/type-{}".format(root, *types.origins[key])
-        jobs.append(partial(_write_layers, own_lines, types.record_types[key], folder, stamp))
+        jobs.append(partial(write_type_layers, lines, key, types.record_types[key], folder, stamp))
     quarantine = run_together(uploads.sparkSession, jobs)[0]
 
     counts = lines.groupBy("upload_id").agg(F.count("*").alias("lines"), *layers.verdict_counts())
@@ -74,6 +47,7 @@ def ingest_uploads(uploads: DataFrame, catalog: Catalog, root: str, stamp: RunSt
     )
 
 
+@storage.keeps_only_result
 def upload_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the data folder's uploads and return their receipts."""
     uploads = read_table(spark, data_dir, "raw_uploads")
