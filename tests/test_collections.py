@@ -93,7 +93,8 @@ def test_an_upsert_of_one_key_leaves_the_other_buckets_alone(spark, tmp_path):
     assert len(parts - set(collection.table.parts())) == 1 < len(parts)
 
     stored = [tuple(json.loads(row.json_text).values()) for row in collection.read().collect()]
-    assert sorted(stored) == sorted([(n, 0) for n in range(50) if n != 7] * 2 + [(7, 2), *((n, 1) for n in range(50, 200))])
+    untouched = [(n, 0) for n in range(50) if n != 7] * 2
+    assert sorted(stored) == sorted([*untouched, (7, 2), *((n, 1) for n in range(50, 200))])
     # Under other key fields, the buckets say nothing about where a key lies.
     assert collection.upsert(documents("id = 0", 1), ["version"], ww.RunStamp()) == 1
     assert collection.read().count() == len(stored) - 149

@@ -199,7 +199,8 @@ def test_unknown_rules_and_reactions_need_leniency(spark, base):
 
 
 def test_lenient_runs_skip_unreadable_parameters_and_read_quoted_bounds(spark, base):
-    fields = [field("id", 1, 5, "list", "1,2"), field("name", 9, 13, "checkStringLengthBounds", {"min": "1", "max": "9"})]
+    bounds = {"min": "1", "max": "9"}
+    fields = [field("id", 1, 5, "list", "1,2"), field("name", 9, 13, "checkStringLengthBounds", bounds)]
     (base / "layout.json").write_text(layout_json(fields))
     with pytest.raises(ww.ConfigError, match="bad_values"):
         run(spark, base)
@@ -210,7 +211,11 @@ def test_lenient_runs_skip_unreadable_parameters_and_read_quoted_bounds(spark, b
 def test_one_failing_configuration_stops_no_other(spark, base, capsys):
     (base / "short").mkdir()
     (base / "short/members.txt").write_text(line_for(FIELDS, CLEAN))
-    changes = {"lost": {"input_file_path": "nowhere"}, "bad_log": {"log_path": "../logs"}, "short": {"input_file_path": "short"}}
+    changes = {
+        "lost": {"input_file_path": "nowhere"},
+        "bad_log": {"log_path": "../logs"},
+        "short": {"input_file_path": "short"},
+    }
     for name, change in changes.items():
         write_config(base, **change)
         (base / f"{name}.json").write_text((base / "config.json").read_text())

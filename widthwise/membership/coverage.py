@@ -36,7 +36,8 @@ def find_overlaps(periods: DataFrame) -> DataFrame:
     runs are a range of blocks. The work follows the number of overlaps, not a member's periods.
     """
     distinct = periods.select("enrollment_id", "member_id", "first_day", "last_day", "plan").distinct()
-    edges = distinct.selectExpr("member_id", "inline(array((first_day AS day, 1 AS starts), (last_day AS day, 0 AS starts)))")
+    both_ends = "array((first_day AS day, 1 AS starts), (last_day AS day, 0 AS starts))"
+    edges = distinct.selectExpr("member_id", f"inline({both_ends})")
     # One row per day on which a period starts or ends, so the calendar bounds these windows.
     so_far = "OVER (PARTITION BY member_id ORDER BY day)"
     days = Lookup(

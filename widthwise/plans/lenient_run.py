@@ -37,9 +37,8 @@ def run_leniently(lines: DataFrame, readings: Mapping[int, LenientReading], root
     )
     checked, _ = check_lines(trials, record_types)
     widest_first = sorted(record_types.items(), key=lambda item: -len(item[1].fields))
-    run_together(
-        spark, [partial(write_type_layers, checked, key, kind, f"{root}/layout-{key}", stamp) for key, kind in widest_first]
-    )
+    write = partial(write_type_layers, checked, stamp=stamp)
+    run_together(spark, [partial(write, key, kind, f"{root}/layout-{key}") for key, kind in widest_first])
 
     outcomes = constant_table(
         spark,

@@ -68,7 +68,8 @@ class StarSchema:
                 keys = dimension.select(F.coalesce(name, F.lit("")).alias(name), _KEYS[name])
                 facts = lookup(facts.fillna("", [name]), keys, [name], ["enrollment_id"], "left")
             keyless = F.count_if(F.expr(" OR ".join(f"{key} IS NULL" for key in _KEYS.values())))
-            facts, orphans = storage.materialize_measured(facts.select("enrollment_id", *_KEYS.values(), *_COVER), keyless)
+            facts = facts.select("enrollment_id", *_KEYS.values(), *_COVER)
+            facts, orphans = storage.materialize_measured(facts, keyless)
             if orphans:
                 raise ValueError(f"{orphans} facts of run {run_no} lack a dimension row")
             self.facts.append(facts, batch)
@@ -95,7 +96,8 @@ class StarSchema:
         stored = self.members.read(if_new="member_id string, member_key bigint, member_run int")
         known = stored.select("member_id", "member_key", "member_run").distinct()
         new = _with_new_keys(periods.select("member_id"), known, "member_id").withColumn("member_run", F.lit(run_no))
-        latest = newest(periods.select("member_id", *MEMBER_ATTRIBUTES, *ENROLLMENT_ORDER), ["member_id"], ENROLLMENT_ORDER)
+        described = periods.select("member_id", *MEMBER_ATTRIBUTES, *ENROLLMENT_ORDER)
+        latest = newest(described, ["member_id"], ENROLLMENT_ORDER)
         self.members.upsert(latest.join(known.unionByName(new), "member_id"), batch)
 
 

@@ -27,8 +27,8 @@ def ingest_uploads(uploads: DataFrame, catalog: Catalog, root: str, stamp: RunSt
     Files that cannot be ingested go to ``quarantine`` whole, with the reason as ``outcome``.
     """
     types = UploadTypes(catalog)
-    named = types.lines(uploads).selectExpr("type_key", "upload_id", "line_no", "line_text", "file_name AS _source_file")
-    lines, keys = check_lines(named, types.record_types)
+    columns = ["type_key", "upload_id", "line_no", "line_text", "file_name AS _source_file"]
+    lines, keys = check_lines(types.lines(uploads).selectExpr(*columns), types.record_types)
 
     resolved = types.resolve(uploads).withColumn("outcome", F.expr(_OUTCOME))
     refused = resolved.where("outcome != 'ingested'").drop("type_key")

@@ -64,7 +64,8 @@ def detect_layouts(feed: Feed) -> DataFrame:
 def find_mislabelled(feed: Feed) -> DataFrame:
     """Files of which their own layout loads less than half, and another layout more than half.
 
-    Of several such layouts the best is named. Only the files that fail the first test are tried under the other layouts.
+    Of several such layouts the best is named. Only the files that fail the first test are tried under
+    the other layouts.
     """
     labelled, records = ["file_id", "layout_id"], feed.records()
     suspects = Lookup(

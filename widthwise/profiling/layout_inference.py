@@ -2,8 +2,9 @@
 
 Most files are too short to show their own structure, so files are pooled by shape: the columns at
 which their lines hold dates. Boundaries are then read from what each position holds across a
-pool, and rules from the values of all its files' lines, whatever their shape. Two fields that are both always full and of
-one character class, such as a digit code before a phone number, cannot be told apart and stay one.
+pool, and rules from the values of all its files' lines, whatever their shape. Two fields that are
+both always full and of one character class, such as a digit code before a phone number, cannot be
+told apart and stay one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

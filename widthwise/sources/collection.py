@@ -102,14 +102,10 @@ class FolderCollection:
             if total:
                 parts = table.parts_holding(sent)
                 kept = Lookup(sent.select("_key"), ["_key"]).join(stored(parts), ["doc_id", "_digest"], "left_anti")
-                changed = kept.unionByName(sent, allowMissingColumns=True)
-                table.rewrite(changed.select(*dict.fromkeys(_LEADING + changed.columns)), stamp.run_id, parts)
+                table.rewrite(sent.unionByName(kept, allowMissingColumns=True), stamp.run_id, parts)
         return total
 
 
-_LEADING = ["doc_id", "inserted_at", "json_text"]
-
-
 def _with_key(documents: DataFrame, key_fields: Sequence[str]) -> DataFrame:
     """Add ``_digest`` and ``_key``. A document without a complete key is filed under its digest."""
     texts = f"array({', '.join(f'entries[{literal(name)}]' for name in key_fields)})"
