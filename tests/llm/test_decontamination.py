@@ -52,7 +52,8 @@ def test_the_index_locates_every_occurrence(text, phrase):
 def test_odd_rows_in_any_shards_and_blocks(spark, sizes):
     rng = random.Random(3)
     babble = [" ".join(rng.choices(["Ab", "ab,", "cé", "É", "7"], k=rng.randint(0, 25))) for _ in range(60)]
-    items = [*enumerate(babble[:6], 8), (1, None), (2, "?!"), (3, "rows SAY"), (3, "words"), (None, "end"), (4, "one two")]
+    items = [*enumerate(babble[:6], 8), (1, None), (2, "?!"), (3, "rows SAY"), (3, "words"), (None, "end")]
+    items.append((4, "one two"))
     texts = [*ODD_TEXTS, *babble]
     found = decontamination.find_contamination(
         with_clashes(documents(spark, texts)),
@@ -81,7 +82,8 @@ def test_empty_tables_hit_nothing(spark):
 
 
 def test_the_report_on_sample_data(spark, sample_dir, sample_docs):
-    expected = plain_search([row.text for row in by_id(sample_docs)], read_table(spark, sample_dir, "benchmark").collect())
+    items = read_table(spark, sample_dir, "benchmark").collect()
+    expected = plain_search([row.text for row in by_id(sample_docs)], items)
     assert any(n_hit for _, n_hit, _ in expected)
     assert [tuple(row)[1:6] for row in by_id(decontamination.contamination_report(spark, sample_dir))] == [
         (n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)

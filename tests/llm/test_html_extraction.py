@@ -4,6 +4,7 @@ import re
 import pytest
 
 from tests.llm.corpus import by_id, prose, with_clashes
+from tests.support import AS_IF_LARGE, session_settings
 from widthwise.llm import html_extraction
 from widthwise.llm.tables import SCHEMAS, read_table
 
@@ -24,6 +25,9 @@ MARKUP = {
     ),
     "<div class='has-sidebar'><div><a href=a>Menu</a> | <a href=b>More</a></div><p>Text<div id=cookie-bar>OK": "Text",
     "<article>Teaser</article><article><h1>Real</h1><table><tr><td>a<td>b<tr><td>c</table></article>": "Real\na\nb\nc",
+    "<div class=a>Buy now</div><div><div><h1>Title</h1></div><div><p>A story of some length</div></div><div>Nice!": (
+        "Title\nA story of some length"
+    ),
     "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "&#" + "9" * 5000: "deep�",
     "<article>" + "<p>again" * 30_000: "\n".join(["again"] * 30_000),
 }
@@ -51,12 +55,12 @@ def test_pages_without_a_site_are_cleaned_by_their_markup(spark):
     assert texts_of(spark, [(None, source) for source in MARKUP]) == list(MARKUP.values())
 
 
-@pytest.mark.parametrize("settings", [None, "as_if_large"])
-def test_a_sites_template_goes_and_its_stories_stay(spark, request, settings):
-    settings and request.getfixturevalue(settings)
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_a_sites_template_goes_and_its_stories_stay(spark, settings):
     rows = [(f"https://Site.example:8080/{seed}", site_page(seed)) for seed in range(30)]
     rows += [("https://other.example/", site_page(0)), *[("http://copies.example", "<p>Same story")] * 5]
-    *stories, lone_page, copy = texts_of(spark, rows)[:32]
+    with session_settings(spark, settings):
+        *stories, lone_page, copy = texts_of(spark, rows)[:32]
     assert stories == [f"Story {seed}\n{prose(seed, 30)}\nA line in every story." for seed in range(30)]
     assert "Welcome, dear visitor" in lone_page and copy == "Same story"
 

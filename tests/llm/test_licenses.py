@@ -42,10 +42,10 @@ def test_sentences_in_order_make_a_licence(spark):
 
 
 def test_the_scan_neither_shuffles_nor_leaves_the_jvm(spark, sample_dir):
-    report = licenses.license_report(spark, sample_dir)
-    plan = report._jdf.queryExecution().executedPlan().toString()
+    scanned = licenses.scan_licenses(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
-    assert not report.where("licenses != ''").isEmpty()
+    assert not licenses.license_report(spark, sample_dir).where("licenses != ''").isEmpty()
 
 
 def test_no_documents_give_no_rows(spark):

@@ -75,7 +75,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = with_clashes(documents(spark, texts, [5, 3, 3, None, 9, None, None, 9]))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert {(row.doc_id, row.text) for row in kept.collect()} == set(zip([3, 9, None, None, 9], map(prose, range(1, 6))))
+    expected = set(zip([3, 9, None, None, 9], map(prose, range(1, 6))))
+    assert {(row.doc_id, row.text) for row in kept.collect()} == expected
     assert kept.count() == 5
 
 

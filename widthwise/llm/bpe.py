@@ -6,9 +6,9 @@ rank that has a bucket. Its stale entries are skipped and the others merged toge
 therefore never scans a pre-token, and one of a million bytes costs no more per byte than a word.
 The ids are those of the tiktoken library for the same ranks, without special tokens.
 
-Tasks work on their own rows and nothing is shuffled. A null or empty text has no tokens, repeated
-rows are encoded alike, an empty table gives an empty one, and added columns replace those of the
-same name.
+Tasks work on their own rows and nothing is shuffled. A null or empty text has no tokens, a long one is
+encoded whole, and of pairs with one rank the leftmost merges first. Repeated rows are encoded alike, an
+empty table gives an empty one, and added columns replace those of the same name.
 """
 
 import base64

@@ -5,10 +5,10 @@ documents into shards of whole texts and indexes one shard at a time. It searche
 every benchmark item backwards, locates the occurrences, and merges them into spans. Documents are
 never shuffled; the benchmark goes to them in blocks of a measured size.
 
-A null or empty text has no words, on either side. An item shorter than a window is one window. An
-item with a null id marks words but is not listed, and a repeated id is listed once. Repeated
-documents get the same result, an empty benchmark hits nothing, and added columns replace those of
-the same name.
+A null or empty text has no words, on either side, and a text longer than a shard is indexed whole. An
+item shorter than a window is one window. An item with a null id marks words but is not listed, and a
+repeated id is listed once. Repeated documents get the same result, an empty benchmark hits nothing, no
+documents give no rows, and other columns play no part.
 """
 
 from collections.abc import Iterator

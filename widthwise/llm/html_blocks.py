@@ -42,9 +42,10 @@ _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _LONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+")
 
 
-@dataclass
+@dataclass(eq=False)
 class Branch:
     key: int
+    parent: "Branch | None" = None
     style: list[str] = field(default_factory=list)
     siblings: Counter = field(default_factory=Counter)
 
@@ -53,7 +54,7 @@ class Branch:
 class Block:
     """``article`` numbers the outermost article around the block, and is 0 outside of one."""
 
-    branch: int
+    branch: Branch
     tag: str
     text: str
     link_chars: int
@@ -114,9 +115,9 @@ class Page:
             self._link_chars += len(text.strip()) if top.link else 0
 
     def _end_block(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).lstrip("﻿").split())):
+        if self._parts and (text := " ".join("".join(self._parts).lstrip("\ufeff").split())):
             top = self._stack[-1]
-            self.blocks.append(Block(top.branch.key, top.block, text, self._link_chars, top.article, top.in_main))
+            self.blocks.append(Block(top.branch, top.block, text, self._link_chars, top.article, top.in_main))
         self._parts, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
@@ -143,7 +144,8 @@ class Page:
             self._close("a")
 
         parent = self._stack[-1]
-        names, words, hidden = _read_attributes(attributes) if attributes and not parent.furniture else ("", set(), False)
+        matter = attributes and not parent.furniture
+        names, words, hidden = _read_attributes(attributes) if matter else ("", set(), False)
         # Some sites wrap a whole page in a form or in a class that names its furniture.
         furniture = "" if tag == "main" or tag == "article" and parent.furniture == "form" else parent.furniture
         if not furniture and tag != "main":
@@ -165,5 +167,6 @@ class Page:
             return parent
         # Containers without a name can only be told apart by their order.
         parent.siblings[label] += not names
-        self.branches.append(Branch(xxh64_intdigest(f"{label} {parent.siblings[label]}".encode(), parent.key)))
+        key = xxh64_intdigest(f"{label} {parent.siblings[label]}".encode(), parent.key)
+        self.branches.append(Branch(key, parent))
         return self.branches[-1]

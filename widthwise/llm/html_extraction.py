@@ -7,14 +7,17 @@ which its texts spread over the pages. A branch that is low in both is the site'
 removed from every page. Adverts, menus and comments can vary as much as articles do, which no entropy
 reveals, so what the markup declares to be such, and branches made of links, go as well.
 
-The tree is built by aggregating hashes, so a host of any size spreads over all tasks and no text is
-shuffled. A null or empty page has an empty text. A page without a host, or on a host with few pages,
-is cleaned by its markup alone. Repeated rows get the same text, and other columns are ignored.
+The tree is built by aggregating hashes, so a host of any size spreads over all tasks. A null or empty
+page has an empty text, and a long or deeply nested one is read whole. A page without a host, or on a
+host with few pages, is cleaned by its markup alone. Of two equally long articles the first wins.
+Repeated rows get the same text, an empty table gives an empty one, and other columns are ignored.
 """
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from widthwise.llm.columns import computed, slices, whole_text
-from widthwise.llm.html_blocks import Block, Page
+from widthwise.llm.html_blocks import Block, Branch, Page
 from widthwise.llm.tables import read_table
 from widthwise.operators.lookup import lookup
 from widthwise.sources.storage import materialize
@@ -59,7 +62,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 page = Page(html, host)
                 styles = {branch.key: "/".join(branch.style) for branch in page.branches}
                 found = {(key, xxh64_intdigest(style.encode()), 0) for key, style in styles.items()}
-                found |= {(block.branch, xxh64_intdigest(block.text.encode()), len(block.text)) for block in page.blocks}
+                found |= {(b.branch.key, xxh64_intdigest(b.text.encode()), len(b.text)) for b in page.blocks}
                 rows += found
                 page_of += [number] * len(found)
             branch, feature, chars = np.array(rows, np.uint64).view(np.int64).T.copy()
@@ -94,9 +97,8 @@ def _chars(blocks: list[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
 
-def _main_region(blocks: list[Block]) -> list[Block]:
-    """The article that the markup declares, else its main element, else everything."""
-    blocks = [block for block in blocks if block.in_main] or blocks
+def _declared_article(blocks: list[Block]) -> list[Block]:
+    """The article with the headline, or else a long enough one; nothing if the markup declares none."""
     articles: dict[int, list[Block]] = {}
     for block in blocks:
         if block.article:
@@ -105,21 +107,39 @@ def _main_region(blocks: list[Block]) -> list[Block]:
         return max(headed, key=_chars)
     longest = max(articles.values(), key=_chars, default=[])
     if not longest or _chars(longest) < MIN_ARTICLE_SHARE * _chars(blocks):
-        return blocks
+        return []
     return [block for block in blocks if block.article == longest[0].article or block.tag == "h1"]
 
 
-def _main_text(html: str, host: str, template: set[int]) -> str:
-    blocks = Page(html, host).blocks
-    linked, total = Counter(), Counter()
+def _around_headline(page: Page, blocks: list[Block]) -> list[Block]:
+    """The smallest branch that holds the first headline and half of the text; without one, everything."""
+    branch = next((block.branch for block in blocks if block.tag == "h1"), page.branches[0])
+    # For each branch, how far above the headline its path and the headline's part.
+    height: dict[Branch, int] = {}
+    while branch:
+        height[branch], branch = len(height), branch.parent
+    chars = [0] * len(height)
+    for branch in page.branches[1:]:
+        height.setdefault(branch, height[branch.parent])
     for block in blocks:
-        linked[block.branch] += block.link_chars
-        total[block.branch] += len(block.text)
-    prose = [b for b in blocks if linked[b.branch] <= MAX_LINK_SHARE * total[b.branch] or b.tag == "h1" and b.article]
-    region = _main_region(prose)
-    own = [block for block in region if block.branch not in template]
-    # Where a site's pages are copies of one another, the article looks like template too.
-    return "\n".join(block.text for block in own or region)
+        chars[height[block.branch]] += len(block.text)
+    reach = bisect_left(list(accumulate(chars)), sum(chars) / 2)
+    return [block for block in blocks if height[block.branch] <= reach]
+
+
+def _main_text(html: str, host: str, template: set[int]) -> str:
+    page, linked, total = Page(html, host), Counter(), Counter()
+    for block in page.blocks:
+        linked[block.branch.key] += block.link_chars
+        total[block.branch.key] += len(block.text)
+    menus = {key for key, chars in total.items() if linked[key] > MAX_LINK_SHARE * chars}
+    prose = [block for block in page.blocks if block.branch.key not in menus or block.tag == "h1" and block.article]
+    prose = [block for block in prose if block.in_main] or prose
+
+    article = _declared_article(prose)
+    # Where a site's pages are copies of one another, their own text looks like template too.
+    own = [block for block in article or prose if block.branch.key not in template] or article or prose
+    return "\n".join(block.text for block in (own if article else _around_headline(page, own)))
 
 
 def _extract(htmls: pa.Array, hosts: pa.Array, templates: pa.ListArray) -> pa.Array:

@@ -5,9 +5,9 @@ identifiers of known licence sentences. Ordered rules then match the sequence of
 uses up what it matches, so a three-clause BSD licence is not also reported as a two-clause one
 (German, Manabe and Inoue, "A sentence-matching method for automatic license identification", 2010).
 
-All of it is column expressions, without a shuffle. A null or empty text has no licence. A licence
-that is stated twice is listed once, repeated rows get the same result, and added columns replace
-those of the same name.
+All of it is column expressions, without a shuffle. A null or empty text has no licence, and a long
+one is read whole. A licence that is stated twice is listed once, repeated rows get the same result,
+an empty table gives an empty one, and added columns replace those of the same name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +37,7 @@ SENTENCES = {
     "MitNotice": _GRANT + "(?:mit|expat)\\b",
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitCondition": "above copyright notice and this permission notice shall be included in all copies",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
     "AsIs": "provided (?:by the [a-z ]{1,60} )?as is|distributed on an as is basis",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": "redistributions of source code must retain the above copyright notice",

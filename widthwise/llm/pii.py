@@ -6,9 +6,10 @@ On those counts, expectation-maximisation estimates how reliable each labeler is
 combination softly, and a logistic classifier is trained on those labels. It decides which candidates
 join the base spans: the emails, IP addresses, cards and phones that pass their checks, and always stay.
 
-No value found is stored or sent to the driver. A null or empty text has no spans, repeated rows get
-the same spans, and added columns replace those of the same name. A model fitted on an empty table
-adds nothing to the base spans.
+No value found is stored or sent to the driver. A null or empty text has no spans, and a long one is
+searched whole, in linear time. Spans with one start are ordered by kind, repeated rows get the same
+spans, and added columns replace those of the same name. An empty table gives an empty one, and a model
+fitted on it adds nothing to the base spans.
 """
 
 from dataclasses import dataclass
@@ -106,11 +107,14 @@ def fit_pii_model(docs: DataFrame) -> PiiModel:
 
 def _with_spans(docs: DataFrame, name: str, model: PiiModel | None) -> DataFrame:
     known = (model or fit_pii_model(docs)).weights
-    weights = F.map_from_arrays(F.lit(list(known)).cast("array<string>"), F.lit(list(known.values())).cast("array<double>"))
+    names, values = F.lit(list(known)).cast("array<string>"), F.lit(list(known.values())).cast("array<double>")
+    weights = F.map_from_arrays(names, values)
+
+    def add_weight(total: Column, feature: Column) -> Column:
+        return total + F.coalesce(F.try_element_at(weights, feature), F.lit(0.0))
 
     def accepted(candidate: Column) -> Column:
-        add = lambda total, feature: total + F.coalesce(F.try_element_at(weights, feature), F.lit(0.0))
-        return (candidate["checked"] == 1) | (F.aggregate(_features(candidate), F.lit(0.0), add) > 0)
+        return (candidate["checked"] == 1) | (F.aggregate(_features(candidate), F.lit(0.0), add_weight) > 0)
 
     def span(candidate: Column) -> Column:
         fields = [candidate[field].alias(field) for field in ("kind", "start", "end")]

@@ -2,13 +2,15 @@
 
 A reference holds a language's typical shares of character classes and of its commonest words. Both
 come from all documents that pass the base rules, and the shares of classes are medians, which junk
-hardly moves. A document is kept if both its histograms are near some reference by Jensen-Shannon distance. Short texts are far
-from any reference by chance, so the limits widen for them, and the shortest are not judged at all.
-
-A null or empty text has no words and fails the base rules. A language with too little text gets no
-reference, and its documents face the base rules only; those with a null ``lang`` are judged by the
-other references. Repeated rows count each time and get the same verdict, ties among common words go
-to the first in code-point order, and added columns replace those of the same name.
+hardly moves. A document is kept if both its histograms are near some reference by Jensen-Shannon
+distance. Short texts are far from any reference by chance, so the limits widen for them, and the
+shortest are not judged at all.
+
+A null or empty text has no words and fails the base rules, and a long one is measured whole. A language
+with too little text gets no reference, and its documents face the base rules only; those with a null
+``lang`` are judged by the other references. Repeated rows count each time and get the same verdict,
+ties among common words go to the first in code-point order, an empty table gives an empty one, and
+added columns replace those of the same name.
 """
 
 import math
@@ -21,7 +23,7 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widthwise.llm.columns import computed, slices, struct_of, unused_name, whole_text, with_fields
@@ -143,7 +145,8 @@ def _measure(texts: pa.Array, references: list[Reference], table: np.ndarray) ->
         counts = np.zeros((len(texts), len(reference.word_shares)))
         counts[cells >> 32, bins[cells & 0xFFFFFFFF]] = times
         counts[:, -1] = n_words - counts[:, :-1].sum(axis=1)
-        found = np.stack([jensen_shannon(classes, reference.class_shares), jensen_shannon(counts, reference.word_shares)])
+        histograms = ((classes, reference.class_shares), (counts, reference.word_shares))
+        found = np.stack([jensen_shannon(*pair) for pair in histograms])
         nearer = (found.sum(axis=0) < distances.sum(axis=0)) & (n_words > 0)
         nearest[nearer], distances[:, nearer] = number, found[:, nearer]
 
@@ -187,10 +190,17 @@ def _tally(batches: Iterator[pa.RecordBatch], rules: QualityRules, table: np.nda
             })
 
 
+def _as_reference(row: Row) -> Reference:
+    shares = [word.n / row.total for word in row.words]
+    word_shares = np.array([*shares, max(1 - sum(shares), 0)])
+    return Reference(row.lang, np.array(row.classes) / sum(row.classes), [word.key for word in row.words], word_shares)
+
+
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
     """A reference for each ``lang`` with enough words, from all its documents that pass the base rules."""
     labelled = docs.where("lang IS NOT NULL").select(whole_text().alias("text"), whole_text("lang").alias("lang"))
-    tallies = labelled.mapInArrow(partial(_tally, rules=rules, table=_class_table()), "lang string, part long, key string, n long")
+    tally = partial(_tally, rules=rules, table=_class_table())
+    tallies = labelled.mapInArrow(tally, "lang string, part long, key string, n long")
     counts = materialize(tallies.groupBy("lang", "part", "key").agg(F.sum("n").alias("n")))
 
     words = counts.where(F.col("part") == _WORD_PART)
@@ -206,12 +216,7 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> lis
         .join(largest, "lang")
         .join(medians.agg(F.expr("sort_array(collect_list(struct(part, share))).share AS classes")), "lang")
     )
-    references = []
-    for row in sorted(rows.collect(), key=lambda row: row.lang):
-        shares = [word.n / row.total for word in row.words]
-        class_shares, word_shares = np.array(row.classes), np.array([*shares, max(1 - sum(shares), 0)])
-        references.append(Reference(row.lang, class_shares / class_shares.sum(), [w.key for w in row.words], word_shares))
-    return references
+    return sorted(map(_as_reference, rows.collect()), key=lambda reference: reference.lang)
 
 
 def _too_far(distance: Column, limit: float, bins: int, n_words: Column) -> Column:

@@ -6,8 +6,9 @@ needs to cross between the subtrees below the block, and Spark deals those out;
 divided in the same way again. A task walks pairs of nodes down its subtrees, counts the bits in which
 their paths differ, and drops a pair as soon as they are too many.
 
-A text without words, null included, has fingerprint zero and is linked like any other. Rows with a
-null ``doc_id`` sort last. Repeated rows fall into one group, and an empty table gives an empty one.
+A text without words, null included, has fingerprint zero and is linked like any other. A long one is
+hashed whole, and a bit that is set in exactly half the shingles is 0. Rows with a null ``doc_id`` sort
+last. Repeated rows fall into one group, an empty table gives an empty one, and other columns play no part.
 """
 
 from collections.abc import Iterator

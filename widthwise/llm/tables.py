@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from widthwise.concurrency import spread
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
@@ -13,4 +15,5 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the types that its files have, since ids may be of any integer type."""
     columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
+    return spread(table, columns[0]) if name in ("documents", "pages") else table

@@ -3,8 +3,8 @@
 Documents are counted by length before the one shuffle. Suffix sums over that histogram then give the
 total, any quantile, and the tokens left under any context limit, without reading the corpus again.
 
-A null or empty text has length 0, repeated rows count each time, and other columns are ignored. An
-empty table has an empty histogram, no quantiles and truncated totals of 0.
+A null or empty text has length 0, and a long one is encoded whole. Repeated rows count each time, and
+other columns are ignored. An empty table has an empty histogram, no quantiles and truncated totals of 0.
 """
 
 from collections.abc import Sequence

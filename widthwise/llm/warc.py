@@ -5,9 +5,9 @@ A response is stored with chunked transfer framing, and one that is longer than
 orders them by segment number, checks the total length, and only then removes the framing. Records
 that are whole are not shuffled.
 
-A null page is an empty payload, and a null URL or id a missing header. Of equal payloads the least
-``page_id`` is the response; repeated rows give repeated records. An empty table gives archives
-without records, and other columns are ignored. Damage is reported in ``problem``, never skipped.
+A null page is an empty payload, a long one has many segments, and a null URL or id is a missing header.
+Of equal payloads the least ``page_id`` is the response; repeated rows give repeated records. An empty
+table gives archives without records, and other columns are ignored. Damage is reported in ``problem``.
 """
 
 import gzip
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widthwise.llm.columns import SLICE_BYTES, computed, slices, struct_of, whole_text, with_fields
+from widthwise.llm.columns import SLICE_BYTES, computed, slices, whole_text
 from widthwise.llm.tables import read_table
 from widthwise.operators.lookup import lookup
 from widthwise.sources import storage
@@ -210,7 +210,7 @@ def _payload(block: bytes | None, is_http: bool) -> bytes | None:
 
 
 def _payloads(blocks: pa.Array, is_http: pa.Array) -> pa.Array:
-    return struct_of(payload=pa.array(list(map(_payload, blocks.to_pylist(), is_http.to_pylist())), pa.binary()))
+    return pa.array(list(map(_payload, blocks.to_pylist(), is_http.to_pylist())), pa.binary())
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -227,7 +227,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     records = whole.select(*_DESCRIPTION, "problem", "block").unionByName(reassemble(segments))
     has_payload = F.expr("problem IS NULL AND record_type IS DISTINCT FROM 'revisit'")
     is_http = F.expr("startswith(lower(content_type), 'application/http')")
-    decoded = with_fields(records, computed(_payloads, "payload binary", F.when(has_payload, F.col("block")), is_http))
+    decoded = records.withColumn("payload", computed(_payloads, "binary", F.when(has_payload, F.col("block")), is_http))
     unframed = F.when(has_payload & F.col("payload").isNull(), "broken chunked framing")
     return decoded.drop("block").withColumns(
         {"page_id": F.col("page_id").try_cast("long"), "problem": F.coalesce("problem", unframed)}
