@@ -8,9 +8,10 @@ Null and empty texts go in the first stage, and repeated rows in the second; the
 
 from pyspark.sql import DataFrame, SparkSession
 
+from widthwise.concurrency import spread
 from widthwise.llm import bpe, decontamination, pii, quality, simhash
 from widthwise.llm.tables import read_table
-from widthwise.sources.storage import materialize
+from widthwise.sources.storage import keeps_only_result, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +49,13 @@ STAGES = [
 ]
 
 
+@keeps_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, writing each result as Parquet in the shared folder.
+
+    Only the last result stays, because those before it still hold personal data.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    for _, stage in STAGES[:-1]:
+        docs = spread(materialize(stage(spark, docs, sf_dir)), "doc_id")
+    return STAGES[-1][1](spark, docs, sf_dir)
