@@ -4,9 +4,11 @@ The text is read once, and each layer is built from the stored layer before it.
 """
 
 import logging
+import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -53,20 +55,33 @@ class RunResult:
     documents: int
 
 
+class LayoutReader:
+    """Reads each layout file once, however many runs ask for it at the same time."""
+
+    def __init__(self, spark: SparkSession, options: RunOptions):
+        self.spark, self.options = spark, options
+        self._locks, self._read_once = defaultdict(threading.Lock), cache(self._read)
+
+    def record_type(self, path: str) -> RecordType:
+        with self._locks[path]:
+            return self._read_once(path)
+
+    def _read(self, path: str) -> RecordType:
+        if self.options.lenient:
+            return load_lenient_type(self.spark, path, self.options.record_type)
+        return load_layout(self.spark, path).record_type(self.options.record_type)
+
+
 class ConfiguredRun:
     """One run. Creating it reads and checks the configuration and its layout, but no data."""
 
-    def __init__(self, spark: SparkSession, config_path: str, options: RunOptions, stamp: RunStamp):
-        self.spark, self.options, self.stamp = spark, options, stamp
+    def __init__(self, spark: SparkSession, config_path: str, layouts: LayoutReader, stamp: RunStamp):
+        self.spark, self.options, self.stamp = spark, layouts.options, stamp
         self.log = RunLog(spark, stamp)
         self.log.info(f"run started: {config_path}")
         try:
-            self.config = load_config(spark, config_path, options.base)
-            layout_path = self.config.file_layout_path
-            if options.lenient:
-                self.record_type = load_lenient_type(spark, layout_path, options.record_type)
-            else:
-                self.record_type = load_layout(spark, layout_path).record_type(options.record_type)
+            self.config = load_config(spark, config_path, self.options.base)
+            self.record_type = layouts.record_type(self.config.file_layout_path)
         except (ConfigError, LayoutError, UnreadableFile) as error:
             raise ConfigError(f"{config_path} is unusable: {error}") from error
         self.log.info(f"layout read: {self.config.file_layout_path}")
@@ -125,7 +140,7 @@ def run_pipeline(
 
     An unusable configuration or layout raises ``ConfigError`` before any data is touched.
     """
-    return ConfiguredRun(spark, config_path, options, stamp or RunStamp()).execute(collection)
+    return ConfiguredRun(spark, config_path, LayoutReader(spark, options), stamp or RunStamp()).execute(collection)
 
 
 def run_configs(
@@ -141,10 +156,11 @@ def run_configs(
     that one waits for earlier ones with which it shares a folder. ``when_done`` sees each result
     before a later run can replace its layers, and returns the outcome to record.
     """
+    layouts = LayoutReader(spark, options)
 
     def prepare(path: str) -> ConfiguredRun | ConfigError:
         try:
-            return ConfiguredRun(spark, path, options, RunStamp())
+            return ConfiguredRun(spark, path, layouts, RunStamp())
         except ConfigError as error:
             log.error("%s", error)
             return error
