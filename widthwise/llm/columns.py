@@ -38,6 +38,8 @@ def computed(
         for batch in batches:
             for columns in slices(batch.flatten(), slice_bytes):
                 yield function(*columns)
+            # A worker lives on after its task, and Arrow would keep the most that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"input_{n}") for n, column in enumerate(inputs)))
     # The mark only stops the optimiser from copying the call into a later filter.

@@ -19,9 +19,9 @@ from widthwise.llm.columns import computed, whole_text
 from widthwise.llm.tables import read_table
 from widthwise.sources.storage import materialize
 
-# Sums run within bands of this many lengths, and then over the bands. A string has under 2**31 bytes,
-# so there are at most 2**31 / BAND of them.
-BAND = 4096
+# Sums run within bands of this many lengths, and then over the bands. To fill ``b`` bands takes
+# BAND * b**2 / 2 tokens, so even 10**14 tokens give little more than a million.
+BAND = 128
 
 
 def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
