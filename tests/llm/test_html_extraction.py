@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pytest
@@ -28,6 +29,14 @@ MARKUP = {
     "<div class=a>Buy now</div><div><div><h1>Title</h1></div><div><p>A story of some length</div></div><div>Nice!": (
         "Title\nA story of some length"
     ),
+    "<title>Title - Site</title><form><div class='sidebar-left'><div class=entry-header><h1>Title</h1><p>By me</div>"
+    "<p>Text</p><div class=sidebar><h2>More</h2><p>Teaser</div></div></form>": "Title\nText",
+    "<article><h1>Title</h1><p>Text</p><div><b>Anzeige</b><p>Buy.</div><article><p>A reply</article></article>": (
+        "Title\nText"
+    ),
+    "<article><h1>Title</h1><p>One.</p><div>Figure 1<p>Left</div><div>Figure 2<p>Right</div><p>Two.": (
+        "Title\nOne.\nFigure 1\nLeft\nFigure 2\nRight\nTwo."
+    ),
     "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "&#" + "9" * 5000: "deep�",
     "<article>" + "<p>again" * 30_000: "\n".join(["again"] * 30_000),
 }
@@ -65,6 +74,35 @@ def test_a_sites_template_goes_and_its_stories_stay(spark, settings):
     assert "Welcome, dear visitor" in lone_page and copy == "Same story"
 
 
+# Each takes a story's title and paragraphs, a varying teaser, an advert from a small stock, and comments.
+TEMPLATES = {
+    "semantic": "<header><h1>Daily</h1></header><main><article><header><h1>{title}</h1></header>{body}"
+    "<section><h2>Comments</h2>{comments}</section></article><aside>{teaser}</aside></main><div class=ad>{advert}",
+    "opaque": "<div class=a><h1>Daily</h1></div><div class=b><div class=c><h1>{title}</h1><div class=d>{body}</div>"
+    "<div class=e>{advert}</div><div class=f>{comments}</div></div><div class=g>{teaser}</div></div>",
+    "flat": "<div><p>{teaser}</p></div><div><h2>{title}</h2>{body}{comments}</div><div>We use cookies. {advert}</div>",
+    "table": "<table><tr><td class=l><h3>Today</h3>{teaser}<td class=m><h1>{title}</h1>{body}<tr><td>{comments}</table>",
+}
+
+
+@pytest.mark.parametrize("name", TEMPLATES)
+def test_stories_of_any_length_are_found_among_varying_surroundings(spark, name):
+    rng, rows, expected = random.Random(1), [], []
+    for page in range(90):
+        # A third of the pages carry one story.
+        seed = page if page % 3 else 0
+        title, paragraphs = prose(seed, 5), [prose(100 * seed + n, 3 + 37 * (seed % 5)) for n in range(1 + seed % 4)]
+        comments = "".join(
+            f"<div class=u><div class=v>reader{rng.random():.4f}</div><p>{prose(rng.random(), 60)}</p></div>"
+            for _ in range(rng.randint(0, 4))
+        )
+        parts = {"teaser": prose(rng.random(), 40), "advert": prose(-1 - rng.randrange(5), 12), "comments": comments}
+        source = TEMPLATES[name].format(title=title, body="".join(f"<p>{text}</p>" for text in paragraphs), **parts)
+        rows.append((f"https://{name}.example/{page}", f"<title>{title} | Daily</title>{source}"))
+        expected.append("\n".join([title, *paragraphs]))
+    assert texts_of(spark, rows) == expected
+
+
 def test_importance_runs_from_template_to_story(spark):
     tree = html_extraction.site_style_tree(pages(spark, [("//a.example", site_page(seed)) for seed in range(16)]))
     *template, story = sorted(row.importance for row in tree.collect())

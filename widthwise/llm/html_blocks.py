@@ -3,6 +3,9 @@
 A branch is a container, or a block with a class or id. Plain paragraphs and headings are the content
 of the branch around them. Branches are named by their path from the host, so that the same branch has
 the same key on every page of a site.
+
+What its tag declares to be furniture is skipped. A form, a header or a telling class only marks a
+branch, because sites also wrap whole pages in those: the marks around the headline are not believed.
 """
 
 import re
@@ -20,7 +23,7 @@ _CONTAINERS = set(
     "address article aside center details dialog div dl fieldset figure footer form header hgroup main menu nav "
     "ol section table ul".split()
 )
-_FURNITURE_TAGS = set("aside button dialog footer form menu nav object select svg template".split())
+_FURNITURE_TAGS = set("aside button dialog footer menu nav object select svg template".split())
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation "
@@ -28,6 +31,7 @@ _FURNITURE_WORDS = set(
     "sponsored subscribe toolbar".split()
 )
 _HEADER_WORDS = {"header", "masthead"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # The open elements that a new one ends, when their end tags are left out.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -42,17 +46,33 @@ _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _LONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Branch:
+    """``mark`` is "header" or "furniture" if its own markup says so. ``outer_mark`` is inherited too."""
+
     key: int
     parent: "Branch | None" = None
+    tag: str = ""
+    label: str = ""
+    mark: str = ""
+    outer_mark: str = ""
     style: list[str] = field(default_factory=list)
     siblings: Counter = field(default_factory=Counter)
 
+    def lineage(self) -> list["Branch"]:
+        """This branch and all those around it, from the inside out."""
+        found = [self]
+        while found[-1].parent:
+            found.append(found[-1].parent)
+        return found
 
-@dataclass(slots=True)
+    def inherit_mark(self) -> None:
+        self.outer_mark = "" if self.tag == "main" else self.mark or self.parent.outer_mark
+
+
+@dataclass(eq=False, slots=True)
 class Block:
-    """``article`` numbers the outermost article around the block, and is 0 outside of one."""
+    """``article`` numbers the innermost article around the block, and is 0 outside of one."""
 
     branch: Branch
     tag: str
@@ -69,12 +89,16 @@ class _Open:
     tag: str
     block: str
     branch: Branch
-    furniture: str = ""
+    skipped: bool = False
     link: bool = False
     article: int = 0
     in_main: bool = False
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _read_attributes(source: str) -> tuple[str, set[str], bool]:
     """An element's class and id without digits, the words in them and in its role, and if it is hidden."""
     found = {match[1].lower(): match[2] or match[3] or match[4] or "" for match in _ATTRIBUTE.finditer(source)}
@@ -90,6 +114,7 @@ class Page:
 
     def __init__(self, html: str, host: str):
         root = Branch(xxh64_intdigest(host.encode()))
+        self.title = ""
         self.blocks: list[Block] = []
         self.branches = [root]
         self._stack, self._open, self._articles = [_Open("", "", root)], Counter(), 0
@@ -102,16 +127,46 @@ class Page:
                 self._close(tag)
             elif tag in _RAW_TEXT:
                 at = _RAW_END[tag].search(html, at).start()
+                if tag == "title" and not self.title:
+                    self.title = " ".join(_decoded(html[match.end() : at]).split())
             elif tag and tag not in ("html", "head", "body"):
                 self._start(tag, match[3])
         self._add_text(html[at:])
         self._end_block()
+        self._drop_marked()
+
+    def is_title(self, block: Block) -> bool:
+        return self.title.startswith(block.text) or 3 * len(block.text) >= len(self.title) and block.text in self.title
+
+    def headline(self, blocks: list[Block]) -> Block | None:
+        """Of these blocks a heading of the highest rank: that of the page's title, or else the first."""
+
+        def in_masthead(block: Block) -> bool:
+            return block.branch.outer_mark == "header" and not block.article and not block.in_main
+
+        def may_lead(block: Block) -> bool:
+            return not block.branch.outer_mark or self.is_title(block) or block.tag == "h1" and not in_masthead(block)
+
+        def preference(block: Block) -> tuple:
+            return block.tag, in_masthead(block), not self.is_title(block), bool(block.branch.outer_mark)
+
+        headings = (block for block in blocks if block.tag in HEADINGS)
+        return min(filter(may_lead, headings), key=preference, default=None)
+
+    def _drop_marked(self) -> None:
+        """Of the article's own header only the headline stays. Other marks around it are on wrappers."""
+        headline, inside = self.headline(self.blocks), True
+        for branch in headline.branch.lineage() if headline else ():
+            inside &= branch.tag not in ("article", "main")
+            branch.mark = branch.mark if inside and branch.mark == "header" else ""
+        for branch in self.branches[1:]:
+            branch.inherit_mark()
+        self.blocks = [block for block in self.blocks if not block.branch.outer_mark or block is headline]
 
     def _add_text(self, text: str) -> None:
         top = self._stack[-1]
-        if text and (not top.furniture or top.furniture == "header" and top.block == "h1" and top.article):
-            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-            self._parts.append(text)
+        if text and not top.skipped:
+            self._parts.append(text := _decoded(text))
             self._link_chars += len(text.strip()) if top.link else 0
 
     def _end_block(self) -> None:
@@ -144,29 +199,27 @@ class Page:
             self._close("a")
 
         parent = self._stack[-1]
-        matter = attributes and not parent.furniture
-        names, words, hidden = _read_attributes(attributes) if matter else ("", set(), False)
-        # Some sites wrap a whole page in a form or in a class that names its furniture.
-        furniture = "" if tag == "main" or tag == "article" and parent.furniture == "form" else parent.furniture
-        if not furniture and tag != "main":
-            if hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-                furniture = tag
-            elif tag == "header" or words & _HEADER_WORDS and tag not in _PARAGRAPHS:
-                furniture = "header"
+        names, words, hidden = _read_attributes(attributes) if attributes and not parent.skipped else ("", set(), False)
+        mark = "furniture" if tag == "form" or words & _FURNITURE_WORDS else ""
+        if not mark and (tag == "header" or words & _HEADER_WORDS and tag not in _PARAGRAPHS):
+            mark = "header"
+        skipped = tag != "main" and bool(parent.skipped or hidden or tag in _FURNITURE_TAGS or mark and not is_block)
         self._articles += tag == "article"
-        branch = self._branch(parent.branch, tag, names) if is_block and not furniture else parent.branch
-        article = parent.article or (self._articles if tag == "article" else 0)
+        branch = self._branch(parent.branch, tag, names, mark) if is_block and not skipped else parent.branch
+        article = self._articles if tag == "article" else parent.article
         link, in_main = parent.link or tag == "a", parent.in_main or tag == "main"
-        self._stack.append(_Open(tag, tag if is_block else parent.block, branch, furniture, link, article, in_main))
+        self._stack.append(_Open(tag, tag if is_block else parent.block, branch, skipped, link, article, in_main))
         self._open[tag] += 1
 
-    def _branch(self, parent: Branch, tag: str, names: str) -> Branch:
+    def _branch(self, parent: Branch, tag: str, names: str, mark: str) -> Branch:
         label = f"{tag} {names}"
         parent.style.append(label)
-        if tag in _PARAGRAPHS and not names:
+        if tag in _PARAGRAPHS and not names and not mark:
             return parent
         # Containers without a name can only be told apart by their order.
         parent.siblings[label] += not names
         key = xxh64_intdigest(f"{label} {parent.siblings[label]}".encode(), parent.key)
-        self.branches.append(Branch(key, parent))
-        return self.branches[-1]
+        branch = Branch(key, parent, tag, label, mark)
+        branch.inherit_mark()
+        self.branches.append(branch)
+        return branch

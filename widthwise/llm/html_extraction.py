@@ -5,7 +5,7 @@ information in web pages for data mining", 2003). A branch's *presentation impor
 of the ways in which pages lay out its children. Its *content importance* is one minus the entropy with
 which its texts spread over the pages. A branch that is low in both is the site's template, and is
 removed from every page. Adverts, menus and comments can vary as much as articles do, which no entropy
-reveals, so what the markup declares to be such, and branches made of links, go as well.
+reveals, so what markup, captions or signatures show to be such, and branches made of links, go as well.
 
 The tree is built by aggregating hashes, so a host of any size spreads over all tasks. A null or empty
 page has an empty text, and a long or deeply nested one is read whole. A page without a host, or on a
@@ -13,11 +13,8 @@ host with few pages, is cleaned by its markup alone. Of two equally long article
 Repeated rows get the same text, an empty table gives an empty one, and other columns are ignored.
 """
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +23,24 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from widthwise.llm.columns import computed, slices, whole_text
-from widthwise.llm.html_blocks import Block, Branch, Page
+from widthwise.llm.html_article import article_blocks, asides
+from widthwise.llm.html_blocks import Page
 from widthwise.llm.tables import read_table
 from widthwise.operators.lookup import lookup
 from widthwise.sources.storage import materialize
 
-MAX_LINK_SHARE = 0.7
-# An article without the page's headline is taken for a teaser if it has less of the text than this.
-MIN_ARTICLE_SHARE = 0.25
-
 
 @dataclass(frozen=True)
 class StyleTree:
     """A template branch is on at least ``min_pages`` and ``min_page_share`` of its host's pages.
 
-    The share bounds a host's template by a multiple of the branches that its average page has.
+    The share bounds a host's template by a multiple of the branches that its average page has. At an
+    importance of 0.5, each text of a branch is on the square root of the host's pages. A branch that
+    is an aside on over ``max_aside_share`` of its pages goes from all, even where it holds one comment.
     """
 
-    min_importance: float = 0.35
+    min_importance: float = 0.5
+    max_aside_share: float = 0.25
     min_pages: int = 3
     min_page_share: float = 0.02
 
@@ -53,31 +50,41 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(whole_text("url"), authority, 1))
 
 
+def _features(page: Page) -> set[tuple[int, int, int, bool]]:
+    """Branch, feature, ``chars`` and ``aside`` for each distinct text, and each style, which has no chars."""
+    shown = {block.branch for block in page.blocks}
+    styles = {b.key: "/".join(b.style) for b in page.branches if b in shown or not b.parent}
+    aside = {branch.key for branch in asides(page)}
+    found = {(key, xxh64_intdigest(style.encode()), 0, key in aside) for key, style in styles.items()}
+    return found | {(b.branch.key, xxh64_intdigest(b.text.encode()), len(b.text), False) for b in page.blocks}
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page a row for each distinct text and style of a branch. A style has ``chars`` 0."""
     for batch in batches:
         for htmls, hosts in slices(batch.columns):
-            rows, page_of = [], []
-            for number, (html, host) in enumerate(zip(htmls.to_pylist(), hosts.to_pylist())):
-                page = Page(html, host)
-                styles = {branch.key: "/".join(branch.style) for branch in page.branches}
-                found = {(key, xxh64_intdigest(style.encode()), 0) for key, style in styles.items()}
-                found |= {(b.branch.key, xxh64_intdigest(b.text.encode()), len(b.text)) for b in page.blocks}
-                rows += found
-                page_of += [number] * len(found)
-            branch, feature, chars = np.array(rows, np.uint64).view(np.int64).T.copy()
-            yield pa.record_batch({"host": hosts.take(page_of), "branch": branch, "feature": feature, "chars": chars})
+            found = [_features(Page(html, host)) for html, host in zip(htmls.to_pylist(), hosts.to_pylist())]
+            columns = np.array([row for rows in found for row in rows], np.uint64).view(np.int64).T.copy()
+            host = hosts.take(np.repeat(np.arange(len(found)), list(map(len, found))))
+            yield pa.record_batch({"host": host, **dict(zip(("branch", "feature", "chars", "aside"), columns))})
 
 
 def site_style_tree(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
-    """Per ``host`` and frequent ``branch`` with text: ``presentation``, ``content`` and ``importance``."""
+    """Per ``host`` and frequent ``branch`` with text: ``presentation``, ``content`` and ``importance``.
+
+    ``mean_chars`` and ``aside_share`` are taken over the ``pages`` that have the branch. Each distinct
+    text counts once in the content importance, so copies of a page do not make its branches template.
+    """
     hosted = pages.select(whole_text("html").alias("html"), _host().alias("host")).where("host != '' AND html != ''")
-    features = hosted.mapInArrow(_describe, "host string, branch long, feature long, chars long")
-    spread = features.groupBy("host", "branch", "feature", "chars").agg(F.count("*").alias("n"))
+    features = hosted.mapInArrow(_describe, "host string, branch long, feature long, chars long, aside long")
+    spread = features.groupBy("host", "branch", "feature", "chars").agg(
+        F.count("*").alias("n"), F.sum("aside").alias("asides")
+    )
     branches = spread.groupBy("host", "branch").agg(
         F.expr("sum(n) FILTER (WHERE chars = 0) AS pages"),
         F.expr("sum(n * ln(n)) FILTER (WHERE chars = 0) AS style_sum"),
-        F.expr("try_divide(sum(chars * n * ln(n)), sum(chars * n)) AS text_entropy"),
+        F.expr("try_divide(sum(chars * ln(n)), sum(chars)) AS text_entropy"),
+        F.expr("sum(chars * n) AS all_chars"),
+        F.expr("sum(asides) AS asides"),
     )
     branches = materialize(branches.where(F.col("pages") >= max(settings.min_pages, 2)))
     # Every page has the root, so no branch is on more pages.
@@ -87,73 +94,32 @@ def site_style_tree(pages: DataFrame, settings: StyleTree = StyleTree()) -> Data
         "host",
         "branch",
         "pages",
+        "all_chars / pages AS mean_chars",
+        "asides / pages AS aside_share",
         "greatest(ln(pages) - style_sum / pages, 0) / ln(host_pages) AS presentation",
         "greatest(1 - text_entropy / ln(host_pages), 0) AS content",
     )
     return scored.withColumn("importance", F.expr("1 - (1 - presentation) * (1 - content)"))
 
 
-def _chars(blocks: list[Block]) -> int:
-    return sum(len(block.text) for block in blocks)
-
-
-def _declared_article(blocks: list[Block]) -> list[Block]:
-    """The article with the headline, or else a long enough one; nothing if the markup declares none."""
-    articles: dict[int, list[Block]] = {}
-    for block in blocks:
-        if block.article:
-            articles.setdefault(block.article, []).append(block)
-    if headed := [found for found in articles.values() if any(block.tag == "h1" for block in found)]:
-        return max(headed, key=_chars)
-    longest = max(articles.values(), key=_chars, default=[])
-    if not longest or _chars(longest) < MIN_ARTICLE_SHARE * _chars(blocks):
-        return []
-    return [block for block in blocks if block.article == longest[0].article or block.tag == "h1"]
-
-
-def _around_headline(page: Page, blocks: list[Block]) -> list[Block]:
-    """The smallest branch that holds the first headline and half of the text; without one, everything."""
-    branch = next((block.branch for block in blocks if block.tag == "h1"), page.branches[0])
-    # For each branch, how far above the headline its path and the headline's part.
-    height: dict[Branch, int] = {}
-    while branch:
-        height[branch], branch = len(height), branch.parent
-    chars = [0] * len(height)
-    for branch in page.branches[1:]:
-        height.setdefault(branch, height[branch.parent])
-    for block in blocks:
-        chars[height[block.branch]] += len(block.text)
-    reach = bisect_left(list(accumulate(chars)), sum(chars) / 2)
-    return [block for block in blocks if height[block.branch] <= reach]
-
-
-def _main_text(html: str, host: str, template: set[int]) -> str:
-    page, linked, total = Page(html, host), Counter(), Counter()
-    for block in page.blocks:
-        linked[block.branch.key] += block.link_chars
-        total[block.branch.key] += len(block.text)
-    menus = {key for key, chars in total.items() if linked[key] > MAX_LINK_SHARE * chars}
-    prose = [block for block in page.blocks if block.branch.key not in menus or block.tag == "h1" and block.article]
-    prose = [block for block in prose if block.in_main] or prose
-
-    article = _declared_article(prose)
-    # Where a site's pages are copies of one another, their own text looks like template too.
-    own = [block for block in article or prose if block.branch.key not in template] or article or prose
-    return "\n".join(block.text for block in (own if article else _around_headline(page, own)))
-
-
-def _extract(htmls: pa.Array, hosts: pa.Array, templates: pa.ListArray) -> pa.Array:
-    keys = ({key % 2**64 for key in template or ()} for template in templates.to_pylist())
-    return pa.array(list(map(_main_text, htmls.to_pylist(), hosts.to_pylist(), keys)), pa.string())
+def _extract(htmls: pa.Array, hosts: pa.Array, sites: pa.MapArray) -> pa.Array:
+    texts, usual_chars = [], {}
+    for html, host, site in zip(htmls.to_pylist(), hosts.to_pylist(), sites):
+        if host not in usual_chars:
+            usual_chars[host] = {key % 2**64: chars for key, chars in site.as_py() or ()}
+        texts.append("\n".join(block.text for block in article_blocks(Page(html, host), usual_chars[host])))
+    return pa.array(texts, pa.string())
 
 
 def extract_main_text(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
     """Per row ``page_id``, ``url``, its blocks of ``text`` joined by line breaks, and ``n_chars``."""
-    unimportant = site_style_tree(pages, settings).where(F.col("importance") < settings.min_importance)
-    templates = unimportant.groupBy("host").agg(F.collect_list("branch").alias("template"))
+    removed = (F.col("importance") < settings.min_importance) | (F.col("aside_share") > settings.max_aside_share)
+    usual_chars = F.struct("branch", F.when(removed, 0.0).otherwise(F.col("mean_chars")))
+    tree = site_style_tree(pages, settings)
+    sites = tree.groupBy("host").agg(F.map_from_entries(F.collect_list(usual_chars)).alias("site"))
     hosted = pages.select("page_id", "url", "html", _host().alias("host"))
-    joined = lookup(hosted, templates, ["host"], ["page_id", "url"], "left")
-    text = computed(_extract, "string", whole_text("html"), F.col("host"), F.col("template"))
+    joined = lookup(hosted, sites, ["host"], ["page_id", "url"], "left")
+    text = computed(_extract, "string", whole_text("html"), F.col("host"), F.col("site"))
     extracted = joined.select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
