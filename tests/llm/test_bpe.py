@@ -58,7 +58,7 @@ def test_odd_documents_and_their_digests(spark, tokenizer, expected_ids):
     texts = [*ODD_TEXTS, "<|endoftext|>"]
     tokenized = bpe.encode_documents(with_clashes(documents(spark, texts)), tokenizer)
     decoded = tokenized.withColumn("bytes", bpe.decoded(F.col("token_ids"), tokenizer))
-    for row, text in zip(by_id(bpe.with_digests(decoded, tokenizer)), texts, strict=True):
+    for row, text in zip(by_id(bpe.round_trip(decoded, tokenizer)), texts, strict=True):
         ids, data = expected_ids(text or ""), (text or "").encode()
         assert (row.token_ids, row.n_tokens, row.bytes, row.kept) == (ids, len(ids), data, "theirs")
         assert row.ids_sha256 == hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()

@@ -211,21 +211,23 @@ def _sha256(values: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(value).hexdigest() for value in values.to_pylist()], pa.string())
 
 
-def with_digests(tokenized: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the SHA-256 of ``token_ids``, as little-endian 32-bit integers, and of what they decode to."""
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode_documents``, with the SHA-256 of the ids and of what they decode to, from the same pass.
 
-    def digests(ids: pa.ListArray) -> pa.Array:
-        bounds = ids.offsets.to_numpy().astype(np.int64)
-        packed = cut(ids.flatten().to_numpy().astype("<u4").tobytes(), 4 * (bounds - bounds[0]))
-        return struct_of(ids_sha256=_sha256(packed), decoded_sha256=_sha256(tokenizer.decode(ids)))
+    ``ids_sha256`` takes the ids as little-endian 32-bit integers. ``decoded_sha256`` equals the text's own.
+    """
 
-    return with_fields(
-        tokenized, computed(digests, "ids_sha256 string, decoded_sha256 string", F.col("token_ids"))
-    )
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        packed = cut(ids.values.to_numpy().astype("<u4").tobytes(), 4 * ids.offsets.to_numpy().astype(np.int64))
+        digests = {"ids_sha256": _sha256(packed), "decoded_sha256": _sha256(tokenizer.decode(ids))}
+        return struct_of(token_ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), **digests)
+
+    returns = "token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return with_fields(docs, computed(encode_and_decode, returns, whole_text(), slice_bytes=ENCODE_SLICE_BYTES))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and the digests that prove the round trip."""
-    tokenizer = Tokenizer.load()
-    tokenized = encode_documents(read_table(spark, data_dir, "documents"), tokenizer)
-    return with_digests(tokenized.select("doc_id", "n_tokens", "token_ids"), tokenizer).drop("token_ids")
+    tokenized = round_trip(read_table(spark, data_dir, "documents"), Tokenizer.load())
+    return tokenized.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

@@ -2,17 +2,20 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Working memory is a small multiple of this, or of the one text that is longer.
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as every operator reads it: null is empty, and a broken byte is U+FFFD."""
@@ -29,6 +32,29 @@ def slices(columns: Sequence[pa.Array], slice_bytes: int = SLICE_BYTES) -> Itera
         yield [column[start:end] for column in columns]
 
 
+def _limit_batches() -> None:
+    """Unless the session has chosen a size, send Python two slices at a time instead of 64 MiB.
+
+    A batch and its result are held outside the heap on both sides, and the buffers are not given back.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
+def _sliced(batches: Iterator[pa.RecordBatch], function: Callable) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for columns in slices(batch.columns):
+            yield from function(*columns)
+        pa.default_memory_pool().release_unused()
+
+
+def mapped(frame: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], returns: str) -> DataFrame:
+    """The rows that ``function`` yields from one Arrow array per column."""
+    _limit_batches()
+    return frame.mapInArrow(partial(_sliced, function=function), returns)
+
+
 def computed(
     function: Callable[..., pa.Array], returns: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -41,6 +67,7 @@ def computed(
             # A worker lives on after its task, and Arrow would keep the most that it ever needed.
             pa.default_memory_pool().release_unused()
 
+    _limit_batches()
     arguments = F.struct(*(column.alias(f"input_{n}") for n, column in enumerate(inputs)))
     # The mark only stops the optimiser from copying the call into a later filter.
     return F.arrow_udf(apply, returns).asNondeterministic()(arguments)
@@ -68,33 +95,36 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return held.withColumns(fields).drop(holder)
 
 
-def _splice(texts: pa.Array, edits: pa.ListArray) -> pa.Array:
-    edited = pc.greater(pc.list_value_length(edits), 0)
-    results = []
-    for text, spans in zip(texts.filter(edited).to_pylist(), edits.filter(edited).to_pylist()):
-        parts, done = [], 0
-        for span in spans:
-            if span["start"] >= done:
-                parts += [text[done : span["start"]], span["replacement"]]
-            done = max(done, span["end"])
-        results.append("".join(parts) + text[done:])
-    return pc.replace_with_mask(texts, edited, pa.array(results, texts.type))
+def _spliced(code_points: Column, spans: Column, ends: Column, replacement: Callable[[Column], Column]) -> Column:
+    """With starts and ``ends`` sorted apart, text is left wherever an end is not beyond the next start."""
+
+    def between(start: Column, end: Column) -> Column:
+        # Decoding drops one leading byte-order mark, so each piece gets one to lose.
+        piece = F.substring(code_points, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), piece), "UTF-32")
+
+    def up_to(span: Column, place: Column) -> Column:
+        done = F.coalesce(F.get(ends, place - 1), F.lit(0))
+        return F.when(done <= span["start"], F.concat(between(done, span["start"]), replacement(span)))
+
+    rest = between(F.array_max(ends), (F.length(code_points) / 4).cast("int"))
+    return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
 
 def replace_spans(docs: DataFrame, spans: Column, replacement: Callable[[Column], Column]) -> DataFrame:
     """Replace spans of ``text``, given in code points and sorted by start, and update ``n_chars``.
 
     Spans that overlap are replaced as one, by the replacement of the first. A null text stays null.
+    In UTF-32 a piece is found without a scan, so the time is linear however many spans there are.
     """
-    edits = F.transform(
-        spans,
-        lambda span: F.struct(
-            span["start"].alias("start"), span["end"].alias("end"), replacement(span).alias("replacement")
-        ),
+    code_points, ends, has_spans = unused_name(), unused_name(), F.size(spans) > 0
+    prepared = docs.withColumns(
+        {code_points: F.when(has_spans, F.encode(whole_text(), "UTF-32")), ends: F.sort_array(spans["end"])}
     )
-    spliced = computed(_splice, "string", F.make_valid_utf8(F.col("text").cast("string")), edits)
-    edited = docs.withColumn("text", spliced)
+    spliced = _spliced(F.col(code_points), spans, F.col(ends), replacement)
+    edited = prepared.withColumn("text", F.when(has_spans, spliced).otherwise(F.col("text").cast("string")))
+    edited = edited.drop(code_points, ends)
     if "n_chars" not in docs.columns:
         return edited
-    length = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    length = F.when(has_spans, F.length("text")).otherwise(F.col("n_chars"))
     return edited.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from widthwise.llm.columns import computed, slices, whole_text
+from widthwise.llm.columns import computed, mapped, whole_text
 from widthwise.llm.html_article import article_blocks, asides
 from widthwise.llm.html_blocks import Page
 from widthwise.llm.tables import read_table
@@ -59,13 +59,11 @@ def _features(page: Page) -> set[tuple[int, int, int, bool]]:
     return found | {(b.branch.key, xxh64_intdigest(b.text.encode()), len(b.text), False) for b in page.blocks}
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for htmls, hosts in slices(batch.columns):
-            found = [_features(Page(html, host)) for html, host in zip(htmls.to_pylist(), hosts.to_pylist())]
-            columns = np.array([row for rows in found for row in rows], np.uint64).view(np.int64).T.copy()
-            host = hosts.take(np.repeat(np.arange(len(found)), list(map(len, found))))
-            yield pa.record_batch({"host": host, **dict(zip(("branch", "feature", "chars", "aside"), columns))})
+def _describe(htmls: pa.Array, hosts: pa.Array) -> Iterator[pa.RecordBatch]:
+    found = [_features(Page(html, host)) for html, host in zip(htmls.to_pylist(), hosts.to_pylist())]
+    columns = np.array([row for rows in found for row in rows], np.uint64).view(np.int64).T.copy()
+    host = hosts.take(np.repeat(np.arange(len(found)), list(map(len, found))))
+    yield pa.record_batch({"host": host, **dict(zip(("branch", "feature", "chars", "aside"), columns))})
 
 
 def site_style_tree(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
@@ -75,7 +73,7 @@ def site_style_tree(pages: DataFrame, settings: StyleTree = StyleTree()) -> Data
     text counts once in the content importance, so copies of a page do not make its branches template.
     """
     hosted = pages.select(whole_text("html").alias("html"), _host().alias("host")).where("host != '' AND html != ''")
-    features = hosted.mapInArrow(_describe, "host string, branch long, feature long, chars long, aside long")
+    features = mapped(hosted, _describe, "host string, branch long, feature long, chars long, aside long")
     spread = features.groupBy("host", "branch", "feature", "chars").agg(
         F.count("*").alias("n"), F.sum("aside").alias("asides")
     )

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from widthwise.llm.columns import computed, slices, struct_of, unused_name, whole_text, with_fields
+from widthwise.llm.columns import computed, mapped, struct_of, unused_name, whole_text, with_fields
 from widthwise.llm.tables import read_table
 from widthwise.llm.words import (
     BETWEEN_SPACES,
@@ -163,31 +163,29 @@ def _measure(texts: pa.Array, references: list[Reference], table: np.ndarray) ->
     )
 
 
-def _tally(batches: Iterator[pa.RecordBatch], rules: QualityRules, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _tally(texts: pa.Array, langs: pa.Array, rules: QualityRules, table: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Counts per language: of each word, and of documents by each class's share in thousandths."""
-    for batch in batches:
-        for texts, langs in slices(batch.columns):
-            words, langs = split_words(texts, BETWEEN_SPACES), langs.dictionary_encode()
-            numbers, vocabulary = words.numbered()
-            lang_of = langs.indices.to_numpy().astype(np.int64)
-            text_of, n_words = owners(words.bounds), np.diff(words.bounds)
-            repeated = _repeated_words(numbers, text_of, len(texts))
-            sound = (n_words >= max(rules.min_words, 1)) & (100 * repeated <= rules.max_repeat_percent * n_words)
-
-            bare = _bare(vocabulary).dictionary_encode()
-            cells = lang_of[text_of] << 32 | bare.indices.to_numpy()[numbers]
-            cells, times = np.unique(cells[sound[text_of]], return_counts=True)
-            part, keys = np.full(len(cells), _WORD_PART), bare.dictionary.take(cells & 0xFFFFFFFF)
-            yield pa.record_batch({"lang": langs.dictionary.take(cells >> 32), "part": part, "key": keys, "n": times})
-
-            classes = _class_counts(words, table)[sound]
-            shares = (1000 * classes // classes.sum(axis=1, keepdims=True)).ravel()
-            yield pa.record_batch({
-                "lang": langs.dictionary.take(np.repeat(lang_of[sound], len(CLASSES))),
-                "part": np.tile(np.arange(len(CLASSES)), len(classes)),
-                "key": pa.array(shares).cast(pa.string()),
-                "n": np.ones(len(shares), np.int64),
-            })
+    words, langs = split_words(texts, BETWEEN_SPACES), langs.dictionary_encode()
+    numbers, vocabulary = words.numbered()
+    lang_of = langs.indices.to_numpy().astype(np.int64)
+    text_of, n_words = owners(words.bounds), np.diff(words.bounds)
+    repeated = _repeated_words(numbers, text_of, len(texts))
+    sound = (n_words >= max(rules.min_words, 1)) & (100 * repeated <= rules.max_repeat_percent * n_words)
+
+    bare = _bare(vocabulary).dictionary_encode()
+    cells = lang_of[text_of] << 32 | bare.indices.to_numpy()[numbers]
+    cells, times = np.unique(cells[sound[text_of]], return_counts=True)
+    part, keys = np.full(len(cells), _WORD_PART), bare.dictionary.take(cells & 0xFFFFFFFF)
+    yield pa.record_batch({"lang": langs.dictionary.take(cells >> 32), "part": part, "key": keys, "n": times})
+
+    classes = _class_counts(words, table)[sound]
+    shares = (1000 * classes // classes.sum(axis=1, keepdims=True)).ravel()
+    yield pa.record_batch({
+        "lang": langs.dictionary.take(np.repeat(lang_of[sound], len(CLASSES))),
+        "part": np.tile(np.arange(len(CLASSES)), len(classes)),
+        "key": pa.array(shares).cast(pa.string()),
+        "n": np.ones(len(shares), np.int64),
+    })
 
 
 def _as_reference(row: Row) -> Reference:
@@ -200,7 +198,7 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> lis
     """A reference for each ``lang`` with enough words, from all its documents that pass the base rules."""
     labelled = docs.where("lang IS NOT NULL").select(whole_text().alias("text"), whole_text("lang").alias("lang"))
     tally = partial(_tally, rules=rules, table=_class_table())
-    tallies = labelled.mapInArrow(tally, "lang string, part long, key string, n long")
+    tallies = mapped(labelled, tally, "lang string, part long, key string, n long")
     counts = materialize(tallies.groupBy("lang", "part", "key").agg(F.sum("n").alias("n")))
 
     words = counts.where(F.col("part") == _WORD_PART)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widthwise.llm.columns import SLICE_BYTES, computed, slices, whole_text
+from widthwise.llm.columns import SLICE_BYTES, computed, mapped, whole_text
 from widthwise.llm.tables import read_table
 from widthwise.operators.lookup import lookup
 from widthwise.sources import storage
@@ -102,11 +102,9 @@ def _members(
         yield _member(headers, block[at : at + settings.segment_bytes])
 
 
-def _frame(batches: Iterator[pa.RecordBatch], settings: ArchiveSettings) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for columns in slices(batch.columns):
-            pages = zip(*(column.to_pylist() for column in columns))
-            yield pa.record_batch({"member": [member for page in pages for member in _members(*page, settings)]})
+def _frame(*columns: pa.Array, settings: ArchiveSettings) -> Iterator[pa.RecordBatch]:
+    pages = zip(*(column.to_pylist() for column in columns))
+    yield pa.record_batch({"member": [member for page in pages for member in _members(*page, settings)]})
 
 
 def write_warc(pages: DataFrame, folder: str, settings: ArchiveSettings = ArchiveSettings()) -> None:
@@ -119,9 +117,8 @@ def write_warc(pages: DataFrame, folder: str, settings: ArchiveSettings = Archiv
     copies = payloads.where(F.length("payload") >= settings.min_revisit_bytes).groupBy("digest")
     originals = copies.agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     linked = lookup(payloads, originals, ["digest"], ["page_id"], "left")
-    members = linked.select("payload", "page_id", "url", "digest", "original").mapInArrow(
-        partial(_frame, settings=settings), "member binary"
-    )
+    described = linked.select("payload", "page_id", "url", "digest", "original")
+    members = mapped(described, partial(_frame, settings=settings), "member binary")
     # The text writer copies bytes as they are and commits its files as any Spark job does. It must end
     # each row with a separator, which here is the member's own last byte.
     writer = members.select(F.col("member").cast("string")).write
