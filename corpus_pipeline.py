@@ -36,8 +36,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add token ids, their number, and digests of the ids and of their decoding. Null has no tokens."""
-    tokenizer = bpe.Tokenizer.load()
-    return bpe.with_digests(bpe.encode_documents(docs, tokenizer), tokenizer)
+    return bpe.round_trip(docs, bpe.Tokenizer.load())
 
 
 STAGES = [
