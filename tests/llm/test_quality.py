@@ -62,6 +62,13 @@ def test_each_kind_of_junk_has_its_reason(spark):
     assert by_id(kept) == [row for row in by_id(docs) if cases[row.doc_id][2] is None]
 
 
+def test_every_language_gets_a_reference_or_the_corpus_is_refused(spark):
+    docs = spark.createDataFrame([(n, prose(n, 30), f"lang{n}", None, None) for n in range(1200)], SCHEMAS["documents"])
+    assert len(quality.fit_references(docs, quality.QualityRules(min_reference_words=20))) == 1200
+    with pytest.raises(ValueError, match="over 1199 languages"):
+        quality.fit_references(docs, quality.QualityRules(min_reference_words=20, max_languages=1199))
+
+
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, sample_dir, sample_docs):
     report = quality.quality_report(spark, sample_dir)
     assert list(map(base_of, by_id(report))) == [plain_measures(row.text) for row in by_id(sample_docs)]

@@ -44,9 +44,6 @@ SYMBOLS = "#*$%&|<>"
 CLASSES = ("white space", "listed symbol", "lower case", "upper case", "other letter", "digit", "mark", "other")
 REPEAT_WINDOW = 8
 
-# References are broadcast, so only this many languages, the largest, get one.
-MAX_LANGUAGES = 1000
-
 _CLASS_OF_CATEGORY = {"Ll": 2, "Lu": 3, "Lt": 3, "L": 4, "M": 4, "N": 5, "P": 6}
 _WORD_PART = -1
 _MEASURES = (
@@ -57,6 +54,8 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class QualityRules:
+    """References go to every task, so a corpus with over ``max_languages`` of them is refused, not cut."""
+
     min_words: int = 20
     max_repeat_percent: int = 30
     common_words: int = 24
@@ -65,6 +64,7 @@ class QualityRules:
     min_words_to_judge: int = 50
     max_class_distance: float = 0.25
     max_word_distance: float = 0.25
+    max_languages: int = 10_000
 
 
 @dataclass(frozen=True)
@@ -203,7 +203,6 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> lis
 
     words = counts.where(F.col("part") == _WORD_PART)
     sizes = words.groupBy("lang").agg(F.sum("n").alias("total")).where(F.col("total") >= rules.min_reference_words)
-    largest = F.broadcast(sizes.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
     common = words.where(F.col("key").rlike(r"^\p{L}{1,40}$")).withColumn("place", place)
     common = common.where(F.col("place") <= rules.common_words).groupBy("lang")
@@ -211,10 +210,13 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> lis
     medians = medians.agg(F.expr("percentile(int(key), 0.5, n) + 0.5 AS share")).groupBy("lang")
     rows = (
         common.agg(F.expr("sort_array(collect_list(struct(place, key, n))) AS words"))
-        .join(largest, "lang")
+        .join(sizes, "lang")
         .join(medians.agg(F.expr("sort_array(collect_list(struct(part, share))).share AS classes")), "lang")
     )
-    return sorted(map(_as_reference, rows.collect()), key=lambda reference: reference.lang)
+    found = rows.limit(rules.max_languages + 1).collect()
+    if len(found) > rules.max_languages:
+        raise ValueError(f"lang names over {rules.max_languages} languages; check that column or raise max_languages")
+    return sorted(map(_as_reference, found), key=lambda reference: reference.lang)
 
 
 def _too_far(distance: Column, limit: float, bins: int, n_words: Column) -> Column:
