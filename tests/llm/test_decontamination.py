@@ -68,13 +68,21 @@ def test_passages_are_cut_and_other_documents_stay_as_they_are(spark):
     texts = [f"Ünï 😀 {item.upper()} between {item} after", item, prose(1), None, " ".join(item.split()[:9])]
     docs = with_clashes(documents(spark, texts))
     cleaned = decontamination.remove_contamination(docs, spark.createDataFrame([(1, item)], SCHEMAS["benchmark"]))
-    rest = "Ünï 😀 \n. between \n. after"
+    rest = "Ünï 😀 \n…\n. between \n…\n. after"
     assert cleaned.dtypes == docs.dtypes
     assert [(row.text, row.n_chars) for row in by_id(cleaned)] == [
         (text, len(text or "")) for text in (rest, *texts[2:])
     ]
 
 
+def test_cutting_a_passage_does_not_join_its_neighbours_into_another(spark):
+    inner, outer = prose(98, 10), prose(99, 10).split()
+    benchmark = spark.createDataFrame([(1, inner), (2, " ".join(outer))], SCHEMAS["benchmark"])
+    docs = documents(spark, [" ".join([*outer[:5], inner, *outer[5:]])])
+    row = decontamination.find_contamination(decontamination.remove_contamination(docs, benchmark), benchmark).first()
+    assert (row.n_words, row.n_hit) == (11, 0)
+
+
 def test_empty_tables_hit_nothing(spark):
     nothing = spark.createDataFrame([], SCHEMAS["benchmark"])
     assert decontamination.find_contamination(documents(spark, ["a b"]), nothing).first().n_hit == 0

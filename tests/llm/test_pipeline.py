@@ -21,7 +21,7 @@ def folder(spark, tmp_path_factory) -> str:
 
 def test_every_stage_takes_effect(spark, folder):
     rows = by_id(corpus_pipeline.run(spark, folder))
-    expected = dict(enumerate(map(prose, range(30)))) | {32: f"{prose(51)} \n.", 33: f"{prose(52)} [EMAIL]"}
+    expected = dict(enumerate(map(prose, range(30)))) | {32: f"{prose(51)} \n…\n.", 33: f"{prose(52)} [EMAIL]"}
     assert {row.doc_id: row.text for row in rows} == expected and len(rows) == len(expected)
     assert all(row.decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest() for row in rows)
 

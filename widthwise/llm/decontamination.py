@@ -36,6 +36,9 @@ from widthwise.llm.tables import read_table
 from widthwise.llm.words import ALPHANUMERIC, Words, code_points_before, owners, ranges, split_words, windows
 from widthwise.sources.storage import materialize, materialize_measured
 
+# Stands in for a passage. It counts as a word, so the words on its two sides form no new window.
+OMISSION = "\n…\n"
+
 _SPANS = "array<struct<first_word:int,end_word:int,start:int,end:int>>"
 _FOUND = f"n_words long, spans {_SPANS}, item_ids array<string>"
 
@@ -156,11 +159,11 @@ def find_contamination(
 def remove_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: Decontamination = Decontamination()
 ) -> DataFrame:
-    """Put a line break in place of each span, and drop the documents that had no other words."""
+    """Put ``OMISSION`` in place of each span, and drop the documents that had no other words."""
     found = _search(docs, benchmark, settings).where("n_hit = 0 OR n_hit < n_words")
     spans = unused_name()
     marked = found.select("row.*", F.col("spans").alias(spans))
-    return replace_spans(marked, F.col(spans), lambda _: F.lit("\n")).drop(spans)
+    return replace_spans(marked, F.col(spans), lambda _: F.lit(OMISSION)).drop(spans)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
