@@ -33,6 +33,13 @@ def test_any_text_is_encoded_as_the_library_does_and_decodes_to_itself(tokenizer
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(tokenizer, expected_ids):
+    # After a letter or a number the quote begins a contraction, and after any other sign it does not.
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, 0x110000, 97)]
+    texts = ["".join(f"{chr(point)}'s " for point in points[at : at + 1000]) for at in range(0, len(points), 1000)]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 @pytest.mark.parametrize("seed", range(25))
 def test_a_vocabulary_with_shuffled_ranks_is_merged_in_the_same_order(seed):
     rng = random.Random(seed)

@@ -14,6 +14,7 @@ empty table gives an empty one, and added columns replace those of the same name
 import base64
 import hashlib
 import os
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -39,6 +40,23 @@ _BEGINS_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte
 ENCODE_SLICE_BYTES = 4 * 1024 * 1024
 
 
+@cache
+def _split_pattern() -> regex.Pattern:
+    """``PRE_TOKEN``, with the characters that tiktoken does not know yet as neither letters nor numbers.
+
+    ``regex`` takes up a Unicode version sooner than tiktoken does. Arrow's tables are of tiktoken's age.
+    """
+    first_planes = np.r_[0:0xD800, 0xE000:0x40000].astype("<u4").tobytes().decode("utf-32-le")
+    characters = pa.array(regex.findall(r"[\p{L}\p{N}]", first_planes))
+    too_new = np.array([*map(ord, characters.filter(pc.invert(pc.utf8_is_alnum(characters))).to_pylist())])
+    if not len(too_new):
+        return PRE_TOKEN
+    runs = np.split(too_new, np.flatnonzero(np.diff(too_new) != 1) + 1)
+    listed = "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+    source = regex.sub(r"\\p\{[LN]\}", lambda found: f"[{found[0]}--[{listed}]]", PRE_TOKEN.pattern)
+    return regex.compile(source, regex.VERSION1)
+
+
 class RankQueue:
     """A bucket of positions per rank, under a bitmap of two levels that marks the filled buckets."""
 
@@ -92,6 +110,7 @@ class Tokenizer:
         tokens = {rank: token for token, rank in ranks.items()}
         self.n_ranks = max(tokens) + 1
         self.tokens = pa.array([tokens.get(rank) for rank in range(self.n_ranks)], pa.large_binary())
+        self.pattern = _split_pattern()
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         pairs = [
             (ranks[token[:at]] << 32 | ranks[token[at:]], rank)
@@ -175,7 +194,7 @@ class Tokenizer:
         pieces = cut(data, edges).dictionary_encode()
 
         distinct = pieces.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        split = pa.array(map(PRE_TOKEN.findall, distinct), pa.list_(pa.large_string()), size=len(distinct))
+        split = pa.array(map(self.pattern.findall, distinct), pa.list_(pa.large_string()), size=len(distinct))
         pre_tokens = split.flatten().cast(pa.large_binary()).dictionary_encode()
         packed, ends = utf8(self._encode_pre_tokens(pre_tokens.dictionary).take(pre_tokens.indices))
         packed, ends = utf8(cut(packed, ends[split.offsets.to_numpy()]).take(pieces.indices))
