@@ -60,7 +60,7 @@ def cluster_members(enrollments: DataFrame, identifiers: Sequence[str]) -> DataF
         .drop("members")
     )
     edges = lookup(holders, shared, ["identifier"], ["member_id"]).where("member_id != b")
-    components = connected_components(edges.selectExpr("member_id AS a", "b"))
+    components = materialize(connected_components(edges.selectExpr("member_id AS a", "b")))
 
     clusters = components.groupBy("component").agg(
         F.min("vertex").alias("cluster_id"), F.count("*").alias("cluster_size")
