@@ -6,7 +6,7 @@ On those counts, expectation-maximisation estimates how reliable each labeler is
 combination softly, and a logistic classifier is trained on those labels. It decides which candidates
 join the base spans: the emails, IP addresses, cards and phones that pass their checks, and always stay.
 
-No value found is stored or sent to the driver. A null or empty text has no spans, and a long one is
+No value found is stored or leaves its task. A null or empty text has no spans, and a long one is
 searched whole, in linear time. Spans with one start are ordered by kind, repeated rows get the same
 spans, and added columns replace those of the same name. An empty table gives an empty one, and a model
 fitted on it adds nothing to the base spans.

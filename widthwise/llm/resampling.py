@@ -5,7 +5,7 @@ weight is the ratio of its probabilities under the two. Adding Gumbel noise to t
 taking the top ``k`` samples without replacement in proportion to the weights (Xie et al., "Data
 selection for language models via importance resampling", 2023).
 
-Both models count every row, and only their fixed-size tables reach the driver. The noise is a hash of
+Both models count every row, and only their fixed-size tables are collected. The noise is a hash of
 id and text, so a task that runs again draws the same. A null or empty text has weight zero and is
 selected last; a long one is weighed whole. An empty target makes all other weights equal, and an empty
 table gives an empty one. Repeated rows draw the same noise, ties go to the lower id, and other columns
