@@ -81,7 +81,8 @@ TEMPLATES = {
     "opaque": "<div class=a><h1>Daily</h1></div><div class=b><div class=c><h1>{title}</h1><div class=d>{body}</div>"
     "<div class=e>{advert}</div><div class=f>{comments}</div></div><div class=g>{teaser}</div></div>",
     "flat": "<div><p>{teaser}</p></div><div><h2>{title}</h2>{body}{comments}</div><div>We use cookies. {advert}</div>",
-    "table": "<table><tr><td class=l><h3>Today</h3>{teaser}<td class=m><h1>{title}</h1>{body}<tr><td>{comments}</table>",
+    "table": "<table><tr><td class=l><h3>Today</h3>{teaser}<td class=m><h1>{title}</h1>{body}"
+    "<tr><td>{comments}</table>",
 }
 
 
