@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import re
+from collections import Counter
 
 import pytest
 
@@ -44,6 +45,17 @@ def test_repeated_rows_and_null_ids_each_get_a_record(spark, tmp_path):
     ]
 
 
+def test_many_copies_of_a_long_record_come_back_with_their_own_urls(spark, tmp_path):
+    urls = ["http://a.example/"] * 300 + ["http://b.example/", None]
+    rows = [*((1, url, prose(1, 400)) for url in urls), (2, "http://c.example/", prose(1, 400))]
+    warc.write_warc(spark.createDataFrame(rows, SCHEMAS["pages"]), str(tmp_path / "out"), SMALL_PARTS)
+    *responses, revisit = by_id(warc.read_warc(spark, str(tmp_path / "out")), "page_id")
+    assert Counter(row.url for row in responses) == Counter(urls)
+    assert {bytes(row.payload) for row in responses} == {prose(1, 400).encode()}
+    assert len({row.record_id for row in responses}) == 3
+    assert revisit.refers_to_record in {row.record_id for row in responses}
+
+
 def test_damage_is_reported(spark, tmp_path):
     # These archives are corrupted on purpose.
     block = HEAD + b"3;note=x\r\nabc\r\n2\r\nde\r\n0\r\nTrailer: 1\r\n\r\n"

@@ -65,8 +65,13 @@ class ArchiveSettings:
     records_per_file: int = 10_000
 
 
-def _record_id(page_id: int | None, digest: str, segment: int = 1) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{digest}/{segment}')}>"
+def _record_id(page_id: int | None, url: str | None, digest: str, segment: int = 1) -> str:
+    """Only rows that are equal throughout share an id."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{digest}/{segment}/{url!a}')}>"
+
+
+def _target_uri(url: str | None) -> str | None:
+    return url and re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url)
 
 
 def _member(headers: dict, block: bytes) -> bytes:
@@ -79,15 +84,19 @@ def _member(headers: dict, block: bytes) -> bytes:
 
 
 def _members(
-    payload: bytes, page_id: int | None, url: str | None, digest: str, original: int | None, settings: ArchiveSettings
+    payload: bytes, page_id: int | None, url: str | None, digest: str, original: dict | None, settings: ArchiveSettings
 ) -> Iterator[bytes]:
-    record_id = _record_id(page_id, digest)
-    target = url and re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url)
-    shared = {"WARC-Date": settings.date, "WARC-Target-URI": target}
+    record_id = _record_id(page_id, url, digest)
+    shared = {"WARC-Date": settings.date, "WARC-Target-URI": _target_uri(url)}
     headers = {"WARC-Type": "response", "WARC-Record-ID": record_id, **shared, "WARC-Page-ID": page_id}
     headers |= {"WARC-Payload-Digest": f"sha256:{digest}", "Content-Type": "application/http;msgtype=response"}
-    if original not in (None, page_id):
-        link = {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, digest)}
+    if original and original["page_id"] != page_id:
+        link = {
+            "WARC-Type": "revisit",
+            "WARC-Profile": REVISIT_PROFILE,
+            "WARC-Refers-To": _record_id(original["page_id"], original["url"], digest),
+            "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
+        }
         yield _member(headers | link, _HTTP_HEAD)
         return
     chunks = [payload[at : at + settings.chunk_bytes] for at in range(0, len(payload), settings.chunk_bytes)]
@@ -95,7 +104,8 @@ def _members(
     starts = range(0, len(block), settings.segment_bytes)
     for number, at in enumerate(starts, 1):
         if number > 1:
-            headers = {"WARC-Type": "continuation", "WARC-Record-ID": _record_id(page_id, digest, number), **shared}
+            own_id = _record_id(page_id, url, digest, number)
+            headers = {"WARC-Type": "continuation", "WARC-Record-ID": own_id, **shared}
             headers["WARC-Segment-Origin-ID"] = record_id
             headers["WARC-Segment-Total-Length"] = len(block) if number == len(starts) else None
         headers["WARC-Segment-Number"] = number if len(starts) > 1 else None
@@ -115,7 +125,8 @@ def write_warc(pages: DataFrame, folder: str, settings: ArchiveSettings = Archiv
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
     ).withColumn("digest", F.sha2("payload", 256))
     copies = payloads.where(F.length("payload") >= settings.min_revisit_bytes).groupBy("digest")
-    originals = copies.agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    least = F.expr("min(struct(page_id, url)) FILTER (WHERE page_id IS NOT NULL) AS original")
+    originals = copies.agg(least, F.count("*").alias("n")).where("n > 1").drop("n")
     linked = lookup(payloads, originals, ["digest"], ["page_id"], "left")
     described = linked.select("payload", "page_id", "url", "digest", "original")
     members = mapped(described, partial(_frame, settings=settings), "member binary")
@@ -166,23 +177,29 @@ def _parse(batches: Iterator[pa.RecordBatch], segments: bool) -> Iterator[pa.Rec
 
 
 def reassemble(segments: DataFrame) -> DataFrame:
-    """One record per origin. Copies of a segment count once, and copies of the first repeat the record."""
+    """One record per origin. Copies of a segment count once, and copies of the first repeat the record.
+
+    Copies are reduced before the shuffle, so a group holds one record however often it was archived.
+    """
     numbered = segments.withColumn("number", F.col("segment_number").try_cast("long"))
     origins = numbered.groupBy(F.coalesce("segment_origin", "record_id").alias("origin")).agg(
         F.expr("sort_array(collect_set(struct(number, block))) AS parts"),
-        F.expr(f"collect_list(struct({', '.join(_DESCRIPTION)})) FILTER (WHERE number = 1) AS heads"),
+        F.expr(f"min(struct({', '.join(_DESCRIPTION)})) FILTER (WHERE number = 1) AS head"),
+        F.expr("count_if(number = 1) AS copies"),
         F.expr("max(try_cast(total_length AS long)) AS total_length"),
     )
     joined = origins.selectExpr(
         "origin",
-        "heads",
+        "head",
+        "copies",
         "total_length",
         "parts.number = sequence(1L, size(parts)) AS in_sequence",
         "binary(array_join(CAST(parts.block AS array<string>), '')) AS block",
     )
     problem = """CASE WHEN NOT in_sequence OR total_length IS NULL THEN 'missing or conflicting segments'
         WHEN length(block) != total_length THEN 'wrong total length' END"""
-    checked = joined.select("origin", F.expr(problem).alias("problem"), "block", F.inline_outer("heads"))
+    each_copy = F.expr("explode_outer(array_repeat(true, int(copies)))")
+    checked = joined.select("origin", F.expr(problem).alias("problem"), "block", "head.*", each_copy)
     return checked.withColumn("record_id", F.col("origin")).select(*_DESCRIPTION, "problem", "block")
 
 
