@@ -16,6 +16,7 @@ from widthwise.operators.neighbours import with_previous
 from widthwise.operators.ranking import with_running_total
 from widthwise.plans.document_export import export_gold, render_documents
 from widthwise.plans.lake import Lake
+from widthwise.profiling.layout_detection import detect_layouts
 from widthwise.quality.rule_changes import preview_successors
 from widthwise.quality.rule_reports import rank_invalid_values
 from widthwise.settings import BROADCAST_BYTES, ROWS_PER_TASK
@@ -145,3 +146,9 @@ def test_scratch_space_is_the_shared_folder_and_required_on_a_cluster(spark, mon
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.scratch_folder(spark, "x")
+
+
+def test_layout_detection_scans_and_shuffles_once_per_grouping(feed, plan_of):
+    plan = plan_of(detect_layouts(feed))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 2
+    assert not re.search("NestedLoop|Cartesian|SortMergeJoin", plan)

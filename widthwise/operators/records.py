@@ -191,6 +191,22 @@ class Records:
         """One row per record and broken rule, with the columns that ``field_values`` has."""
         return self._describe_field(self._join_broken(self._rules(), "inner").frame, "true")
 
+    def violation_counts(self, *group: str) -> DataFrame:
+        """Per ``group`` its ``lines``, ``loadable_lines`` and ``violations``, from one pass over the rows.
+
+        Beside the rules that it breaks, each record joins one marker, by which it is counted.
+        """
+        rules = self._rules()
+        markers = constant_table(rules.sparkSession, [(key,) for key in self.record_types], "_key bigint NOT NULL")
+        checks = rules.unionByName(markers, allowMissingColumns=True)
+        matches = f"{self.key} = _key AND (_rule IS NULL OR {self._fails_sql(Mode.DOCUMENTED)})"
+        joined = self.with_rejected().frame.join(F.broadcast(checks), F.expr(matches))
+        return joined.groupBy(*group).agg(
+            F.expr("count_if(_rule IS NULL) AS lines"),
+            F.expr("count_if(_rule IS NULL AND NOT rejected) AS loadable_lines"),
+            F.expr("count(_rule) AS violations"),
+        )
+
     def field_values(self) -> DataFrame:
         """One row per record and field.
 

@@ -29,20 +29,13 @@ def best_layouts(
     trials = Records.from_lines(lines.select(*group, "line_text"), record_types, "candidate")
     trials = trials.transform(lambda frame: frame.withColumn("candidate", candidate))
 
-    trial = [*group, "candidate"]
-    violations = trials.violations().groupBy(*trial).agg(F.count("*").alias("violations"))
-    sizes = (
-        trials.with_rejected()
-        .frame.groupBy(*trial)
-        .agg(F.count("*").alias("lines"), F.expr("count_if(NOT rejected) AS loadable_lines"))
-    )
     rules = constant_table(
         lines.sparkSession, list(rule_counts.items()), "candidate bigint, rules bigint"
     )
-    rate = "coalesce(violations, 0) / (lines * rules) AS violation_rate"
+    rate = "violations / (lines * rules) AS violation_rate"
     return (
-        sizes.where(eligible)
-        .join(violations, trial, "left")
+        trials.violation_counts(*group, "candidate")
+        .where(eligible)
         .join(rules, "candidate")
         .groupBy(*group)
         .agg(F.expr(f"min(struct({rate}, candidate, lines, loadable_lines)) AS best"))
