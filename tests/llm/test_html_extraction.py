@@ -74,6 +74,13 @@ def test_a_sites_template_goes_and_its_stories_stay(spark, settings):
     assert "Welcome, dear visitor" in lone_page and copy == "Same story"
 
 
+def test_the_template_of_a_small_section_goes_from_a_large_site(spark):
+    stories, notice = [prose(seed, 10) for seed in range(6000)], "<p class='q'>Tell your friends</p>"
+    # The section has 1.5% of the pages.
+    rows = [(f"//big.example/{n}", f"<article><p>{story}</p>{notice * (n < 90)}") for n, story in enumerate(stories)]
+    assert texts_of(spark, rows) == stories
+
+
 # Each takes a story's title and paragraphs, a varying teaser, an advert from a small stock, and comments.
 TEMPLATES = {
     "semantic": "<header><h1>Daily</h1></header><main><article><header><h1>{title}</h1></header>{body}"

@@ -137,7 +137,7 @@ def _around_headline(page: Page, blocks: list[Block], usual_chars: dict[int, flo
 
 
 def article_blocks(page: Page, usual_chars: dict[int, float]) -> list[Block]:
-    """``usual_chars`` has the mean length of the site's frequent branches, and 0 for its template."""
+    """``usual_chars`` has the mean length of the page's recurring branches, and 0 for its site's template."""
     prose = _prose(page)
     article = _declared_article(page, prose)
     found = article or prose

@@ -7,9 +7,12 @@ which its texts spread over the pages. A branch that is low in both is the site'
 removed from every page. Adverts, menus and comments can vary as much as articles do, which no entropy
 reveals, so what markup, captions or signatures show to be such, and branches made of links, go as well.
 
-The tree is built by aggregating hashes, so a host of any size spreads over all tasks. A null or empty
-page has an empty text, and a long or deeply nested one is read whole. A page without a host, or on a
-host with few pages, is cleaned by its markup alone. Of two equally long articles the first wins.
+The tree is built by aggregating hashes, so a host of any size spreads over all tasks. A page is sent
+only the tree's entries for its *outline*, the set of its own branches with text, so memory follows the
+size of the page and not of its site. Pages with the same outline share those entries.
+
+A null or empty page has an empty text, and a long or deeply nested one is read whole. A page without a host,
+or on a host with few pages, is cleaned by its markup alone. Of two equally long articles the first wins.
 Repeated rows get the same text, an empty table gives an empty one, and other columns are ignored.
 """
 
@@ -32,17 +35,15 @@ from widthwise.sources.storage import materialize
 
 @dataclass(frozen=True)
 class StyleTree:
-    """A template branch is on at least ``min_pages`` and ``min_page_share`` of its host's pages.
+    """A template branch is on at least ``min_pages`` of its host's pages, however small a share that is.
 
-    The share bounds a host's template by a multiple of the branches that its average page has. At an
-    importance of 0.5, each text of a branch is on the square root of the host's pages. A branch that
+    At an importance of 0.5, each text of a branch is on the square root of the host's pages. A branch that
     is an aside on over ``max_aside_share`` of its pages goes from all, even where it holds one comment.
     """
 
     min_importance: float = 0.5
     max_aside_share: float = 0.25
     min_pages: int = 3
-    min_page_share: float = 0.02
 
 
 def _host() -> Column:
@@ -59,24 +60,40 @@ def _features(page: Page) -> set[tuple[int, int, int, bool]]:
     return found | {(b.branch.key, xxh64_intdigest(b.text.encode()), len(b.text), False) for b in page.blocks}
 
 
+def _outline(page: Page) -> tuple[int, list[int]]:
+    """A hash of the keys of the page's branches with text, and those keys."""
+    keys = sorted({block.branch.key for block in page.blocks})
+    return xxh64_intdigest(np.array(keys, "<u8").tobytes()), keys
+
+
+def _outlines(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
+    found = [_outline(Page(html, host))[0] for html, host in zip(htmls.to_pylist(), hosts.to_pylist())]
+    return pa.array(np.array(found, np.uint64).view(np.int64))
+
+
+def _rows(page: Page) -> list[tuple[int, int, int, bool, bool]]:
+    """The page's features, and for each branch with text a marked row whose feature is the outline."""
+    outline, keys = _outline(page)
+    return [(*feature, False) for feature in _features(page)] + [(key, outline, 0, False, True) for key in keys]
+
+
 def _describe(htmls: pa.Array, hosts: pa.Array) -> Iterator[pa.RecordBatch]:
-    found = [_features(Page(html, host)) for html, host in zip(htmls.to_pylist(), hosts.to_pylist())]
+    found = [_rows(Page(html, host)) for html, host in zip(htmls.to_pylist(), hosts.to_pylist())]
     columns = np.array([row for rows in found for row in rows], np.uint64).view(np.int64).T.copy()
     host = hosts.take(np.repeat(np.arange(len(found)), list(map(len, found))))
-    yield pa.record_batch({"host": host, **dict(zip(("branch", "feature", "chars", "aside"), columns))})
-
+    yield pa.record_batch({"host": host, **dict(zip(("branch", "feature", "chars", "aside", "is_outline"), columns))})
 
-def site_style_tree(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
-    """Per ``host`` and frequent ``branch`` with text: ``presentation``, ``content`` and ``importance``.
 
-    ``mean_chars`` and ``aside_share`` are taken over the ``pages`` that have the branch. Each distinct
-    text counts once in the content importance, so copies of a page do not make its branches template.
-    """
+def _count_features(pages: DataFrame) -> DataFrame:
     hosted = pages.select(whole_text("html").alias("html"), _host().alias("host")).where("host != '' AND html != ''")
-    features = mapped(hosted, _describe, "host string, branch long, feature long, chars long, aside long")
-    spread = features.groupBy("host", "branch", "feature", "chars").agg(
+    features = mapped(hosted, _describe, "host string, branch long, feature long, chars long, aside long, is_outline long")
+    return features.groupBy("host", "branch", "feature", "chars", "is_outline").agg(
         F.count("*").alias("n"), F.sum("aside").alias("asides")
     )
+
+
+def _score_branches(counts: DataFrame, settings: StyleTree) -> DataFrame:
+    spread = counts.where("is_outline = 0")
     branches = spread.groupBy("host", "branch").agg(
         F.expr("sum(n) FILTER (WHERE chars = 0) AS pages"),
         F.expr("sum(n * ln(n)) FILTER (WHERE chars = 0) AS style_sum"),
@@ -87,8 +104,7 @@ def site_style_tree(pages: DataFrame, settings: StyleTree = StyleTree()) -> Data
     branches = materialize(branches.where(F.col("pages") >= max(settings.min_pages, 2)))
     # Every page has the root, so no branch is on more pages.
     hosts = branches.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    frequent = lookup(branches.where("text_entropy IS NOT NULL"), hosts, ["host"], ["branch"])
-    scored = frequent.where(F.col("pages") >= settings.min_page_share * F.col("host_pages")).selectExpr(
+    scored = lookup(branches.where("text_entropy IS NOT NULL"), hosts, ["host"], ["branch"]).selectExpr(
         "host",
         "branch",
         "pages",
@@ -100,24 +116,41 @@ def site_style_tree(pages: DataFrame, settings: StyleTree = StyleTree()) -> Data
     return scored.withColumn("importance", F.expr("1 - (1 - presentation) * (1 - content)"))
 
 
-def _extract(htmls: pa.Array, hosts: pa.Array, sites: pa.MapArray) -> pa.Array:
-    texts, usual_chars = [], {}
-    for html, host, site in zip(htmls.to_pylist(), hosts.to_pylist(), sites):
-        if host not in usual_chars:
-            usual_chars[host] = {key % 2**64: chars for key, chars in site.as_py() or ()}
-        texts.append("\n".join(block.text for block in article_blocks(Page(html, host), usual_chars[host])))
+def site_style_tree(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
+    """Per ``host`` and recurring ``branch`` with text: ``presentation``, ``content`` and ``importance``.
+
+    ``mean_chars`` and ``aside_share`` are taken over the ``pages`` that have the branch. Each distinct
+    text counts once in the content importance, so copies of a page do not make its branches template.
+    """
+    return _score_branches(_count_features(pages), settings)
+
+
+def _usual_chars_by_outline(pages: DataFrame, settings: StyleTree) -> DataFrame:
+    """Per ``host`` and ``outline``, a map of its recurring branches to their mean length, or 0 for template."""
+    counts = materialize(_count_features(pages))
+    removed = (F.col("importance") < settings.min_importance) | (F.col("aside_share") > settings.max_aside_share)
+    chars = F.when(removed, 0.0).otherwise(F.col("mean_chars"))
+    tree = _score_branches(counts, settings).select("host", "branch", chars.alias("chars"))
+    outlines = counts.where("is_outline = 1").selectExpr("host", "branch", "feature AS outline")
+    rated = lookup(outlines, tree, ["host", "branch"], ["outline"]).groupBy("host", "outline")
+    return rated.agg(F.map_from_entries(F.collect_list(F.struct("branch", "chars"))).alias("usual_chars"))
+
+
+def _extract(htmls: pa.Array, hosts: pa.Array, entries: pa.MapArray) -> pa.Array:
+    texts = []
+    for html, host, rated in zip(htmls.to_pylist(), hosts.to_pylist(), entries.to_pylist()):
+        usual_chars = {key % 2**64: chars for key, chars in rated or ()}
+        texts.append("\n".join(block.text for block in article_blocks(Page(html, host), usual_chars)))
     return pa.array(texts, pa.string())
 
 
 def extract_main_text(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
     """Per row ``page_id``, ``url``, its blocks of ``text`` joined by line breaks, and ``n_chars``."""
-    removed = (F.col("importance") < settings.min_importance) | (F.col("aside_share") > settings.max_aside_share)
-    usual_chars = F.struct("branch", F.when(removed, 0.0).otherwise(F.col("mean_chars")))
-    tree = site_style_tree(pages, settings)
-    sites = tree.groupBy("host").agg(F.map_from_entries(F.collect_list(usual_chars)).alias("site"))
-    hosted = pages.select("page_id", "url", "html", _host().alias("host"))
-    joined = lookup(hosted, sites, ["host"], ["page_id", "url"], "left")
-    text = computed(_extract, "string", whole_text("html"), F.col("host"), F.col("site"))
+    hosted = pages.select("page_id", "url", whole_text("html").alias("html"), _host().alias("host"))
+    outlined = hosted.withColumn("outline", computed(_outlines, "long", F.col("html"), F.col("host")))
+    entries = _usual_chars_by_outline(pages, settings)
+    joined = lookup(outlined, entries, ["host", "outline"], ["page_id", "url"], "left")
+    text = computed(_extract, "string", F.col("html"), F.col("host"), F.col("usual_chars"))
     extracted = joined.select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
