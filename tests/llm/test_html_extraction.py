@@ -111,6 +111,18 @@ def test_stories_of_any_length_are_found_among_varying_surroundings(spark, name)
     assert texts_of(spark, rows) == expected
 
 
+@pytest.mark.parametrize("url", [None, "https://split.example/"])
+def test_a_story_split_over_two_containers_is_kept_whole(spark, url):
+    layouts = [
+        "<section><h1>{}</h1>{}</section><section>{}</section>",
+        "<div class=a><h1>{}</h1><p>{}</div><div class=ad>Buy</div><div class=b><p>{}</div><div class=c>Welcome",
+        "<div class=d><div class=e><h1>{}</h1><p>{}</div></div><div class=f><ul><li>{}</ul></div>",
+    ]
+    stories = [(prose(seed, 4), prose(100 + seed, 55), prose(200 + seed, 45)) for seed in range(30)]
+    rows = [(url, layouts[n % 3].format(*story)) for n, story in enumerate(stories)]
+    assert texts_of(spark, rows) == ["\n".join(story) for story in stories]
+
+
 def test_importance_runs_from_template_to_story(spark):
     tree = html_extraction.site_style_tree(pages(spark, [("//a.example", site_page(seed)) for seed in range(16)]))
     *template, story = sorted(row.importance for row in tree.collect())

@@ -113,8 +113,33 @@ def _declared_article(page: Page, blocks: list[Block]) -> list[Block]:
     return [block for block in blocks if block.article == longest[0].article or block is headline]
 
 
+def _sequel(
+    page: Page, holder: Branch, story: list[Block], later: list[Block], usual_chars: dict[int, float]
+) -> list[Block]:
+    """Of the blocks after ``holder``, those in the branches that go on with its story.
+
+    Loose text in a ``div`` is a box beside the story, unless the story is set so too, or the style tree
+    rates it as important and its branch is named like the holder.
+    """
+    around = set(holder.lineage())
+    part = {branch: branch for branch in around}
+    for branch in page.branches[1:]:
+        part.setdefault(branch, branch if branch.parent in around else part[branch.parent])
+    story_is_loose = any(block.tag == "div" for block in story)
+
+    def goes_on(block: Block) -> bool:
+        usual, alike = usual_chars.get(block.branch.key), part[block.branch].label == holder.label
+        if block.tag == "div" and not story_is_loose:
+            return alike and bool(usual)
+        return block.tag not in HEADINGS and (usual != 0 or alike)
+
+    kept = {part[block.branch] for block in later if goes_on(block)}
+    last = max((place for place, block in enumerate(later) if part[block.branch] in kept), default=-1)
+    return [block for block in later[: last + 1] if part[block.branch] in kept or block.tag in HEADINGS]
+
+
 def _around_headline(page: Page, blocks: list[Block], usual_chars: dict[int, float]) -> list[Block]:
-    """The smallest branch that holds the headline and half of the text; without one, everything.
+    """The smallest branch that holds the headline and half of the text, and its sequel; without one, everything.
 
     Text is counted as the site usually has it, so a short story is not outweighed by what surrounds it.
     """
@@ -122,7 +147,8 @@ def _around_headline(page: Page, blocks: list[Block], usual_chars: dict[int, flo
     if not headline:
         return blocks
     # For each branch, how far above the headline its path and the headline's part.
-    height = {branch: level for level, branch in enumerate(headline.branch.lineage())}
+    path = headline.branch.lineage()
+    height = {branch: level for level, branch in enumerate(path)}
     weights, chars = [0.0] * len(height), Counter()
     for branch in page.branches[1:]:
         height.setdefault(branch, height[branch.parent])
@@ -133,7 +159,8 @@ def _around_headline(page: Page, blocks: list[Block], usual_chars: dict[int, flo
         weights[height[block.branch]] += len(block.text) * (usual_chars.get(key) or chars[key]) / chars[key]
     reach = bisect_left(list(accumulate(weights)), sum(weights) / 2)
     reach = max(reach, min((height[block.branch] for block in blocks if block.tag not in HEADINGS), default=0))
-    return [block for block in blocks if height[block.branch] <= reach]
+    story = [block for block in blocks if height[block.branch] <= reach]
+    return story + _sequel(page, path[reach], story, blocks[blocks.index(story[-1]) + 1 :], usual_chars)
 
 
 def article_blocks(page: Page, usual_chars: dict[int, float]) -> list[Block]:
