@@ -68,6 +68,17 @@ def test_the_method_adds_what_its_labelers_support(spark):
     ]
 
 
+def test_secrets_of_any_length_are_masked_whole(spark):
+    rng = random.Random(3)
+    tokens = ["".join(rng.choices("abcdefXYZ0123456789_", k=length)) for length in (40, 200, 201, 700, 100_000)]
+    cases = {f'token = "{token}" here': 'token = "[SECRET]" here' for token in tokens}
+    cases |= {f"Bearer {token}": "Bearer [SECRET]" for token in tokens}
+    cases[f"Bearer {tokens[0]}.{tokens[3]}.{tokens[0]}"] = "Bearer [SECRET].[SECRET].[SECRET]"
+    harmless = [f"token = {run * 100_000} 1" for run in ("x", "7", "x-")]
+    masked = by_id(pii.mask_pii(documents(spark, [*cases, *harmless])))
+    assert [row.text for row in masked] == [*cases.values(), *harmless]
+
+
 def test_reliabilities_are_recovered_without_labels():
     rng, true_rates = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = np.where(rng.random(40_000) < pii.PRIOR_SHARE, 1, -1)

@@ -15,6 +15,7 @@ from widthwise.llm.words import LINES, code_points_before, owners, split_words
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "secret", "name", "address")
 CONTEXT_CHARS = 40
+_MIN_SECRET_CHARS = 20
 
 # The span is group 1. The email and ip patterns step over a run that fails instead of trying again
 # inside it, which finds the same matches in linear time.
@@ -29,7 +30,9 @@ _LOOSE_PATTERNS = {
     "email": re.compile(r"\b([\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63}){1,4})"),
     "phone": re.compile(r"(?<![\w+.-])((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})\b"),
     "ssn": re.compile(r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
-    "secret": re.compile(r"(?<![\w-])(?=[\w-]{0,200}?[0-9])(?=[\w-]{0,200}?[A-Za-z])([A-Za-z0-9_-]{20,200})(?![\w-])"),
+    "secret": re.compile(
+        rf"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])([A-Za-z0-9_-]{{{_MIN_SECRET_CHARS},}}+)(?![\w-])"
+    ),
     "address": re.compile(r"\b([0-9]{1,5}(?: [A-Z][a-z]{1,20}){2,4})\b"),
     "name": re.compile(rf"\b(?=((?!(?:{_TITLES}) )[A-Z][a-z]{{1,20}} [A-Z][a-z]{{1,20}})\b)"),
 }
@@ -122,7 +125,10 @@ def _check(kind: str, value: str) -> int | None:
 
 
 def _in_line(line: str) -> Iterator[tuple[int, int, int, int]]:
-    """Start, kind, end and check of each base span, and of each other candidate that touches none."""
+    """Start, kind, end and check of each base span, and of each other candidate that touches none.
+
+    Digits in a long secret can pass for a card by chance, so a secret stays if enough of it is left.
+    """
     taken, others = bytearray(len(line)), []
     for kind, pattern in _BASE_PATTERNS.items():
         for match in pattern.finditer(line) if kind != "email" or "@" in line else ():
@@ -135,7 +141,10 @@ def _in_line(line: str) -> Iterator[tuple[int, int, int, int]]:
                     others.append(span)
     for kind, pattern in _LOOSE_PATTERNS.items():
         others += [(match.start(1), KINDS.index(kind), match.end(1), 0) for match in pattern.finditer(line)]
-    yield from (span for span in others if taken.find(1, span[0], span[2]) < 0)
+    for start, kind, end, checked in others:
+        free = taken.count(0, start, end)
+        if free == end - start or KINDS[kind] == "secret" and free >= _MIN_SECRET_CHARS:
+            yield start, kind, end, checked
 
 
 def _find(texts: pa.Array) -> pa.ListArray:
@@ -148,7 +157,7 @@ def _find(texts: pa.Array) -> pa.ListArray:
     for text, at, line in zip(text_of.tolist(), (start - origin).tolist(), chosen_lines):
         for first, kind, end, checked in sorted(_in_line(line)):
             before = line[max(first - CONTEXT_CHARS, 0) : first]
-            found.append((KINDS[kind], at + first, at + end, checked, line[first:end][:256], before))
+            found.append((KINDS[kind], at + first, at + end, checked, line[first:end], before))
             found_in.append(text)
     fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "checked": pa.int32()}
     schema = pa.struct({**fields, "value": pa.string(), "before": pa.string()})
