@@ -29,6 +29,16 @@ CASES = [
     ("Available under a Creative Commons Attribution-ShareAlike licence.", ["CC-BY-SA"], "copyleft"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Er kam mit der Bahn, and passed a driving licence test.", [], "unknown"),
+    ("Released under MIT.", ["MIT"], "permissive"),
+    ("Distributed under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Available under BSD 3-Clause.", ["BSD-3-Clause"], "permissive"),
+    ("Subject\n# to MPL 2.0.", ["MPL-2.0"], "copyleft"),
+    ("Governed by the new BSD terms.", ["BSD-3-Clause"], "permissive"),
+    ("/* All rights\n * reserved */", ["All-Rights-Reserved"], "proprietary"),
+    ("Placed in the public\n// domain.", ["Public-Domain"], "public domain"),
+    ("It is provided AS IS.", [], "unknown"),
+    ("Released under GPL 2. It is available for Python 3 or later.", ["GPL-2.0"], "copyleft"),
+    ("Published by MIT Press. Rooms are available by the hour.", [], "none"),
     (prose(3), [], "none"),
     *((text, [], "none") for text in ODD_TEXTS),
 ]

@@ -1,6 +1,6 @@
 """Recognise licences by their sentences.
 
-A text is split into sentences, and those with a legal keyword are normalised and mapped to the
+A text is split into sentences, and those that may be legal are normalised and mapped to the
 identifiers of known licence sentences. Ordered rules then match the sequence of identifiers. A rule
 uses up what it matches, so a three-clause BSD licence is not also reported as a two-clause one
 (German, Manabe and Inoue, "A sentence-matching method for automatic license identification", 2010).
@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from widthwise.llm.columns import unused_name, whole_text, with_fields
 from widthwise.llm.tables import read_table
 
-# A sentence is looked at only if it has one of these.
+# A normalised sentence with one of these is a legal one, even if it is not known.
 KEYWORDS = (
-    "(?i)licen[cs]|copyright|warrant|redistribut|permission|rights\\s+reserved|public\\s+domain|endorse"
-    "|creative\\s+commons|\\bcc[ -]?(?:by|0)\\b|gpl"
+    "licen[cs]|copyright|warrant|redistribut|permission|rights reserved|public domain|endorse"
+    "|creative commons|\\bcc(?: )?(?:by|0)\\b|gpl"
 )
 
+_OFFERED = "released|distributed|available|published|provided"
+_GRANTED = f"licensed|{_OFFERED}|covered|modify it"
 _GRANT = (
-    "(?<!not )(?:(?:licensed|released|distributed|available|published|provided|covered|modify it) "
+    f"(?<!not )(?:(?:{_GRANTED}) "
     "(?:to you )?(?:under|by)|subject to|governed by|spdx license identifier|^license) "
     "(?:the terms (?:and conditions )?of )?(?:the |an? )?"
 )
@@ -31,10 +33,16 @@ _VERSION = "(?: (?:as published by the free software foundation|either|license|v
 _GPL = "(?:gnu )?(?:general public license|gpl)"
 _CC_BY = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]*)"
+# What is "published by MIT" comes from the institute, and "3 or later" is said of any software.
+_MIT = f"(?:(?<!(?:{_OFFERED}) by (?:the |an? )?)(?:mit|expat)\\b|(?:mit|expat) (?:[a-z0-9]+ )?licens)"
+_OR_LATER = f"your option any later version\\b|^(?=.*(?:{KEYWORDS})).*(?:any later version|[0-9] or later)\\b"
+
+# Whatever SENTENCES can match has one of these. A space stands for all that normalising makes one.
+_CUES = f"{KEYWORDS}|{_GRANTED}|subject to|governed by|any later version".replace("\\b", "").replace(" ", "[^a-z0-9]++")
 
 # Identifiers of sentences of well-known licences and notices, and how each reads once normalised.
 SENTENCES = {
-    "MitNotice": _GRANT + "(?:mit|expat)\\b",
+    "MitNotice": _GRANT + _MIT,
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitCondition": "above copyright notice and this permission notice shall be included in all copies",
     "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
@@ -53,7 +61,7 @@ SENTENCES = {
     "Gpl3Notice": _GRANT + _GPL + _VERSION + "3\\b",
     "Gpl2Notice": _GRANT + _GPL + _VERSION + "2\\b",
     "GplNotice": _GRANT + _GPL + "\\b(?!" + _VERSION + "[0-9])",
-    "OrLater": "(?:any later version|[0-9] or later)\\b",
+    "OrLater": _OR_LATER,
     "CcByNotice": _GRANT + _CC_BY + "\\b",
     "CcNonCommercial": f"{_CC_BY} {_NC}\\b",
     "CcShareAlike": f"{_CC_BY} (?:{_NC} )?{_SA}\\b",
@@ -108,17 +116,22 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(F.replace(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "), F.lit("licence"), F.lit("license")))
 
 
+def _has_cue(text: Column) -> Column:
+    """True of every text that holds a keyword or a known sentence once normalised, and cheaper to tell."""
+    return F.lower(text).rlike(_CUES)
+
+
 def _identifiers(sentence: Column) -> Column:
     known = (F.when(sentence.rlike(pattern), name) for name, pattern in SENTENCES.items())
-    return F.coalesce(F.nullif(F.concat_ws(" ", *known), F.lit("")), F.lit(UNKNOWN))
+    return F.coalesce(F.nullif(F.concat_ws(" ", *known), F.lit("")), F.when(sentence.rlike(KEYWORDS), UNKNOWN))
 
 
 def sentence_ids(text: Column) -> Column:
     """The identifiers of a text's legal sentences in order, with ``Unknown`` for any other such sentence."""
-    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(KEYWORDS))
-    names = F.transform(F.transform(legal, _normalised), _identifiers)
+    cued = F.filter(F.split(text, _SENTENCE_END), _has_cue)
+    names = F.array_compact(F.transform(F.transform(cued, _normalised), _identifiers))
     in_order = F.flatten(F.transform(names, lambda found: F.split(found, " ")))
-    return F.when(text.rlike(KEYWORDS), in_order).otherwise(F.array().cast("array<string>"))
+    return F.when(_has_cue(text), in_order).otherwise(F.array().cast("array<string>"))
 
 
 def _matched_rules(identifiers: Column) -> Column:
