@@ -62,6 +62,22 @@ def test_each_kind_of_junk_has_its_reason(spark):
     assert by_id(kept) == [row for row in by_id(docs) if cases[row.doc_id][2] is None]
 
 
+@pytest.mark.parametrize("n_english", [4, 50])
+def test_junk_is_rejected_under_a_rare_label_and_in_a_small_input(spark, n_english):
+    # Made-up junk, and made-up prose in a script without case.
+    caseless = prose(3).lower().translate({letter: letter + 0x4E00 for letter in range(ord("a"), ord("z") + 1)})
+    cases = [
+        (prose(1).upper(), "rare", "character classes"),
+        (prose(2).replace(" ", "### "), "en", "character classes"),
+        (caseless, "other", None),
+        (prose(4), "rare", None),
+        *((prose(10 + seed), "en", None) for seed in range(n_english)),
+    ]
+    rows = [(n, text, lang, None, None) for n, (text, lang, _) in enumerate(cases)]
+    judged = by_id(quality.judge_quality(spark.createDataFrame(rows, SCHEMAS["documents"])))
+    assert [row.reason for row in judged] == [reason for *_, reason in cases]
+
+
 def test_every_language_gets_a_reference_or_the_corpus_is_refused(spark):
     docs = spark.createDataFrame([(n, prose(n, 30), f"lang{n}", None, None) for n in range(1200)], SCHEMAS["documents"])
     assert len(quality.fit_references(docs, quality.QualityRules(min_reference_words=20))) == 1200

@@ -7,8 +7,10 @@ distance. Short texts are far from any reference by chance, so the limits widen
 shortest are not judged at all.
 
 A null or empty text has no words and fails the base rules, and a long one is measured whole. A language
-with too little text gets no reference, and its documents face the base rules only; those with a null
-``lang`` are judged by the other references. Repeated rows count each time and get the same verdict,
+with too little text gets no reference, and its documents are judged by their character classes alone,
+against the nearest reference and allowing for another script. If no language has a reference, all documents
+are pooled into one, provided that three pass the base rules. Those with a null ``lang`` are judged by
+the references of the others. Repeated rows count each time and get the same verdict,
 ties among common words go to the first in code-point order, an empty table gives an empty one, and
 added columns replace those of the same name.
 """
@@ -46,9 +48,13 @@ REPEAT_WINDOW = 8
 
 _CLASS_OF_CATEGORY = {"Ll": 2, "Lu": 3, "Lt": 3, "L": 4, "M": 4, "N": 5, "P": 6}
 _WORD_PART = -1
+# Scripts differ in case and spacing, so between them lower case and other letters count as white space.
+_ANY_SCRIPT = np.eye(len(CLASSES))[[0, 1, 0, 3, 0, 5, 6, 7]]
+# The fewest documents of which one cannot set the median.
+_MIN_POOLED = 3
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "nearest_lang string, class_distance double, word_distance double"
+    "nearest_lang string, class_distance double, word_distance double, any_script_distance double"
 )
 
 
@@ -69,9 +75,12 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class Reference:
-    """``word_shares`` has one share for each of ``words``, and a last one for all other words."""
+    """``word_shares`` has one share for each of ``words``, and a last one for all other words.
 
-    lang: str
+    A pooled reference has no ``lang`` and no ``words``.
+    """
+
+    lang: str | None
     class_shares: np.ndarray
     words: list[str]
     word_shares: np.ndarray
@@ -131,6 +140,16 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(divergence / 2, 0))
 
 
+def _any_script_distance(classes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The distance of character classes, leaving out case and spacing where only one side has cased letters."""
+
+    def is_caseless(counts: np.ndarray) -> np.ndarray:
+        return counts[..., 4] > counts[..., 2] + counts[..., 3]
+
+    across = jensen_shannon(classes @ _ANY_SCRIPT, shares @ _ANY_SCRIPT)
+    return np.where(is_caseless(classes) == is_caseless(shares), jensen_shannon(classes, shares), across)
+
+
 def _measure(texts: pa.Array, references: list[Reference], table: np.ndarray) -> pa.Array:
     words = split_words(texts, BETWEEN_SPACES)
     numbers, vocabulary = words.numbered()
@@ -140,7 +159,11 @@ def _measure(texts: pa.Array, references: list[Reference], table: np.ndarray) ->
     listed = pc.index_in(_bare(vocabulary), common).fill_null(-1).to_numpy()[numbers]
     cells, times = np.unique((text_of << 32 | listed)[listed >= 0], return_counts=True)
     nearest, distances = np.full(len(texts), -1), np.full((2, len(texts)), np.inf)
+    any_script = np.full(len(texts), np.inf)
     for number, reference in enumerate(references):
+        any_script = np.minimum(any_script, _any_script_distance(classes, reference.class_shares))
+        if reference.lang is None:
+            continue
         bins = pc.index_in(common, pa.array(reference.words, pa.string())).fill_null(-1).to_numpy()
         counts = np.zeros((len(texts), len(reference.word_shares)))
         counts[cells >> 32, bins[cells & 0xFFFFFFFF]] = times
@@ -160,6 +183,7 @@ def _measure(texts: pa.Array, references: list[Reference], table: np.ndarray) ->
         nearest_lang=languages.take(pa.array(nearest, mask=nearest < 0)),
         class_distance=pa.array(distances[0], mask=nearest < 0),
         word_distance=pa.array(distances[1], mask=nearest < 0),
+        any_script_distance=pa.array(any_script, mask=np.isinf(any_script) | (n_words == 0)),
     )
 
 
@@ -194,29 +218,47 @@ def _as_reference(row: Row) -> Reference:
     return Reference(row.lang, np.array(row.classes) / sum(row.classes), [word.key for word in row.words], word_shares)
 
 
-def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
-    """A reference for each ``lang`` with enough words, from all its documents that pass the base rules."""
+def _counts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     labelled = docs.where("lang IS NOT NULL").select(whole_text().alias("text"), whole_text("lang").alias("lang"))
     tally = partial(_tally, rules=rules, table=_class_table())
     tallies = mapped(labelled, tally, "lang string, part long, key string, n long")
-    counts = materialize(tallies.groupBy("lang", "part", "key").agg(F.sum("n").alias("n")))
+    return tallies.groupBy("lang", "part", "key").agg(F.sum("n").alias("n"))
+
 
+def _class_medians(counts: DataFrame) -> DataFrame:
+    """Per ``lang``, the median shares of its ``classes`` and the number of ``documents`` behind them."""
+    parts = counts.where(F.col("part") != _WORD_PART).groupBy("lang", "part")
+    medians = parts.agg(F.expr("percentile(int(key), 0.5, n) + 0.5 AS share"), F.sum("n").alias("n")).groupBy("lang")
+    classes = F.expr("sort_array(collect_list(struct(part, share))).share AS classes")
+    return medians.agg(classes, F.max("n").alias("documents"))
+
+
+def _pooled_references(docs: DataFrame, rules: QualityRules) -> list[Reference]:
+    pooled = _class_medians(_counts(docs.withColumn("lang", F.lit("")), rules))
+    rows = pooled.where(F.col("documents") >= _MIN_POOLED).collect()
+    return [Reference(None, np.array(row.classes) / sum(row.classes), [], np.ones(1)) for row in rows]
+
+
+def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
+    """A reference for each ``lang`` with enough words, from all its documents that pass the base rules.
+
+    If there is no such language, one reference is pooled from all those documents.
+    """
+    counts = materialize(_counts(docs, rules))
     words = counts.where(F.col("part") == _WORD_PART)
     sizes = words.groupBy("lang").agg(F.sum("n").alias("total")).where(F.col("total") >= rules.min_reference_words)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
     common = words.where(F.col("key").rlike(r"^\p{L}{1,40}$")).withColumn("place", place)
     common = common.where(F.col("place") <= rules.common_words).groupBy("lang")
-    medians = counts.where(F.col("part") != _WORD_PART).groupBy("lang", "part")
-    medians = medians.agg(F.expr("percentile(int(key), 0.5, n) + 0.5 AS share")).groupBy("lang")
     rows = (
         common.agg(F.expr("sort_array(collect_list(struct(place, key, n))) AS words"))
         .join(sizes, "lang")
-        .join(medians.agg(F.expr("sort_array(collect_list(struct(part, share))).share AS classes")), "lang")
+        .join(_class_medians(counts), "lang")
     )
     found = rows.limit(rules.max_languages + 1).collect()
     if len(found) > rules.max_languages:
         raise ValueError(f"lang names over {rules.max_languages} languages; check that column or raise max_languages")
-    return sorted(map(_as_reference, found), key=lambda reference: reference.lang)
+    return sorted(map(_as_reference, found), key=lambda reference: reference.lang) or _pooled_references(docs, rules)
 
 
 def _too_far(distance: Column, limit: float, bins: int, n_words: Column) -> Column:
@@ -228,16 +270,18 @@ def _too_far(distance: Column, limit: float, bins: int, n_words: Column) -> Colu
 def _verdicts(measures: Column, references: list[Reference], rules: QualityRules) -> Column:
     n_words = measures["n_words"]
     repetitive = 100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words
-    judged = F.col("lang").isNull() | whole_text("lang").isin([reference.lang for reference in references])
-    odd_classes = _too_far(measures["class_distance"], rules.max_class_distance, len(CLASSES), n_words)
+    languages = [reference.lang for reference in references if reference.lang is not None]
+    has_reference = (F.col("lang").isNull() | whole_text("lang").isin(languages)) & F.lit(bool(languages))
+    class_distance = F.when(has_reference, measures["class_distance"]).otherwise(measures["any_script_distance"])
+    odd_classes = _too_far(class_distance, rules.max_class_distance, len(CLASSES), n_words)
     odd_classes &= measures["word_chars"] >= rules.min_chars_to_judge
     odd_words = _too_far(measures["word_distance"], rules.max_word_distance, rules.common_words + 1, n_words)
     odd_words &= n_words >= rules.min_words_to_judge
     reason = (
         F.when(n_words < rules.min_words, "too short")
         .when(repetitive, "repetitive")
-        .when(judged & odd_classes, "character classes")
-        .when(judged & odd_words, "common words")
+        .when(odd_classes, "character classes")
+        .when(has_reference & odd_words, "common words")
     )
     return (
         measures.withField("base_failed", (n_words < rules.min_words) | repetitive)
