@@ -76,6 +76,13 @@ def test_a_sparse_last_field_is_drafted_and_lines_without_their_date_inform_its_
     ]
 
 
+def test_text_that_few_lines_append_past_the_padding_is_drafted(spark):
+    lines = [feed_line(n, f"{n:04d} 2024-01-31 {'AB':6}{'NOTE' if n == 0 else ''}", None) for n in range(300)]
+    drafted = infer_layouts(spark.createDataFrame(lines, SCHEMAS["feed_lines"]))
+    *_, padded, appended = sorted(rows_of(drafted, "start_position", "field_length", "suggested_rule"))
+    assert padded[:2] == (17, 6) and appended == (23, 4, "optional")
+
+
 def test_a_lenient_run_skips_what_it_cannot_read_and_refuses_the_rest(spark, folder_with, tmp_path, caplog):
     length = "checkStringLengthBounds"
     flawed = [

@@ -100,7 +100,7 @@ def _find_fields(pooled: DataFrame) -> DataFrame:
     # Padding shows where a record ends. Lines without it may be trimmed, so then the longest does.
     width = """IF(avg(int(endswith(line_text, ' '))) >= 0.5,
         mode(length(line_text), true), max(length(rtrim(line_text)))) AS width"""
-    widths = pooled.groupBy("draft_id").agg(F.expr(width))
+    widths = pooled.groupBy("draft_id").agg(F.expr(width), F.expr("max(length(rtrim(line_text))) AS longest"))
     return (
         positions.selectExpr(
             "*",
@@ -115,6 +115,9 @@ def _find_fields(pooled: DataFrame) -> DataFrame:
         .join(widths, "draft_id")
         .withColumn("width", F.greatest("width", "usual_width"))
         .withColumn("starts", F.expr("filter(starts, start -> start <= width)"))
+        # What a few lines append past the end of the record is one more field.
+        .withColumn("starts", F.expr("IF(longest > width, array_append(starts, width + 1), starts)"))
+        .withColumn("width", F.greatest("width", "longest"))
         .selectExpr("draft_id", "evidence_lines", f"{offsets} AS offsets")
     )
 
