@@ -2,8 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -42,17 +41,21 @@ def _limit_batches() -> None:
         settings.set(_BATCH_BYTES, 2 * SLICE_BYTES)
 
 
-def _sliced(batches: Iterator[pa.RecordBatch], function: Callable) -> Iterator[pa.RecordBatch]:
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
     for batch in batches:
-        for columns in slices(batch.columns):
-            yield from function(*columns)
+        yield from slices(batch.columns)
         pa.default_memory_pool().release_unused()
 
 
+def mapped_partitions(frame: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], returns: str) -> DataFrame:
+    """The rows that ``function`` yields from all slices of a partition, each one Arrow array per column."""
+    _limit_batches()
+    return frame.mapInArrow(lambda batches: function(_sliced(batches)), returns)
+
+
 def mapped(frame: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], returns: str) -> DataFrame:
     """The rows that ``function`` yields from one Arrow array per column."""
-    _limit_batches()
-    return frame.mapInArrow(partial(_sliced, function=function), returns)
+    return mapped_partitions(frame, lambda parts: chain.from_iterable(starmap(function, parts)), returns)
 
 
 def computed(
