@@ -11,7 +11,7 @@ from tests.support import enrollment, feed_line, field, layout_json, line_for, p
 from widthwise.membership.master_record import member_master_record
 from widthwise.plans.lenient_run import lenient_layout_run
 from widthwise.profiling.layout_detection import mislabelled_files
-from widthwise.profiling.layout_inference import infer_layouts
+from widthwise.profiling.layout_inference import find_overflow, infer_layouts
 from widthwise.quality.repairs import repairable_values, shifted_lines
 from widthwise.quality.rule_changes import unenforced_rules
 from widthwise.sources.tables import SCHEMAS
@@ -83,6 +83,30 @@ def test_text_that_few_lines_append_past_the_padding_is_drafted(spark):
     assert padded[:2] == (17, 6) and appended == (23, 4, "optional")
 
 
+def test_an_appended_field_is_drafted_only_for_the_files_that_have_it(spark):
+    texts = [f"{n:04d} 2024-01-31 {'AB':6}{'NOTE' if n == 0 else ''}" for n in range(300)]
+    lines = [feed_line(n, text, None, month=1 + n % 3) for n, text in enumerate(texts)]
+    drafted = infer_layouts(spark.createDataFrame(lines, SCHEMAS["feed_lines"]))
+    first, second, third = sorted(drafted.groupBy("file_id", "draft_id").count().collect())
+    assert second[1:] == third[1:] and first.draft_id != second.draft_id and first["count"] == second["count"] + 1
+
+
+@pytest.mark.parametrize("sent", [str, str.rstrip])
+def test_runaway_and_shifted_lines_add_no_field_and_are_reported(spark, sent):
+    texts = [sent(f"{n:04d} 2024-01-31 {'AB':6}") for n in range(300)]
+    # Made-up damage: forty records on one line, filler without end, and a line moved to the right.
+    damaged = [texts[0] * 40, texts[1] + "x" * 5000, " " * 9 + texts[2]]
+    clean, lines = (
+        spark.createDataFrame([feed_line(n, text, None) for n, text in enumerate(chosen)], SCHEMAS["feed_lines"])
+        for chosen in (texts, texts + damaged)
+    )
+    drafted, offsets, width = infer_layouts(lines), ("start_position", "field_length"), len(texts[0])
+    assert rows_of(drafted, *offsets) == rows_of(infer_layouts(clean), *offsets)
+    assert rows_of(find_overflow(lines, drafted), "line_id", "start_position", "overflow_text") == [
+        (n, width + 1, text[width:]) for n, text in enumerate(damaged, 300)
+    ]
+
+
 def test_a_lenient_run_skips_what_it_cannot_read_and_refuses_the_rest(spark, folder_with, tmp_path, caplog):
     length = "checkStringLengthBounds"
     flawed = [

@@ -5,6 +5,10 @@ which their lines hold dates. Boundaries are then read from what each position h
 pool, and rules from the values of all its files' lines, whatever their shape. Two fields that are
 both always full and of one character class, such as a digit code before a phone number, cannot be
 told apart and stay one.
+
+What a few lines of the usual shape append to a record is a sparse last field of their own files, as long as
+it is shorter than the record. A line of twice the width has run away, as when line ends were lost, and a line of
+another shape is shifted. Neither adds a field; their text past the draft is reported as *overflow* instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +62,7 @@ def _file_drafts(lines: DataFrame) -> DataFrame:
 
 
 def _find_fields(pooled: DataFrame) -> DataFrame:
-    """``draft_id``, its ``evidence_lines``, and its ``offsets`` as an array of start and size."""
+    """``draft_id``, its ``evidence_lines``, ``width`` and ``longest`` sound line, and its ``offsets``."""
     # A line of another shape than its file's may be shifted, so it shows no boundaries.
     # The pattern is ASCII, so its bytes give each position and the two before it in constant time.
     windows = (
@@ -94,13 +98,14 @@ def _find_fields(pooled: DataFrame) -> DataFrame:
         )
     )
     offsets = """transform(starts, (start, i) ->
-        named_struct('start', start, 'size', coalesce(get(starts, i + 1), width + 1) - start))"""
+        named_struct('start', start, 'size', coalesce(get(starts, i + 1), longest + 1) - start))"""
     starts = f"collect_list(IF({_STARTS_A_FIELD}, position, NULL))"
     sparse_end = f"min(IF({_STARTS_A_SPARSE_END}, position, NULL))"
-    # Padding shows where a record ends. Lines without it may be trimmed, so then the longest does.
-    width = """IF(avg(int(endswith(line_text, ' '))) >= 0.5,
-        mode(length(line_text), true), max(length(rtrim(line_text)))) AS width"""
-    widths = pooled.groupBy("draft_id").agg(F.expr(width), F.expr("max(length(rtrim(line_text))) AS longest"))
+    widths = pooled.groupBy("draft_id").agg(
+        F.expr("avg(int(endswith(line_text, ' '))) >= 0.5 AS is_padded"),
+        F.expr("mode(length(line_text), true) AS commonest"),
+        F.expr("collect_set(IF(shape = file_shape, length(rtrim(line_text)), NULL)) AS lengths"),
+    )
     return (
         positions.selectExpr(
             "*",
@@ -113,12 +118,15 @@ def _find_fields(pooled: DataFrame) -> DataFrame:
             F.expr("max(usual_width) AS usual_width"),
         )
         .join(widths, "draft_id")
-        .withColumn("width", F.greatest("width", "usual_width"))
+        .withColumn("width", F.greatest("commonest", "usual_width"))
+        .withColumn("longest", F.expr("array_max(filter(lengths, n -> n < 2 * width))"))
+        # Padding shows where a record ends. Lines without it may be trimmed, so then the longest does.
+        .withColumn("width", F.expr("IF(is_padded, width, greatest(longest, usual_width))"))
         .withColumn("starts", F.expr("filter(starts, start -> start <= width)"))
         # What a few lines append past the end of the record is one more field.
         .withColumn("starts", F.expr("IF(longest > width, array_append(starts, width + 1), starts)"))
-        .withColumn("width", F.greatest("width", "longest"))
-        .selectExpr("draft_id", "evidence_lines", f"{offsets} AS offsets")
+        .withColumn("longest", F.greatest("width", "longest"))
+        .selectExpr("draft_id", "evidence_lines", "width", "longest", f"{offsets} AS offsets")
     )
 
 
@@ -130,12 +138,14 @@ def infer_layouts(lines: DataFrame) -> DataFrame:
     shaped = storage.materialize(_with_shape(lines))
     files = Lookup(_file_drafts(shaped), ["file_id"])
     pooled = files.join(shaped, ["line_id"])
+    measured = lookup(pooled, _find_fields(pooled), ["draft_id"], ["line_id"])
+    appending = measured.where("shape = file_shape AND length(rtrim(line_text)) BETWEEN width + 1 AND longest")
 
     values = (
-        lookup(pooled, _find_fields(pooled), ["draft_id"], ["line_id"])
-        .selectExpr("draft_id", "evidence_lines", "line_text", "posexplode(offsets) AS (i, field)")
+        measured.selectExpr("draft_id", "width", "evidence_lines", "line_text", "posexplode(offsets) AS (i, field)")
         .selectExpr(
             "draft_id",
+            "width",
             "evidence_lines",
             "i + 1 AS field_no",
             "field.start AS start_position",
@@ -149,7 +159,22 @@ def infer_layouts(lines: DataFrame) -> DataFrame:
         F.collect_list(F.struct(*fields.columns[1:])).alias("fields")
     )
     drafted = lookup(files.table.drop("file_shape"), drafts, ["draft_id"], ["file_id"])
-    return drafted.selectExpr("file_id", "draft_id", "inline(fields)")
+    return (
+        drafted.join(appending.selectExpr("file_id", "true AS appends").distinct(), "file_id", "left")
+        .selectExpr("file_id", "IF(appends, xxhash64(draft_id), draft_id) AS draft_id", "appends", "inline(fields)")
+        .where("appends OR start_position <= width")
+        .drop("appends", "width")
+    )
+
+
+def find_overflow(lines: DataFrame, drafted_fields: DataFrame) -> DataFrame:
+    """The lines with text past the last field of their file's draft: where that starts, and the text."""
+    ends = drafted_fields.groupBy("file_id").agg(F.expr("max(start_position + field_length) AS start_position"))
+    return (
+        lookup(lines, ends, ["file_id"], ["line_id"])
+        .where("length(rtrim(line_text)) >= start_position")
+        .selectExpr("file_id", "line_id", "start_position", "substring(line_text, start_position) AS overflow_text")
+    )
 
 
 def as_layout_files(drafted_fields: DataFrame) -> DataFrame:
@@ -176,10 +201,15 @@ def as_layout_files(drafted_fields: DataFrame) -> DataFrame:
 
 
 def layout_inference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Draft layouts for the data folder's files that name none; ``layouts`` has them as JSON."""
+    """Draft layouts for the data folder's files that name none, with each file's ``overflow_lines``.
+
+    ``layouts`` has the drafts as JSON, and ``overflow`` the text that no field covers.
+    """
     root = output or storage.scratch_folder(spark, "layout-drafts")
     lines = read_table(spark, data_dir, "feed_lines").where("layout_id IS NULL")
     with storage.releasing_steps(spark):
         fields = storage.write_layer(infer_layouts(lines), f"{root}/fields")
+        overflow = storage.write_layer(find_overflow(lines, fields), f"{root}/overflow")
     storage.overwrite(as_layout_files(fields), f"{root}/layouts")
-    return fields
+    counts = overflow.groupBy("file_id").agg(F.count("*").alias("overflow_lines"))
+    return fields.join(counts, "file_id", "left").fillna(0, ["overflow_lines"])
