@@ -1,9 +1,12 @@
 """Retroactive changes and partial rosters, on small rosters whose results were worked out by hand."""
 
-from datetime import date
+import random
+import time
+from datetime import date, timedelta
 
 import widthwise as ww
-from tests.support import feed_line, layout_json, line_for, packed, rows_of, write_table
+from tests.support import assert_matches_sql, feed_line, layout_json, line_for, packed, rows_of, write_table
+from widthwise.expected import expected_sql
 from widthwise.membership.roster_checks import find_partial_rosters, find_retroactive_changes
 
 FIELDS = packed(
@@ -77,6 +80,28 @@ def test_no_day_is_billed_twice_when_a_start_or_a_plan_changes(spark, tmp_path):
     ]
 
 
+def test_tangled_covers_give_what_the_statement_says(spark, tmp_path):
+    rng, entries = random.Random(6), []
+    for _ in range(3000):
+        first = date(2023, 11, 1) + timedelta(rng.randrange(0, 240, 5))
+        last = rng.choice(["", *(str(first + timedelta(days)) for days in (-40, -1, 0, 4, 29, 200))])
+        entries.append((rng.randint(1, 6), f"m{int(rng.random() ** 2 * 300)}", str(first), last, rng.choice("AB")))
+    changes = find_retroactive_changes(records_of(spark, tmp_path, entries))
+    assert assert_matches_sql(changes, expected_sql("membership/retroactive_changes"), str(tmp_path)) > 500
+
+
+def test_thousands_of_covers_of_one_member_take_seconds(spark, tmp_path):
+    # Each roster lengthens each of 2,000 past covers by a day.
+    starts = [date(1960, 1, 1) + timedelta(10 * n) for n in range(2000)]
+    entries = [(month, "one", str(day), str(day + timedelta(month))) for month in range(1, 7) for day in starts]
+    records, began = records_of(spark, tmp_path, entries), time.monotonic()
+    changes = rows_of(find_retroactive_changes(records), "file_date", "change_type", "first_day", "days")
+    assert time.monotonic() - began < 60
+    assert sorted(changes) == [
+        (date(2024, month, 1), "extended", day + timedelta(month), 1) for month in range(2, 7) for day in starts
+    ]
+
+
 def test_a_roster_is_held_for_unexplained_losses_only(spark, tmp_path):
     stayers = [(month, f"s{n}", "2024-01-01", "") for month in (1, 2) for n in range(10)]
     leavers = [(1, f"l{n}", "2024-01-01", "2024-01-31") for n in range(10)]

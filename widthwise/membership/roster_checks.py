@@ -18,16 +18,57 @@ from widthwise.sources.feed import read_feed
 
 _LAST_DAY = f"coalesce(termination_date, {OPEN_END}) AS last_day"
 
-# The first day that a report speaks of: its earliest start, or that of an earlier cover which it corrects.
-_HORIZON = """array_min(concat(report.covers.first_day, coalesce(filter(get(reports, n - 1).covers, old ->
-    exists(report.covers, new -> new.plan <=> old.plan
-        AND new.first_day <= old.last_day AND old.first_day <= new.last_day)).first_day, array())))"""
+_MEMBER = "sender, member_id"
 
 
-def _is_covered(day: str, reports: str) -> str:
-    """1 if the last of that many reports which speaks of the day has cover on it, else 0."""
-    speaking = f"try_element_at(filter(slice(reports, 1, {reports}), r -> r.horizon <= {day}), -1)"
-    return f"int(coalesce(exists({speaking}.covers, c -> {day} BETWEEN c.first_day AND c.last_day), false))"
+def _with_horizons(covers: DataFrame) -> DataFrame:
+    """Add the first day that a member's report speaks of: its earliest start, or that of a cover which it corrects.
+
+    Each cover is listed with its own report at its first day, and with the next report at its last day. There it
+    is corrected if a cover of its plan that has begun by then reaches its first day.
+    """
+    sides = """inline(array(
+        struct(report_no AS report, first_day AS at, true AS is_own),
+        struct(report_no + 1 AS report, last_day AS at, false AS is_own)))"""
+    reach = f"max(IF(is_own, last_day, NULL)) OVER (PARTITION BY {_MEMBER}, report, plan ORDER BY at)"
+    horizon = f"min(IF(is_own OR reach >= first_day, first_day, NULL)) OVER (PARTITION BY {_MEMBER}, report)"
+    return (
+        covers.selectExpr("*", f"dense_rank() OVER (PARTITION BY {_MEMBER} ORDER BY file_date) AS report_no")
+        .selectExpr("*", sides)
+        .selectExpr("*", f"{reach} AS reach")
+        .selectExpr("*", f"{horizon} AS horizon")
+        .where("is_own")
+    )
+
+
+def _cover_by_day(covers: DataFrame) -> DataFrame:
+    """Per member, report and ``day`` on which any cover starts or has just ended: ``covered`` after it and ``before``.
+
+    Cover cannot change between those days, so each stands for the days up to the next.
+    """
+    edges = """inline(array(
+        struct(first_day AS day, 1 AS step), struct(date_add(least(last_day, last_roster), 1) AS day, -1 AS step)))"""
+    open_covers = f"sum(steps[file_date]) OVER (PARTITION BY {_MEMBER}, file_date ORDER BY day)"
+    spoken = f"IF(day >= horizon, int(coalesce({open_covers}, 0) > 0), NULL)"
+    by_report = f"PARTITION BY {_MEMBER}, day ORDER BY file_date"
+    return (
+        _with_horizons(covers)
+        .selectExpr(
+            "*",
+            f"collect_set(struct(file_date, horizon)) OVER (PARTITION BY {_MEMBER}) AS reports",
+            f"max(file_date) OVER (PARTITION BY {_MEMBER}) AS last_roster",
+        )
+        .selectExpr("*", edges)
+        .where("day < last_roster")
+        .groupBy("sender", "member_id", "day", "file_date")
+        .agg(F.expr("sum(IF(first_day <= last_day, step, 0)) AS step"), F.first("reports").alias("reports"))
+        .groupBy("sender", "member_id", "day")
+        .agg(F.expr("map_from_entries(collect_list((file_date, step))) AS steps"), F.first("reports").alias("reports"))
+        .selectExpr("sender", "member_id", "day", "steps", "inline(reports)")
+        .selectExpr("sender", "member_id", "day", "file_date", f"{spoken} AS spoken")
+        .selectExpr("*", f"coalesce(last(spoken, true) OVER ({by_report}), 0) AS covered")
+        .selectExpr("*", f"lag(covered, 1, 0) OVER ({by_report}) AS before")
+    )
 
 
 def find_retroactive_changes(records: Records) -> DataFrame:
@@ -43,39 +84,23 @@ def find_retroactive_changes(records: Records) -> DataFrame:
     members = records.loaded().members(*COVER_KEY, "termination_date", "plan", typed=True)
     keyed = members.where(is_filled("member_id") & F.col("effective_date").isNotNull())
     covers = newest(keyed.selectExpr("sender", *COVER_KEY, "plan", *FEED_ORDER, _LAST_DAY), cover, FEED_ORDER)
-    histories = (
-        covers.groupBy(*member, "file_date")
-        .agg(F.expr("sort_array(collect_list(struct(effective_date AS first_day, last_day, plan))) AS covers"))
-        .groupBy(*member)
-        .agg(F.expr("sort_array(collect_list(struct(file_date, covers))) AS reports"))
-        .selectExpr(
-            *member,
-            f"transform(reports, (report, n) -> struct(report.covers AS covers, {_HORIZON} AS horizon)) AS reports",
-            "flatten(reports.covers) AS all_covers",
-            "posexplode(reports.file_date) AS (n, file_date)",
-        )
-        .where("n = 0 OR reports[n].covers != get(reports, n - 1).covers")
-    )
-    # Cover can only change at the edges of covers, so each edge stands for the days up to the next.
-    edges = """array_sort(array_distinct(filter(
-        concat(all_covers.first_day, transform(all_covers, c -> date_add(least(c.last_day, file_date), 1))),
-        day -> day < file_date)))"""
-    change = f"{_is_covered('day', 'n + 1')} - {_is_covered('day', 'n')}"
+    by_day = f"OVER (PARTITION BY {_MEMBER}, file_date ORDER BY day)"
+    # This one shuffle serves all the windows and groups that follow.
+    days = _cover_by_day(covers.withColumnRenamed("effective_date", "first_day").repartition(*member))
     changes = (
-        histories.selectExpr("*", f"transform({edges}, day -> struct(day AS day, {change} AS sign)) AS steps")
-        .selectExpr("*", "filter(steps, (step, i) -> NOT step.sign <=> get(steps, i - 1).sign) AS runs")
-        .selectExpr("*", "posexplode(runs) AS (i, run)")
-        .where("run.sign != 0")
-        .selectExpr("*", "date_sub(coalesce(get(runs, i + 1).day, file_date), 1) AS last_day")
+        days.where("day < file_date")
+        .selectExpr("*", "covered - before AS sign")
+        .selectExpr("*", f"lag(sign, 1, 0) {by_day} AS previous_sign", f"lag(covered) {by_day} AS eve_covered")
+        .where("sign != previous_sign")
+        .selectExpr("*", f"date_sub(coalesce(lead(day) {by_day}, file_date), 1) AS last_day")
+        .where("sign != 0")
         .selectExpr(
             *member,
             "file_date",
-            f"""CASE WHEN run.sign < 0 THEN 'ended'
-                WHEN {_is_covered('date_sub(run.day, 1)', 'n + 1')} = 1 THEN 'extended'
-                ELSE 'added' END AS change_type""",
-            "run.day AS first_day",
+            "CASE WHEN sign < 0 THEN 'ended' WHEN eve_covered = 1 THEN 'extended' ELSE 'added' END AS change_type",
+            "day AS first_day",
             "last_day",
-            "run.sign * (datediff(last_day, run.day) + 1) AS days",
+            "sign * (datediff(last_day, day) + 1) AS days",
         )
     )
     later_rosters = roster_calendar(records).where("previous_file_date IS NOT NULL").select(*ROSTER)
