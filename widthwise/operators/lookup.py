@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from widthwise.functions.text import quoted
+from widthwise.operators.bloom import BloomFilter, can_filter
 from widthwise.settings import BROADCAST_BYTES, ROWS_PER_TASK, setting
 from widthwise.sources.storage import materialize, materialize_measured
 
@@ -50,6 +51,19 @@ class Lookup:
         joined = salted_rows.join(salted_table.drop("_parts"), [*self.keys, "_salt"], how)
         return joined.drop("_parts", "_salt")
 
+    def join_sparse(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """``join`` for wide rows of which few match. If they must be shuffled, a Bloom filter holds back the rest.
+
+        A left or anti join then reads the rows once more, for those that were held back.
+        """
+        if self.fits_broadcast or not can_filter(self.table, n_keys := self.table.count()):
+            return self.join(rows, spread_by, how)
+        marked = BloomFilter(self.table.select(*self.keys), n_keys).mark(rows, "_likely")
+        joined = self.join(marked.where("_likely").drop("_likely"), spread_by, how)
+        if how == "inner" or how.endswith("semi"):
+            return joined
+        return joined.unionByName(marked.where("NOT _likely").drop("_likely"), allowMissingColumns=True)
+
     def _large_keys(self, rows: DataFrame) -> DataFrame:
         rows_per_task = setting(rows.sparkSession, ROWS_PER_TASK)
         sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))

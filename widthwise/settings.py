@@ -3,19 +3,25 @@
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.widthwise.broadcastBytes"
+FILTER_BYTES = "spark.widthwise.filterBytes"
 ROWS_PER_TASK = "spark.widthwise.rowsPerTask"
 MAX_CATALOG_FIELDS = "spark.widthwise.maxCatalogFields"
 TABLE_BUCKETS = "spark.widthwise.tableBuckets"
+BUCKET_BYTES = "spark.widthwise.bucketBytes"
 
 DEFAULTS = {
     # A lookup table that measures more than this is joined by shuffle instead of broadcast.
     BROADCAST_BYTES: 32 * 1024 * 1024,
+    # A Bloom filter, which is broadcast, is at most this large.
+    FILTER_BYTES: 64 * 1024 * 1024,
     # A join key with more rows than this is split over several tasks.
     ROWS_PER_TASK: 2_000_000,
     # Layouts are broadcast; a catalog with more fields than this is refused.
     MAX_CATALOG_FIELDS: 200_000,
-    # A table that is changed by key is divided into this many buckets, the units of a rewrite.
+    # A table that is changed by key is divided into at least this many buckets, the units of a rewrite,
     TABLE_BUCKETS: 8,
+    # and into twice as many whenever they average more than this.
+    BUCKET_BYTES: 1024 * 1024 * 1024,
 }
 
 
