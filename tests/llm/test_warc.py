@@ -26,7 +26,7 @@ def test_odd_pages_survive_segments_that_span_files(spark, tmp_path, as_if_large
     folder = tmp_path / "archives"
     warc.write_warc(with_clashes(spark.createDataFrame(rows[::-1], SCHEMAS["pages"])), str(folder), SMALL_PARTS)
 
-    files = [gzip.decompress(path.read_bytes()) for path in folder.glob("*.warc.gz")]
+    files = [gzip.decompress(path.read_bytes()) for path in folder.glob("part-*")]
     assert any(re.match(rb"WARC/1.1\r\nWARC-Type: continuation\r\n", content) for content in files)
     expected = []
     for n, text in enumerate(htmls):

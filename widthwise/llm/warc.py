@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from widthwise.llm.columns import SLICE_BYTES, computed, mapped, whole_text
 from widthwise.llm.tables import read_table
-from widthwise.operators.lookup import lookup
+from widthwise.operators.lookup import Lookup, lookup
 from widthwise.sources import storage
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
@@ -118,7 +118,11 @@ def _frame(*columns: pa.Array, settings: ArchiveSettings) -> Iterator[pa.RecordB
 
 
 def write_warc(pages: DataFrame, folder: str, settings: ArchiveSettings = ArchiveSettings()) -> None:
-    """Write ``page_id``, ``url`` and ``html`` as ``*.warc.gz`` files into a folder that must not exist."""
+    """Write ``page_id``, ``url`` and ``html`` as gzipped WARC files into a folder that must not exist.
+
+    The files keep the names under which Spark commits them, ``part-*.txt``. Renaming them would take a copy
+    of each on an object store, and readers tell a gzipped archive by its first bytes.
+    """
     payloads = pages.select(
         whole_text("html").cast("binary").alias("payload"),
         F.col("page_id").cast("long"),
@@ -127,16 +131,13 @@ def write_warc(pages: DataFrame, folder: str, settings: ArchiveSettings = Archiv
     copies = payloads.where(F.length("payload") >= settings.min_revisit_bytes).groupBy("digest")
     least = F.expr("min(struct(page_id, url)) FILTER (WHERE page_id IS NOT NULL) AS original")
     originals = copies.agg(least, F.count("*").alias("n")).where("n > 1").drop("n")
-    linked = lookup(payloads, originals, ["digest"], ["page_id"], "left")
+    linked = Lookup(originals, ["digest"]).join_sparse(payloads, ["page_id"], "left")
     described = linked.select("payload", "page_id", "url", "digest", "original")
     members = mapped(described, partial(_frame, settings=settings), "member binary")
     # The text writer copies bytes as they are and commits its files as any Spark job does. It must end
     # each row with a separator, which here is the member's own last byte.
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", settings.records_per_file).text(folder, compression="none", lineSep="\0")
-    for name in storage.list_names(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            storage.rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def _records_of(path: str, content: bytes) -> Iterator[dict]:
@@ -228,11 +229,11 @@ def _payloads(blocks: pa.Array, is_http: pa.Array) -> pa.Array:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row per logical record of the ``*.warc`` and ``*.warc.gz`` files, with its decoded ``payload``.
+    """One row per logical record of the ``*.warc``, ``*.warc.gz`` and ``part-*`` files, with its ``payload``.
 
     The payload is null for a revisit, and for a record with a ``problem``.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "{*.warc,*.warc.gz,part-*}").load(path)
     schema = ", ".join(f"{name} {'binary' if name == 'block' else 'string'}" for name in _RECORD.names)
     # Reading the files twice is cheaper than storing or shuffling all the records that are whole.
     whole, segments = (
