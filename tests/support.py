@@ -10,10 +10,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from widthwise.members import DATE_COLUMNS, MEMBER_COLUMNS
 from widthwise.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from widthwise.sources.rewrite import Rewriter
 from widthwise.sources.tables import SCHEMAS
 
 # Settings under which small tables take the paths meant for large ones, in a zone far from UTC.
@@ -94,6 +96,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_while_replacing(folder: str = "") -> Iterator[None]:
+    """Expect a made-up stop at the worst moment: a table below ``folder`` has lost all but one of its rows."""
+    copy_in = Rewriter.copy_in
+
+    def lose_rows(rewriter, change, rows):
+        if not rewriter.path.startswith(folder):
+            return copy_in(rewriter, change, rows)
+        copy_in(rewriter, change, rows.limit(1))
+        raise InterruptedError("made-up stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(Rewriter, "copy_in", lose_rows)
+        yield
+
+
+def stored_rows(folder: Path) -> list[dict]:
+    """The rows of every Parquet file below a folder, whether or not a reader would see it."""
+    return [row for path in folder.rglob("part-*.parquet") for row in pq.ParquetFile(path).read().to_pylist()]
+
+
 def field(name, position, length, rule="optional", values=None, reaction="Reject Record", code=None):
     """One entry of a layout file's list of fields."""
     entry = {

@@ -14,8 +14,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 import widthwise as ww
-from tests.support import rows_of, session_settings
-from widthwise.settings import TABLE_BUCKETS
+from tests.support import rows_of, session_settings, stopped_while_replacing, stored_rows
+from widthwise.settings import BUCKET_BYTES, TABLE_BUCKETS
 from widthwise.sources.batch_table import BatchTable, KeyedTable
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,6 +49,10 @@ def sessions(folder: Path) -> list[list]:
     return [json.loads(path.read_text()) for path in folder.glob("*.json")]
 
 
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.glob("rows/*/*.parquet"))
+
+
 def test_each_task_opens_one_client_and_sends_bounded_batches(spark, tmp_path):
     table = spark.range(50, numPartitions=3).where("id < 25").selectExpr("id", "date(NULL) AS day")
     assert ww.write_documents(table, partial(open_recording, str(tmp_path)), batch_size=10) == 25
@@ -88,9 +92,9 @@ def test_an_upsert_of_one_key_leaves_the_other_buckets_alone(spark, tmp_path):
     for _ in range(2):
         collection.append(documents("id < 100", 0), ww.RunStamp())
     assert collection.upsert(documents("id >= 50", 1), ["id"], ww.RunStamp()) == 150
-    parts = set(collection.table.parts())
+    files = data_files(tmp_path)
     assert collection.upsert(documents("id = 7", 2).union(documents("id = 60", 1)), ["id"], ww.RunStamp()) == 1
-    assert len(parts - set(collection.table.parts())) == 1 < len(parts)
+    assert len(files - data_files(tmp_path)) == 1 < len(files)
 
     stored = [tuple(json.loads(row.json_text).values()) for row in collection.read().collect()]
     untouched = [(n, 0) for n in range(50) if n != 7] * 2
@@ -125,7 +129,7 @@ def test_a_batch_that_fails_is_invisible_and_can_be_tried_again(spark, tmp_path)
     failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('made-up failure')) AS id")
     with pytest.raises(Exception, match="made-up failure"):
         table.append(failing, "second")
-    spark.range(100).write.mode("overwrite").parquet(f"{tmp_path}/batch=second")
+    spark.range(100).write.mode("overwrite").parquet(f"{tmp_path}/rows/batch=second")
     assert table.read().count() == 2
 
     assert table.append(spark.range(1).selectExpr("id AS ID", "'new' AS note"), "second")
@@ -135,26 +139,42 @@ def test_a_batch_that_fails_is_invisible_and_can_be_tried_again(spark, tmp_path)
         table.append(spark.range(1).selectExpr("'text' AS id"), "third")
 
 
-def test_upserts_give_the_same_rows_before_and_after_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "BATCHES_BEFORE_FOLDING", 2)
-    with session_settings(spark, {TABLE_BUCKETS: 1}):
-        table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
-    for batch, (size, version) in enumerate([(3, 5), (4, 1), (1, 9), (2, 7)]):
-        table.upsert(spark.range(size).withColumn("version", F.lit(version)), str(batch))
-    assert not table.upsert(spark.range(9).withColumn("version", F.lit(99)), "0")
-    assert rows_of(table.current()) == [(0, 9), (1, 7), (2, 5), (3, 1)]
-    assert BatchTable(spark, str(tmp_path)).applied() == ["0", "1", "2", "3"]
-    assert table.superseded_folders() == [f"{tmp_path}/batch={n}/key_bucket=keys-1-0" for n in "01"]
+def versions(spark, size: int, version: int):
+    return spark.range(size).withColumn("version", F.lit(version))
+
+
+def test_a_keyed_table_is_plain_parquet_with_one_row_per_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    for batch, (size, version) in enumerate([(0, 0), (3, 5), (4, 1), (1, 9), (2, 7)]):
+        table.upsert(versions(spark, size, version), str(batch))
+    assert not table.upsert(versions(spark, 9, 99), "0")
+    expected = [(0, 9), (1, 7), (2, 5), (3, 1)]
+    assert rows_of(table.current()) == rows_of(spark.read.parquet(str(tmp_path)), "id", "version") == expected
+    assert len(stored_rows(tmp_path)) == 4
+    assert BatchTable(spark, str(tmp_path)).applied() == ["0", "1", "2", "3", "4"]
 
 
-def test_folding_touches_only_busy_buckets_and_manifests_do_not_grow(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "BATCHES_BEFORE_FOLDING", 3)
+def test_an_upsert_rewrites_only_its_buckets_and_their_number_follows_the_size(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    with session_settings(spark, {TABLE_BUCKETS: 3}):
+        table.upsert(versions(spark, 100, 0), "first")
+        files = data_files(tmp_path)
+        table.upsert(versions(spark, 1, 1), "second")
+        assert len(files - data_files(tmp_path)) == 1 and len(files) == len(table.batches()) == 3
+        with session_settings(spark, {BUCKET_BYTES: sum(path.stat().st_size for path in data_files(tmp_path)) // 5}):
+            table.upsert(versions(spark, 1, 2), "third")
+    assert len(table.batches()) == 6
+    assert sorted(rows_of(table.current())) == [(0, 2), *((n, 0) for n in range(1, 100))]
+
+
+@pytest.mark.parametrize("next_batch", ["stopped", "another"])
+def test_a_stop_while_buckets_are_replaced_loses_no_row(spark, tmp_path, next_batch):
     table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
-    table.upsert(spark.range(100).withColumn("version", F.lit(0)), "first")
-    first = set(table.parts())
-    for version in range(1, 16):
-        table.upsert(spark.range(1).withColumn("version", F.lit(version)), str(version))
-    assert len(first - set(table.parts())) == 1 and len(table.parts()) < len(first) + 6
-    assert sorted(rows_of(table.current())) == [(0, 15), *((n, 0) for n in range(1, 100))]
-    sizes = [path.stat().st_size for path in sorted((tmp_path / "_manifests").glob("*.json"))]
-    assert max(sizes[1:]) < 1.5 * sizes[1]
+    table.upsert(versions(spark, 50, 0), "first")
+    with stopped_while_replacing():
+        table.upsert(versions(spark, 3, 1), "stopped")
+    expected = [(n, int(n < 3)) for n in range(50)]
+    assert sorted(rows_of(table.current())) == expected
+
+    assert table.upsert(versions(spark, 1, 1), next_batch) == (next_batch == "another")
+    assert sorted((row["id"], row["version"]) for row in stored_rows(tmp_path)) == expected

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,19 +11,26 @@ import widthwise as ww
 from tests.support import rows_of, session_settings
 from widthwise.concurrency import spread
 from widthwise.layout import Field, Layout, RecordType
+from widthwise.operators.bloom import BloomFilter
 from widthwise.operators.feed_layers import FeedLayers
 from widthwise.operators.lookup import Lookup
 from widthwise.operators.neighbours import with_previous
 from widthwise.operators.ranking import with_running_total
 from widthwise.plans.document_export import export_gold, render_documents
+from widthwise.plans.incremental_ingest import IncrementalIngest
 from widthwise.plans.lake import Lake
+from widthwise.plans.quality_gate import publish_passing_files
+from widthwise.plans.quarantine import Quarantine, load_with_quarantine
+from widthwise.plans.rollback import RevocableLoads
 from widthwise.profiling.layout_detection import detect_layouts
 from widthwise.quality.rule_changes import preview_successors
 from widthwise.quality.rule_reports import rank_invalid_values
-from widthwise.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from widthwise.settings import BROADCAST_BYTES, FILTER_BYTES, ROWS_PER_TASK
 from widthwise.sources import storage
+from widthwise.sources.batch_table import BatchTable
 from widthwise.sources.layout_files import read_catalog
 from widthwise.sources.tables import read_table
+from widthwise.streaming.layers import StreamingLayers
 
 # HotSpot never compiles a longer method, and interpreting it is several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -76,10 +84,16 @@ def test_generated_methods_are_short_enough_to_be_compiled(feed, plan_of, build)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
-def test_a_wide_layout_does_not_widen_the_narrow_ones(spark, feed, plan_of, tmp_path):
+@pytest.fixture(scope="module")
+def mixed(feed) -> ww.Feed:
+    """Lines of one usual layout, and a tenth as many of one with 500 fields."""
     wide = Layout((RecordType(tuple(Field(f"flag{n}", n + 1, 1) for n in range(500))),))
     lines = feed.lines.where("line_id % 20 = 0").withColumn("layout_id", F.expr("IF(line_id % 200 = 0, 999, 1)"))
-    mixed, own = ww.Feed(lines, {1: feed.catalog[1], 999: wide}), feed.catalog[1].record_type().names
+    return ww.Feed(lines, {1: feed.catalog[1], 999: wide})
+
+
+def test_a_wide_layout_does_not_widen_the_narrow_ones(spark, mixed, plan_of, tmp_path):
+    lines, own = mixed.lines, mixed.catalog[1].record_type().names
     layers = FeedLayers(mixed.catalog)
     narrow, _ = layers.split(mixed.records_in_use())
     plan = plan_of(layers.bronze(narrow, ww.RunStamp()), "formatted")
@@ -93,6 +107,64 @@ def test_a_wide_layout_does_not_widen_the_narrow_ones(spark, feed, plan_of, tmp_
     assert rows_of(collection.read(), *together.columns) == rows_of(render_documents(mixed)) == rows_of(together)
 
 
+def listing_of(feed: ww.Feed) -> DataFrame:
+    return feed.lines.selectExpr("file_id", "int(NULL) AS declared_lines").distinct()
+
+
+def load_incrementally(spark, feed: ww.Feed, root: str) -> DataFrame:
+    ingest = IncrementalIngest(spark, root)
+    ingest.run(feed, listing_of(feed), 1)
+    return ingest.silver.read()
+
+
+def load_stream_batch(spark, feed: ww.Feed, root: str) -> DataFrame:
+    job = StreamingLayers(spark, root, feed.catalog, ww.FolderCollection(spark, f"{root}/collection"))
+    job.lasting_id = lambda: "test"
+    job.write(feed.lines, 0)
+    assert job.collection.read().where("json_text IS NOT NULL").count() == job.gold.read().count()
+    return job.gold.read()
+
+
+def load_revocably(spark, feed: ww.Feed, root: str) -> DataFrame:
+    loads = RevocableLoads(spark, root, feed.catalog)
+    loads.load(feed, ww.RunStamp())
+    return loads.silver.read()
+
+
+def load_through_gate(spark, feed: ww.Feed, root: str) -> DataFrame:
+    clean = ww.Feed(feed.records().loaded().frame.select(*feed.lines.columns), feed.catalog)
+    publish_passing_files(clean, listing_of(feed), root)
+    return Lake(spark, root, feed.catalog).read("silver")
+
+
+def load_beside_quarantine(spark, feed: ww.Feed, root: str) -> DataFrame:
+    silver = BatchTable(spark, f"{root}/silver")
+    load_with_quarantine(feed, silver, Quarantine(spark, f"{root}/quarantine"), ww.RunStamp())
+    return silver.read()
+
+
+@pytest.mark.parametrize(
+    "load", [load_incrementally, load_stream_batch, load_revocably, load_through_gate, load_beside_quarantine]
+)
+def test_every_load_cuts_and_stores_a_wide_layout_apart(spark, mixed, plan_of, tmp_path, monkeypatch, load):
+    written, overwrite_apart, own = [], storage.overwrite_apart, mixed.catalog[1].record_type().names
+
+    def note_and_write(groups, *arguments):
+        written.extend(groups)
+        return overwrite_apart(groups, *arguments)
+
+    monkeypatch.setattr(storage, "overwrite_apart", note_and_write)
+    stored = load(spark, mixed, str(tmp_path))
+
+    plans = [plan_of(rows, "formatted") for rows in written if own[0] in rows.columns]
+    assert plans and not any("flag" in plan or f"_position_{len(own)}#" in plan for plan in plans)
+    columns = [set(pq.read_schema(path).names) for path in tmp_path.rglob("part-*.parquet")]
+    assert not any({own[0], "flag0"} <= names for names in columns)
+    compared = ["line_id", *own, "flag0", "flag499"]
+    together = FeedLayers(mixed.catalog).typed(mixed.records().loaded())
+    assert rows_of(stored, *compared) == rows_of(together, *compared)
+
+
 def test_a_running_total_continues_across_ranges(spark, as_if_large):
     totals = with_running_total(spark.range(100), [F.desc("id")], F.col("id"), "total")
     assert dict(totals.collect()) == {n: sum(range(n, 100)) for n in range(100)}
@@ -122,9 +194,20 @@ def test_a_large_lookup_splits_hot_keys_and_keeps_the_result(spark, as_if_large,
         joined = Lookup(table, ["key"]).join(rows, ["id"], how)
         tasks = joined.withColumn("task", F.spark_partition_id()).collect()
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    assert rows_of(Lookup(table, ["key"]).join_sparse(rows, ["id"], how)) == rows_of(joined)
     assert max(sum(row.task == task for row in tasks) for task in range(16)) < 400
 
 
+@pytest.mark.parametrize(("limit", "most_strangers"), [(10**6, 0.01), (4096, 0.12)])
+def test_a_bloom_filter_passes_all_its_keys_and_few_others_without_a_shuffle(spark, plan_of, limit, most_strangers):
+    with session_settings(spark, {FILTER_BYTES: limit}):
+        bloom = BloomFilter(spark.range(5000).selectExpr("int(id) AS id"), 5000)
+    marked = bloom.mark(spark.range(105_000), "passes")
+    keys, strangers = marked.selectExpr("count_if(passes AND id < 5000)", "count_if(passes AND id >= 5000)").first()
+    assert keys == 5000 and strangers < most_strangers * 100_000 and 8 * bloom.n_words <= limit
+    assert "hashpartitioning" not in plan_of(marked)
+
+
 def test_a_lookup_is_broadcast_only_below_its_measured_size(spark):
     table = spark.range(100).selectExpr("id", "array(repeat('x', 1000)) AS payload")
     for limit, expected in ((200_000, True), (50_000, False)):

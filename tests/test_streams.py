@@ -11,7 +11,7 @@ from tests.odd_tables import ROSTER
 from tests.support import feed_line, line_for, rows_of, session_settings
 from widthwise import FolderCollection, read_feed
 from widthwise.members import FEED_ORDER, MEMBER_COLUMNS
-from widthwise.sources.batch_table import BatchTable
+from widthwise.sources.rewrite import Rewriter
 from widthwise.sources.tables import SCHEMAS
 from widthwise.streaming.alerts import RejectRateWindows, RejectStreaks
 from widthwise.streaming.job import STATE_STORE, read_line_stream
@@ -40,18 +40,17 @@ def follow(spark, odd_dir, tmp_path, monkeypatch):
         for part in range(3):
             pq.write_table(lines.take(order[part::3]), landing / f"{part}.parquet")
 
-        rewrite = BatchTable.rewrite
+        mark_applied = Rewriter.mark_applied
 
-        def append_then_stop(table, rows, batch, parts):
-            appended = rewrite(table, rows, batch, parts)
+        def store_then_stop(rewriter, batch):
+            mark_applied(rewriter, batch)
             if batch.endswith("1"):
                 raise InterruptedError("made-up stop")
-            return appended
 
         settings = {"spark.sql.shuffle.partitions": 2, "spark.sql.session.timeZone": "America/New_York"}
         with session_settings(spark, settings):
             with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
-                patch.setattr(BatchTable, "rewrite", append_then_stop)
+                patch.setattr(Rewriter, "mark_applied", store_then_stop)
                 make_job(f"{tmp_path}/job").catch_up(read_line_stream(spark, str(landing), 1))
             job = make_job(f"{tmp_path}/job")
             job.catch_up(read_line_stream(spark, str(landing), 1))

@@ -1,5 +1,6 @@
 """Jobs that change stored tables: each can be stopped, repeated and split without changing its outcome."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import widthwise as ww
-from tests.support import connect, rows_of
+from tests.support import connect, rows_of, stopped_while_replacing, stored_rows
 from widthwise.identity.clusters import member_identity_clusters
 from widthwise.operations.retention import STORE_NAMES, RetentionPurge
 from widthwise.operators.documents import document_members
@@ -15,7 +16,7 @@ from widthwise.plans.rollback import RevocableLoads
 from widthwise.plans.schema_evolution import EvolvingSilver
 from widthwise.plans.star_schema import MEMBER_ATTRIBUTES, StarSchema
 from widthwise.sources import storage
-from widthwise.sources.batch_table import KeyedTable
+from widthwise.sources.batch_table import BatchTable, KeyedTable
 from widthwise.sources.tables import read_table
 
 
@@ -48,6 +49,8 @@ def test_withdrawn_files_are_as_if_they_had_never_arrived(spark, feed, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "rewrite", stop)
         loads.withdraw(thirds[2])
+    with stopped_while_replacing(f"{tmp_path}/loads/silver"):
+        loads.withdraw(thirds[0])
     for lines in (thirds[0], thirds[2]):
         RevocableLoads(spark, f"{tmp_path}/loads", feed.catalog).withdraw(lines)
     assert rows_of(loads.bronze.read(), "line_id") == rows_of(feed.records().frame, "line_id")
@@ -115,10 +118,51 @@ def test_a_stopped_purge_finishes_every_store_and_a_second_removes_nothing(spark
     }
     for name, rows in before.items():
         assert rows_of(spark.read.parquet(stores[name])) == rows_of(rows.where(~erased[name].eqNullSafe(True)))
-        assert spark.read.parquet(f"{tmp_path}/first/staged/{name}").isEmpty()
+        assert stored_rows(tmp_path / "first" / name) == []
     assert sum(row.documents for row in receipt) == erased_documents.count() > 0
 
 
+def test_a_purge_erases_from_every_file_of_a_collection_and_leaves_the_rest_usable(spark, sample_dir, tmp_path):
+    stores = {name: f"{tmp_path}/{name}" for name in STORE_NAMES}
+    enrollments = BatchTable(spark, stores["enrollments"], partition_by=("sex_code",))
+    enrollments.append(read_table(spark, sample_dir, "enrollments"), "load")
+    read_table(spark, sample_dir, "match_labels").write.parquet(stores["match_labels"], partitionBy="same_person")
+    standing = read_table(spark, sample_dir, "member_documents")
+    collection = ww.FolderCollection(spark, stores["member_documents"])
+    members = document_members(standing).selectExpr("member_id AS memberId").dropna().distinct()
+    collection.adopt(standing)
+    collection.append(standing.select("json_text"), ww.RunStamp("before"))
+    collection.upsert(ww.to_documents(members.where("crc32(memberId) % 2 = 0")), ["memberId"], ww.RunStamp())
+    collection.append(standing.select("json_text"), ww.RunStamp("after"))
+    standing.write.parquet(f"{stores['member_documents']}/rows/batch=unfinished")
+    before = collection.read().collect()
+    owners = [row.member_id for row in document_members(collection.read()).collect()]
+
+    records, cut_off = ww.read_feed(spark, sample_dir).records(), date(2023, 7, 1)
+    with stopped_while_replacing(stores["member_documents"]):
+        RetentionPurge(spark, stores, f"{tmp_path}/purge").run(records, cut_off)
+    with pytest.raises(ValueError, match="cut-off 2023-07-01"):
+        RetentionPurge(spark, stores, f"{tmp_path}/purge").run(records, date(2024, 1, 1))
+    receipt = RetentionPurge(spark, stores, f"{tmp_path}/purge").run(records, cut_off).collect()
+
+    due = {row.member_id for row in receipt}
+    kept = [row for row, owner in zip(before, owners) if owner not in due]
+    assert sorted(collection.read().collect(), key=repr) == sorted(kept, key=repr)
+    assert sum(row.documents for row in receipt) == len(before) - len(kept) > 0
+    in_files = [row["json_text"] for row in stored_rows(tmp_path) if "json_text" in row]
+    assert sorted(in_files) == sorted(row.json_text for row in kept)
+    left = stored_rows(tmp_path / "enrollments")
+    assert enrollments.read("load").count() == len(left) > 0 and not due & {row["member_id"] for row in left}
+    assert (tmp_path / "enrollments/rows/batch=load/sex_code=F").exists()
+    assert (tmp_path / "match_labels/same_person=true").exists()
+
+    assert collection.append(standing.select("json_text"), ww.RunStamp("after")) == 0
+    member = next(owner for owner in owners if owner and owner not in due)
+    changed = spark.range(1).select(F.lit(json.dumps({"memberId": member, "plan": "new"})).alias("json_text"))
+    assert collection.upsert(changed, ["memberId"], ww.RunStamp()) == 1
+    assert collection.read().count() == len(kept) - owners.count(member) + 1
+
+
 def test_a_finished_job_leaves_only_its_result_in_scratch_space(spark, odd_dir):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.iterdir())

@@ -1,10 +1,12 @@
 """Erase former members from every store once their retention time is over, with a receipt.
 
-The receipt is written first and is the list by which a restarted purge goes on. Each store's
-remaining rows are staged and checked, and only then replace the store. No erased row is written
-anywhere, and the staged rows are emptied afterwards so that a later purge need not know of them.
+The receipt is written first and is the list by which a restarted purge goes on. Each store's remaining
+rows are staged and checked, and only then replace all of its files, those of unfinished batches included.
+No erased row is written anywhere. A store keeps its partitions, and a folder collection also keeps the
+markers of its exports, so that repeating an old export brings no erased document back.
 """
 
+import hashlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -14,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widthwise.concurrency import run_together
-from widthwise.functions.text import is_filled
+from widthwise.functions.text import is_filled, quoted
 from widthwise.members import MEMBER_FIELDS
 from widthwise.membership.periods import OPEN_END
 from widthwise.operators.documents import with_entries
 from widthwise.operators.lookup import Lookup
 from widthwise.operators.records import Records
 from widthwise.sources import storage
+from widthwise.sources.stored_table import StoredTable
 
 
 @dataclass(frozen=True)
@@ -50,38 +53,35 @@ def due_members(enrollments: DataFrame, records: Records, cut_off: date) -> Data
 
 
 class RetentionPurge:
-    """One purge of the Parquet tables that ``stores`` locates by their ``STORE_NAMES``.
+    """One purge of the folders that ``stores`` locates by their ``STORE_NAMES``.
 
-    ``root`` holds its receipt and its progress, so a new purge needs a new one.
+    Each is a Parquet table, a ``BatchTable`` or a ``FolderCollection``. ``root`` holds the purge's receipt and
+    its progress, so a new purge needs a new one.
     """
 
     def __init__(self, spark: SparkSession, stores: Mapping[str, str], root: str):
-        self.spark, self.stores, self.root = spark, stores, root
+        self.spark, self.root = spark, root
+        self.stores = {name: StoredTable(spark, stores[name], f"{root}/{name}") for name in _STORES}
+        self._change = f"purge-{hashlib.sha256(root.encode()).hexdigest()[:16]}"
 
     def run(self, records: Records, cut_off: date) -> DataFrame:
         """Purge every store, or those that an earlier start left, and return the receipt."""
         with storage.releasing_steps(self.spark):
-            self._once("receipt", partial(self._write_receipt, records, cut_off))
+            if not storage.exists(self.spark, marker := f"{self.root}/_cut_off"):
+                self._write_receipt(records, cut_off)
+                storage.create_text(self.spark, marker, str(cut_off))
+            if (begun_with := storage.read_text(self.spark, marker)) != str(cut_off):
+                raise ValueError(f"{self.root} belongs to the purge with the cut-off {begun_with}")
             receipt = self.spark.read.parquet(f"{self.root}/receipt")
             due = Lookup(receipt.selectExpr("member_id AS _owner", "true AS _due"), ["_owner"])
             run_together(self.spark, [partial(self._purge, name, due) for name in _STORES])
         return receipt
 
-    def _once(self, step: str, action: Callable[[], None]) -> None:
-        marker = f"{self.root}/_finished/{step}"
-        if not storage.exists(self.spark, marker):
-            action()
-            storage.create_text(self.spark, marker, "")
-
-    def _read(self, name: str, path: str | None = None) -> DataFrame:
-        # With an inferred schema, columns that only this store has are kept too.
-        return self.spark.read.parquet(path or self.stores[name])
-
     def _write_receipt(self, records: Records, cut_off: date) -> None:
-        receipt = due_members(self._read("enrollments"), records, cut_off)
+        receipt = due_members(self.stores["enrollments"].read(), records, cut_off)
         for name, store in _STORES.items():
             owner = F.expr(f"explode(array_distinct(array({', '.join(store.owners)}))) AS member_id")
-            owned = store.prepared(self._read(name)).select(owner).groupBy("member_id")
+            owned = store.prepared(self.stores[name].read()).select(owner).groupBy("member_id")
             receipt = receipt.join(owned.agg(F.count("*").alias(store.receipt_column)), "member_id", "left")
         counts = [store.receipt_column for store in _STORES.values()]
         storage.overwrite(receipt.fillna(0, counts), f"{self.root}/receipt")
@@ -93,19 +93,18 @@ class RetentionPurge:
         for owner in store.owners:
             joined = due.join(marked.withColumn("_owner", F.expr(owner)), [store.row_id], "left")
             marked = joined.withColumn("_erased", F.expr("_erased OR _due IS NOT NULL")).drop("_owner", "_due")
-        return marked.select(*rows.columns, "_erased")
-
-    def _stage(self, name: str, staged: str, due: Lookup) -> None:
-        before = self._marked(name, self._read(name), due)
-        storage.overwrite(before.where("NOT _erased").drop("_erased"), staged)
-        counts = (F.count("*"), F.count_if("_erased"))
-        total, removed = before.agg(*counts).first()
-        kept, left_over = self._marked(name, self._read(name, staged), due).agg(*counts).first()
-        if left_over or kept + removed != total:
-            raise RuntimeError(f"{name}: {kept} kept and {removed} removed of {total} rows, {left_over} still due")
+        return marked.select(*map(quoted, rows.columns), "_erased")
 
     def _purge(self, name: str, due: Lookup) -> None:
-        staged = f"{self.root}/staged/{name}"
-        self._once(f"{name}-staged", partial(self._stage, name, staged, due))
-        self._once(f"{name}-replaced", lambda: storage.overwrite(self._read(name, staged), self.stores[name]))
-        self._once(f"{name}-emptied", lambda: storage.overwrite(self._read(name).limit(0), staged))
+        table, counts = self.stores[name], (F.count("*"), F.count_if("_erased"))
+        if not table.needs(self._change):
+            return
+        before = self._marked(name, table.read(), due)
+
+        def check(staged: DataFrame) -> None:
+            total, removed = before.agg(*counts).first()
+            kept, left_over = self._marked(name, staged, due).agg(*counts).first()
+            if left_over or kept + removed != total:
+                raise RuntimeError(f"{name}: {kept} kept and {removed} removed of {total} rows, {left_over} still due")
+
+        table.rewrite(before.where("NOT _erased").drop("_erased"), self._change, check)

@@ -63,6 +63,24 @@ class FeedLayers:
         kept = rows.select(*(quoted(name) for name in rows.columns if name not in foreign))
         return kept.where(kept["layout_id"].isin(layout_ids))
 
+    def apart(self, rows: DataFrame) -> list[DataFrame]:
+        """A stored layer's rows in groups, each ``narrowed``. Its columns tell which layouts it may hold."""
+        present = set(rows.columns)
+        groups = self.groups(
+            key for key, kind in self.record_types.items() if present.issuperset(map(self.columns.get, kind.names))
+        )
+        return [rows] if len(groups) == 1 else [self.narrowed(rows, group) for group in groups]
+
+    def bronze_groups(self, records: Records, stamp: layers.RunStamp) -> list[DataFrame]:
+        return [self.bronze(group, stamp) for group in self.split(records)]
+
+    def silver_groups(self, bronze_rows: DataFrame) -> list[DataFrame]:
+        return [self.silver(group) for group in self.apart(bronze_rows)]
+
+    def typed_groups(self, records: Records) -> list[DataFrame]:
+        """The loaded records of each group, ``typed``."""
+        return [self.typed(group.loaded()) for group in self.split(records)]
+
     def render(self, records: Records) -> DataFrame:
         """The ``documents`` of records, for jobs that keep no layers."""
         return reduce(DataFrame.union, (self.documents(self.typed(group)) for group in self.split(records)))

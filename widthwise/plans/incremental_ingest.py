@@ -42,10 +42,10 @@ class IncrementalIngest:
         claimed = records.transform(
             lambda lines: lookup(lines, files, ["file_id"], ["line_id"], "left_semi")
         )
-        self.bronze.append(FeedLayers(feed.catalog).bronze(claimed, RunStamp(batch)), batch)
+        self.bronze.append(FeedLayers(feed.catalog).bronze_groups(claimed, RunStamp(batch)), batch)
 
     def append_silver(self, feed: Feed, batch: str) -> None:
-        self.silver.append(FeedLayers(feed.catalog).silver(self.bronze.read(batch)), batch)
+        self.silver.append(FeedLayers(feed.catalog).silver_groups(self.bronze.read(batch)), batch)
 
     def stored_files(self) -> DataFrame:
         """For each file taken, its run and its number of rows in bronze and in silver."""

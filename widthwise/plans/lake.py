@@ -54,12 +54,15 @@ class Lake:
 
     def write_bronze(self, records: Records, stamp: RunStamp) -> None:
         """Every record type of ``records`` gets a folder, even if it has no rows."""
-        groups = [self.layers.bronze(group, stamp) for group in self.layers.split(records)]
-        self._write("bronze", groups, list(records.record_types))
+        self._write("bronze", self.layers.bronze_groups(records, stamp), list(records.record_types))
 
     def write_silver(self) -> None:
         self._write("silver", [self.layers.silver(rows) for rows in self._groups("bronze")], self.layout_ids())
 
+    def write_silver_from(self, records: Records) -> None:
+        """Write silver straight from records, for jobs that keep no bronze."""
+        self._write("silver", self.layers.typed_groups(records), list(records.record_types))
+
     def write_gold(self) -> None:
         self._write("gold", [layers.gold(rows) for rows in self._groups("silver")], self.layout_ids())
 
@@ -113,16 +116,13 @@ class Lake:
 
     def _write(self, layer: str, groups: list[DataFrame], layout_ids: list[int]) -> None:
         path = f"{self.root}/{layer}"
-        storage.overwrite(groups[0], path, partition_by=("layout_id",))
-        for rows in groups[1:]:
-            rows.write.parquet(path, "append", ["layout_id"])
+        schema = storage.overwrite_apart(groups, path, ("layout_id",))
         written = storage.list_names(self.spark, path)
         for rows, group in zip(groups, self.layers.groups(layout_ids)):
             for layout_id in group:
                 if (folder := f"layout_id={layout_id}") not in written:
                     storage.overwrite(rows.drop("layout_id").limit(0), f"{path}/{folder}")
-        columns = {column.name: column for rows in groups for column in rows.schema}
-        description = {"schema": StructType(list(columns.values())).jsonValue(), "layout_ids": layout_ids}
+        description = {"schema": schema.jsonValue(), "layout_ids": layout_ids}
         storage.create_text(self.spark, f"{path}/_layer.json", json.dumps(description))
         log.info("%s written: %s", layer, path)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widthwise.concurrency import run_together
-from widthwise.operators.feed_layers import FeedLayers
 from widthwise.operators.lookup import lookup
+from widthwise.plans.lake import Lake
 from widthwise.sources import storage
 from widthwise.sources.feed import Feed, read_feed
 from widthwise.sources.tables import read_table
@@ -35,7 +35,7 @@ def decide_files(feed: Feed, listing: DataFrame, max_bad_percent: int = 20) -> D
 
 
 def publish_passing_files(feed: Feed, listing: DataFrame, root: str) -> DataFrame:
-    """Write ``decisions``, the ``held`` files and the ``silver`` of those that pass."""
+    """Write ``decisions``, the ``held`` files and the ``silver`` of those that pass, as a ``Lake`` has it."""
     spark = listing.sparkSession
     decisions, records = run_together(
         spark,
@@ -50,7 +50,7 @@ def publish_passing_files(feed: Feed, listing: DataFrame, root: str) -> DataFram
         published = records.transform(
             lambda lines: lookup(lines, passing, ["file_id"], ["line_id"], "left_semi")
         )
-        storage.overwrite(FeedLayers(feed.catalog).typed(published.loaded()), f"{root}/silver")
+        Lake(spark, root, feed.catalog).write_silver_from(published)
 
     held = decisions.where("decision != 'pass'")
     run_together(spark, [write_silver, lambda: storage.overwrite(held, f"{root}/held")])

@@ -65,7 +65,7 @@ def load_with_quarantine(
     run_together(
         silver.spark,
         [
-            lambda: silver.replace(layers.typed(feed.records_in_use().loaded()), stamp.run_id),
+            lambda: silver.replace(layers.typed_groups(feed.records_in_use()), stamp.run_id),
             lambda: quarantine.replace(unloadable_lines(feed), stamp.run_id),
         ],
     )
@@ -78,13 +78,14 @@ def replay_rejects(catalog: Catalog, silver: BatchTable, quarantine: Quarantine)
     is named after the version of the quarantine that it came from, so a replay that is stopped
     halfway cannot add it twice.
     """
+    quarantine.table.rewriter.finish()
     batch = f"replay-{len(quarantine.table.applied())}"
     held = quarantine.read()
     feed, layers = Feed(held.drop(*_REASONS), catalog), FeedLayers(catalog)
     revised = feed.under_successors()
 
-    recovered = layers.typed(revised.loaded().with_verdict("_replay_verdict"))
-    silver.append(recovered.withColumn("layout_id", feed.successor_id()), batch)
+    recovered = (layers.typed(group.loaded().with_verdict("_replay_verdict")) for group in layers.split(revised))
+    silver.append([rows.withColumn("layout_id", feed.successor_id()) for rows in recovered], batch)
 
     lines = Records.from_lines(held, revised.record_types).with_rejected()
     remaining = lines.where(F.col("rejected") | ~lines.is_known()).frame

@@ -12,7 +12,7 @@ from widthwise.operators.layers import RunStamp
 from widthwise.operators.lookup import Lookup, lookup
 from widthwise.operators.newest import newest
 from widthwise.sources import storage
-from widthwise.sources.batch_table import BatchTable, BucketedTable, KeyedTable
+from widthwise.sources.batch_table import BatchTable, KeyedTable, merge_by_key
 from widthwise.sources.feed import Feed, read_feed
 from widthwise.sources.tables import read_table
 
@@ -28,24 +28,27 @@ class RevocableLoads:
 
     def __init__(self, spark: SparkSession, root: str, catalog: Catalog):
         self.spark, self.layers = spark, FeedLayers(catalog)
-        self.bronze, self.withdrawn = (BatchTable(spark, f"{root}/{name}") for name in ("bronze", "withdrawn"))
-        self.silver = BucketedTable(spark, f"{root}/silver", ["file_id"])
+        self.bronze, self.silver, self.withdrawn = (
+            BatchTable(spark, f"{root}/{name}") for name in ("bronze", "silver", "withdrawn")
+        )
         self.serving = KeyedTable(spark, f"{root}/serving", ["member_id"], FEED_ORDER)
 
     def load(self, feed: Feed, stamp: RunStamp) -> None:
         """Append a delivery. A file that was withdrawn goes no further than bronze."""
         batch = f"load-{stamp.run_id}"
-        self.bronze.append(self.layers.bronze(feed.records_in_use(), stamp), batch)
-        clean = self.layers.silver(self.bronze.read(batch))
-        if self.withdrawn.applied():
-            clean = lookup(clean, self._withdrawn_files(), ["file_id"], ["line_id"], "left_anti")
-        run_together(
-            self.spark,
-            [
-                lambda: self.silver.append(clean, batch),
-                lambda: self.serving.upsert(newest(self.members(clean), ["member_id"], FEED_ORDER), batch),
-            ],
-        )
+        self.bronze.append(self.layers.bronze_groups(feed.records_in_use(), stamp), batch)
+        with storage.releasing_steps(self.spark):
+            rows = self.bronze.read(batch)
+            if self.withdrawn.applied():
+                rows = lookup(rows, self._withdrawn_files(), ["file_id"], ["line_id"], "left_anti")
+            latest = newest(self.members(self.layers.silver(rows)), ["member_id"], FEED_ORDER)
+            run_together(
+                self.spark,
+                [
+                    lambda: self.silver.append(self.layers.silver_groups(rows), batch),
+                    lambda: self.serving.upsert(latest, batch),
+                ],
+            )
 
     def withdraw(self, files: DataFrame) -> None:
         """Leave silver and the serving table as if these ``file_id`` values had never arrived."""
@@ -68,16 +71,24 @@ class RevocableLoads:
         return self.withdrawn.read(if_new="file_id bigint").select("file_id")
 
     def _take_back(self, files: Lookup, batch: str) -> None:
-        parts = self.silver.parts_holding(files.table)
-        self.silver.rewrite(files.join(self.silver.read(parts=parts), ["line_id"], "left_anti"), batch, parts)
-
-        # A version that lost to a newer one may come from these files too, and must not win later.
-        touched = files.join(self.serving.read(), ["line_id"], "left_semi")
-        affected = Lookup(touched.select("member_id").distinct(), ["member_id"])
-        parts = self.serving.parts_holding(affected.table)
-        others = affected.join(self.serving.current(parts), ["line_id"], "left_anti")
-        remaining = affected.join(self.members(self.silver.read()), ["line_id"], "left_semi")
-        self.serving.rewrite(others.unionByName(newest(remaining, ["member_id"], FEED_ORDER)), batch, parts)
+        """Rewrite the loads that hold these files, and the buckets of the members who were served from them."""
+        if not self.silver.schema():
+            return
+        if self.silver.needs(batch):
+            holding = files.join(self.silver.read(), ["line_id"], "left_semi")
+            loads = sorted(holding.agg(F.collect_set("batch")).first()[0])
+            kept = files.join(self.silver.read(loads), ["line_id"], "left_anti")
+            self.silver.rewrite(self.layers.apart(kept), batch, loads)
+
+        def restore(served: DataFrame, members: DataFrame) -> DataFrame:
+            affected = Lookup(members, ["member_id"])
+            remaining = affected.join(self.members(self.silver.read()), ["line_id"], "left_semi")
+            others = affected.join(served, ["line_id"], "left_anti")
+            return others.unionByName(newest(remaining, ["member_id"], FEED_ORDER))
+
+        if self.serving.needs(batch) and self.serving.schema():
+            lost = files.join(self.serving.current(), ["line_id"], "left_semi").select("member_id")
+            merge_by_key(self.serving, ["member_id"], lost, batch, restore)
 
 
 def miscounted_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
@@ -102,11 +113,12 @@ def compare_serving(before: DataFrame, loads: RevocableLoads) -> DataFrame:
     )
 
 
+@storage.keeps_only_result
 def load_rollback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the data folder's feed, withdraw its miscounted files, and say what that did to each member."""
     feed = read_feed(spark, data_dir)
     loads = RevocableLoads(spark, output or storage.scratch_folder(spark, "rollback"), feed.catalog)
     loads.load(feed, RunStamp("feed"))
-    before = loads.serving.current()
+    before = storage.materialize(loads.serving.current().select("member_id", "line_id"))
     loads.withdraw(miscounted_files(read_table(spark, data_dir, "feed_files"), feed.lines))
     return compare_serving(before, loads)

@@ -52,6 +52,7 @@ class StarSchema:
         batch, periods = f"run-{run_no}", as_periods(enrollments)
         if batch in self.facts.applied():
             return
+        self.members.rewriter.finish()
         with storage.releasing_steps(self.spark):
             run_together(
                 self.spark,
@@ -93,8 +94,8 @@ class StarSchema:
         table.append(rows, batch)
 
     def _extend_members(self, periods: DataFrame, run_no: int, batch: str) -> None:
-        stored = self.members.read(if_new="member_id string, member_key bigint, member_run int")
-        known = stored.select("member_id", "member_key", "member_run").distinct()
+        stored = self.members.current(if_new="member_id string, member_key bigint, member_run int")
+        known = stored.select("member_id", "member_key", "member_run")
         new = _with_new_keys(periods.select("member_id"), known, "member_id").withColumn("member_run", F.lit(run_no))
         described = periods.select("member_id", *MEMBER_ATTRIBUTES, *ENROLLMENT_ORDER)
         latest = newest(described, ["member_id"], ENROLLMENT_ORDER)

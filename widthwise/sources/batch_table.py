@@ -1,19 +1,14 @@
-"""Parquet tables that are changed batch by batch and survive a stop at any moment.
+"""Plain Parquet tables that take each named batch exactly once, however often a job is stopped and started.
 
-Each batch is written to its own folder and then named in a new, numbered manifest, which says only
-what that batch adds and retires. Readers follow the manifests, so they never see half a batch, and a
-batch that is offered again is skipped. This is the little that the jobs need of a table format where
-only plain Spark is installed. One application at a time may write to a table.
+The rows lie in ``rows/batch=<name>``, and each of them lies there once. An append adds a folder and then a
+marker with the batch's name; a folder without its marker is unfinished and is not read. Every other change
+overwrites folders in place (see ``rewrite``), so a DataFrame that was read before it must not be used after.
 """
 
 import json
-import re
-import threading
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import count
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,190 +16,177 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from widthwise.concurrency import run_together
 from widthwise.operators.newest import newest
-from widthwise.settings import TABLE_BUCKETS, setting
+from widthwise.settings import BUCKET_BYTES, TABLE_BUCKETS, setting
 from widthwise.sources import storage
+from widthwise.sources.rewrite import Change, Rewriter
 
-BUCKET = "key_bucket"
+# A folder that a rewrite has made, such as a bucket, has this in its name. No appended batch can.
+REARRANGED = "@"
 
+Rows = DataFrame | Sequence[DataFrame]
 
-class Part(NamedTuple):
-    """A folder of a table: a whole batch, or one bucket of it."""
 
-    batch: str
-    bucket: str | None = None
-
-
-def _widened(schema: StructType, other: StructType) -> StructType:
-    """``schema`` plus the columns that only ``other`` has; case does not tell columns apart."""
-    columns = {column.name.lower(): column for column in schema}
-    for column in other.toNullable():
-        known = columns.setdefault(column.name.lower(), column)
-        if known.dataType != column.dataType:
-            raise ValueError(f"column {column.name} is stored as {known.dataType.simpleString()}")
-    return StructType(list(columns.values()))
+def _groups(rows: Rows) -> list[DataFrame]:
+    return [rows] if isinstance(rows, DataFrame) else list(rows)
 
 
 class BatchTable:
-    """A table to which named batches are appended exactly once, gaining columns as they do."""
+    """A table that gains columns with its batches. Rows may come in groups, each with only its own columns."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()):
         self.spark, self.path, self.partition_by = spark, path, partition_by
-        self._applied: dict[str, None] = {}
-        self._live: dict[Part, int] = {}
-        self._retired: list[Part] = []
-        self._schema, self._lock = StructType(), threading.RLock()
+        self.rewriter = Rewriter(spark, f"{path}/rows", path)
 
-    def applied(self) -> list[str]:
-        """Every batch that was ever committed, in order."""
-        with self._lock:
-            self._catch_up()
-            return list(self._applied)
-
-    def parts(self) -> dict[Part, int]:
-        """The parts that make up the table, and how many batches have gone into each."""
-        with self._lock:
-            self._catch_up()
-            return dict(self._live)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that later batches have replaced; the table itself never deletes them."""
-        self._catch_up()
-        return [self._folder(*part) for part in self._retired]
-
-    def append(self, rows: DataFrame, batch: str) -> bool:
-        """Add the rows. Returns false, without reading them, if this batch is already in."""
-        return self.rewrite(rows, batch, [])
+    def schema(self) -> StructType | None:
+        """The columns of all batches so far; none if nothing was ever written."""
+        versions = [name for name in storage.list_names(self.spark, f"{self.path}/_schema") if name.endswith(".json")]
+        if not versions:
+            return None
+        return StructType.fromJson(json.loads(storage.read_text(self.spark, f"{self.path}/_schema/{versions[-1]}")))
 
-    def append_each(self, batches: Mapping[str, DataFrame]) -> None:
-        """Append these batches one after another. Only their files are written side by side."""
-        applied = self.applied()
-        new = [batch for batch in batches if batch not in applied]
-        staging = [partial(self._stage, batches[batch], batch) for batch in new]
-        for batch, buckets in zip(new, run_together(self.spark, staging)):
-            self._commit(batch, buckets, batches[batch], [])
+    def applied(self) -> list[str]:
+        """The sorted names of all appends and rewrites."""
+        return self.rewriter.applied()
 
-    def replace(self, rows: DataFrame, batch: str) -> bool:
-        """Like ``append``, but the rows take the place of all others. They may be read from here."""
-        return self.rewrite(rows, batch, list(self.parts()))
+    def needs(self, name: str) -> bool:
+        """Finish any change that was stopped, and say whether the named one is still to be made."""
+        return self.rewriter.needs(name)
 
-    def rewrite(self, rows: DataFrame, batch: str, parts: Sequence[Part]) -> bool:
-        """Like ``append``, but the rows take the place of those in ``parts``."""
-        self._catch_up()
-        if batch in self._applied:
-            return False
-        self._commit(batch, self._stage(rows, batch), rows, parts)
-        return True
+    def batches(self) -> list[str]:
+        """The finished folders."""
+        applied = set(self.applied())
+        names = (name.partition("batch=")[2] for name in storage.list_names(self.spark, self.rewriter.path))
+        return [name for name in names if name in applied or REARRANGED in name]
 
-    def read(
-        self, batch: str | None = None, if_new: str | None = None, parts: Sequence[Part] | None = None
-    ) -> DataFrame:
-        """The table, one batch or some parts of it, with the name of each row's ``batch``.
+    def read(self, batch: str | Sequence[str] | None = None, if_new: str | None = None) -> DataFrame:
+        """The table, or one or more of its batches, with the name of each row's ``batch``.
 
         A table that was never written is empty with the schema ``if_new``, or an error without one.
         """
-        live = self.parts()
-        if not self._applied:
-            if if_new is None:
-                raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return self.spark.createDataFrame([], f"{if_new}, batch string").limit(0)
-        schema = StructType([*self._schema, StructField("batch", StringType())])
-        chosen = [part for part in (live if parts is None else parts) if batch in (None, part.batch)]
-        if not chosen:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(self._folder(*part) for part in chosen)).drop(BUCKET)
-
-    def _folder(self, batch: str, bucket: str | None = None) -> str:
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
-            raise ValueError(f"{batch!r} cannot name a batch")
-        return f"{self.path}/batch={batch}" + (f"/{BUCKET}={bucket}" if bucket else "")
-
-    def _next_manifest(self) -> str:
-        return f"{self.path}/_manifests/{len(self._applied) + 1:010d}.json"
-
-    def _catch_up(self) -> None:
-        """Read the manifests that are new to this object. Their numbers have no gaps."""
-        with self._lock:
-            while storage.exists(self.spark, self._next_manifest()):
-                saved = json.loads(storage.read_text(self.spark, self._next_manifest()))
-                folded = defaultdict(int)
-                for part in (Part(*names) for names in saved["retired"]):
-                    folded[part.bucket] += self._live.pop(part)
-                    self._retired.append(part)
-                self._live |= {Part(saved["batch"], name): 1 + folded[name] for name in saved["buckets"]}
-                self._schema = StructType.fromJson(saved["schema"])
-                self._applied[saved["batch"]] = None
-
-    def _stage(self, rows: DataFrame, batch: str) -> list[str | None]:
-        """Write a batch's files, and return the buckets that it has."""
-        storage.overwrite(rows.drop("batch"), self._folder(batch), partition_by=self.partition_by)
-        return [None]
-
-    def _commit(self, batch: str, buckets: list[str | None], rows: DataFrame, retired: Sequence[Part]) -> None:
-        with self._lock:
-            self._catch_up()
-            schema = _widened(self._schema, rows.drop("batch").schema).jsonValue()
-            manifest = {"batch": batch, "buckets": buckets, "retired": retired, "schema": schema}
-            storage.create_text(self.spark, self._next_manifest(), json.dumps(manifest))
-
-
-class BucketedTable(BatchTable):
-    """A table whose batches are divided by a hash of ``keys``, so that a change rewrites few of them.
-
-    Buckets are named after their number and ``scheme``. A part that was written under others, or
-    without keys, may hold any key, and is divided anew by the first rewrite.
-    """
+        if (columns := self.schema()) is None and if_new is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        schema = StructType([*(columns or StructType.fromDDL(if_new)), StructField("batch", StringType())])
+        wanted = [batch] if isinstance(batch, str) else batch
+        stored = self.batches() if wanted is None else list(filter(self._is_finished, wanted))
+        if not (pending := self.rewriter.pending()):
+            return self._scan(stored, schema)
+        change, staged = pending
+        untouched = [] if change.partitions is None else sorted(set(stored) - set(change.partitions))
+        staged = staged if wanted is None else staged.where(F.col("batch").isin(wanted))
+        return self._scan(untouched, schema).unionByName(staged, allowMissingColumns=True)
+
+    def append(self, rows: Rows, batch: str) -> bool:
+        """Add the rows. Returns false, without reading them, if this batch is already in."""
+        return bool(self.append_each({batch: rows}))
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], scheme: str = "keys"):
-        super().__init__(spark, path)
-        self.keys, self._buckets = keys, setting(spark, TABLE_BUCKETS)
-        self._prefix = f"{scheme}-{self._buckets}-"
+    def append_each(self, batches: Mapping[str, Rows]) -> list[str]:
+        """Append those batches that are new, and name them. Their files are written side by side."""
 
-    def is_divided(self, part: Part) -> bool:
-        return part.bucket.startswith(self._prefix)
+        def write(batch: str) -> StructType:
+            groups = [rows.drop("batch") for rows in _groups(batches[batch])]
+            return storage.overwrite_apart(groups, self._folder(batch), self.partition_by)
 
-    def parts_holding(self, rows: DataFrame) -> list[Part]:
-        """The parts in which the keys of ``rows`` may lie."""
-        buckets = set(rows.agg(F.collect_set(self._bucket())).first()[0])
-        return [part for part in self.parts() if part.bucket in buckets or buckets and not self.is_divided(part)]
+        new = list(filter(self.needs, batches))
+        for batch, schema in zip(new, run_together(self.spark, [partial(write, batch) for batch in new])):
+            self._add_columns([schema])
+            self.rewriter.mark_applied(batch)
+        return new
 
-    def _bucket(self) -> Column:
-        return F.concat(F.lit(self._prefix), F.pmod(F.xxhash64(*self.keys), F.lit(self._buckets)))
+    def replace(self, rows: Rows, batch: str) -> bool:
+        """Like ``append``, but the rows take the place of all others. They may be read from here."""
+        if self.needs(batch) and not self.batches():
+            return self.append(rows, batch)
+        return self.rewrite([group.withColumn("batch", F.lit(batch)) for group in _groups(rows)], batch)
+
+    def rewrite(
+        self,
+        rows: Rows,
+        name: str,
+        batches: Sequence[str] | None = None,
+        sort_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> bool:
+        """Replace these batches, or all, by rows whose ``batch`` names their folder. Ask ``needs`` before reading."""
+        self._add_columns([group.drop("batch").schema for group in _groups(rows)])
+        change = Change(name, ("batch", *self.partition_by), batches, sort_by)
+        return self.rewriter.rewrite(_groups(rows), change, check)
+
+    def _folder(self, batch: str) -> str:
+        return f"{self.rewriter.path}/batch={batch}"
+
+    def _is_finished(self, batch: str) -> bool:
+        is_marked = REARRANGED in batch or self.rewriter.is_applied(batch)
+        return is_marked and storage.exists(self.spark, self._folder(batch))
+
+    def _scan(self, batches: Sequence[str], schema: StructType) -> DataFrame:
+        if not batches:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.rewriter.path)
+        return reader.parquet(*map(self._folder, batches))
 
-    def _stage(self, rows: DataFrame, batch: str) -> list[str | None]:
-        rows = rows.drop("batch")
-        if self.keys:
-            divided = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
-            storage.overwrite(divided, self._folder(batch), partition_by=(BUCKET,))
-        else:
-            storage.overwrite(rows, self._folder(batch, "undivided"))
-        names = storage.list_names(self.spark, self._folder(batch))
-        return [name.removeprefix(f"{BUCKET}=") for name in names if name.startswith(f"{BUCKET}=")]
+    def _add_columns(self, schemas: Sequence[StructType]) -> None:
+        known = self.schema() or StructType()
+        if len(wider := storage.all_columns([known, *schemas])) > len(known):
+            storage.create_text(self.spark, f"{self.path}/_schema/{len(wider):06d}.json", wider.json())
 
 
-class KeyedTable(BucketedTable):
-    """A table with one current row per key: the one with the greatest ``order`` values.
+class Buckets:
+    """Divides a table by a hash of ``keys``, so that a change by key rewrites few of its folders.
 
-    An upsert writes only its own rows, and reading settles which row wins. Once a bucket has gathered
-    enough parts of a like size, the next upsert folds those and no others. A row is thus rewritten a
-    number of times that grows with the logarithm of the number of batches.
+    Their number doubles as the table grows, and is part of their names, as is ``scheme``. Any other folder may
+    hold any key, so while there is one, the next change divides the whole table anew.
     """
 
-    BATCHES_BEFORE_FOLDING = 16
+    def __init__(self, table: BatchTable, keys: Sequence[str], scheme: str = "keys"):
+        self.table, self.keys = table, keys
+        least = setting(table.spark, TABLE_BUCKETS)
+        needed = storage.folder_size(table.spark, table.rewriter.path) / setting(table.spark, BUCKET_BYTES)
+        self.count = least << math.ceil(math.log2(max(needed / least, 1)))
+        self.prefix = f"{scheme}-{self.count}{REARRANGED}"
+
+    def of_row(self) -> Column:
+        return F.concat(F.lit(self.prefix), F.pmod(F.xxhash64(*self.keys), F.lit(self.count)))
+
+    def stored(self, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
+        """The rows, computed once, and the buckets that they touch; ``None`` if that must be the whole table."""
+        noted, touched = storage.noting_values(rows.withColumn("batch", self.of_row()), "batch")
+        rows = storage.materialize(noted).drop("batch")
+        is_divided = all(name.startswith(self.prefix) for name in self.table.batches())
+        return rows, sorted(touched()) if is_divided or not touched() else None
+
+    def rewrite(self, rows: DataFrame, name: str, buckets: Sequence[str] | None) -> bool:
+        return self.table.rewrite(rows.withColumn("batch", self.of_row()).hint("rebalance", "batch"), name, buckets)
+
+
+def merge_by_key(
+    table: BatchTable,
+    keys: Sequence[str],
+    rows: DataFrame,
+    name: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> bool:
+    """Replace the buckets in which the keys of ``rows`` lie by ``merge(their rows, rows)``, once per name."""
+    if not table.needs(name):
+        return False
+    with storage.releasing_steps(table.spark):
+        buckets = Buckets(table, keys)
+        rows, touched = buckets.stored(rows)
+        stored = table.read(touched).drop("batch") if table.schema() else rows.limit(0)
+        return buckets.rewrite(merge(stored, rows), name, touched)
+
+
+class KeyedTable(BatchTable):
+    """A table with one row per key: of all that it was given, the one with the greatest ``order`` values."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(spark, path, keys)
-        self.order = order
+        super().__init__(spark, path)
+        self.keys, self.order = keys, order
 
     def upsert(self, rows: DataFrame, batch: str) -> bool:
-        tiers = defaultdict(list)
-        for part, batches in self.parts().items():
-            tier = next(n for n in count() if batches < self.BATCHES_BEFORE_FOLDING ** (n + 1))
-            tiers[part.bucket, tier].append(part)
-        full = [part for alike in tiers.values() if len(alike) >= self.BATCHES_BEFORE_FOLDING for part in alike]
-        if full:
-            rows = newest(self.read(parts=full).drop("batch").unionByName(rows), self.keys, self.order)
-        return self.rewrite(rows, batch, full)
-
-    def current(self, parts: Sequence[Part] | None = None) -> DataFrame:
-        return newest(self.read(parts=parts).drop("batch"), self.keys, self.order)
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return newest(stored.unionByName(new), self.keys, self.order)
+
+        return merge_by_key(self, self.keys, rows, batch, merge)
+
+    def current(self, if_new: str | None = None) -> DataFrame:
+        return self.read(if_new=if_new).drop("batch")

@@ -23,8 +23,8 @@ from widthwise.functions.text import literal
 from widthwise.operators import documents as document_rows
 from widthwise.operators.layers import RunStamp
 from widthwise.operators.lookup import Lookup
-from widthwise.sources.batch_table import BucketedTable, Part
-from widthwise.sources.storage import materialize, materialize_measured, releasing_steps
+from widthwise.sources.batch_table import REARRANGED, BatchTable, Buckets
+from widthwise.sources.storage import releasing_steps
 from widthwise.sources.tables import SCHEMAS
 
 # The sending functions travel with their tasks, so executors need not have this package installed.
@@ -54,14 +54,14 @@ class FolderCollection:
     STANDING = "standing"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BucketedTable(spark, path, keys=())
+        self.table = BatchTable(spark, path)
 
     def adopt(self, standing: DataFrame) -> None:
         """Take over the documents of an existing collection, with their ids and times."""
         self.table.append(standing, self.STANDING)
 
     def read(self) -> DataFrame:
-        """All documents, with the ``batch`` that stored each."""
+        """All documents, with the ``batch`` that holds each: its export, or after an upsert its bucket."""
         return self.table.read(if_new=SCHEMAS["member_documents"]).drop("_key", "_digest")
 
     def append(self, documents: DataFrame, stamp: RunStamp) -> int:
@@ -76,34 +76,31 @@ class FolderCollection:
         later ones parse no stored document again. A document that an earlier export left as the
         only one of its key is not sent again.
         """
-        spark, applied = self.table.spark, self.table.applied()
-        if stamp.run_id in applied:
+        if not self.table.needs(stamp.run_id):
             return 0
         scheme = "keys" + hashlib.sha256(json.dumps(list(key_fields)).encode()).hexdigest()[:12]
-        table = BucketedTable(spark, self.table.path, ["_key"], scheme)
+        buckets, batches = Buckets(self.table, ["_key"], scheme), self.table.batches()
 
-        def stored(parts: list[Part]) -> DataFrame:
-            def read(divided: bool) -> DataFrame:
-                chosen = [part for part in parts if table.is_divided(part) == divided]
-                return table.read(if_new=SCHEMAS["member_documents"], parts=chosen).drop("batch")
+        def stored(touched: list[str] | None) -> DataFrame:
+            def read(keyed: bool) -> DataFrame:
+                names = batches if touched is None else touched
+                chosen = [name for name in names if (name.startswith(scheme) and REARRANGED in name) == keyed]
+                return self.table.read(chosen, SCHEMAS["member_documents"]).drop("batch")
 
             return _with_key(read(False), key_fields).unionByName(read(True), allowMissingColumns=True)
 
-        with releasing_steps(spark):
-            offered = _with_key(_as_exported(documents, stamp), key_fields)
-            if set(applied) - {self.STANDING}:
-                offered = materialize(offered)
-                copies = stored(table.parts_holding(offered)).groupBy("_key")
-                settled = copies.agg(
+        with releasing_steps(self.table.spark):
+            sent, touched = buckets.stored(_with_key(_as_exported(documents, stamp), key_fields))
+            if set(batches) - {self.STANDING}:
+                settled = stored(touched).groupBy("_key").agg(
                     F.max("_digest").alias("_digest"), F.expr("count(*) = 1 AND count(doc_id) = 0 AS sole")
                 )
-                offered = offered.join(settled.where("sole"), ["_key", "_digest"], "left_anti")
-            sent, total = materialize_measured(offered, F.count("*"))
-            if total:
-                parts = table.parts_holding(sent)
-                kept = Lookup(sent.select("_key"), ["_key"]).join(stored(parts), ["doc_id", "_digest"], "left_anti")
-                table.rewrite(sent.unionByName(kept, allowMissingColumns=True), stamp.run_id, parts)
-        return total
+                sent, touched = buckets.stored(sent.join(settled.where("sole"), ["_key", "_digest"], "left_anti"))
+            if touched == []:
+                return 0
+            kept = Lookup(sent.select("_key"), ["_key"]).join(stored(touched), ["doc_id", "_digest"], "left_anti")
+            buckets.rewrite(sent.unionByName(kept, allowMissingColumns=True), stamp.run_id, touched)
+            return sent.count()
 
 
 def _with_key(documents: DataFrame, key_fields: Sequence[str]) -> DataFrame:

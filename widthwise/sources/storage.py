@@ -5,12 +5,17 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import wraps
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# How the name of a small file ends while it is being written.
+DRAFT = ".draft"
 
 _scratch_lock = threading.Lock()
 
@@ -35,6 +40,12 @@ def size_of(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(target).getLen()
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder; 0 if it does not exist."""
+    file_system, target = _locate(spark, folder)
+    return file_system.getContentSummary(target).getLength() if file_system.exists(target) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, target = _locate(spark, folder)
@@ -55,7 +66,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     file_system, target = _locate(spark, path)
-    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    draft = target.suffix(f".{uuid.uuid4().hex}{DRAFT}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -66,12 +77,6 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    file_system, path = _locate(spark, source)
-    if not file_system.rename(path, _locate(spark, target)[1]):
-        raise OSError(f"cannot rename {source} to {target}")
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -134,6 +139,31 @@ def overwrite(
     frame.write.save(path, format, "overwrite", list(partition_by) or None, **options)
 
 
+def all_columns(schemas: Iterable[StructType]) -> StructType:
+    """Every column of these schemas, once. Case does not tell columns apart, and their types must agree."""
+    columns = {}
+    for column in (column for schema in schemas for column in schema.toNullable()):
+        known = columns.setdefault(column.name.lower(), column)
+        if known.dataType != column.dataType:
+            raise ValueError(f"column {column.name} is stored as {known.dataType.simpleString()}")
+    return StructType(list(columns.values()))
+
+
+def overwrite_apart(groups: Sequence[DataFrame], path: str, partition_by: tuple[str, ...] = ()) -> StructType:
+    """``overwrite`` with groups of rows whose files each hold only their own columns. Returns all the columns."""
+    overwrite(groups[0], path, "parquet", partition_by)
+    for rows in groups[1:]:
+        rows.write.parquet(path, "append", list(partition_by) or None)
+    return all_columns(rows.schema for rows in groups)
+
+
+def noting_values(frame: DataFrame, column: str) -> tuple[DataFrame, Callable[[], set]]:
+    """The frame, and a function that gives the few distinct values of a column once the frame is written."""
+    observation = Observation()
+    noted = frame.observe(observation, F.collect_set(column).alias("found"))
+    return noted, lambda: set(observation.get.get("found") or ())
+
+
 def write_layer(
     frame: DataFrame, path: str, format: str = "parquet", partition_by: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Validate lines as they land, and keep every layer and the document collection up to date."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +42,13 @@ class StreamingLayers(StreamJob):
         batch = stamp.run_id
 
         def ingest() -> None:
-            self.bronze.append(self.layers.bronze(feed.records_in_use(), stamp), batch)
+            self.bronze.append(self.layers.bronze_groups(feed.records_in_use(), stamp), batch)
 
         def serve() -> None:
-            self.silver.append(self.layers.silver(self.bronze.read(batch)), batch)
-            self.gold.append(layers.gold(self.silver.read(batch)), batch)
-            self.collection.append(self.layers.documents(self.gold.read(batch)), stamp)
+            self.silver.append(self.layers.silver_groups(self.bronze.read(batch)), batch)
+            self.gold.append([layers.gold(group) for group in self.layers.apart(self.silver.read(batch))], batch)
+            documents = map(self.layers.documents, self.layers.apart(self.gold.read(batch)))
+            self.collection.append(reduce(DataFrame.union, documents), stamp)
 
         def audit() -> None:
             trail = layers.audit_trail(self.bronze.read(batch), "line_id", "layout_id")
