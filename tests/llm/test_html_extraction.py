@@ -1,6 +1,8 @@
 import html
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -31,9 +33,8 @@ MARKUP = {
     ),
     "<title>Title - Site</title><form><div class='sidebar-left'><div class=entry-header><h1>Title</h1><p>By me</div>"
     "<p>Text</p><div class=sidebar><h2>More</h2><p>Teaser</div></div></form>": "Title\nText",
-    "<article><h1>Title</h1><p>Text</p><div><b>Anzeige</b><p>Buy.</div><article><p>A reply</article></article>": (
-        "Title\nText"
-    ),
+    "<article><h1>Title</h1><p>Text</p><div><b>Anzeige</b><p>Buy.</div>"
+    "<article class=comment><p>A reply</article><article>Jo says:<p>Another</article></article>": "Title\nText",
     "<article><h1>Title</h1><p>One.</p><div>Figure 1<p>Left</div><div>Figure 2<p>Right</div><p>Two.": (
         "Title\nOne.\nFigure 1\nLeft\nFigure 2\nRight\nTwo."
     ),
@@ -42,6 +43,24 @@ MARKUP = {
 }
 
 
+# Parts of an article that look like furniture, and the text that each must give.
+LOOKALIKES = {
+    '<section id="related-work"><h2 id="social-security">Pensions</h2><p>Earlier studies.</section>': (
+        "Pensions\nEarlier studies."
+    ),
+    '<section id="navigation"><header><h2>At sea</h2></header><p>By the stars.</section>': "At sea\nBy the stars.",
+    '<pre><code>x = 1 <span class="comment"># why</span></code></pre>': "x = 1 # why",
+    '<p>The price is <span class="share-price">42</span> now.': "The price is 42 now.",
+    "<p><a href=a>A long list of further reading</a></p><ul><li><a href=b>and more of it</a></ul>": (
+        "A long list of further reading\nand more of it"
+    ),
+    "<div>Step 1<p>Mix.</div><div>Step 2<p>Bake.</div>": "Step 1\nMix.\nStep 2\nBake.",
+    "<article>10:32<p>A live update.</article><article>10:40<p>One more.</article>": (
+        "10:32\nA live update.\n10:40\nOne more."
+    ),
+}
+
+
 def pages(spark, rows):
     return with_clashes(spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], SCHEMAS["pages"]))
 
@@ -64,6 +83,17 @@ def test_pages_without_a_site_are_cleaned_by_their_markup(spark):
     assert texts_of(spark, [(None, source) for source in MARKUP]) == list(MARKUP.values())
 
 
+def test_an_article_keeps_what_only_looks_like_furniture(spark):
+    rows = [(None, f"<article><h1>Title</h1><p>Text.</p>{part}</article>") for part in LOOKALIKES]
+    expected = [f"Title\nText.\n{text}" for text in LOOKALIKES.values()]
+    for n in range(120):
+        tag, colour = ("article", "div")[n // 60], ("red", "blue")[n % 2]
+        facts = f"<table><tr><th class=k>The colour of the housing<td class=v>{colour}</table>"
+        rows.append((f"//{tag}.example/{n}", f"<{tag}><h1>Item {n}</h1><p>{prose(n, 20)}</p>{facts}</{tag}>"))
+        expected.append(f"Item {n}\n{prose(n, 20)}\nThe colour of the housing\n{colour}")
+    assert texts_of(spark, rows) == expected
+
+
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
 def test_a_sites_template_goes_and_its_stories_stay(spark, settings):
     rows = [(f"https://Site.example:8080/{seed}", site_page(seed)) for seed in range(30)]
@@ -124,17 +154,58 @@ def test_a_story_split_over_two_containers_is_kept_whole(spark, url):
 
 
 def test_importance_runs_from_template_to_story(spark):
-    tree = html_extraction.site_style_tree(pages(spark, [("//a.example", site_page(seed)) for seed in range(16)]))
+    parsed = html_extraction.parse_pages(pages(spark, [("//a.example", site_page(seed)) for seed in range(16)]))
+    tree = html_extraction.site_style_tree(parsed)
     *template, story = sorted(row.importance for row in tree.collect())
     assert template == pytest.approx([0, 0, 0.25]) and story > 0.85
 
 
+def test_importance_is_that_of_a_plain_tree_in_which_copies_count_once(spark):
+    rng, stocks = random.Random(8), {"a": 1, "b": 3, "c": 12, "d": 500}
+
+    def texts(name: str) -> list[str]:
+        return [f"{name * rng.randint(1, stocks[name])}." for _ in range(rng.randint(1, min(stocks[name], 3)))]
+
+    site = [{"own": [f"Page {n}."]} | {name: texts(name) for name in stocks if rng.random() < 0.8} for n in range(40)]
+    expected = []
+    for name in ("own", *stocks):
+        shown = [page[name] for page in site if name in page]
+        styles = Counter(map(len, shown)).values()
+        presentation = -sum(n / len(shown) * math.log(n / len(shown), len(site)) for n in styles)
+        spread = Counter(text for page in shown for text in set(page))
+        content = 1 - sum(len(text) * math.log(n, len(site)) for text, n in spread.items()) / sum(map(len, spread))
+        expected.append((content, presentation, 1 - (1 - presentation) * (1 - content), len(shown)))
+
+    sources = ["".join(f"<div class={name}><p>{'<p>'.join(page[name])}</div>" for name in page) for page in site]
+    parsed = html_extraction.parse_pages(pages(spark, [("//a.example", page) for page in sources + sources[:1] * 30]))
+    tree = html_extraction.site_style_tree(parsed).select("content", "presentation", "importance", "pages")
+    assert sorted(map(tuple, tree.collect())) == [pytest.approx(row, abs=1e-9) for row in sorted(expected)]
+
+
 def test_no_pages_give_no_rows(spark):
     assert texts_of(spark, []) == []
 
 
-def test_sample_pages_give_their_articles(spark, sample_dir):
+def article_of(source: str) -> str:
+    blocks = re.split("<[^>]*>", re.search("<article>(.*?)</article>", source, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
+def test_sample_pages_give_their_articles_and_are_not_parsed_again(spark, sample_dir):
     sources = by_id(read_table(spark, sample_dir, "pages"), "page_id")
-    for row, page in zip(by_id(html_extraction.page_texts(spark, sample_dir), "page_id"), sources, strict=True):
-        blocks = re.split("<[^>]*>", re.search("<article>(.*?)</article>", page.html, re.DOTALL)[1])
-        assert row.text == "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+    texts = html_extraction.page_texts(spark, sample_dir)
+    assert [row.text for row in by_id(texts, "page_id")] == [article_of(page.html) for page in sources]
+    assert not re.search("Python|Arrow|pages.parquet", texts._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_tree_alone_removes_the_samples_template_once_no_markup_tells_it(spark, sample_dir):
+    sources = [page.html for page in by_id(read_table(spark, sample_dir, "pages"), "page_id")]
+
+    def disguised(source: str) -> str:
+        source = re.sub("<(nav|article|footer)>", lambda tag: f"<div class={tag[1][::-1]}>", source)
+        return re.sub("</(nav|article|footer)>", "</div>", re.sub('</?a( [^>]*)?>| class="ad"', "", source))
+
+    site = pages(spark, [("//one.example", disguised(source)) for source in sources])
+    rows = by_id(html_extraction.extract_main_text(site), "page_id")
+    assert [row.text for row in rows] == list(map(article_of, sources))
+    assert all(row.tree_chars > 0 and row.markup_chars == 0 for row in rows)

@@ -1,15 +1,22 @@
-"""Choose a page's article among its blocks, with what the style tree knows about its site."""
+"""Where on its page each block lies, which says how much evidence the style tree needs to remove or keep it."""
 
 import re
-from bisect import bisect_left
 from collections import Counter, defaultdict
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
-from widthwise.llm.html_blocks import HEADINGS, Block, Branch, Page
+from widthwise.llm.html_blocks import HEADER, HEADINGS, HINTED, Block, Branch, Page
 
+# The story's own text. It goes only if the site's pages all say the very same there.
+CORE = 0
+# Other branches of a story that no markup delimits. They go if their importance is low.
+STORY = 1
+# Unmarked text outside the story. It stays only if the site usually has more to say there than in the story.
+BESIDE = 2
+# What markup, a caption or a signature shows to be no part of the story.
+FURNITURE = 3
+
+# Outside a declared article, a branch with more link text than this is a menu.
 MAX_LINK_SHARE = 0.7
-# An article without the page's headline is taken for a teaser if it has less of the text than this.
-MIN_ARTICLE_SHARE = 0.25
 
 # Captions over adverts, comments and teasers, in English, German, French and Spanish.
 _CAPTION = re.compile(
@@ -18,22 +25,12 @@ _CAPTION = re.compile(
     r"|anzeige|werbung|kommentare?|publicité|commentaires?|publicidad|comentarios?)(?: \([0-9]+\))?:?",
     re.IGNORECASE,
 )
-# The line that names a comment's author: short, and no sentence.
-_SIGNATURE = re.compile(r".{0,60}[^.!?]")
-
-
-def _chars(blocks: list[Block]) -> int:
-    return sum(len(block.text) for block in blocks)
-
-
-def _has_prose(blocks: list[Block]) -> bool:
-    return any(block.tag not in HEADINGS for block in blocks)
-
-
-def _sure_headline(page: Page, blocks: list[Block]) -> Block | None:
-    """A lesser heading that is not the page's title may lead just one section."""
-    headline = page.headline(blocks)
-    return headline if headline and (headline.tag == "h1" or page.is_title(headline)) else None
+# A short line that is no sentence may name a comment's author. A user name or a verb of saying shows that it does.
+_LABEL = re.compile(r".{0,60}[^.!?]")
+_SIGNATURE = re.compile(
+    r"@[\w.-]+|[a-z][a-z_.-]*[0-9][\w.-]*|.* (?:says|wrote|replied|commented|sagt|schrieb|a écrit|dit|dice|escribió) ?:?"
+)
+_STRUCTURES = {"dl", "figure", "ol", "table", "ul"}
 
 
 def _extents(page: Page) -> dict[Branch, range]:
@@ -52,123 +49,170 @@ def _extents(page: Page) -> dict[Branch, range]:
     return extents
 
 
-def asides(page: Page) -> set[Branch]:
-    """The branches that vary as articles do and are none: captioned furniture and threads of comments.
-
-    A thread is a run of like containers, each a signature and a text, which ends the branch around
-    it and follows the beginning of the article's own text.
-    """
-    blocks, extents, headline = page.blocks, _extents(page), page.headline(page.blocks)
-    top = blocks.index(headline) if headline else 0
-    first_prose = next((at for at in range(top, len(blocks)) if blocks[at].tag not in HEADINGS), len(blocks))
-    found, posts = set(), defaultdict(list)
-    for branch in page.branches[1:]:
-        extent = extents.get(branch)
-        if extent is None or top in extent and (headline or len(extent) == len(blocks)):
-            continue
-        opening = blocks[extent.start]
-        if len(extent) > 1 and _CAPTION.fullmatch(opening.text) and opening.tag not in ("td", "th", "li", "dt"):
-            found.add(branch)
-        signed = len(extent) > 1 and opening.tag not in HEADINGS and _SIGNATURE.fullmatch(opening.text)
-        if signed and branch.tag in ("article", "div", "li") and extent.start > first_prose:
-            posts[branch.parent, branch.label].append(branch)
-    for (parent, _), thread in posts.items():
-        unbroken = all(extents[post].stop == extents[following].start for post, following in pairwise(thread))
-        if len(thread) > 1 and unbroken and extents[thread[-1]].stop == extents[parent].stop:
-            found.update(thread)
-    for branch in page.branches[1:]:
-        if branch.parent in found:
-            found.add(branch)
-    return found
-
-
-def _prose(page: Page) -> list[Block]:
-    """The blocks outside of asides and of branches made of links; of ``main`` if the page has one."""
-    linked, total, aside = Counter(), Counter(), asides(page)
-    for block in page.blocks:
-        linked[block.branch.key] += block.link_chars
-        total[block.branch.key] += len(block.text)
-    menus = {key for key, chars in total.items() if linked[key] > MAX_LINK_SHARE * chars}
-
-    def is_menu(block: Block) -> bool:
-        return block.branch.key in menus and not (block.tag == "h1" and (block.article or page.is_title(block)))
-
-    prose = [block for block in page.blocks if block.branch not in aside and not is_menu(block)]
-    return [block for block in prose if block.in_main] or prose
-
-
-def _declared_article(page: Page, blocks: list[Block]) -> list[Block]:
-    """The article with the headline, or else a long enough one; nothing if the markup declares none."""
-    articles, headline = defaultdict(list), _sure_headline(page, blocks)
-    for block in blocks:
-        if block.article:
-            articles[block.article].append(block)
-    titled = [articles[headline.article]] if headline and headline.article and page.is_title(headline) else []
-    headed = titled or [found for found in articles.values() if any(block.tag == "h1" for block in found)]
-    if headed := list(filter(_has_prose, headed)):
-        return max(headed, key=_chars)
-    longest = max(articles.values(), key=_chars, default=[])
-    if not longest or _chars(longest) < MIN_ARTICLE_SHARE * _chars(blocks):
-        return []
-    return [block for block in blocks if block.article == longest[0].article or block is headline]
-
-
-def _sequel(
-    page: Page, holder: Branch, story: list[Block], later: list[Block], usual_chars: dict[int, float]
-) -> list[Block]:
-    """Of the blocks after ``holder``, those in the branches that go on with its story.
-
-    Loose text in a ``div`` is a box beside the story, unless the story is set so too, or the style tree
-    rates it as important and its branch is named like the holder.
-    """
-    around = set(holder.lineage())
-    part = {branch: branch for branch in around}
-    for branch in page.branches[1:]:
-        part.setdefault(branch, branch if branch.parent in around else part[branch.parent])
-    story_is_loose = any(block.tag == "div" for block in story)
+def _with_descendants(page: Page, branches: set[Branch]) -> set[Branch]:
+    for branch in page.branches[1:] if branches else ():
+        if branch.parent in branches:
+            branches.add(branch)
+    return branches
 
-    def goes_on(block: Block) -> bool:
-        usual, alike = usual_chars.get(block.branch.key), part[block.branch].label == holder.label
-        if block.tag == "div" and not story_is_loose:
-            return alike and bool(usual)
-        return block.tag not in HEADINGS and (usual != 0 or alike)
 
-    kept = {part[block.branch] for block in later if goes_on(block)}
-    last = max((place for place, block in enumerate(later) if part[block.branch] in kept), default=-1)
-    return [block for block in later[: last + 1] if part[block.branch] in kept or block.tag in HEADINGS]
+class Article:
+    """The ``zones`` of a page's blocks, the ``asides`` among its branches, and the ``units`` of its story.
 
-
-def _around_headline(page: Page, blocks: list[Block], usual_chars: dict[int, float]) -> list[Block]:
-    """The smallest branch that holds the headline and half of the text, and its sequel; without one, everything.
-
-    Text is counted as the site usually has it, so a short story is not outweighed by what surrounds it.
+    A unit is a table, list or figure. Its labels may be alike on every page, so it is judged only as a whole.
     """
-    headline = _sure_headline(page, blocks)
-    if not headline:
-        return blocks
-    # For each branch, how far above the headline its path and the headline's part.
-    path = headline.branch.lineage()
-    height = {branch: level for level, branch in enumerate(path)}
-    weights, chars = [0.0] * len(height), Counter()
-    for branch in page.branches[1:]:
-        height.setdefault(branch, height[branch.parent])
-    for block in blocks:
-        chars[block.branch.key] += len(block.text)
-    for block in blocks:
-        key = block.branch.key
-        weights[height[block.branch]] += len(block.text) * (usual_chars.get(key) or chars[key]) / chars[key]
-    reach = bisect_left(list(accumulate(weights)), sum(weights) / 2)
-    reach = max(reach, min((height[block.branch] for block in blocks if block.tag not in HEADINGS), default=0))
-    story = [block for block in blocks if height[block.branch] <= reach]
-    return story + _sequel(page, path[reach], story, blocks[blocks.index(story[-1]) + 1 :], usual_chars)
-
-
-def article_blocks(page: Page, usual_chars: dict[int, float]) -> list[Block]:
-    """``usual_chars`` has the mean length of the page's recurring branches, and 0 for its site's template."""
-    prose = _prose(page)
-    article = _declared_article(page, prose)
-    found = article or prose
-    own = [block for block in found if usual_chars.get(block.branch.key) != 0 or block.tag == "h1" and block.article]
-    # Where a site's pages are copies of one another, their own text looks like template too.
-    own = own if _has_prose(own) else found
-    return own if article else _around_headline(page, own, usual_chars)
+
+    def __init__(self, page: Page):
+        self.page, self._extents = page, _extents(page)
+        self._top = page.blocks.index(page.headline) if page.headline else 0
+        self.asides = _with_descendants(page, self._captioned())
+        self._menus = self._made_of_links()
+        plain = [block for block in page.blocks if self._is_plain(block)]
+        self._plain = [block for block in plain if block.in_main] or plain
+
+        self.holder, self.is_declared = self._find_holder()
+        self._inside = _with_descendants(page, {self.holder})
+        self.asides = _with_descendants(page, self.asides | self._comments())
+        self.zones = self._find_zones()
+        self.units: dict[Branch, Branch] = {}
+        for branch in page.branches[1:]:
+            if branch.parent in self.units or branch.tag in _STRUCTURES and branch.parent in self._inside:
+                self.units[branch] = self.units.get(branch.parent, branch)
+        if not self.is_declared:
+            self._find_core()
+
+    def _is_plain(self, block: Block) -> bool:
+        return block is self.page.headline or not block.branch.marks and block.branch not in self.asides
+
+    def _beside_headline(self) -> list[tuple[Branch, range, Block]]:
+        """The branches with text that do not hold the headline, with their extents and first blocks."""
+        blocks, is_headed = self.page.blocks, self.page.headline is not None
+        return [
+            (branch, extent, blocks[extent.start])
+            for branch in self.page.branches[1:]
+            if (extent := self._extents.get(branch))
+            and not (self._top in extent and (is_headed or len(extent) == len(blocks)))
+        ]
+
+    def _captioned(self) -> set[Branch]:
+        return {
+            branch
+            for branch, _, opening in self._beside_headline()
+            if opening.tag not in ("td", "th", "li", "dt") and _CAPTION.fullmatch(opening.text)
+        }
+
+    def _made_of_links(self) -> set[int]:
+        linked, total = Counter(), Counter()
+        for block in self.page.blocks:
+            linked[block.branch.key] += block.link_chars
+            total[block.branch.key] += len(block.text)
+        return {key for key, chars in total.items() if linked[key] > MAX_LINK_SHARE * chars}
+
+    def _comments(self) -> set[Branch]:
+        """Runs of like boxes, each a label and a text, that follow the story's beginning and end their parent.
+
+        Within the story every label must be a signature. Outside it, two boxes with any labels are a thread.
+        """
+        blocks, posts, found = self.page.blocks, defaultdict(list), set()
+        begun = next((at for at in range(self._top, len(blocks)) if blocks[at].tag not in HEADINGS), len(blocks))
+        for branch, extent, opening in self._beside_headline():
+            is_box = len(extent) > 1 and extent.start > begun and branch.tag in ("article", "div", "li")
+            if is_box and opening.tag not in HEADINGS and _LABEL.fullmatch(opening.text):
+                posts[branch.parent, branch.label].append((branch, extent, opening.text))
+        for (parent, _), thread in posts.items():
+            boxes, extents, labels = zip(*thread)
+            unbroken = all(extent.stop == following.start for extent, following in pairwise(extents))
+            is_last = all(blocks[at].branch.marks for at in range(extents[-1].stop, self._extents[parent].stop))
+            is_thread = all(map(_SIGNATURE.fullmatch, labels)) or len(boxes) > 1 and parent not in self._inside
+            if unbroken and is_last and is_thread:
+                found.update(boxes)
+        return found
+
+    def _find_holder(self) -> tuple[Branch, bool]:
+        """The branch that holds the story, and whether the markup declares it to be the article.
+
+        That is the article around the headline or its first text, or else the least branch around both. A lesser
+        heading that is not the page's title may lead just one section, so then it is the longest article or the page.
+        """
+        page, headline = self.page, self.page.headline
+        if headline and (headline.tag == "h1" or page.is_title(headline)):
+            article = headline.branch.article
+            if article and len(self._extents[article]) > 1:
+                return article, True
+            plain = set(self._plain)
+            later = (block for block in page.blocks[self._top :] if block in plain and block.tag not in HEADINGS)
+            first = next((b for b in later if b.branch.key not in self._menus or b.branch is headline.branch), headline)
+            if first.branch.article:
+                return first.branch.article, True
+            around = set(headline.branch.lineage())
+            return next(branch for branch in first.branch.lineage() if branch in around), False
+        chars = Counter()
+        for block in self._plain:
+            if block.branch.article:
+                chars[block.branch.article] += len(block.text)
+        if not chars:
+            return page.branches[0], False
+        return [branch for branch in max(chars, key=chars.get).lineage() if branch.tag == "article"][-1], True
+
+    def _sequel(self, prose: list[Block]) -> set[Block]:
+        """Of the blocks after an undeclared story, those that go on with it.
+
+        Loose text in a ``div`` is a box beside the story, unless the story is set so too or the two are named alike.
+        """
+        around = set(self.holder.lineage())
+        part = {branch: branch for branch in around}
+        for branch in self.page.branches[1:]:
+            part.setdefault(branch, branch if branch.parent in around else part[branch.parent])
+        story = [place for place, block in enumerate(prose) if block.branch in self._inside]
+        is_loose = next((prose[place].tag for place in story if prose[place].tag not in HEADINGS), "") == "div"
+        is_named = self.holder.label.strip() != self.holder.tag
+        later = [block for block in prose[max(story, default=-1) + 1 :] if not block.branch.article]
+
+        def goes_on(block: Block) -> bool:
+            alike = is_named and part[block.branch].label == self.holder.label
+            return block.tag not in HEADINGS and (block.tag != "div" or is_loose or alike)
+
+        kept = {part[block.branch] for block in later if goes_on(block)}
+        last = max((place for place, block in enumerate(later) if part[block.branch] in kept), default=-1)
+        return {block for block in later[: last + 1] if part[block.branch] in kept or block.tag in HEADINGS}
+
+    def _find_zones(self) -> list[int]:
+        headline = self.page.headline
+        prose = [
+            block
+            for block in self._plain
+            if block.branch not in self.asides
+            and (block.branch.key not in self._menus or headline and block.branch is headline.branch)
+        ]
+        sequel, is_prose = set() if self.is_declared else self._sequel(prose), set(prose).__contains__
+        is_led = headline and (headline.branch in self._inside or headline.tag == "h1" or self.page.is_title(headline))
+
+        def zone(block: Block) -> int:
+            if block is headline and is_led:
+                return CORE
+            if block.branch in self._inside and self.holder.parent:
+                # One telling word is not enough here, and the header of a section keeps its heading.
+                marks = block.branch.marks & ~(HINTED | (HEADER if block.tag in HEADINGS else 0))
+                if marks or block.branch in self.asides:
+                    return FURNITURE
+                return CORE if self.is_declared else STORY
+            if not is_prose(block) or self.is_declared and is_led:
+                return FURNITURE
+            return STORY if block in sequel or not self.holder.parent else BESIDE
+
+        return list(map(zone, self.page.blocks))
+
+    def _find_core(self) -> None:
+        """Of an undeclared story, that is the branch of its first text, those with several paragraphs, and the units.
+
+        Without a headline nothing says where the text begins, so its longest block stands in for the first.
+        """
+        blocks, headline = self.page.blocks, self.page.headline
+        story = [block for block, zone in zip(blocks[self._top :], self.zones[self._top :]) if zone == STORY]
+        prose = [block for block in story if block.tag not in HEADINGS]
+        first = prose[:1] if headline else sorted(prose, key=lambda block: -len(block.text))[:1]
+        paragraphs = Counter(block.branch for block in prose if block.tag == "p")
+        core = {block.branch for block in first} | {branch for branch, n in paragraphs.items() if n > 1}
+        for place, block in enumerate(blocks):
+            if self.zones[place] == STORY and (block.branch in core or headline and block.branch in self.units):
+                self.zones[place] = CORE

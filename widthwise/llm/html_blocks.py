@@ -4,8 +4,8 @@ A branch is a container, or a block with a class or id. Plain paragraphs and hea
 of the branch around them. Branches are named by their path from the host, so that the same branch has
 the same key on every page of a site.
 
-What its tag declares to be furniture is skipped. A form, a header or a telling class only marks a
-branch, because sites also wrap whole pages in those: the marks around the headline are not believed.
+Everything that a reader would see is kept, and furniture is only *marked*. Sites also wrap whole pages in a
+form, a header or a telling class, so such marks around the headline are not believed.
 """
 
 import re
@@ -23,15 +23,23 @@ _CONTAINERS = set(
     "address article aside center details dialog div dl fieldset figure footer form header hgroup main menu nav "
     "ol section table ul".split()
 )
-_FURNITURE_TAGS = set("aside button dialog footer menu nav object select svg template".split())
+_TEXTLESS = set("button object select svg template".split())
+_FURNITURE_TAGS = set("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation "
     "newsletter notice pagination popup promo related replies reply share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar".split()
 )
+# Words that say where or in what form furniture appears, and so do not change what a name means.
+_NEUTRAL_WORDS = set(
+    "area article articles bar block body bottom box button buttons container content form inline inner item left "
+    "links list main page panel post posts reader right section site slot thread top unit user widget wrapper".split()
+)
 _HEADER_WORDS = {"header", "masthead"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Marks: a name has a furniture word; a name has nothing else; it is a header; its tag is one for furniture.
+HINTED, NAMED, HEADER, TAGGED = 1, 2, 4, 8
 # The open elements that a new one ends, when their end tags are left out.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -43,21 +51,26 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+_NAME_WORD = re.compile("[A-Z]*[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+")
 
 
 @dataclass(eq=False, slots=True)
 class Branch:
-    """``mark`` is "header" or "furniture" if its own markup says so. ``outer_mark`` is inherited too."""
+    """``own_marks`` come from its own markup, and ``marks`` also from that of the branches around it.
+
+    ``article`` is the innermost article that it is or lies in.
+    """
 
     key: int
     parent: "Branch | None" = None
     tag: str = ""
     label: str = ""
-    mark: str = ""
-    outer_mark: str = ""
+    own_marks: int = 0
+    marks: int = 0
+    article: "Branch | None" = None
     style: list[str] = field(default_factory=list)
-    siblings: Counter = field(default_factory=Counter)
+    siblings: dict[str, int] = field(default_factory=dict)
 
     def lineage(self) -> list["Branch"]:
         """This branch and all those around it, from the inside out."""
@@ -66,19 +79,16 @@ class Branch:
             found.append(found[-1].parent)
         return found
 
-    def inherit_mark(self) -> None:
-        self.outer_mark = "" if self.tag == "main" else self.mark or self.parent.outer_mark
+    def inherit_marks(self) -> None:
+        self.marks = 0 if self.tag == "main" else self.own_marks | self.parent.marks
 
 
 @dataclass(eq=False, slots=True)
 class Block:
-    """``article`` numbers the innermost article around the block, and is 0 outside of one."""
-
     branch: Branch
     tag: str
     text: str
     link_chars: int
-    article: int
     in_main: bool
 
 
@@ -91,7 +101,6 @@ class _Open:
     branch: Branch
     skipped: bool = False
     link: bool = False
-    article: int = 0
     in_main: bool = False
 
 
@@ -99,25 +108,33 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _read_attributes(source: str) -> tuple[str, set[str], bool]:
-    """An element's class and id without digits, the words in them and in its role, and if it is hidden."""
+def _read_attributes(source: str) -> tuple[str, int, bool]:
+    """An element's class and id without digits, the marks that they and its role give it, and if it is hidden.
+
+    An id is often made from a heading's words, so it can name nothing but the comments.
+    """
     found = {match[1].lower(): match[2] or match[3] or match[4] or "" for match in _ATTRIBUTE.finditer(source)}
-    names = re.sub("[0-9]+", "", f"{found.get('class', '')} {found.get('id', '')}").strip()
-    spaced = re.sub("(?<=[a-z])(?=[A-Z])", " ", _STATE_CLASS.sub("", f"{names} {found.get('role', '')}"))
+    marks = 0
+    for attribute in found.keys() & {"class", "role", "id"}:
+        for name in _STATE_CLASS.sub("", found[attribute]).split():
+            words = {word.lower() for word in _NAME_WORD.findall(name)} - _NEUTRAL_WORDS
+            telling = {"comments", "disqus"} if attribute == "id" else _FURNITURE_WORDS
+            marks |= HINTED * bool(words & _FURNITURE_WORDS) | HEADER * bool(words & _HEADER_WORDS)
+            marks |= NAMED * bool(words and words <= telling)
     undisplayed = "display:none" in found.get("style", "").replace(" ", "").lower()
     hidden = "hidden" in found or found.get("aria-hidden") == "true" or undisplayed
-    return names, set(re.findall("[a-z]+", spaced.lower())), hidden
+    return re.sub("[0-9]+", "", f"{found.get('class', '')} {found.get('id', '')}").strip(), marks, hidden
 
 
 class Page:
-    """The ``blocks`` and ``branches`` of a page, apart from what its markup declares to be furniture."""
+    """The ``blocks``, ``branches`` and ``headline`` of a page."""
 
     def __init__(self, html: str, host: str):
-        root = Branch(xxh64_intdigest(host.encode()))
+        root = Branch(xxh64_intdigest(host.encode()) >> 1)
         self.title = ""
         self.blocks: list[Block] = []
         self.branches = [root]
-        self._stack, self._open, self._articles = [_Open("", "", root)], Counter(), 0
+        self._stack, self._open = [_Open("", "", root)], Counter()
         self._parts, self._link_chars = [], 0
         at = 0
         while match := _MARKUP.search(html, at):
@@ -133,35 +150,36 @@ class Page:
                 self._start(tag, match[3])
         self._add_text(html[at:])
         self._end_block()
-        self._drop_marked()
+        self.headline = self._find_headline()
+        self._unmark_wrappers()
 
     def is_title(self, block: Block) -> bool:
         return self.title.startswith(block.text) or 3 * len(block.text) >= len(self.title) and block.text in self.title
 
-    def headline(self, blocks: list[Block]) -> Block | None:
-        """Of these blocks a heading of the highest rank: that of the page's title, or else the first."""
+    def _find_headline(self) -> Block | None:
+        """A heading of the highest rank: that of the page's title, or else one of an article, or else the first."""
 
         def in_masthead(block: Block) -> bool:
-            return block.branch.outer_mark == "header" and not block.article and not block.in_main
+            return bool(block.branch.marks & HEADER) and not block.branch.article and not block.in_main
 
         def may_lead(block: Block) -> bool:
-            return not block.branch.outer_mark or self.is_title(block) or block.tag == "h1" and not in_masthead(block)
+            return not block.branch.marks or self.is_title(block) or block.tag == "h1" and not in_masthead(block)
 
         def preference(block: Block) -> tuple:
-            return block.tag, in_masthead(block), not self.is_title(block), bool(block.branch.outer_mark)
+            branch = block.branch
+            return block.tag, in_masthead(block), not self.is_title(block), bool(branch.marks), not branch.article
 
-        headings = (block for block in blocks if block.tag in HEADINGS)
+        headings = (block for block in self.blocks if block.tag in HEADINGS and not block.branch.marks & TAGGED)
         return min(filter(may_lead, headings), key=preference, default=None)
 
-    def _drop_marked(self) -> None:
-        """Of the article's own header only the headline stays. Other marks around it are on wrappers."""
-        headline, inside = self.headline(self.blocks), True
-        for branch in headline.branch.lineage() if headline else ():
+    def _unmark_wrappers(self) -> None:
+        """Of the marks around the headline, only that of the article's own header is true."""
+        inside = True
+        for branch in self.headline.branch.lineage() if self.headline else ():
             inside &= branch.tag not in ("article", "main")
-            branch.mark = branch.mark if inside and branch.mark == "header" else ""
+            branch.own_marks &= HEADER * inside
         for branch in self.branches[1:]:
-            branch.inherit_mark()
-        self.blocks = [block for block in self.blocks if not block.branch.outer_mark or block is headline]
+            branch.inherit_marks()
 
     def _add_text(self, text: str) -> None:
         top = self._stack[-1]
@@ -172,7 +190,7 @@ class Page:
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).lstrip("\ufeff").split())):
             top = self._stack[-1]
-            self.blocks.append(Block(top.branch, top.block, text, self._link_chars, top.article, top.in_main))
+            self.blocks.append(Block(top.branch, top.block, text, self._link_chars, top.in_main))
         self._parts, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
@@ -199,27 +217,28 @@ class Page:
             self._close("a")
 
         parent = self._stack[-1]
-        names, words, hidden = _read_attributes(attributes) if attributes and not parent.skipped else ("", set(), False)
-        mark = "furniture" if tag == "form" or words & _FURNITURE_WORDS else ""
-        if not mark and (tag == "header" or words & _HEADER_WORDS and tag not in _PARAGRAPHS):
-            mark = "header"
-        skipped = tag != "main" and bool(parent.skipped or hidden or tag in _FURNITURE_TAGS or mark and not is_block)
-        self._articles += tag == "article"
-        branch = self._branch(parent.branch, tag, names, mark) if is_block and not skipped else parent.branch
-        article = self._articles if tag == "article" else parent.article
+        names, marks, hidden = _read_attributes(attributes) if attributes and not parent.skipped else ("", 0, False)
+        if self._open["pre"] or self._open["code"]:
+            # Classes here belong to a syntax highlighter.
+            marks = 0
+        elif tag in _PARAGRAPHS:
+            marks &= ~HEADER
+        marks |= NAMED * (tag == "form") | HEADER * (tag == "header") | TAGGED * (tag in _FURNITURE_TAGS)
+        skipped = tag != "main" and bool(parent.skipped or hidden or tag in _TEXTLESS or marks & NAMED and not is_block)
+        branch = self._branch(parent.branch, tag, names, marks) if is_block and not skipped else parent.branch
         link, in_main = parent.link or tag == "a", parent.in_main or tag == "main"
-        self._stack.append(_Open(tag, tag if is_block else parent.block, branch, skipped, link, article, in_main))
+        self._stack.append(_Open(tag, tag if is_block else parent.block, branch, skipped, link, in_main))
         self._open[tag] += 1
 
-    def _branch(self, parent: Branch, tag: str, names: str, mark: str) -> Branch:
+    def _branch(self, parent: Branch, tag: str, names: str, marks: int) -> Branch:
         label = f"{tag} {names}"
         parent.style.append(label)
-        if tag in _PARAGRAPHS and not names and not mark:
+        if tag in _PARAGRAPHS and not names and not marks:
             return parent
         # Containers without a name can only be told apart by their order.
-        parent.siblings[label] += not names
-        key = xxh64_intdigest(f"{label} {parent.siblings[label]}".encode(), parent.key)
-        branch = Branch(key, parent, tag, label, mark)
-        branch.inherit_mark()
+        parent.siblings[label] = place = parent.siblings.get(label, 0) + (not names)
+        branch = Branch(xxh64_intdigest(f"{label} {place}".encode(), parent.key) >> 1, parent, tag, label, marks)
+        branch.article = branch if tag == "article" else parent.article
+        branch.inherit_marks()
         self.branches.append(branch)
         return branch

@@ -1,49 +1,61 @@
 """The main text of web pages, by a style tree of each site.
 
-The branches of all pages of a host are merged by their paths (Yi, Liu and Li, "Eliminating noisy
-information in web pages for data mining", 2003). A branch's *presentation importance* is the entropy
-of the ways in which pages lay out its children. Its *content importance* is one minus the entropy with
-which its texts spread over the pages. A branch that is low in both is the site's template, and is
-removed from every page. Adverts, menus and comments can vary as much as articles do, which no entropy
-reveals, so what markup, captions or signatures show to be such, and branches made of links, go as well.
-
-The tree is built by aggregating hashes, so a host of any size spreads over all tasks. A page is sent
-only the tree's entries for its *outline*, the set of its own branches with text, so memory follows the
-size of the page and not of its site. Pages with the same outline share those entries.
-
-A null or empty page has an empty text, and a long or deeply nested one is read whole. A page without a host,
-or on a host with few pages, is cleaned by its markup alone. Of two equally long articles the first wins.
-Repeated rows get the same text, an empty table gives an empty one, and other columns are ignored.
+All branches of all pages of a host, menus and footers among them, are merged by their paths (Yi, Liu and Li,
+"Eliminating noisy information in web pages for data mining", 2003). A branch's *presentation importance* is the
+entropy of the ways in which pages lay out its children. Its *content importance* is one minus the entropy with
+which its texts spread over the pages. A branch that is low in both is the site's template, and is removed from
+every page. The story's own text needs firmer evidence: the very same words on nearly all pages with that branch.
+Adverts, menus and comments can vary as much as articles do, and a small site shows no entropy at all, so what
+markup, captions or signatures show to be such goes as well (see ``html_article``).
+
+Each page is parsed once, into stored blocks. The tree is an aggregate of their hashes, so a host of any size
+spreads over all tasks, and copies of a story count once. A page is sent only the verdicts on its *outline*, the
+set of its own branches, and its text is put together in the JVM.
+
+A null or empty page has an empty text, and a long or deeply nested one is read whole. A page without a host is
+a site of its own. Of two equally long articles the first wins. Repeated rows get the same text, an empty table
+gives an empty one, and other columns are ignored.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from widthwise.llm.columns import computed, mapped, whole_text
-from widthwise.llm.html_article import article_blocks, asides
+from widthwise.llm.columns import computed, whole_text
+from widthwise.llm.html_article import BESIDE, CORE, FURNITURE, STORY, Article
 from widthwise.llm.html_blocks import Page
 from widthwise.llm.tables import read_table
 from widthwise.operators.lookup import lookup
-from widthwise.sources.storage import materialize
+from widthwise.sources import storage
+
+# ``whole`` hashes all text of the block's unit or branch, and is 0 outside the core of the story.
+_BLOCK = ("branch", "zone", "text_hash", "chars", "whole")
+_STYLE = ("branch", "style", "aside")
+_PARSED = (
+    "site long, story long, outline long, texts array<string>, "
+    f"blocks array<struct<{', '.join(f'{name}: long' for name in _BLOCK)}>>, "
+    f"styles array<struct<{', '.join(f'{name}: long' for name in _STYLE)}>>"
+)
 
 
 @dataclass(frozen=True)
 class StyleTree:
     """A template branch is on at least ``min_pages`` of its host's pages, however small a share that is.
 
-    At an importance of 0.5, each text of a branch is on the square root of the host's pages. A branch that
-    is an aside on over ``max_aside_share`` of its pages goes from all, even where it holds one comment.
+    At an importance of 0.5, each text of a branch is on the square root of the host's pages. A branch that is an
+    aside on over ``max_aside_share`` of its pages is one on all. Within the core of a story, a text must fill its
+    branch on ``min_fixed_pages`` and on ``min_fixed_share`` of that branch's pages, which must be over a half.
     """
 
     min_importance: float = 0.5
     max_aside_share: float = 0.25
     min_pages: int = 3
+    min_fixed_pages: int = 10
+    min_fixed_share: float = 0.9
 
 
 def _host() -> Column:
@@ -51,108 +63,143 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(whole_text("url"), authority, 1))
 
 
-def _features(page: Page) -> set[tuple[int, int, int, bool]]:
-    """Branch, feature, ``chars`` and ``aside`` for each distinct text, and each style, which has no chars."""
-    shown = {block.branch for block in page.blocks}
-    styles = {b.key: "/".join(b.style) for b in page.branches if b in shown or not b.parent}
-    aside = {branch.key for branch in asides(page)}
-    found = {(key, xxh64_intdigest(style.encode()), 0, key in aside) for key, style in styles.items()}
-    return found | {(b.branch.key, xxh64_intdigest(b.text.encode()), len(b.text), False) for b in page.blocks}
-
+def _hash(text: str) -> int:
+    return xxh64_intdigest(text.encode()) >> 1
+
+
+def _describe(html: str, host: str) -> tuple:
+    page = Page(html, host or html)
+    article, wholes = Article(page), defaultdict(int)
+    hashes = [_hash(block.text) for block in page.blocks]
+    units = [article.units.get(block.branch, block.branch).key for block in page.blocks]
+    for unit, text_hash in zip(units, hashes):
+        wholes[unit] = (31 * wholes[unit] + text_hash) % 2**63
+    blocks = [
+        (block.branch.key, zone, text_hash, len(block.text), wholes[unit] * (zone == CORE))
+        for block, zone, text_hash, unit in zip(page.blocks, article.zones, hashes, units)
+    ]
+    shown, asides = {block.branch for block in page.blocks}, {branch.key for branch in article.asides}
+    styles = {b.key: _hash("/".join(b.style)) for b in page.branches if b in shown or not b.parent}
+    return (
+        page.branches[0].key,
+        _hash(str([text_hash for text_hash, zone in zip(hashes, article.zones) if zone <= STORY])),
+        _hash(str(sorted({block[:2] for block in blocks}))),
+        [None if zone == FURNITURE else block.text for block, zone in zip(page.blocks, article.zones)],
+        blocks,
+        [(key, style, int(key in asides)) for key, style in styles.items()],
+    )
 
-def _outline(page: Page) -> tuple[int, list[int]]:
-    """A hash of the keys of the page's branches with text, and those keys."""
-    keys = sorted({block.branch.key for block in page.blocks})
-    return xxh64_intdigest(np.array(keys, "<u8").tobytes()), keys
 
+def _parse(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
+    fields = dict.fromkeys(("site", "story", "outline"), pa.int64()) | {"texts": pa.list_(pa.string())}
+    for name, parts in (("blocks", _BLOCK), ("styles", _STYLE)):
+        fields[name] = pa.list_(pa.struct(dict.fromkeys(parts, pa.int64())))
+    return pa.array(list(map(_describe, htmls.to_pylist(), hosts.to_pylist())), pa.struct(fields))
 
-def _outlines(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
-    found = [_outline(Page(html, host))[0] for html, host in zip(htmls.to_pylist(), hosts.to_pylist())]
-    return pa.array(np.array(found, np.uint64).view(np.int64))
 
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Store each page's ``blocks``, the ``texts`` of those that may stay, and the ``styles`` of its branches.
 
-def _rows(page: Page) -> list[tuple[int, int, int, bool, bool]]:
-    """The page's features, and for each branch with text a marked row whose feature is the outline."""
-    outline, keys = _outline(page)
-    return [(*feature, False) for feature in _features(page)] + [(key, outline, 0, False, True) for key in keys]
+    ``site``, ``story`` and ``outline`` are hashes of its host, of its story's text and of its set of branches.
+    """
+    described = computed(_parse, _PARSED, whole_text("html"), _host())
+    parsed = pages.select("page_id", "url", described.alias("page")).select("page_id", "url", "page.*")
+    parsed.write.parquet(folder := storage.step_folder(pages.sparkSession), compression="zstd")
+    return pages.sparkSession.read.schema(parsed.schema).parquet(folder)
 
 
-def _describe(htmls: pa.Array, hosts: pa.Array) -> Iterator[pa.RecordBatch]:
-    found = [_rows(Page(html, host)) for html, host in zip(htmls.to_pylist(), hosts.to_pylist())]
-    columns = np.array([row for rows in found for row in rows], np.uint64).view(np.int64).T.copy()
-    host = hosts.take(np.repeat(np.arange(len(found)), list(map(len, found))))
-    yield pa.record_batch({"host": host, **dict(zip(("branch", "feature", "chars", "aside", "is_outline"), columns))})
+def _count_features(parsed: DataFrame) -> DataFrame:
+    """In how many distinct stories a branch has each style, each text, and each whole of its texts."""
+    features = """inline(concat(
+        transform(styles, s -> (s.branch AS branch, 'style' AS kind, s.style AS feature, s.aside AS amount)),
+        transform(blocks, b -> (b.branch AS branch, 'text' AS kind, b.text_hash AS feature, b.chars AS amount)),
+        transform(filter(blocks, (b, i) -> b.whole != 0 AND NOT b.branch <=> get(blocks, i - 1).branch),
+            b -> (b.branch AS branch, 'whole' AS kind, b.whole AS feature, 0L AS amount))))"""
+    key = ["site", "branch", "kind", "feature"]
+    stories = parsed.selectExpr("site", "story", features).groupBy(*key, "story").agg(F.expr("max(amount) AS amount"))
+    return stories.groupBy(*key).agg(F.expr("count(*) AS n"), F.expr("sum(amount) AS amount"))
 
 
-def _count_features(pages: DataFrame) -> DataFrame:
-    hosted = pages.select(whole_text("html").alias("html"), _host().alias("host")).where("host != '' AND html != ''")
-    features = mapped(hosted, _describe, "host string, branch long, feature long, chars long, aside long, is_outline long")
-    return features.groupBy("host", "branch", "feature", "chars", "is_outline").agg(
-        F.count("*").alias("n"), F.sum("aside").alias("asides")
-    )
+def site_style_tree(parsed: DataFrame) -> DataFrame:
+    """Per ``site`` and ``branch`` with text: its ``presentation``, ``content`` and ``importance``.
 
-
-def _score_branches(counts: DataFrame, settings: StyleTree) -> DataFrame:
-    spread = counts.where("is_outline = 0")
-    branches = spread.groupBy("host", "branch").agg(
-        F.expr("sum(n) FILTER (WHERE chars = 0) AS pages"),
-        F.expr("sum(n * ln(n)) FILTER (WHERE chars = 0) AS style_sum"),
-        F.expr("try_divide(sum(chars * ln(n)), sum(chars)) AS text_entropy"),
-        F.expr("sum(chars * n) AS all_chars"),
-        F.expr("sum(asides) AS asides"),
+    ``mean_chars`` and ``aside_share`` are taken over the ``pages`` that have the branch, of which ``fixed_pages``
+    fill it with its commonest whole, ``fixed``. On a site of one page everything is important.
+    """
+    branches = _count_features(parsed).groupBy("site", "branch").agg(
+        F.expr("sum(n) FILTER (WHERE kind = 'style') AS pages"),
+        F.expr("sum(n * ln(n)) FILTER (WHERE kind = 'style') AS style_sum"),
+        F.expr("sum(amount) FILTER (WHERE kind = 'style') AS asides"),
+        F.expr("sum(amount) FILTER (WHERE kind = 'text') AS all_chars"),
+        F.expr("sum(amount / n) FILTER (WHERE kind = 'text') AS distinct_chars"),
+        F.expr("sum(amount / n * ln(n)) FILTER (WHERE kind = 'text') AS text_sum"),
+        F.expr("max(n) FILTER (WHERE kind = 'whole') AS fixed_pages"),
+        F.expr("max_by(feature, n) FILTER (WHERE kind = 'whole') AS fixed"),
     )
-    branches = materialize(branches.where(F.col("pages") >= max(settings.min_pages, 2)))
-    # Every page has the root, so no branch is on more pages.
-    hosts = branches.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    scored = lookup(branches.where("text_entropy IS NOT NULL"), hosts, ["host"], ["branch"]).selectExpr(
-        "host",
+    branches = storage.materialize(branches)
+    # Every page has the root, whose key is the site's.
+    sites = branches.where("branch = site").selectExpr("site", "ln(greatest(pages, 2)) AS most_entropy")
+    scored = lookup(branches.where("all_chars > 0"), sites, ["site"], ["branch"]).selectExpr(
+        "site",
         "branch",
         "pages",
+        "fixed",
+        "fixed_pages",
         "all_chars / pages AS mean_chars",
         "asides / pages AS aside_share",
-        "greatest(ln(pages) - style_sum / pages, 0) / ln(host_pages) AS presentation",
-        "greatest(1 - text_entropy / ln(host_pages), 0) AS content",
+        "greatest(ln(pages) - style_sum / pages, 0) / most_entropy AS presentation",
+        "greatest(1 - text_sum / distinct_chars / most_entropy, 0) AS content",
+    )
+    return scored.withColumn("importance", F.expr("1 - (1 - least(presentation, 1)) * (1 - content)"))
+
+
+def _verdicts_by_outline(parsed: DataFrame, settings: StyleTree) -> DataFrame:
+    """Per ``outline``, the keys of the blocks that are ``template``, and of those that the story ``outweighs``."""
+    outlines = parsed.selectExpr("outline", "inline(blocks)").select("outline", "branch", "zone").distinct()
+    is_template = f"""IF(zone = {CORE},
+        fixed_pages >= greatest({settings.min_fixed_pages}, {settings.min_fixed_share} * pages),
+        pages >= {settings.min_pages}
+            AND (importance < {settings.min_importance} OR aside_share > {settings.max_aside_share}))"""
+    rated = lookup(outlines, site_style_tree(parsed).drop("site"), ["branch"], ["outline"]).selectExpr(
+        "outline",
+        "zone",
+        f"xxhash64(branch, zone, IF(zone = {CORE}, fixed, 0)) AS key",
+        f"{is_template} AS is_template",
+        "importance * mean_chars AS weight",
+    )
+    verdicts = rated.groupBy("outline").agg(
+        F.expr("collect_list(IF(is_template, key, NULL)) AS template"),
+        F.expr(f"collect_list(IF(zone = {BESIDE}, struct(key, weight), NULL)) AS beside"),
+        F.expr(f"sum(IF(zone <= {STORY}, weight, 0)) AS story_weight"),
     )
-    return scored.withColumn("importance", F.expr("1 - (1 - presentation) * (1 - content)"))
+    outweighed = "filter(beside, branch -> branch.weight <= story_weight).key AS outweighs"
+    return verdicts.selectExpr("outline", "template", outweighed).where("size(template) + size(outweighs) > 0")
 
 
-def site_style_tree(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
-    """Per ``host`` and recurring ``branch`` with text: ``presentation``, ``content`` and ``importance``.
+def extract_main_text(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
+    """Per row ``page_id``, ``url``, its blocks of ``text`` joined by line breaks, and ``n_chars``.
 
-    ``mean_chars`` and ``aside_share`` are taken over the ``pages`` that have the branch. Each distinct
-    text counts once in the content importance, so copies of a page do not make its branches template.
+    Of the characters that were removed, the tree accounts for ``tree_chars``, and markup alone for ``markup_chars``.
     """
-    return _score_branches(_count_features(pages), settings)
-
-
-def _usual_chars_by_outline(pages: DataFrame, settings: StyleTree) -> DataFrame:
-    """Per ``host`` and ``outline``, a map of its recurring branches to their mean length, or 0 for template."""
-    counts = materialize(_count_features(pages))
-    removed = (F.col("importance") < settings.min_importance) | (F.col("aside_share") > settings.max_aside_share)
-    chars = F.when(removed, 0.0).otherwise(F.col("mean_chars"))
-    tree = _score_branches(counts, settings).select("host", "branch", chars.alias("chars"))
-    outlines = counts.where("is_outline = 1").selectExpr("host", "branch", "feature AS outline")
-    rated = lookup(outlines, tree, ["host", "branch"], ["outline"]).groupBy("host", "outline")
-    return rated.agg(F.map_from_entries(F.collect_list(F.struct("branch", "chars"))).alias("usual_chars"))
-
-
-def _extract(htmls: pa.Array, hosts: pa.Array, entries: pa.MapArray) -> pa.Array:
-    texts = []
-    for html, host, rated in zip(htmls.to_pylist(), hosts.to_pylist(), entries.to_pylist()):
-        usual_chars = {key % 2**64: chars for key, chars in rated or ()}
-        texts.append("\n".join(block.text for block in article_blocks(Page(html, host), usual_chars)))
-    return pa.array(texts, pa.string())
-
+    parsed = parse_pages(pages)
+    joined = lookup(parsed, _verdicts_by_outline(parsed, settings), ["outline"], ["page_id", "url"], "left")
+    by_tree = "coalesce(array_contains(removed, xxhash64(b.branch, b.zone, b.whole)), false)"
+    judged = joined.withColumn("removed", F.concat("template", "outweighs")).selectExpr(
+        "page_id", "url", f"zip_with(blocks, texts, (b, t) -> (t AS text, b.chars AS chars, {by_tree} AS gone)) AS all"
+    )
 
-def extract_main_text(pages: DataFrame, settings: StyleTree = StyleTree()) -> DataFrame:
-    """Per row ``page_id``, ``url``, its blocks of ``text`` joined by line breaks, and ``n_chars``."""
-    hosted = pages.select("page_id", "url", whole_text("html").alias("html"), _host().alias("host"))
-    outlined = hosted.withColumn("outline", computed(_outlines, "long", F.col("html"), F.col("host")))
-    entries = _usual_chars_by_outline(pages, settings)
-    joined = lookup(outlined, entries, ["host", "outline"], ["page_id", "url"], "left")
-    text = computed(_extract, "string", F.col("html"), F.col("host"), F.col("usual_chars"))
-    extracted = joined.select("page_id", "url", text.alias("text"))
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+    def chars(condition: str) -> Column:
+        return F.expr(f"aggregate(all, 0L, (total, b) -> total + IF({condition}, b.chars, 0))")
+
+    text = F.expr("array_join(filter(all, b -> NOT b.gone).text, '\\n')")
+    return judged.withColumn("text", text).select(
+        "page_id",
+        "url",
+        "text",
+        F.length("text").cast("long").alias("n_chars"),
+        chars("b.gone").alias("tree_chars"),
+        chars("b.text IS NULL AND NOT b.gone").alias("markup_chars"),
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
