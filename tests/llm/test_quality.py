@@ -1,10 +1,16 @@
+import math
 import random
 import re
-from collections import Counter
+import statistics
+import unicodedata
+from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import COMMON_WORDS, ODD_TEXTS, by_id, documents, prose, with_clashes
 from widthwise.llm import quality, resampling
@@ -78,16 +84,79 @@ def test_junk_is_rejected_under_a_rare_label_and_in_a_small_input(spark, n_engli
     assert [row.reason for row in judged] == [reason for *_, reason in cases]
 
 
+@pytest.mark.parametrize(("words", "texts", "copies"), [(1990, 1, 1), (2010, 1, 30), (150, 30, 1)])
+def test_nothing_under_another_label_changes_an_english_verdict(spark, words, texts, copies):
+    # Made-up junk: text in upper case, under its own label and under that of English.
+    rows = [(n, prose(n) if n < 60 else prose(n).upper(), "en", None, None) for n in range(70)]
+    rows += [(70, prose(100 + n, words).upper(), "xx", None, None) for n in range(texts)] * copies
+    docs = spark.createDataFrame(rows, SCHEMAS["documents"])
+    references = quality.fit_references(docs)
+    assert [reference.lang for reference in references] == ["en", "xx"][: 1 + (texts > 1)]
+    judged = by_id(quality.judge_quality(docs, references=references))
+    assert [row.kept for row in judged[:70]] == [True] * 60 + [False] * 10
+
+
+def plain_distance(counts: Counter, reference: dict) -> float:
+    own = {key: n / counts.total() for key, n in counts.items()}
+    middle = {key: (own.get(key, 0) + reference.get(key, 0)) / 2 for key in own | reference}
+    terms = (part * math.log2(part / middle[key]) for side in (own, reference) for key, part in side.items() if part)
+    return math.sqrt(max(sum(terms) / 2, 0))
+
+
+def plain_classes(text: str) -> Counter:
+    found = Counter()
+    for character, n in Counter(text).items():
+        category = unicodedata.category(character)
+        tests = (
+            character in " \t\n\v\f\r",
+            character in "#*$%&|<>",
+            *(category.startswith(kinds) for kinds in ("Ll", ("Lu", "Lt"), ("L", "M"), "N", "P", "")),
+        )
+        found[tests.index(True)] += n
+    return found
+
+
+def plain_verdicts(docs: list) -> list[bool]:
+    """For a corpus in which every language is large enough for a reference."""
+
+    def words_of(text: str) -> list[str]:
+        return [word.lower().strip(".,;:!?\"'()«»“”„¿¡") for word in re.findall(WORD, text)]
+
+    sound, verdicts = defaultdict(list), {}
+    for doc in docs:
+        if not plain_measures(doc.text)[-1]:
+            sound[doc.lang].append(doc)
+    for group in sound.values():
+        classes = [plain_classes(doc.text) for doc in group]
+        medians = [statistics.median(1000 * found[n] // found.total() for found in classes) + 0.5 for n in range(8)]
+        class_shares = {n: median / sum(medians) for n, median in enumerate(medians)}
+        counts = Counter(word for doc in group for word in words_of(doc.text))
+        common = sorted(filter(str.isalpha, counts), key=lambda word: (-counts[word], word))[:24]
+        shares = {word: counts[word] / counts.total() for word in common}
+        shares[None] = 1 - sum(shares.values())
+        for doc, found in zip(group, classes):
+            words = Counter(word if word in shares else None for word in words_of(doc.text))
+            chance = 1 / (8 * words.total() * math.log(2))
+            odd_classes = plain_distance(found, class_shares) ** 2 > 0.25**2 + 7 * chance
+            odd_words = plain_distance(words, shares) ** 2 > 0.25**2 + 24 * chance
+            is_junk = odd_classes and found.total() - found[0] >= 100 or odd_words and words.total() >= 50
+            verdicts[doc.doc_id] = not is_junk
+    return [verdicts.get(doc.doc_id, False) for doc in docs]
+
+
 def test_every_language_gets_a_reference_or_the_corpus_is_refused(spark):
     docs = spark.createDataFrame([(n, prose(n, 30), f"lang{n}", None, None) for n in range(1200)], SCHEMAS["documents"])
-    assert len(quality.fit_references(docs, quality.QualityRules(min_reference_words=20))) == 1200
+    rules = quality.QualityRules(min_reference_words=20, min_reference_texts=1)
+    assert len(quality.fit_references(docs, rules)) == 1200
     with pytest.raises(ValueError, match="over 1199 languages"):
-        quality.fit_references(docs, quality.QualityRules(min_reference_words=20, max_languages=1199))
+        quality.fit_references(docs, replace(rules, max_languages=1199))
 
 
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, sample_dir, sample_docs):
     report = quality.quality_report(spark, sample_dir)
-    assert list(map(base_of, by_id(report))) == [plain_measures(row.text) for row in by_id(sample_docs)]
+    rows, docs = by_id(report), by_id(sample_docs)
+    assert list(map(base_of, rows)) == [plain_measures(doc.text) for doc in docs]
+    assert [row.kept for row in rows] == plain_verdicts(docs)
     labelled = report.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.15
@@ -100,6 +169,24 @@ def test_resampling_agrees_with_held_out_labels(spark, sample_dir, sample_docs):
     assert held_out.agg(F.expr("avg(int(kept = (quality = 1)))")).first()[0] > 0.93
 
 
+def test_weights_are_those_of_two_plain_ngram_models(spark):
+    def buckets(text: str | None) -> list[int]:
+        words = re.findall(rb"[a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff\s]+", (text or "").encode().lower())
+        hashes, mix = list(map(xxh64_intdigest, words)), 0x9E3779B97F4A7C15
+        pairs = [(first * mix ^ second) * mix % 2**64 for first, second in pairwise(hashes)]
+        return [value >> 56 for value in hashes + pairs]
+
+    texts, targets = [*ODD_TEXTS, *map(prose, range(9))], [prose(2), prose(30), None]
+    raw, target = (Counter(bucket for text in corpus for bucket in buckets(text)) for corpus in (texts, targets))
+    raw_share = [(raw[bucket] + 1) / (raw.total() + 256) for bucket in range(256)]
+    ratio = [(target[n] + 4 * 256 * share) / (target.total() + 4 * 256) / share for n, share in enumerate(raw_share)]
+    expected = [sum(math.log(ratio[bucket]) for bucket in buckets(text)) or None for text in texts]
+
+    docs = documents(spark, texts)
+    log_ratios = resampling.fit_log_ratios(documents(spark, targets), docs, resampling.Resampling(bucket_bits=8))
+    assert [row.log_weight for row in by_id(resampling.resample(docs, log_ratios, 0.5))] == pytest.approx(expected)
+
+
 def test_the_top_keys_are_kept_and_texts_without_words_come_last(spark):
     texts = [*ODD_TEXTS, *map(prose, range(9))]
     docs = with_clashes(documents(spark, texts, [*range(10), 9, *range(11, 19), None]))

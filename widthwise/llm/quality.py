@@ -2,15 +2,15 @@
 
 A reference holds a language's typical shares of character classes and of its commonest words. Both
 come from all documents that pass the base rules, and the shares of classes are medians, which junk
-hardly moves. A document is kept if both its histograms are near some reference by Jensen-Shannon
-distance. Short texts are far from any reference by chance, so the limits widen for them, and the
-shortest are not judged at all.
+hardly moves. A document is kept if both its histograms are near the reference of its own ``lang`` by
+Jensen-Shannon distance, so nothing under another label can change its verdict. Short texts are far from any
+reference by chance, so the limits widen for them, and the shortest are not judged at all.
 
 A null or empty text has no words and fails the base rules, and a long one is measured whole. A language
-with too little text gets no reference, and its documents are judged by their character classes alone,
-against the nearest reference and allowing for another script. If no language has a reference, all documents
-are pooled into one, provided that three pass the base rules. Those with a null ``lang`` are judged by
-the references of the others. Repeated rows count each time and get the same verdict,
+with too few words or distinct texts gets no reference, and its documents are judged by their character classes
+alone, against the nearest reference and allowing for another script. If no language has a reference, all
+documents are pooled into one, provided that three pass the base rules. Those with a null ``lang`` are judged by
+the nearest reference. Repeated rows count each time in the shares and get the same verdict,
 ties among common words go to the first in code-point order, an empty table gives an empty one, and
 added columns replace those of the same name.
 """
@@ -18,6 +18,7 @@ added columns replace those of the same name.
 import math
 import sys
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
@@ -27,6 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_hexdigest
 
 from widthwise.llm.columns import computed, mapped, struct_of, unused_name, whole_text, with_fields
 from widthwise.llm.tables import read_table
@@ -47,14 +49,16 @@ CLASSES = ("white space", "listed symbol", "lower case", "upper case", "other le
 REPEAT_WINDOW = 8
 
 _CLASS_OF_CATEGORY = {"Ll": 2, "Lu": 3, "Lt": 3, "L": 4, "M": 4, "N": 5, "P": 6}
-_WORD_PART = -1
+_WORD_PART, _TEXT_PART = -1, -2
+# Only words of up to this many letters can be common ones. All others are counted together, under no key.
+_MAX_COMMON_LETTERS = 40
 # Scripts differ in case and spacing, so between them lower case and other letters count as white space.
 _ANY_SCRIPT = np.eye(len(CLASSES))[[0, 1, 0, 3, 0, 5, 6, 7]]
 # The fewest documents of which one cannot set the median.
 _MIN_POOLED = 3
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "nearest_lang string, class_distance double, word_distance double, any_script_distance double"
+    "reference_lang string, class_distance double, word_distance double, any_script_distance double"
 )
 
 
@@ -66,6 +70,7 @@ class QualityRules:
     max_repeat_percent: int = 30
     common_words: int = 24
     min_reference_words: int = 2000
+    min_reference_texts: int = 20
     min_chars_to_judge: int = 100
     min_words_to_judge: int = 50
     max_class_distance: float = 0.25
@@ -150,7 +155,7 @@ def _any_script_distance(classes: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.where(is_caseless(classes) == is_caseless(shares), jensen_shannon(classes, shares), across)
 
 
-def _measure(texts: pa.Array, references: list[Reference], table: np.ndarray) -> pa.Array:
+def _measure(texts: pa.Array, langs: pa.Array, references: list[Reference], table: np.ndarray) -> pa.Array:
     words = split_words(texts, BETWEEN_SPACES)
     numbers, vocabulary = words.numbered()
     text_of, n_words, classes = owners(words.bounds), np.diff(words.bounds), _class_counts(words, table)
@@ -170,7 +175,8 @@ def _measure(texts: pa.Array, references: list[Reference], table: np.ndarray) ->
         counts[:, -1] = n_words - counts[:, :-1].sum(axis=1)
         histograms = ((classes, reference.class_shares), (counts, reference.word_shares))
         found = np.stack([jensen_shannon(*pair) for pair in histograms])
-        nearer = (found.sum(axis=0) < distances.sum(axis=0)) & (n_words > 0)
+        applies = pc.equal(langs, reference.lang).fill_null(True).to_numpy(zero_copy_only=False)
+        nearer = applies & (found.sum(axis=0) < distances.sum(axis=0)) & (n_words > 0)
         nearest[nearer], distances[:, nearer] = number, found[:, nearer]
 
     languages = pa.array([reference.lang for reference in references], pa.string())
@@ -180,7 +186,7 @@ def _measure(texts: pa.Array, references: list[Reference], table: np.ndarray) ->
         n_symbols=classes[:, 1].copy(),
         n_dup_lines=_duplicate_lines(texts),
         n_repeat_words=_repeated_words(numbers, text_of, len(texts)),
-        nearest_lang=languages.take(pa.array(nearest, mask=nearest < 0)),
+        reference_lang=languages.take(pa.array(nearest, mask=nearest < 0)),
         class_distance=pa.array(distances[0], mask=nearest < 0),
         word_distance=pa.array(distances[1], mask=nearest < 0),
         any_script_distance=pa.array(any_script, mask=np.isinf(any_script) | (n_words == 0)),
@@ -188,7 +194,10 @@ def _measure(texts: pa.Array, references: list[Reference], table: np.ndarray) ->
 
 
 def _tally(texts: pa.Array, langs: pa.Array, rules: QualityRules, table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts per language: of each word, and of documents by each class's share in thousandths."""
+    """Counts per language: of each word, and of documents by each class's share in thousandths.
+
+    Hashes of its texts are listed too, but only as many as could matter for ``min_reference_texts``.
+    """
     words, langs = split_words(texts, BETWEEN_SPACES), langs.dictionary_encode()
     numbers, vocabulary = words.numbered()
     lang_of = langs.indices.to_numpy().astype(np.int64)
@@ -196,7 +205,18 @@ def _tally(texts: pa.Array, langs: pa.Array, rules: QualityRules, table: np.ndar
     repeated = _repeated_words(numbers, text_of, len(texts))
     sound = (n_words >= max(rules.min_words, 1)) & (100 * repeated <= rules.max_repeat_percent * n_words)
 
-    bare = _bare(vocabulary).dictionary_encode()
+    distinct = defaultdict(set)
+    for text in np.flatnonzero(sound):
+        if len(seen := distinct[lang_of[text]]) < rules.min_reference_texts:
+            seen.add(xxh64_hexdigest(texts[text].as_buffer()))
+    if listed := [(lang, digest) for lang, seen in distinct.items() for digest in seen]:
+        owner, keys = zip(*listed)
+        part, once = np.full(len(keys), _TEXT_PART), np.ones(len(keys), np.int64)
+        yield pa.record_batch({"lang": langs.dictionary.take(list(owner)), "part": part, "key": keys, "n": once})
+
+    bare = _bare(vocabulary)
+    may_be_common = pc.and_(pc.utf8_is_alpha(bare), pc.less_equal(pc.utf8_length(bare), _MAX_COMMON_LETTERS))
+    bare = pc.if_else(may_be_common, bare, "").dictionary_encode()
     cells = lang_of[text_of] << 32 | bare.indices.to_numpy()[numbers]
     cells, times = np.unique(cells[sound[text_of]], return_counts=True)
     part, keys = np.full(len(cells), _WORD_PART), bare.dictionary.take(cells & 0xFFFFFFFF)
@@ -227,7 +247,7 @@ def _counts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _class_medians(counts: DataFrame) -> DataFrame:
     """Per ``lang``, the median shares of its ``classes`` and the number of ``documents`` behind them."""
-    parts = counts.where(F.col("part") != _WORD_PART).groupBy("lang", "part")
+    parts = counts.where(F.col("part") >= 0).groupBy("lang", "part")
     medians = parts.agg(F.expr("percentile(int(key), 0.5, n) + 0.5 AS share"), F.sum("n").alias("n")).groupBy("lang")
     classes = F.expr("sort_array(collect_list(struct(part, share))).share AS classes")
     return medians.agg(classes, F.max("n").alias("documents"))
@@ -240,15 +260,17 @@ def _pooled_references(docs: DataFrame, rules: QualityRules) -> list[Reference]:
 
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
-    """A reference for each ``lang`` with enough words, from all its documents that pass the base rules.
+    """A reference for each ``lang`` with enough words and texts, from all its documents that pass the base rules.
 
     If there is no such language, one reference is pooled from all those documents.
     """
     counts = materialize(_counts(docs, rules))
     words = counts.where(F.col("part") == _WORD_PART)
     sizes = words.groupBy("lang").agg(F.sum("n").alias("total")).where(F.col("total") >= rules.min_reference_words)
+    texts = counts.where(F.col("part") == _TEXT_PART).groupBy("lang").count()
+    sizes = sizes.join(texts.where(F.col("count") < rules.min_reference_texts), "lang", "left_anti")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
-    common = words.where(F.col("key").rlike(r"^\p{L}{1,40}$")).withColumn("place", place)
+    common = words.where("key != ''").withColumn("place", place)
     common = common.where(F.col("place") <= rules.common_words).groupBy("lang")
     rows = (
         common.agg(F.expr("sort_array(collect_list(struct(place, key, n))) AS words"))
@@ -295,7 +317,8 @@ def _with_verdicts(
 ) -> DataFrame:
     references = fit_references(docs, rules) if references is None else references
     measure = partial(_measure, references=references, table=_class_table())
-    measured = docs.withColumn(name, computed(measure, _MEASURES, whole_text()))
+    lang = F.when(F.col("lang").isNotNull(), whole_text("lang"))
+    measured = docs.withColumn(name, computed(measure, _MEASURES, whole_text(), lang))
     return measured.withColumn(name, _verdicts(F.col(name), references, rules))
 
 
@@ -322,4 +345,4 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures and verdict of every document."""
     judged = judge_quality(read_table(spark, data_dir, "documents"))
     base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return judged.select(*base, "kept", "reason", "nearest_lang", "class_distance", "word_distance")
+    return judged.select(*base, "kept", "reason", "reference_lang", "class_distance", "word_distance")

@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 from widthwise.llm.columns import computed, slices, struct_of, whole_text, with_fields
 from widthwise.llm.tables import read_table
 from widthwise.llm.words import WORDS_AND_MARKS, owners, split_words
-from widthwise.operators.lookup import lookup
+from widthwise.operators.lookup import Lookup
 from widthwise.operators.ranking import with_row_number
 from widthwise.sources.storage import materialize_measured
 
@@ -111,7 +111,7 @@ def resample_by_labels(docs: DataFrame, labels: DataFrame, settings: Resampling
     verdicts = verdicts.agg(F.expr("bool_and(quality = 1) AS good"))
     share = verdicts.agg(F.expr("coalesce(avg(int(good)), 1.0D)")).first()[0]
     texts = docs.select("doc_id", "text")
-    target = lookup(texts, verdicts.where("good").select("doc_id"), ["doc_id"], ["text"], "semi")
+    target = Lookup(verdicts.where("good").select("doc_id"), ["doc_id"]).join_sparse(texts, ["text"], "semi")
     return resample(texts, fit_log_ratios(target, texts, settings), share, settings.seed)
 
 
