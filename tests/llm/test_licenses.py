@@ -1,3 +1,7 @@
+import random
+
+import regex
+
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from widthwise.llm import licenses
 
@@ -8,8 +12,39 @@ SOURCE = " * 1. Redistributions of source code must retain the above copyright\n
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
 ENDORSE = " * 3. No name may be used to endorse or promote products derived from this software.\n"
 HEADER = "/* Copyright (c) 2020 Someone. All rights reserved.\n"
+ADVERTISING = " * 3. All advertising materials mentioning features or use of this software must display this notice.\n"
+DISCLAIMER = ' * THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS".\n'
+BSD = HEADER + GRANT + SOURCE + BINARY
+MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy.\n\nThe above copyright notice and "
+    "this permission notice shall be included in all copies.\n\n"
+)
+# Made-up clauses that no well-known licence has.
+BAN, POSTCARD = " * 4. This software may not be used for commercial purposes.\n", " * Users must send us a postcard.\n"
+MPL = (
+    "The contents of this file are subject to the Mozilla Public License Version 1.1. Software distributed under the "
+    'License is distributed on an "AS IS" basis. The Initial Developer is Someone. All Rights Reserved.'
+)
 
 CASES = [
+    ("// SPDX-License-Identifier: MIT AND GPL-3.0-only\nint x;", ["MIT", "GPL-3.0"], "copyleft"),
+    ("# SPDX-License-Identifier: Zlib OR MPL-2.0", ["MPL-2.0"], "copyleft"),
+    ("# SPDX-License-Identifier: MIT AND LicenseRef-Ours", ["Other-Terms", "MIT"], "modified"),
+    ("# SPDX-License-Identifier: ISC\nif a and b: pass", ["ISC"], "permissive"),
+    ("Licensed under the MIT License, Apache 2.0 and the GNU LGPL v3.", ["MIT", "Apache-2.0", "LGPL-3.0"], "copyleft"),
+    ("Licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"], "copyleft"),
+    (BSD + ENDORSE + BAN + DISCLAIMER, ["BSD-3-Clause", "No-Commercial-Use"], "non-commercial"),
+    (BSD + ENDORSE + " * Redistribution for a fee needs our consent.", ["BSD-Modified"], "modified"),
+    (BSD + POSTCARD + ENDORSE, ["BSD-Modified"], "modified"),
+    (BSD + ENDORSE + POSTCARD + DISCLAIMER, ["BSD-Modified"], "modified"),
+    (BSD + ENDORSE.replace("No name", "Not the name of Made Up Inc. nor any"), ["BSD-3-Clause"], "permissive"),
+    (BSD + ADVERTISING + ENDORSE + DISCLAIMER + POSTCARD, ["BSD-4-Clause"], "permissive"),
+    (MIT + DISCLAIMER, ["MIT"], "permissive"),
+    (MIT + POSTCARD + DISCLAIMER, ["MIT-Modified"], "modified"),
+    ("Released under MIT. Commercial use is prohibited.", ["MIT", "No-Commercial-Use"], "non-commercial"),
+    ("Released under MIT, for commercial or non-commercial use.", ["MIT"], "permissive"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007", ["LGPL-3.0"], "copyleft"),
+    (MPL, ["MPL-1.1"], "copyleft"),
     (HEADER + GRANT + SOURCE + BINARY + ENDORSE, ["BSD-3-Clause"], "permissive"),
     (HEADER + GRANT + SOURCE + BINARY, ["BSD-2-Clause"], "permissive"),
     (GRANT + BINARY + SOURCE, [], "unknown"),
@@ -47,10 +82,38 @@ CASES = [
 def test_sentences_in_order_make_a_licence(spark):
     rows = by_id(licenses.scan_licenses(with_clashes(documents(spark, [text for text, *_ in CASES]))))
     assert [(row.licenses, row.license_category) for row in rows] == [tuple(case[1:]) for case in CASES]
-    assert rows[1].sentence_ids == ["Copyright", "AllRightsReserved", "BsdGrant", "BsdSource", "BsdBinary"]
+    two_clauses = next(row for row in rows if row.text == BSD)
+    assert two_clauses.sentence_ids == ["Copyright", "AllRightsReserved", "BsdGrant", "BsdSource", "BsdBinary"]
     assert rows[0].kept == "theirs"
 
 
+def plain_scan(text: str) -> tuple[list[str], list[str]]:
+    """Every sentence against every pattern, without the cues that spare the scan most of that."""
+    names, found = [], []
+    for sentence in regex.split(licenses.SENTENCE_END, text):
+        words = " ".join(regex.findall("[a-z0-9]+", sentence.lower())).replace("licence", "license")
+        if known := [name for name, pattern in licenses.SENTENCES.items() if regex.search(pattern, words)]:
+            names += known
+        elif regex.search(licenses.KEYWORDS, words):
+            names.append("Unknown")
+        elif regex.search(licenses.WORDY, sentence):
+            names.append("Other")
+    rest = " ".join(names)
+    for name, _, rule in licenses.RULES:
+        rest, times = regex.subn(rf"\b{rule}\b", "-", rest)
+        found += [name] * bool(times)
+    return [name for name in names if name != "Other"], found
+
+
+def test_mixed_sentences_give_what_a_plain_matcher_finds(spark):
+    rng = random.Random(7)
+    pieces = [text for text, _, category in CASES if category != "none"]
+    pieces += [GRANT, SOURCE, BINARY, ENDORSE, BAN, POSTCARD, DISCLAIMER, prose(4, 20)] * 4
+    texts = [rng.choice([" ", "\n", "\n\n"]).join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(400)]
+    rows = by_id(licenses.scan_licenses(documents(spark, texts)))
+    assert [(row.sentence_ids, row.licenses) for row in rows] == list(map(plain_scan, texts))
+
+
 def test_the_scan_neither_shuffles_nor_leaves_the_jvm(spark, sample_dir):
     scanned = licenses.scan_licenses(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     plan = scanned._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,10 @@ identifiers of known licence sentences. Ordered rules then match the sequence of
 uses up what it matches, so a three-clause BSD licence is not also reported as a two-clause one
 (German, Manabe and Inoue, "A sentence-matching method for automatic license identification", 2010).
 
+A scan errs on the strict side. A foreign sentence among a licence's conditions makes it a modified one, a
+ban on commercial use counts wherever it stands, and every name in a list of licences counts, even if the list
+offers a choice.
+
 All of it is column expressions, without a shuffle. A null or empty text has no licence, and a long
 one is read whole. A licence that is stated twice is listed once, repeated rows get the same result,
 an empty table gives an empty one, and added columns replace those of the same name.
@@ -19,26 +23,37 @@ from widthwise.llm.tables import read_table
 # A normalised sentence with one of these is a legal one, even if it is not known.
 KEYWORDS = (
     "licen[cs]|copyright|warrant|redistribut|permission|rights reserved|public domain|endorse"
-    "|creative commons|\\bcc(?: )?(?:by|0)\\b|gpl"
+    "|creative commons|\\bcc(?: )?(?:by|0)\\b|gpl|commercial"
 )
 
 _OFFERED = "released|distributed|available|published|provided"
 _GRANTED = f"licensed|{_OFFERED}|covered|modify it"
+_NAMES = "mit|expat|isc|apache|bsd|mpl|mozilla|[al]?gpl|gnu|cc0?|unlicense"
+# What may come before a name in a list of them.
+_LISTED = (
+    f"(?:(?:(?:{_NAMES})(?:v?[0-9])?|v?[0-9]|and|or|the|only|later|license|version|clause|general|public|lesser"
+    "|affero|by|nc|nd|sa) ){0,40}?"
+)
+_SPDX = "spdx license identifier"
 _GRANT = (
     f"(?<!not )(?:(?:{_GRANTED}) "
-    "(?:to you )?(?:under|by)|subject to|governed by|spdx license identifier|^license) "
-    "(?:the terms (?:and conditions )?of )?(?:the |an? )?"
+    f"(?:to you )?(?:under|by)|subject to|governed by|{_SPDX}(?: [a-z0-9 ]{{1,200}}? (?:and|or))??|^license) "
+    f"(?:the terms (?:and conditions )?of )?(?:either |both )?(?:the |an? )?(?:(?={_NAMES}){_LISTED})??"
+    "(?<!lesser |affero )"
 )
 _VERSION = "(?: (?:as published by the free software foundation|either|license|version|v))* ?v?"
 _GPL = "(?:gnu )?(?:general public license|gpl)"
 _CC_BY = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]*)"
+_TITLE = "\\b(?:{}) version {} (?:[0-9]+ )?(?:january|february|june|november) (?:19|20)[0-9]{{2}}\\b"
+_BAN = "(?:not (?:be )?(?:used|use|sold|permitted|allowed)|prohibited|forbidden)"
 # What is "published by MIT" comes from the institute, and "3 or later" is said of any software.
 _MIT = f"(?:(?<!(?:{_OFFERED}) by (?:the |an? )?)(?:mit|expat)\\b|(?:mit|expat) (?:[a-z0-9]+ )?licens)"
 _OR_LATER = f"your option any later version\\b|^(?=.*(?:{KEYWORDS})).*(?:any later version|[0-9] or later)\\b"
 
 # Whatever SENTENCES can match has one of these. A space stands for all that normalising makes one.
-_CUES = f"{KEYWORDS}|{_GRANTED}|subject to|governed by|any later version".replace("\\b", "").replace(" ", "[^a-z0-9]++")
+_PHRASES = f"{KEYWORDS}|{_GRANTED}|subject to|governed by|any later version|advertising materials"
+_CUES = _PHRASES.replace("\\b", "").replace(" ", "[^a-z0-9]++")
 
 # Identifiers of sentences of well-known licences and notices, and how each reads once normalised.
 SENTENCES = {
@@ -46,15 +61,19 @@ SENTENCES = {
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitCondition": "above copyright notice and this permission notice shall be included in all copies",
     "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "IscNotice": _GRANT + "isc\\b",
     "AsIs": "provided (?:by the [a-z ]{1,60} )?as is|distributed on an as is basis",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": "redistributions of source code must retain the above copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the above copyright notice",
+    "BsdAdvertising": "advertising materials mentioning features or use of this software must display",
     "BsdEndorse": "be used to endorse or promote products derived from this software",
+    "Bsd4Notice": _GRANT + "(?:bsd 4 clause|4 clause bsd|original bsd)",
     "Bsd3Notice": _GRANT + "(?:bsd 3 clause|3 clause bsd|new bsd)",
     "Bsd2Notice": _GRANT + "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "Apache2Notice": _GRANT + "apache" + _VERSION + "2\\b",
     "Mpl2Notice": _GRANT + "(?:mozilla public license|mpl)" + _VERSION + "2\\b",
+    "Mpl11Notice": _GRANT + "(?:mozilla public license|mpl)" + _VERSION + "1 1\\b",
     "Agpl3Notice": _GRANT + "(?:gnu )?(?:affero general public license|agpl)" + _VERSION + "3\\b",
     "Lgpl3Notice": _GRANT + "(?:gnu )?(?:lesser general public license|lgpl)" + _VERSION + "3\\b",
     "Lgpl21Notice": _GRANT + "(?:gnu )?(?:lesser general public license|lgpl)" + _VERSION + "2 1\\b",
@@ -62,14 +81,28 @@ SENTENCES = {
     "Gpl2Notice": _GRANT + _GPL + _VERSION + "2\\b",
     "GplNotice": _GRANT + _GPL + "\\b(?!" + _VERSION + "[0-9])",
     "OrLater": _OR_LATER,
+    "Apache2Title": _TITLE.format("apache license", "2 0"),
+    "Agpl3Title": _TITLE.format("gnu affero general public license", "3"),
+    "Lgpl3Title": _TITLE.format("gnu lesser general public license", "3"),
+    "Lgpl21Title": _TITLE.format("gnu lesser general public license", "2 1"),
+    "Lgpl2Title": _TITLE.format("gnu library general public license", "2"),
+    "Gpl3Title": _TITLE.format("gnu general public license", "3"),
+    "Gpl2Title": _TITLE.format("gnu general public license", "2"),
+    "GfdlTitle": _TITLE.format("gnu free documentation license", "1 [23]"),
     "CcByNotice": _GRANT + _CC_BY + "\\b",
     "CcNonCommercial": f"{_CC_BY} {_NC}\\b",
     "CcShareAlike": f"{_CC_BY} (?:{_NC} )?{_SA}\\b",
     "CcNoDerivatives": f"{_CC_BY} (?:{_NC} )?{_ND}\\b",
     "CcVersion4": f"{_CC_BY}(?: {_NC}| {_SA}| {_ND})* 4 0\\b",
-    "Cc0Notice": _GRANT + "(?:cc0|creative commons zero)\\b",
+    "Cc0Notice": _GRANT + "(?:cc0|creative commons zero)\\b|^cc0 1 0 universal",
     "Unlicense": "free and unencumbered software released into the public domain",
     "PublicDomain": "(?<!not )(?:dedicated to|released into|placed in|work is in) the public domain",
+    "CommercialBan": (
+        f"\\b{_BAN} (?:[a-z]+ ){{0,6}}(?<!non )commercial|(?<!non )\\bcommercial (?:[a-z]+ ){{1,6}}{_BAN}"
+        "|\\bno commercial use|\\bnon ?commercial (?:use|purposes?) only"
+        "|\\bonly for non ?commercial (?:use|purpose)"
+    ),
+    "OtherTerms": f"{_SPDX} .*\\b(?:and (?!(?:{_NAMES})\\b)|with (?!.*(?:exception|note)))",
     "Copyright": "\\bcopyright (?:c )?(?:19|20)[0-9]{2}\\b",
     "AllRightsReserved": "\\ball rights reserved\\b",
 }
@@ -83,32 +116,55 @@ _CREATIVE_COMMONS = [
     ("CC-BY", "permissive", ""),
 ]
 _GNU = {"AGPL-3.0": "Agpl3", "LGPL-3.0": "Lgpl3", "LGPL-2.1": "Lgpl21", "GPL-3.0": "Gpl3", "GPL-2.0": "Gpl2"}
-_HEADER = "(?:AllRightsReserved )?"
+_HEADER = "(?:(?:AllRightsReserved (?:(?:Copyright|Other|Unknown) ){0,3}){1,20})?"
+_FOREIGN = "(?: (?:Other|Unknown))"
+
+
+def _modified(grant: str, conditions: str) -> str:
+    """A foreign sentence between the grant and a later condition or the disclaimer, or a legal one next to them."""
+    clause = f"(?: (?:{conditions}))"
+    later = f"(?:{_FOREIGN}{{1,8}}(?:{clause}++|(?= AsIs)))"
+    return f"{_HEADER}{grant}{clause}*+(?:{later}{{1,8}}| Unknown)"
+
 
 # Licence, category and a pattern of identifiers. A longer rule comes before those that it contains.
 RULES = [
+    ("BSD-Modified", "modified", _modified("BsdGrant", "BsdSource|BsdBinary|BsdAdvertising|BsdEndorse")),
+    ("MIT-Modified", "modified", _modified("MitGrant", "MitCondition")),
+    ("ISC-Modified", "modified", _modified("IscGrant", "IscGrant")),
+    ("Other-Terms", "modified", "OtherTerms"),
+    ("BSD-4-Clause", "permissive", _HEADER + "(?:BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorse|Bsd4Notice)"),
     ("BSD-3-Clause", "permissive", _HEADER + "(?:BsdGrant BsdSource BsdBinary BsdEndorse|Bsd3Notice)"),
     ("BSD-2-Clause", "permissive", _HEADER + "(?:BsdGrant BsdSource BsdBinary|Bsd2Notice)"),
     ("MIT", "permissive", _HEADER + "(?:MitGrant MitCondition|MitNotice)"),
-    ("ISC", "permissive", _HEADER + "IscGrant"),
-    ("Apache-2.0", "permissive", _HEADER + "Apache2Notice"),
+    ("ISC", "permissive", _HEADER + "Isc(?:Grant|Notice)"),
+    ("Apache-2.0", "permissive", _HEADER + "Apache2(?:Notice|Title)"),
     ("MPL-2.0", "copyleft", "Mpl2Notice"),
+    ("MPL-1.1", "copyleft", "Mpl11Notice(?:(?: (?:AsIs|Copyright|Other|Unknown)){0,12} AllRightsReserved)?"),
     *((f"{name}-or-later", "copyleft", f"{notice}Notice OrLater") for name, notice in _GNU.items()),
-    *((name, "copyleft", f"{notice}Notice") for name, notice in _GNU.items()),
+    *((name, "copyleft", f"{notice}(?:Notice|Title)") for name, notice in _GNU.items()),
+    ("LGPL-2.0", "copyleft", "Lgpl2Title"),
+    ("GFDL", "copyleft", "GfdlTitle"),
     ("GPL", "copyleft", "GplNotice"),
     *((f"{name}-4.0", kind, f"CcByNotice{terms} CcVersion4") for name, kind, terms in _CREATIVE_COMMONS),
     *((name, kind, f"CcByNotice{terms}") for name, kind, terms in _CREATIVE_COMMONS),
     ("CC0-1.0", "public domain", "Cc0Notice"),
     ("Unlicense", "public domain", "Unlicense(?: PublicDomain)?"),
     ("Public-Domain", "public domain", "PublicDomain"),
+    ("No-Commercial-Use", "non-commercial", "CommercialBan"),
     ("All-Rights-Reserved", "proprietary", "AllRightsReserved"),
 ]
 
 # From the most to the least restrictive.
-CATEGORIES = ("proprietary", "non-commercial", "no derivatives", "copyleft", "permissive", "public domain")
-UNKNOWN = "Unknown"
-
-_SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n[ \t\r#*/]*\n"
+CATEGORIES = ("proprietary", "non-commercial", "no derivatives", "modified", "copyleft", "permissive", "public domain")
+# A sentence that is legal but not known, and any other with three words in a row.
+UNKNOWN, OTHER = "Unknown", "Other"
+WORDY = "[A-Za-z]{2}\\s+[A-Za-z]+\\s+[A-Za-z]{2}"
+
+# A stop that follows no initial or company form, an empty line, or the end of an SPDX line.
+SENTENCE_END = (
+    r"\s(?<=[.!?]\s)(?<!\b(?:[A-Zv]|Inc|Ltd|Co|Corp)\.\s)\s*|\n[ \t\r#*/]*\n|\n(?<=-Identifier:[^\n]{1,200}\n)"
+)
 
 
 def _normalised(sentence: Column) -> Column:
@@ -127,9 +183,14 @@ def _identifiers(sentence: Column) -> Column:
 
 
 def sentence_ids(text: Column) -> Column:
-    """The identifiers of a text's legal sentences in order, with ``Unknown`` for any other such sentence."""
-    cued = F.filter(F.split(text, _SENTENCE_END), _has_cue)
-    names = F.array_compact(F.transform(F.transform(cued, _normalised), _identifiers))
+    """The identifiers of a text's sentences in order, ``UNKNOWN`` and ``OTHER`` too; none if it has no cue."""
+
+    def identify(sentence: Column) -> Column:
+        # The array lets the patterns share one normalised sentence.
+        legal = F.when(_has_cue(sentence), F.transform(F.array(_normalised(sentence)), _identifiers)[0])
+        return F.coalesce(legal, F.when(sentence.rlike(WORDY), OTHER))
+
+    names = F.array_compact(F.transform(F.split(text, SENTENCE_END), identify))
     in_order = F.flatten(F.transform(names, lambda found: F.split(found, " ")))
     return F.when(_has_cue(text), in_order).otherwise(F.array().cast("array<string>"))
 
@@ -148,13 +209,13 @@ def _matched_rules(identifiers: Column) -> Column:
         return F.struct(rest.alias("rest"), found.alias("found"))
 
     nothing = F.array().cast("array<struct<name:string,category:string,rule:string>>")
-    sequence = F.array_join(F.array_remove(identifiers, UNKNOWN), " ")
+    sequence = F.array_join(identifiers, " ")
     matched = F.aggregate(rules, F.struct(sequence.alias("rest"), nothing.alias("found")), apply)["found"]
     return F.when(F.size(identifiers) > 0, matched).otherwise(nothing)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Add ``sentence_ids``, ``licenses`` in the order of the rules, and ``license_category``.
+    """Add the ``sentence_ids`` of legal sentences, ``licenses`` in the order of the rules, and ``license_category``.
 
     The category is that of the most restrictive licence; without one it is ``unknown`` if the text
     has legal sentences and ``none`` if not.
@@ -162,6 +223,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     matched = unused_name()
     scanned = docs.withColumn("sentence_ids", sentence_ids(whole_text()))
     scanned = scanned.withColumn(matched, _matched_rules(F.col("sentence_ids")))
+    scanned = scanned.withColumn("sentence_ids", F.array_remove("sentence_ids", OTHER))
     category = F.coalesce(
         *(F.when(F.array_contains(F.col(matched)["category"], kind), kind) for kind in CATEGORIES),
         F.when(F.size("sentence_ids") > 0, "unknown").otherwise("none"),
