@@ -1,8 +1,10 @@
 """All names, numbers, addresses and keys here are made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -52,11 +54,15 @@ def test_the_method_adds_what_its_labelers_support(spark):
         "Call (202) 555-0100 or +1 (202) 555-0101.": "Call [PHONE] or [PHONE].",
         "Ask Dr. Maria Quill, who lives at 12 Made Up Street": "Ask Dr. [NAME], who lives at [ADDRESS]",
         "SSN: 123-45-6789 from 192.0.2.1": "SSN: [SSN] from [IP]",
+        "Patient Olga Brandt": "Patient [NAME]",
+        'secret = "wJa1rXUtnFEMI/K7MDENG+bPxRfiCYMADEUPKEY0"': 'secret = "[SECRET]"',
         "+4111 1111 1111 1111@example.org": "+[CARD]",
     }
     harmless = [
         "see commit 9f8e7d6c5b4a39281706f5e4d3c2b1a0 of version 1.2.3.4000",
         "order 1234 5678 9012 3456 is in the Great Hall",
+        "Santa Barbara County",
+        "https://example.org/reports/2024/Q3/summary01",
         *ODD_TEXTS,
         *map(prose, range(5)),
     ]
@@ -79,6 +85,61 @@ def test_secrets_of_any_length_are_masked_whole(spark):
     assert [row.text for row in masked] == [*cases.values(), *harmless]
 
 
+# Sentences with a place for something personal, or for a harmless look-alike. No labeler knows the last four for names.
+PLANTED = {
+    "name": [
+        "Patient {} has recovered.",
+        "Please greet Mrs {} at noon.",
+        "Yesterday, {} said so.",
+        "This was approved by {} last week.",
+        "We interviewed {} about it.",
+        "Many thanks to {} for helping.",
+        "It belongs to our neighbour {}.",
+    ],
+    "secret": ['secret = "{}"', "export ACCESS_KEY={}", "auth: {}", "paste {} into the box"],
+    "place": ["We flew over {} at night.", "It rains in {} all year.", "They built a dam near {}.", "{} is sold out."],
+    "path": ["see https://example.org/{}", "saved as /var/{}"],
+}
+
+
+def planted(seed: int, count: int) -> list[tuple[str, tuple | None]]:
+    """Texts, each with its true span if it has one. A quarter of the names begin with a listed given name."""
+    rng, cases = random.Random(seed), []
+
+    def word() -> str:
+        return "".join(rng.choice("bdgklmnrstvz") + rng.choice("aeiou") for _ in range(3)).capitalize()
+
+    for _ in range(count):
+        kind = rng.choice(["name", "name", "secret", "place", "path"])
+        value = {
+            "name": f"{rng.choice(['Maria', 'John', 'Wei']) if rng.random() < 0.25 else word()} {word()}",
+            "secret": base64.b64encode(rng.randbytes(rng.choice([24, 30, 32, 64]))).decode(),
+            "place": rng.choice([f"{word()} {word()}", f"Lake {word()}", "Santa Maria Valley"]),
+            "path": f"reports/{rng.randrange(2000, 2030)}/{word()}{rng.randrange(100)}/index",
+        }[kind]
+        before, after = rng.choice(PLANTED[kind]).split("{}")
+        span = (kind, len(before), len(before) + len(value)) if kind in ("name", "secret") else None
+        cases.append((before + value + after, span))
+    return cases
+
+
+def test_held_out_names_and_keys_are_found_and_the_classifier_is_needed_for_that(spark, record_property):
+    model = pii.fit_pii_model(documents(spark, [text for text, _ in planted(1, 3000)]))
+    texts, truth = zip(*planted(2, 1500))
+    true = Counter(span[0] for span in truth if span)
+
+    def scores(model: pii.PiiModel) -> dict[str, tuple[float, float]]:
+        rows = by_id(pii.find_pii(documents(spark, texts), model))
+        found = [(span.kind, tuple(span)[:3] == own) for row, own in zip(rows, truth) for span in row.pii_spans]
+        right, wrong = ({kind: found.count((kind, outcome)) for kind in true} for outcome in (True, False))
+        return {kind: (right[kind] / true[kind], right[kind] / (right[kind] + wrong[kind])) for kind in true}
+
+    with_classifier, by_votes = scores(model), scores(pii.PiiModel(model.reliabilities, 0 * model.weights))
+    record_property("recall and precision", {"with classifier": with_classifier, "by votes": by_votes})
+    assert all(recall >= 0.9 and precision >= 0.95 for recall, precision in with_classifier.values())
+    assert by_votes["name"][0] < 0.7
+
+
 def test_reliabilities_are_recovered_without_labels():
     rng, true_rates = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = np.where(rng.random(40_000) < pii.PRIOR_SHARE, 1, -1)

@@ -1,12 +1,13 @@
 """Find and mask personal data by weak supervision.
 
 Checksum, regex, gazetteer and context labelers vote on candidate spans. Spark counts the candidates
-of the whole corpus by their votes and traits, of which there are only a few thousand combinations.
-On those counts, expectation-maximisation estimates how reliable each labeler is and labels every
-combination softly, and a logistic classifier is trained on those labels. It decides which candidates
-join the base spans: the emails, IP addresses, cards and phones that pass their checks, and always stay.
+of the whole corpus by their votes, and on those counts expectation-maximisation estimates how reliable each
+labeler is. The weighed votes are soft labels for a logistic classifier that sees no votes, only the words
+around a span and the shape of its characters. It thereby learns the places in which the labelers find personal
+data, and finds more there: an unlisted name where listed ones stand. Classifier and votes together decide which
+candidates join the base spans: the emails, IP addresses, cards and phones that pass their checks, and always stay.
 
-No value found is stored or leaves its task. A null or empty text has no spans, and a long one is
+Only hashes of words leave a task. A null or empty text has no spans, and a long one is
 searched whole, in linear time. Spans with one start are ordered by kind, repeated rows get the same
 spans, and added columns replace those of the same name. An empty table gives an empty one, and a model
 fitted on it adds nothing to the base spans.
@@ -21,20 +22,28 @@ from pyspark.sql import functions as F
 from widthwise.llm.columns import replace_spans, unused_name, whole_text
 from widthwise.llm.pii_candidates import BASE_KINDS, LABELERS, candidates, votes
 from widthwise.llm.tables import read_table
+from widthwise.sources.storage import materialize
 
 # Before any data, a labeler is believed to be right this often, as firmly as by this many votes.
 PRIOR_RELIABILITY = 0.85
 PRIOR_VOTES = 10
 # The share of candidates taken to be personal data before any vote.
 PRIOR_SHARE = 0.35
-RIDGE = 0.05
+# Labelers miss much, so a candidate on which all abstain counts this little as an example.
+ABSTAINED_WEIGHT = 0.2
+RIDGE = 1.0
 MAX_STEPS = 200
+FEATURE_BUCKETS = 1 << 15
+# The classifier is fitted on this many of the commonest combinations of votes and features.
+MAX_EXAMPLES = 50_000
 
 
 @dataclass(frozen=True)
 class PiiModel:
+    """The chance that each labeler is right, and the classifier's weight for each bucket of features."""
+
     reliabilities: dict[str, float]
-    weights: dict[str, float]
+    weights: np.ndarray
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -63,58 +72,79 @@ def estimate_reliabilities(ballots: np.ndarray, counts: np.ndarray) -> tuple[np.
     return reliability, _sigmoid(_logit(PRIOR_SHARE) + ballots @ _logit(reliability))
 
 
-def _train_classifier(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression on soft labels, by Newton's method."""
-    weights = np.zeros(features.shape[1])
-    for _ in range(MAX_STEPS):
-        predicted = _sigmoid(features @ weights)
-        gradient = features.T @ (counts * (predicted - labels)) + RIDGE * weights
-        curvature = (features.T * counts * predicted * (1 - predicted)) @ features + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        weights -= step / max(np.abs(step).max(initial=0), 1)
-        if np.abs(step).max(initial=0) < 1e-7:
-            break
+def train_classifier(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression from the prior on, for rows of buckets with soft labels.
+
+    Each step goes as far as a bound on the curvature allows, and carries on some of the step before.
+    """
+
+    def per_bucket(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(features.ravel(), np.repeat(amounts, features.shape[1]), FEATURE_BUCKETS)
+
+    curvature = per_bucket(counts) * features.shape[1] / 4 + RIDGE
+    weights = ahead = np.zeros(FEATURE_BUCKETS)
+    for step in range(MAX_STEPS):
+        predicted = _sigmoid(_logit(PRIOR_SHARE) + ahead[features].sum(axis=1))
+        better = ahead - (per_bucket(counts * (predicted - labels)) + RIDGE * ahead) / curvature
+        weights, ahead = better, better + step / (step + 3) * (better - weights)
     return weights
 
 
 def _features(candidate: Column) -> Column:
-    """What the classifier sees: kind, length, grouping, a label before the span, and the votes."""
-    kind, value = candidate["kind"], candidate["value"]
-    traits = {
-        "length": F.floor(F.log2(F.length(value))),
-        "grouped": value.rlike("[ .-]"),
-        "labelled": candidate["before"].rlike("[:=][ \"']*$"),
-    }
-    named = [F.concat_ws(":", kind, F.lit(name), trait.cast("string")) for name, trait in traits.items()]
-    cast = F.zip_with(F.lit(list(LABELERS)), votes(candidate), lambda name, vote: F.concat_ws(":", name, vote))
-    return F.concat(F.array(kind, *named), cast)
-
-
-def fit_pii_model(docs: DataFrame) -> PiiModel:
-    """Learn from the candidates of all of ``text``, without any labels."""
+    """Buckets for the words before and after a span, and for its shape with the marks that lead up to it.
+
+    All names have one shape, so a name has its second word in that place.
+    """
+    kind, value = candidate["kind"], F.left(candidate["value"], F.lit(64))
+    before, after = (F.regexp_replace(F.lower(candidate[side]), "[0-9]+", "0") for side in ("before", "after"))
+    last, following = F.regexp_substr(before, F.lit(r"\w+\W*$")), F.regexp_substr(after, F.lit(r"^\W*\w+"))
+    classes = [value.rlike(pattern) for pattern in ("[a-z]", "[A-Z]", "[g-zG-Z]", "[+/=]", "[ .-]")]
+    shape = F.xxhash64(*classes, F.floor(F.log2(F.length(value))), F.regexp_extract(before, r"\W*$", 0))
+    traits = [
+        last,
+        F.regexp_substr(before, F.lit(r"\w+\W+\w+\W*$")),
+        F.concat(last, following),
+        following,
+        F.when(kind == "name", F.xxhash64(F.substring_index(value, " ", -1))).otherwise(shape),
+    ]
+    # A missing word says nothing about other spans, so the span itself takes its place.
+    hashes = (F.xxhash64(kind, F.lit(n), F.coalesce(trait.cast("string"), value)) for n, trait in enumerate(traits))
+    return F.array(*(F.pmod(digest, F.lit(FEATURE_BUCKETS)).cast("int") for digest in hashes))
+
+
+def fit_pii_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> PiiModel:
+    """Learn from the candidates of all of ``text``, without any labels.
+
+    The reliabilities count every candidate. The classifier is fitted on the ``max_examples`` commonest
+    combinations of votes and features, each with its count; a hash chooses among equally common ones.
+    """
     found = docs.select(candidates(whole_text()).alias("found")).select(F.explode("found").alias("candidate"))
     described = found.select(votes(F.col("candidate")).alias("votes"), _features(F.col("candidate")).alias("features"))
-    rows = sorted(described.groupBy("votes", "features").count().collect())
-    ballots = np.array([row.votes for row in rows], float).reshape(-1, len(LABELERS))
-    counts = np.array([row["count"] for row in rows], float)
-    reliability, labels = estimate_reliabilities(ballots, counts)
+    counted = materialize(described.groupBy("votes", "features").agg(F.count("*").alias("n")))
+    patterns = sorted(counted.groupBy("votes").agg(F.sum("n")).collect())
+    if not patterns:
+        return PiiModel(dict.fromkeys(LABELERS, 0.5), np.zeros(FEATURE_BUCKETS))
+    reliability, _ = estimate_reliabilities(*(np.array(column, float) for column in zip(*patterns)))
 
-    names = sorted({name for row in rows for name in row.features})
-    features = np.array([np.isin(names, row.features) for row in rows], float).reshape(len(rows), len(names))
-    weights = _train_classifier(features, labels, counts)
-    return PiiModel(dict(zip(LABELERS, reliability.tolist())), dict(zip(names, weights.tolist())))
+    examples = counted.orderBy(F.desc("n"), F.xxhash64("votes", "features")).limit(max_examples).collect()
+    ballots, features, counts = map(np.array, zip(*examples))
+    labels = _sigmoid(_logit(PRIOR_SHARE) + ballots @ _logit(reliability))
+    weights = train_classifier(features, labels, counts * np.where(ballots.any(axis=1), 1, ABSTAINED_WEIGHT))
+    return PiiModel(dict(zip(LABELERS, reliability.tolist())), weights)
 
 
 def _with_spans(docs: DataFrame, name: str, model: PiiModel | None) -> DataFrame:
-    known = (model or fit_pii_model(docs)).weights
-    names, values = F.lit(list(known)).cast("array<string>"), F.lit(list(known.values())).cast("array<double>")
-    weights = F.map_from_arrays(names, values)
-
-    def add_weight(total: Column, feature: Column) -> Column:
-        return total + F.coalesce(F.try_element_at(weights, feature), F.lit(0.0))
+    model = model or fit_pii_model(docs)
+    trust = F.lit([float(_logit(model.reliabilities[labeler])) for labeler in LABELERS])
+    # One text crosses to the JVM far faster than so many numbers, and the optimiser parses it once.
+    weights = F.split(F.lit(" ".join(f"{weight:.4g}" for weight in model.weights)), " ").cast("array<float>")
 
     def accepted(candidate: Column) -> Column:
-        return (candidate["checked"] == 1) | (F.aggregate(_features(candidate), F.lit(0.0), add_weight) > 0)
+        by_votes = F.zip_with(votes(candidate), trust, lambda vote, weight: vote * weight)
+        by_classifier = F.transform(_features(candidate), lambda bucket: F.get(weights, bucket))
+        prior = F.lit(float(_logit(PRIOR_SHARE)))
+        log_odds = F.aggregate(F.concat(by_votes, by_classifier), prior, lambda total, term: total + term)
+        return (candidate["checked"] == 1) | (log_odds > 0)
 
     def span(candidate: Column) -> Column:
         fields = [candidate[field].alias(field) for field in ("kind", "start", "end")]

@@ -26,20 +26,23 @@ _BASE_PATTERNS = {
     "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
 }
 _TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear"
+_ROLES = "Applicant|Author|Client|Contact|Customer|Employee|Member|Patient|Tenant|Witness"
 _LOOSE_PATTERNS = {
     "email": re.compile(r"\b([\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63}){1,4})"),
     "phone": re.compile(r"(?<![\w+.-])((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})\b"),
     "ssn": re.compile(r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
     "secret": re.compile(
-        rf"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])([A-Za-z0-9_-]{{{_MIN_SECRET_CHARS},}}+)(?![\w-])"
+        r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])"
+        rf"([A-Za-z0-9_+/-]{{{_MIN_SECRET_CHARS},}}+(?:==?(?![\w=]))?)(?!\w)"
     ),
     "address": re.compile(r"\b([0-9]{1,5}(?: [A-Z][a-z]{1,20}){2,4})\b"),
-    "name": re.compile(rf"\b(?=((?!(?:{_TITLES}) )[A-Z][a-z]{{1,20}} [A-Z][a-z]{{1,20}})\b)"),
+    "name": re.compile(rf"\b(?=((?!(?:{_TITLES}|{_ROLES}) )[A-Z][a-z]{{1,20}} [A-Z][a-z]{{1,20}})\b)"),
 }
 # No pattern crosses a line break, and none matches a line without one of these.
 _TRIGGER = r"[0-9@]|[\[(]at[\])]|[A-Z][a-z]+ [A-Z][a-z]"
 
-# Common given names, kinds of street, card issuers' prefixes, prefixes of access keys, mail domains.
+# Common given names, kinds of street, words that begin and end the names of places and firms, card issuers'
+# prefixes, prefixes of access keys, mail domains.
 _GIVEN_NAMES = (
     "Ahmed Alice Ana Anna Antonio Barbara Bob Camille Carlos Carmen Charles Claire Daniel David Elizabeth Emily "
     "Emma Fatima Hans Isabel James Jane Jean Jennifer Jessica John Jose Joseph Juan Julia Karen Klaus Laura Linda "
@@ -47,6 +50,8 @@ _GIVEN_NAMES = (
     "Philippe Pierre Priya Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula Wei William Wolfgang"
 )
 _STREETS = "Ave Avenue Boulevard Court Drive Lane Place Rd Road Square St Street Terrace Way"
+_PLACE_STARTS = "Cape East Fort Great Lake Las Los Mount New North Port Saint San Santa South The United West"
+_PLACE_ENDS = f"{_STREETS} Airport Bay City College Company County Hospital Hotel Island Museum River University Valley"
 _ISSUERS = "4 51 52 53 54 55 34 37 6011 65"
 _KEY_PREFIXES = "AIza AKIA ASIA ghp_ gho_ glpat- sk- sk_live_ xoxb- xoxp-"
 _MAIL_DOMAINS = "com de edu es fr gov net org"
@@ -61,6 +66,9 @@ def _after(words: str) -> str:
     return rf"(?i)(?<![a-z]){_any_of(words)}(?:[^a-z0-9]+[a-z]+){{0,2}}[^a-z0-9]*$"
 
 
+# Paths and long identifiers are made of words, which a random key is not.
+_WORDY = "^(?:[a-z_/-]{16}|[A-Z_]{16}|(?:[A-Z]?[a-z]{3,}+){3})|/[a-z]{4,}+/|(?:-[a-z0-9]++){4}"
+
 # Per labeler, the field that it reads, and per kind the patterns for a vote in favour and against.
 _LABELERS = {
     "regex": (
@@ -71,8 +79,8 @@ _LABELERS = {
             "card": ("^[0-9]{4}(?:[ -]?[0-9]{4}){3}$", "[ -][0-9]{1,2}[ -]"),
             "phone": ("^\\+|^\\(|^[2-9][0-9]{2}-", "^[01]"),
             "ssn": ("^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)", "^(?:000|666|9)|-00-|-0000"),
-            "secret": ("^(?=.*[a-z])(?=.*[A-Z])(?:[^0-9]*[0-9]){4}", "^[A-Za-z_-]{16}|(?:-[^-]*){4}"),
-            "name": (None, "^(\\w+) \\1$"),
+            "secret": (f"^(?!.{{0,64}}?(?:{_WORDY}))(?=.*[a-z])(?=.*[A-Z])(?:[^0-9]*+[0-9]){{3}}", _WORDY),
+            "name": (None, f"^(\\w+) \\1$|^{_any_of(_PLACE_STARTS)} | {_any_of(_PLACE_ENDS)}$| (?:{_TITLES})$"),
         },
     ),
     "gazetteer": (
@@ -81,7 +89,7 @@ _LABELERS = {
             "email": (f"\\b{_any_of(_MAIL_DOMAINS)}$", None),
             "card": (f"^{_any_of(_ISSUERS)}", "^"),
             "secret": (f"^{_any_of(_KEY_PREFIXES)}", None),
-            "name": (f"^{_any_of(_GIVEN_NAMES)} (?!{_any_of(_GIVEN_NAMES)}$)", None),
+            "name": (f"^{_any_of(_GIVEN_NAMES)} (?!{_any_of(_GIVEN_NAMES)}$|{_any_of(_PLACE_ENDS)}$)", None),
             "address": (f" {_any_of(_STREETS)}$", "^"),
         },
     ),
@@ -94,14 +102,21 @@ _LABELERS = {
             "phone": (_after("call cell fax mobile phone tel telefon"), _after("invoice order part serial")),
             "ssn": (_after("security ssn"), _after("invoice order part serial")),
             "secret": (_after("bearer key passwd password secret token"), _after("checksum commit digest hash sha")),
-            "name": (f"\\b(?:{_TITLES}|[Nn]ame is|[Nn]ame:|[Ss]igned)\\.? $", "(?i)\\b(?:the|a|an|of|in) $"),
+            "name": (
+                f"(?i)\\b(?:{_TITLES}|{_ROLES}|name is|name|signed)[.:]? $",
+                f"\\b(?:(?i:the|a|an|of|in)|{_any_of(_PLACE_STARTS)}) $",
+            ),
             "address": (_after("address lives living resides ship"), None),
         },
     ),
+    "sequel": (
+        "after",
+        {"name": ("^,? (?:aged|born|said|says|told|was born|wrote)\\b", f"^ {_any_of(_PLACE_ENDS)}\\b")},
+    ),
 }
 LABELERS = ("checksum", *_LABELERS)
 
-_CANDIDATES = "array<struct<kind:string,start:int,end:int,checked:int,value:string,before:string>>"
+_CANDIDATES = "array<struct<kind:string,start:int,end:int,checked:int,value:string,before:string,after:string>>"
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -156,11 +171,11 @@ def _find(texts: pa.Array) -> pa.ListArray:
     chosen_lines = lines.values.take(chosen).cast(pa.string()).to_pylist()
     for text, at, line in zip(text_of.tolist(), (start - origin).tolist(), chosen_lines):
         for first, kind, end, checked in sorted(_in_line(line)):
-            before = line[max(first - CONTEXT_CHARS, 0) : first]
-            found.append((KINDS[kind], at + first, at + end, checked, line[first:end], before))
+            before, after = line[max(first - CONTEXT_CHARS, 0) : first], line[end : end + CONTEXT_CHARS]
+            found.append((KINDS[kind], at + first, at + end, checked, line[first:end], before, after))
             found_in.append(text)
     fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "checked": pa.int32()}
-    schema = pa.struct({**fields, "value": pa.string(), "before": pa.string()})
+    schema = pa.struct(fields | dict.fromkeys(("value", "before", "after"), pa.string()))
     return lists_of(pa.array(found, schema), np.array(found_in, int), len(texts))
 
 
