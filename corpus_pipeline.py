@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last
 return the columns that they were given, extra ones included. An empty table passes through as one.
-Null and empty texts go in the first stage, and repeated rows in the second; the operators in
-``widthwise.llm`` say what each does with them when it is called alone.
+Every stage reads a text whole, however long, and allows a null in any column. Its working columns have
+names of their own, so an extra column never clashes with one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +15,43 @@ from widthwise.sources.storage import keeps_only_result, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, among them null and empty texts."""
+    """Drop the documents that the quality rules reject, among them null and empty texts.
+
+    Repeated rows share their verdict, and a null ``lang`` is judged by the nearest language.
+    """
     return quality.drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group of fingerprints within two bits, and that row once."""
+    """Keep the least ``doc_id`` of each group of fingerprints within two bits, and that row once.
+
+    Null, empty and blank texts form one group. A null id loses to any other.
+    """
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, max_distance=2))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out benchmark passages and drop documents that were nothing else. Null texts stay null."""
+    """Cut out benchmark passages and drop documents that were nothing else.
+
+    Null and empty texts stay as they are, and repeated rows are cut alike.
+    """
     return decontamination.remove_contamination(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Every row stays, and null texts stay null."""
+    """Replace personal data by the name of its kind.
+
+    Every row stays, null and empty texts as they are, and repeated rows are masked alike.
+    """
     return pii.mask_pii(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add token ids, their number, and digests of the ids and of their decoding. Null has no tokens."""
+    """Add token ids, their number, and digests of the ids and of their decoding.
+
+    Every row stays, and a null or empty text has no tokens. The added columns, ``token_ids``, ``n_tokens``,
+    ``ids_sha256`` and ``decoded_sha256``, replace any of those names.
+    """
     return bpe.round_trip(docs, bpe.Tokenizer.load())
 
 

@@ -30,8 +30,25 @@ def test_every_stage_takes_effect(spark, folder):
 def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, name):
     stage, is_last = dict(corpus_pipeline.STAGES)[name], name == corpus_pipeline.STAGES[-1][0]
     nulls = spark.createDataFrame([(None,) * 5], SCHEMAS["documents"])
-    docs = with_clashes(documents(spark, [prose(1), *ODD_TEXTS]).union(nulls))
-    result = stage(spark, docs, folder)
+    # The address is made up.
+    long_text = f"{prose(2, 20_000)} {ITEM} jo@example.org"
+    texts = [prose(1), *ODD_TEXTS, long_text, prose(1)]
+    docs = with_clashes(documents(spark, texts, [*range(len(texts) - 1), 0]).union(nulls))
+    result, given = stage(spark, docs, folder), by_id(docs)
+    rows, long_id = by_id(result), len(texts) - 2
     assert is_last or result.dtypes == docs.dtypes
-    assert tuple(by_id(result)[0])[:6] == tuple(by_id(docs)[0])[:6]
+
+    kept_ids = {"quality_rules": [0, 0, long_id], "simhash_near_dedup": [0, 1, *range(4, 11), long_id]}
+    assert [row.doc_id for row in rows] == kept_ids.get(name, [row.doc_id for row in given])
+    edits = {"benchmark_decontamination": (ITEM[:-1], "\n…\n"), "pii": ("jo@example.org", "[EMAIL]")}
+    for row in rows:
+        expected = next(other for other in given if other.doc_id == row.doc_id).asDict()
+        if row.doc_id == long_id and name in edits:
+            expected["text"] = long_text.replace(*edits[name])
+            expected["n_chars"] = len(expected["text"])
+        if is_last:
+            assert row.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
+            assert (row.n_tokens > 0) == bool(row.text)
+            del expected["token_ids"]
+        assert expected.items() <= row.asDict().items()
     assert stage(spark, documents(spark, []), folder).isEmpty()

@@ -2,8 +2,8 @@
 
 Texts are compared as words of letters and digits, with A to Z in lower case. Each task cuts its
 documents into shards of whole texts and indexes one shard at a time. It searches every window of
-every benchmark item backwards, locates the occurrences, and merges them into spans. Documents are
-never shuffled; the benchmark goes to them in blocks of a measured size.
+every benchmark item backwards, locates the occurrences, and merges them into spans. The benchmark
+goes to the documents in blocks of a measured size. Between blocks only what was hit is stored.
 
 A null or empty text has no words, on either side, and a text longer than a shard is indexed whole. An
 item shorter than a window is one window. An item with a null id marks words but is not listed, and a
@@ -11,9 +11,9 @@ repeated id is listed once. Repeated documents get the same result, an empty ben
 documents give no rows, and other columns play no part.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ from widthwise.llm.columns import (
 from widthwise.llm.fm_index import FMIndex
 from widthwise.llm.tables import read_table
 from widthwise.llm.words import ALPHANUMERIC, Words, code_points_before, owners, ranges, split_words, windows
+from widthwise.operators.lookup import Lookup
 from widthwise.sources.storage import materialize, materialize_measured
 
 # Stands in for a passage. It counts as a word, so the words on its two sides form no new window.
@@ -55,19 +56,22 @@ class Decontamination:
     block_bytes: int = 8 * 1024 * 1024
 
 
-def _benchmark_blocks(benchmark: DataFrame, settings: Decontamination) -> Iterator[Broadcast]:
-    """The windows of the benchmark, for about ``block_bytes`` of its distinct items at a time."""
+def _benchmark_blocks(benchmark: DataFrame, settings: Decontamination) -> list[Callable[[], Broadcast]]:
+    """Functions that each broadcast the windows of about ``block_bytes`` of the benchmark's distinct items."""
     distinct = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     items, size = materialize_measured(distinct, F.expr("sum(octet_length(text) + 32)"))
     n_blocks = size // settings.block_bytes + 1
-    for number in range(n_blocks):
+
+    def send(number: int) -> Broadcast:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).collect()
         words = split_words(pa.array([item.text for item in block], pa.string()), ALPHANUMERIC, lower=True)
         numbers, vocabulary = words.numbered()
         first, lengths = windows(words.bounds, settings.window_words)
         item_ids = pa.array([item.item_id for item in block], pa.string())
         phrases = (vocabulary, numbers, first, lengths, owners(words.bounds)[first], item_ids)
-        yield benchmark.sparkSession.sparkContext.broadcast(phrases)
+        return benchmark.sparkSession.sparkContext.broadcast(phrases)
+
+    return [partial(send, number) for number in range(n_blocks)]
 
 
 def _merged_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
@@ -128,19 +132,31 @@ def _distinct(table: pa.Table) -> pa.Table:
 
 def _search(docs: DataFrame, benchmark: DataFrame, settings: Decontamination) -> DataFrame:
     """The documents as ``row``, with the fields of ``_FOUND`` beside them."""
-    found = docs.select(
-        F.struct("*").alias("row"),
-        F.array().cast(_SPANS).alias("spans"),
-        F.array().cast("array<string>").alias("item_ids"),
-    )
-    for number, block in enumerate(_benchmark_blocks(benchmark, settings)):
-        # Storing each pass keeps one block in a task's memory at a time.
-        found = (materialize(found) if number else found).withColumnRenamed("item_ids", "earlier_ids")
-        inputs = (whole_text("row.text"), F.col("spans"))
-        search = computed(partial(_search_shard, block=block), _FOUND, *inputs, slice_bytes=settings.shard_bytes)
-        found = with_fields(found, search).selectExpr(
-            "row", "n_words", "spans", "array_sort(array_union(earlier_ids, item_ids)) AS item_ids"
+    *earlier_blocks, last_block = _benchmark_blocks(benchmark, settings)
+    rows = docs.select(F.struct("*").alias("row"), F.unhex(F.sha2(whole_text(), 256)).alias("digest"))
+    nothing = {"earlier_spans": F.array().cast(_SPANS), "earlier_ids": F.array().cast("array<string>")}
+
+    def search(rows: DataFrame, block: Broadcast) -> DataFrame:
+        inputs, function = (whole_text("row.text"), F.col("earlier_spans")), partial(_search_shard, block=block)
+        return with_fields(rows, computed(function, _FOUND, *inputs, slice_bytes=settings.shard_bytes))
+
+    def stored_hits(send: Callable[[], Broadcast]) -> DataFrame:
+        found = search(rows.withColumns(nothing), block := send()).where("size(spans) > 0")
+        hits = materialize(found.select("digest", "spans", "item_ids").distinct())
+        block.destroy()
+        return hits
+
+    if earlier_blocks:
+        # A text has one row per block at most.
+        earlier = reduce(DataFrame.union, map(stored_hits, earlier_blocks)).groupBy("digest").agg(
+            F.flatten(F.collect_list("spans")).alias("earlier_spans"),
+            F.flatten(F.collect_list("item_ids")).alias("earlier_ids"),
         )
+        rows = Lookup(earlier, ["digest"]).join_sparse(rows, ["row.doc_id"], "left")
+        nothing = {name: F.coalesce(name, empty) for name, empty in nothing.items()}
+    found = search(rows.withColumns(nothing), last_block()).selectExpr(
+        "row", "n_words", "spans", "array_sort(array_union(earlier_ids, item_ids)) AS item_ids"
+    )
     return found.withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, span) -> n + span.end_word - span.first_word)"))
 
 

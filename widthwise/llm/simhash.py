@@ -209,7 +209,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
         F.expr("bool_and(winner = struct(id, text_hash)) AS wins"), F.expr("count(*) AS copies")
     )
     exceptions = Lookup(verdicts.where("NOT wins OR copies > 1").drop("copies"), keys)
-    rows = exceptions.join(docs.select(*_identity(), F.struct("*").alias("row")), keys, "left")
+    rows = exceptions.join_sparse(docs.select(*_identity(), F.struct("*").alias("row")), keys, "left")
     kept = rows.where("wins IS NULL").select("row")
     if not exceptions.table.where("wins").isEmpty():
         repeated = rows.where("wins").groupBy(*keys).agg(F.min_by("row", F.to_json("row")).alias("row"))
