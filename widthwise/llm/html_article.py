@@ -28,7 +28,8 @@ _CAPTION = re.compile(
 # A short line that is no sentence may name a comment's author. A user name or a verb of saying shows that it does.
 _LABEL = re.compile(r".{0,60}[^.!?]")
 _SIGNATURE = re.compile(
-    r"@[\w.-]+|[a-z][a-z_.-]*[0-9][\w.-]*|.* (?:says|wrote|replied|commented|sagt|schrieb|a écrit|dit|dice|escribió) ?:?"
+    r"@[\w.-]+|[a-z][a-z_.-]*[0-9][\w.-]*"
+    r"|.* (?:says|wrote|replied|commented|sagt|schrieb|a écrit|dit|dice|escribió) ?:?"
 )
 _STRUCTURES = {"dl", "figure", "ol", "table", "ul"}
 
