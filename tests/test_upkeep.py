@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 import widthwise as ww
 from tests.support import connect, rows_of, stopped_while_replacing, stored_rows
 from widthwise.identity.clusters import member_identity_clusters
+from widthwise.members import MEMBER_COLUMNS
+from widthwise.operations.collection_restore import restore_collection
 from widthwise.operations.retention import STORE_NAMES, RetentionPurge
 from widthwise.operators.documents import document_members
+from widthwise.plans.document_export import render_documents
 from widthwise.plans.rollback import RevocableLoads
 from widthwise.plans.schema_evolution import EvolvingSilver
 from widthwise.plans.star_schema import MEMBER_ATTRIBUTES, StarSchema
@@ -163,6 +166,23 @@ def test_a_purge_erases_from_every_file_of_a_collection_and_leaves_the_rest_usab
     assert collection.read().count() == len(kept) - owners.count(member) + 1
 
 
+def test_an_exported_feed_is_restored_with_its_types_and_its_other_fields(spark, feed, as_if_large, tmp_path):
+    collection = ww.FolderCollection(spark, f"{tmp_path}/collection")
+    collection.append(render_documents(feed), ww.RunStamp())
+    # Made-up damage.
+    damaged = {"{}": "no_keys", '{"a": "1", "a": "1", "dateOfBirth": "2020-05-17T01:00:00.000Z"}': "bad_date"}
+    collection.append(spark.createDataFrame([(text,) for text in damaged], "json_text string"), ww.RunStamp())
+
+    members = feed.records().loaded().members(typed=True)
+    tiers = feed.records().loaded().fields({"tier": "tier.code"}).select("tier")
+    for _ in range(2):
+        restore_collection(spark, f"{tmp_path}/collection", str(tmp_path))
+        gold, quarantine = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("gold", "quarantine"))
+        assert rows_of(gold, *MEMBER_COLUMNS) == rows_of(members, *MEMBER_COLUMNS)
+        assert rows_of(gold.selectExpr("extra_values['tier.code']")) == rows_of(tiers)
+        assert dict(quarantine.select("json_text", "outcome").collect()) == damaged
+
+
 def test_a_finished_job_leaves_only_its_result_in_scratch_space(spark, odd_dir):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.iterdir())

@@ -26,6 +26,7 @@ def _each_member(template: str, for_dates: str | None = None) -> str:
 
 _SHORTHANDS = {
     "$members": ", ".join(MEMBER_COLUMNS),
+    "$member_keys": _each_member("'{1}'"),
     "$pivot_members": _each_member("any_value(value) FILTER (field_name = '{1}') AS {0}"),
     "$typed_members": _each_member("{0}", "as_date({0}) AS {0}"),
     "$exported_members": _each_member("{0}", "as_date({0}) || 'T00:00:00.000Z' AS {0}"),
