@@ -48,3 +48,10 @@ class BloomFilter:
             bit = F.shiftrightunsigned(digest, 6 * n).bitwiseAND(63).cast("int")
             mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
         return F.shiftrightunsigned(digest, 6 * BITS_SET) % self.n_words, mask
+
+
+def likely_matches(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The rows that have one of these keys and a few others, without a shuffle; all if the keys are too many."""
+    if not can_filter(stored_keys, n_keys := stored_keys.count()):
+        return rows
+    return BloomFilter(stored_keys, n_keys).mark(rows, "_likely").where("_likely").drop("_likely")
