@@ -7,7 +7,7 @@ overwrites folders in place (see ``rewrite``), so a DataFrame that was read befo
 
 import json
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,8 +58,10 @@ class BatchTable:
         names = (name.partition("batch=")[2] for name in storage.list_names(self.spark, self.rewriter.path))
         return [name for name in names if name in applied or REARRANGED in name]
 
-    def read(self, batch: str | Sequence[str] | None = None, if_new: str | None = None) -> DataFrame:
-        """The table, or one or more of its batches, with the name of each row's ``batch``.
+    def read(
+        self, batch: str | Sequence[str] | None = None, if_new: str | None = None, skip: Collection[str] = ()
+    ) -> DataFrame:
+        """The table, or one or more of its batches, with each row's ``batch``. Folders to ``skip`` are not opened.
 
         A table that was never written is empty with the schema ``if_new``, or an error without one.
         """
@@ -67,7 +69,8 @@ class BatchTable:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType([*(columns or StructType.fromDDL(if_new)), StructField("batch", StringType())])
         wanted = [batch] if isinstance(batch, str) else batch
-        stored = self.batches() if wanted is None else list(filter(self._is_finished, wanted))
+        finished = self.batches() if wanted is None else filter(self._is_finished, wanted)
+        stored = [name for name in finished if name not in skip]
         if not (pending := self.rewriter.pending()):
             return self._scan(stored, schema)
         change, staged = pending
