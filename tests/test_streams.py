@@ -2,20 +2,23 @@
 
 import random
 from collections import defaultdict
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import ROSTER
-from tests.support import feed_line, line_for, rows_of, session_settings
+from tests.support import feed_line, line_for, rows_of, session_settings, stopped_while_replacing, write_table
 from widthwise import FolderCollection, read_feed
 from widthwise.members import FEED_ORDER, MEMBER_COLUMNS
 from widthwise.sources.rewrite import Rewriter
 from widthwise.sources.tables import SCHEMAS
 from widthwise.streaming.alerts import RejectRateWindows, RejectStreaks
-from widthwise.streaming.job import STATE_STORE, read_line_stream
+from widthwise.streaming.completion import FileCompletion, arrivals
+from widthwise.streaming.job import STATE_STORE, read_line_stream, read_table_stream
 from widthwise.streaming.layers import StreamingLayers
+from widthwise.streaming.monitor import FeedMonitor
 from widthwise.streaming.serving import CurrentMembers, DistinctRecords
 
 
@@ -156,3 +159,63 @@ def test_a_late_correction_withdraws_an_alert(spark, feed, tmp_path: Path):
             job.catch_up(read_line_stream(spark, f"{tmp_path}/in"))
         lengths.append(rows_of(job.read(), "streak_length"))
     assert lengths == [[(3,)], [(4,)], []]
+
+
+def test_a_files_state_follows_its_rows_in_any_order_and_across_a_stop(spark, as_if_large, tmp_path):
+    # The clocks of the session's zone skip an hour just after this time.
+    start = datetime(2024, 3, 10, 1)
+
+    def at(hours: float) -> datetime:
+        return start + timedelta(hours=hours)
+
+    def land(wave: str, listings: dict[int, int | None], lines: list[tuple[int, float]]) -> None:
+        (folder := tmp_path / "landing" / wave).mkdir(parents=True)
+        announced = [{"file_id": key, "declared_lines": n, "received_at": start} for key, n in listings.items()]
+        write_table(folder, "feed_files", announced)
+        write_table(folder, "feed_lines", [feed_line(1, "", file_id=key, received_at=at(h)) for key, h in lines])
+
+    def catch_up() -> FileCompletion:
+        job, tables = FileCompletion(spark, f"{tmp_path}/job", timedelta(hours=6)), ("feed_files", "feed_lines")
+        job.catch_up(arrivals(*(read_table_stream(spark, name, f"{tmp_path}/landing/*/{name}*") for name in tables)))
+        return job
+
+    land("first", {1: 2, 3: None, 4: 0, 5: 1}, [(1, 5), (1, 900), (2, -50), (2, -50), (5, 4)])
+    assert rows_of(catch_up().read()) == [
+        (1, "timed_out", at(6), 2, 2),
+        (2, "unlisted", None, 2, None),
+        (3, "uncounted", at(6), 0, None),
+        (4, "complete", at(0), 0, 0),
+        (5, "complete", at(4), 1, 1),
+    ]
+    land("second", {2: 2, 6: 1}, [(1, 6), (5, 1.5), (6, 6.001)])
+    with stopped_while_replacing(f"{tmp_path}/job/files"):
+        catch_up()
+    job = catch_up()
+    assert rows_of(job.read()) == [
+        (1, "complete", at(6), 3, 2),
+        (2, "complete", at(0), 2, 2),
+        (3, "uncounted", at(6), 0, None),
+        (4, "complete", at(0), 0, 0),
+        (5, "complete", at(1.5), 2, 1),
+        (6, "timed_out", at(6), 1, 1),
+    ]
+    still_open = job.read(as_of=at(2)).where("outcome = 'open' AND closed_at IS NULL")
+    assert rows_of(still_open, "file_id") == [(1,), (3,), (6,)]
+
+
+def test_the_monitor_saves_each_batchs_verdicts_and_lateness(spark, feed, records, odd_dir, tmp_path):
+    lines, verdict_of = pq.read_table(f"{odd_dir}/feed_lines.parquet"), {r.line_id: r.reaction_type for r in records}
+    (landing := tmp_path / "landing").mkdir()
+    monitor, expected, seen = FeedMonitor(spark, f"{tmp_path}/job", feed.catalog), [], []
+    assert monitor.read().isEmpty()
+    for batch_no, part in enumerate((lines.slice(0, 3), lines.slice(3))):
+        pq.write_table(part, landing / f"{batch_no}.parquet")
+        for _ in range(2):
+            monitor.catch_up(read_line_stream(spark, str(landing)))
+        verdicts, times = list(map(verdict_of.get, part["line_id"].to_pylist())), part["received_at"].to_pylist()
+        late = int((max(seen, default=min(times)) - min(times)).total_seconds())
+        expected.append((batch_no, *map(verdicts.count, (None, "Load", "Report", "Reject")), min(times), late))
+        seen += times
+    counts = ["unread_count", "load_count", "report_count", "reject_count"]
+    assert rows_of(monitor.read(), "batch_no", *counts, "oldest", "late_seconds") == expected
+    assert monitor.read().where("lag_seconds > late_seconds AND duration_ms > 0").count() == 2

@@ -17,13 +17,17 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder, or a glob of folders, in which Parquet files of feed lines land."""
-    reader = spark.readStream.schema(SCHEMAS["feed_lines"])
+    return read_table_stream(spark, "feed_lines", path, files_per_batch)
+
+
+def read_table_stream(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
-class StreamJob(ABC):
+class Stream(ABC):
     """A stream whose checkpoint and tables lie together under ``root``.
 
     Tables take each batch under its number and ignore a number that they already have, so a batch
@@ -34,12 +38,12 @@ class StreamJob(ABC):
     # State that never expires would outgrow the executors' heaps.
     keeps_state_for_ever = False
 
-    def __init__(self, spark: SparkSession, root: str, catalog: Catalog):
-        self.spark, self.root, self.catalog = spark, root, catalog
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
 
-    @abstractmethod
-    def transform(self, feed: Feed) -> DataFrame:
-        """The streaming query over the feed."""
+    def query(self, source: DataFrame) -> DataFrame:
+        """What the batches are made of."""
+        return source
 
     @abstractmethod
     def write(self, rows: DataFrame, batch_no: int) -> bool:
@@ -56,7 +60,7 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.transform(Feed(lines, self.catalog))
+            self.query(lines)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .foreachBatch(self._write_batch)
@@ -80,3 +84,18 @@ class StreamJob(ABC):
         if not self.write(rows, batch_no):
             # Spark saves a batch's state only while its rows are being consumed.
             rows.write.format("noop").mode("overwrite").save()
+
+
+class StreamJob(Stream):
+    """A stream of feed lines, which a catalog of layouts explains."""
+
+    def __init__(self, spark: SparkSession, root: str, catalog: Catalog):
+        super().__init__(spark, root)
+        self.catalog = catalog
+
+    @abstractmethod
+    def transform(self, feed: Feed) -> DataFrame:
+        """The streaming query over the feed."""
+
+    def query(self, source: DataFrame) -> DataFrame:
+        return self.transform(Feed(source, self.catalog))
