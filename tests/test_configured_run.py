@@ -97,6 +97,20 @@ def test_layers_audit_and_documents(spark, base):
     assert documents.count(CLEAN | dates | {"dateOfBirth": None}) == 1
 
 
+def test_line_numbers_reach_the_audit_and_not_silver(spark, base):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        assert main(["run", f"{base}/config.json", "--base", str(base), "--line-numbers"]) == 0
+    assert rows_of(spark.read.parquet(f"{base}/lake/bronze_audit").where("line_no != 2"), "line_no", "field") == [
+        (4, "groupId"),
+        (5, "groupId"),
+        (5, "phoneNumber"),
+        (6, "relationship"),
+        (7, "dateOfBirth"),
+        (8, "terminationDate"),
+    ]
+    assert spark.read.parquet(f"{base}/lake/silver").columns == list(CLEAN)
+
+
 def test_legacy_mode_rejects_reports_and_accepts_year_zero(spark, base):
     collection = ww.FolderCollection(spark, f"{base}/collection")
     result = run(spark, base, collection, mode=ww.Mode.AS_CODED)

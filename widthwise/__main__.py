@@ -28,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--record-type", help="the record type to read, instead of the layout's first")
     run.add_argument("--charset", default="UTF-8")
     run.add_argument("--lenient", action="store_true", help="skip rules that cannot be read")
+    run.add_argument("--line-numbers", action="store_true", help="give each row of the audit its line in the file")
     target = run.add_mutually_exclusive_group()
     target.add_argument("--collection-folder", help="append gold to a collection in this folder")
     target.add_argument(
@@ -61,7 +62,12 @@ def _collection(spark: SparkSession, arguments: argparse.Namespace) -> Collectio
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     options = RunOptions(
-        arguments.base, arguments.mode, arguments.record_type, arguments.charset, arguments.lenient
+        arguments.base,
+        arguments.mode,
+        arguments.record_type,
+        arguments.charset,
+        arguments.lenient,
+        arguments.line_numbers,
     )
     outcomes = run_configs(spark, arguments.configs, _collection(spark, arguments), options)
     failed = [path for path, outcome in outcomes.items() if not isinstance(outcome, RunResult)]

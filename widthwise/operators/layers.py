@@ -16,10 +16,11 @@ from widthwise.functions.dates import parse_date
 from widthwise.functions.text import literal, record_hash
 from widthwise.functions.verdicts import STATUS, VERDICT, VIOLATIONS
 from widthwise.layout import LOAD, REJECT, REPORT, Mode, RecordType
+from widthwise.operators.line_numbers import PLACE, with_line_numbers
 from widthwise.operators.slicing import slice_fields
 from widthwise.operators.validation import validate
 
-METADATA = ["_source_file", "_record_hash", "_client", "_record_type", "_run_id", "_ingested_at"]
+METADATA = ["_source_file", "_record_hash", "_client", "_record_type", "_run_id", "_ingested_at", *PLACE]
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,11 @@ def audit_trail(bronze_rows: DataFrame, *identifiers: str) -> DataFrame:
     return bronze_rows.selectExpr(*identifiers, "_record_hash", f"inline({VIOLATIONS})")
 
 
+def numbered_audit_trail(stored_bronze: DataFrame, *identifiers: str) -> DataFrame:
+    """``audit_trail`` with each record's file and ``line_no``, for lines that were scanned with their places."""
+    return with_line_numbers(audit_trail(stored_bronze, "_source_file", *PLACE, *identifiers), stored_bronze)
+
+
 def verdict_counts() -> list[Column]:
     """Aggregates over checked rows: the records under each verdict, and their violations."""
     names = {LOAD: "load_count", REPORT: "report_count", REJECT: "reject_count"}

@@ -16,8 +16,8 @@ CUT_COLUMNS = ["_line", "_line_bytes", "_line_is_ascii"]
 
 # Columns that the layers keep beside the fields, as they keep those that start with an underscore.
 BOOKKEEPING = frozenset(
-    "batch config_id file_date file_id layout_id line_id line_no line_text reaction_type "
-    "received_at sender successor_id type_key upload_id validation_status".split()
+    "batch byte_offset config_id file_date file_id layout_id line_id line_no line_text reaction_type "
+    "received_at record_no sender source_file successor_id type_key upload_id validation_status".split()
 )
 
 

@@ -33,7 +33,8 @@ class RunOptions:
     """What a configuration file does not say.
 
     With a ``base``, every path in the file is taken to lie below that folder. ``lenient`` skips the
-    rules that cannot be read instead of refusing their layout, as legacy loads did.
+    rules that cannot be read instead of refusing their layout, as legacy loads did. ``line_numbers``
+    gives each row of the audit its exact ``line_no``, however the input files were split for reading.
     """
 
     base: str | None = None
@@ -41,6 +42,7 @@ class RunOptions:
     record_type: str | None = None
     charset: str = "UTF-8"
     lenient: bool = False
+    line_numbers: bool = False
 
 
 @dataclass(frozen=True)
@@ -89,28 +91,30 @@ class ConfiguredRun:
     def execute(self, collection: Collection | None) -> RunResult:
         with self.log.saved_to(self.config.log_path):
             bronze, counts = self._write_bronze()
-            audit = layers.audit_trail(bronze, "_source_file", "_run_id")
-            sent, _ = run_together(
-                self.spark,
-                [
-                    lambda: self._serve(bronze, collection),
-                    lambda: storage.overwrite(audit, self.config.audit_path),
-                ],
-            )
+            jobs = [partial(self._serve, bronze, collection), partial(self._write_audit, bronze)]
+            sent, _ = run_together(self.spark, jobs)
             self.log.info("run ended")
         return RunResult(self.stamp.run_id, self.config, self.record_type, **counts, documents=sent)
 
     def _write_bronze(self) -> tuple[DataFrame, dict[str, int]]:
         for field in self.record_type.fields:
             self.log.info(f"checking {field.name} as {field.rule}")
-        lines = scan_lines(self.spark, self.config.input_file_path, self.options.charset)
-        checked = layers.bronze(lines, self.record_type, self.stamp, self.options.mode)
+        path, options = self.config.input_file_path, self.options
+        lines = scan_lines(self.spark, path, options.charset, places=options.line_numbers)
+        checked = layers.bronze(lines, self.record_type, self.stamp, options.mode)
         counts = Observation()
         counted = checked.observe(counts, *layers.verdict_counts())
         bronze = storage.write_layer(counted, self.config.bronze_path)
         self.log.info(f"bronze written: {self.config.bronze_path} {counts.get}")
         return bronze, counts.get
 
+    def _write_audit(self, bronze: DataFrame) -> None:
+        if not self.options.line_numbers:
+            storage.overwrite(layers.audit_trail(bronze, "_source_file", "_run_id"), self.config.audit_path)
+            return
+        with storage.releasing_steps(self.spark):
+            storage.overwrite(layers.numbered_audit_trail(bronze, "_run_id"), self.config.audit_path)
+
     def _serve(self, bronze: DataFrame, collection: Collection | None) -> int:
         columns, date_fields = column_names(self.record_type.names), self.config.date_columns
         if date_fields is None:

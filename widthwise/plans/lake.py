@@ -99,6 +99,10 @@ class Lake:
             f"size({VIOLATIONS}) AS violation_count",
         )
 
+    def numbered_audit(self) -> DataFrame:
+        """Every violation with its file and line, if the text was read with ``places``."""
+        return layers.numbered_audit_trail(self.read("bronze"), "layout_id")
+
     def members(self, layer: str) -> DataFrame:
         """Stored silver or gold, reduced to its ids and the typed member columns."""
         rows = self.read(layer)

@@ -66,12 +66,19 @@ def read_feed(spark: SparkSession, data_dir: str, parts: int = 1) -> Feed:
     return Feed(lines, read_catalog(spark, data_dir))
 
 
-def read_text_feed(spark: SparkSession, path: str, catalog: Catalog, charset: str = "UTF-8") -> Feed:
+def layout_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folders ``layout_id=<id>`` directly below ``path``."""
+    folders = (re.fullmatch(r"layout_id=(-?[0-9]+)", name) for name in storage.list_names(spark, path))
+    return {int(folder[1]): f"{path}/{folder[0]}" for folder in folders if folder}
+
+
+def read_text_feed(
+    spark: SparkSession, path: str, catalog: Catalog, charset: str = "UTF-8", places: bool = False
+) -> Feed:
     """The text files in the folders ``layout_id=<id>`` directly below ``path``.
 
     The folder names tell which layouts are in use, so that the text is read only once.
     """
-    folders = (re.fullmatch(r"layout_id=(-?[0-9]+)", name) for name in storage.list_names(spark, path))
-    named = {int(folder[1]) for folder in folders if folder}
-    lines = scan_lines(spark, path, charset, "layout_id bigint").withColumnRenamed("value", "line_text")
+    named = layout_folders(spark, path)
+    lines = scan_lines(spark, path, charset, "layout_id bigint", places).withColumnRenamed("value", "line_text")
     return Feed(lines, {key: layout for key, layout in catalog.items() if key in named}, all_in_use=True)

@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which names the same place to a reader that does not know Spark's defaults."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def size_of(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file that ``DataFrame.inputFiles`` names."""
     file_system, target = _locate(spark, unquote(uri))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from widthwise.functions.json_text import json_object
 from widthwise.functions.text import literal
 from widthwise.layout import RecordType
+from widthwise.operators.line_numbers import PLACE, with_places
 from widthwise.operators.slicing import slice_fields
 
 
@@ -16,16 +17,17 @@ class UnreadableFile(ValueError):
 
 
 def scan_lines(
-    spark: SparkSession, path: str, charset: str = "UTF-8", folder_columns: str | None = None
+    spark: SparkSession, path: str, charset: str = "UTF-8", folder_columns: str | None = None, places: bool = False
 ) -> DataFrame:
     """One row per line, blank ones included, as ``value`` with its ``_source_file``.
 
     ``charset`` may be any encoding that writes line ends as ASCII does. ``folder_columns`` declares
-    the columns to take from folders named ``column=value`` below ``path``.
+    the columns to take from folders named ``column=value`` below ``path``. ``places`` adds what
+    ``line_numbers`` needs to number the lines once they are stored.
     """
-    columns = ", ".join(filter(None, ["value string", folder_columns, "_source_file string"]))
+    columns = ["value string", folder_columns, "_source_file string", *(f"{name} long" for name in PLACE if places)]
     files = spark.read.text(path).withColumn("_source_file", F.col("_metadata.file_path"))
-    lines = files.to(StructType.fromDDL(columns))
+    lines = (with_places(files) if places else files).to(StructType.fromDDL(", ".join(filter(None, columns))))
     if charset.upper() == "UTF-8":
         return lines
     return lines.withColumn("value", F.decode(F.col("value").cast("binary"), charset))
