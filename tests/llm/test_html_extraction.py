@@ -198,6 +198,14 @@ def test_sample_pages_give_their_articles_and_are_not_parsed_again(spark, sample
     assert not re.search("Python|Arrow|pages.parquet", texts._jdf.queryExecution().executedPlan().toString())
 
 
+def test_the_tree_does_nearly_all_the_removing_on_the_sample_sites(spark, sample_dir, record_property):
+    sample = read_table(spark, sample_dir, "pages")
+    rows = by_id(html_extraction.extract_main_text(sample, html_extraction.StyleTree(use_markup=False)), "page_id")
+    right = sum(row.text == article_of(page.html) for row, page in zip(rows, by_id(sample, "page_id")))
+    record_property("right by the tree alone", f"{right} of {len(rows)}")
+    assert right >= 0.97 * len(rows)
+
+
 def test_the_tree_alone_removes_the_samples_template_once_no_markup_tells_it(spark, sample_dir):
     sources = [page.html for page in by_id(read_table(spark, sample_dir, "pages"), "page_id")]
 

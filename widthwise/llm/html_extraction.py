@@ -4,9 +4,10 @@ All branches of all pages of a host, menus and footers among them, are merged by
 "Eliminating noisy information in web pages for data mining", 2003). A branch's *presentation importance* is the
 entropy of the ways in which pages lay out its children. Its *content importance* is one minus the entropy with
 which its texts spread over the pages. A branch that is low in both is the site's template, and is removed from
-every page. The story's own text needs firmer evidence: the very same words on nearly all pages with that branch.
-Adverts, menus and comments can vary as much as articles do, and a small site shows no entropy at all, so what
-markup, captions or signatures show to be such goes as well (see ``html_article``).
+every page. So is a branch outside the story whose *weight*, its importance times its usual length, is below the
+story's. The story's own text needs firmer evidence: the very same words on nearly all pages with that branch.
+Comments and adverts can be as long and as varied as articles, so of what the tree leaves, that which markup,
+captions or signatures show to be such goes as well (see ``html_article``).
 
 Each page is parsed once, into stored blocks. The tree is an aggregate of their hashes, so a host of any size
 spreads over all tasks, and copies of a story count once. A page is sent only the verdicts on its *outline*, the
@@ -49,6 +50,7 @@ class StyleTree:
     At an importance of 0.5, each text of a branch is on the square root of the host's pages. A branch that is an
     aside on over ``max_aside_share`` of its pages is one on all. Within the core of a story, a text must fill its
     branch on ``min_fixed_pages`` and on ``min_fixed_share`` of that branch's pages, which must be over a half.
+    Without ``use_markup``, only the tree removes blocks.
     """
 
     min_importance: float = 0.5
@@ -56,6 +58,7 @@ class StyleTree:
     min_pages: int = 3
     min_fixed_pages: int = 10
     min_fixed_share: float = 0.9
+    use_markup: bool = True
 
 
 def _host() -> Column:
@@ -84,7 +87,7 @@ def _describe(html: str, host: str) -> tuple:
         page.branches[0].key,
         _hash(str([text_hash for text_hash, zone in zip(hashes, article.zones) if zone <= STORY])),
         _hash(str(sorted({block[:2] for block in blocks}))),
-        [None if zone == FURNITURE else block.text for block, zone in zip(page.blocks, article.zones)],
+        [block.text for block in page.blocks],
         blocks,
         [(key, style, int(key in asides)) for key, style in styles.items()],
     )
@@ -98,7 +101,7 @@ def _parse(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Store each page's ``blocks``, the ``texts`` of those that may stay, and the ``styles`` of its branches.
+    """Store each page's ``blocks``, their ``texts``, and the ``styles`` of its branches.
 
     ``site``, ``story`` and ``outline`` are hashes of its host, of its story's text and of its set of branches.
     """
@@ -169,7 +172,7 @@ def _verdicts_by_outline(parsed: DataFrame, settings: StyleTree) -> DataFrame:
     )
     verdicts = rated.groupBy("outline").agg(
         F.expr("collect_list(IF(is_template, key, NULL)) AS template"),
-        F.expr(f"collect_list(IF(zone = {BESIDE}, struct(key, weight), NULL)) AS beside"),
+        F.expr(f"collect_list(IF(zone >= {BESIDE}, struct(key, weight), NULL)) AS beside"),
         F.expr(f"sum(IF(zone <= {STORY}, weight, 0)) AS story_weight"),
     )
     outweighed = "filter(beside, branch -> branch.weight <= story_weight).key AS outweighs"
@@ -183,22 +186,23 @@ def extract_main_text(pages: DataFrame, settings: StyleTree = StyleTree()) -> Da
     """
     parsed = parse_pages(pages)
     joined = lookup(parsed, _verdicts_by_outline(parsed, settings), ["outline"], ["page_id", "url"], "left")
-    by_tree = "coalesce(array_contains(removed, xxhash64(b.branch, b.zone, b.whole)), false)"
+    remover = f"""CASE WHEN array_contains(removed, xxhash64(b.branch, b.zone, b.whole)) THEN 'tree'
+        WHEN {settings.use_markup} AND b.zone = {FURNITURE} THEN 'markup' END"""
     judged = joined.withColumn("removed", F.concat("template", "outweighs")).selectExpr(
-        "page_id", "url", f"zip_with(blocks, texts, (b, t) -> (t AS text, b.chars AS chars, {by_tree} AS gone)) AS all"
+        "page_id", "url", f"zip_with(blocks, texts, (b, t) -> (t AS text, b.chars AS chars, {remover} AS by)) AS all"
     )
 
-    def chars(condition: str) -> Column:
-        return F.expr(f"aggregate(all, 0L, (total, b) -> total + IF({condition}, b.chars, 0))")
+    def chars(remover: str) -> Column:
+        return F.expr(f"aggregate(all, 0L, (total, b) -> total + IF(b.by = '{remover}', b.chars, 0))")
 
-    text = F.expr("array_join(filter(all, b -> NOT b.gone).text, '\\n')")
+    text = F.expr("array_join(filter(all, b -> b.by IS NULL).text, '\\n')")
     return judged.withColumn("text", text).select(
         "page_id",
         "url",
         "text",
         F.length("text").cast("long").alias("n_chars"),
-        chars("b.gone").alias("tree_chars"),
-        chars("b.text IS NULL AND NOT b.gone").alias("markup_chars"),
+        chars("tree").alias("tree_chars"),
+        chars("markup").alias("markup_chars"),
     )
 
 
