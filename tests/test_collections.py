@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import widthwise as ww
 from tests.support import rows_of, session_settings, stopped_while_replacing, stored_rows
+from widthwise.concurrency import run_together
 from widthwise.settings import BUCKET_BYTES, TABLE_BUCKETS
 from widthwise.sources.batch_table import BatchTable, KeyedTable
 
@@ -112,6 +113,13 @@ def test_a_folder_takes_each_export_once(spark, tmp_path):
     assert collection.read().count() == 6
 
 
+def test_exports_that_run_side_by_side_all_arrive_with_their_columns(spark, tmp_path):
+    collection, documents = ww.FolderCollection(spark, str(tmp_path)), ww.to_documents(spark.range(3))
+    exports = [documents.withColumn(f"from_{n}", F.lit(n)) for n in range(6)]
+    assert run_together(spark, [partial(collection.append, rows, ww.RunStamp()) for rows in exports]) == [3] * 6
+    assert collection.read().selectExpr(*(f"count(from_{n})" for n in range(6))).first() == (3,) * 6
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/New_York"])
 def test_exported_times_do_not_depend_on_the_session_zone(spark, zone):
     row = (date(2020, 5, 17), datetime(1969, 12, 31, 23, 59, 59, 999900, UTC), "2024-03-10 02:30:00", 7)

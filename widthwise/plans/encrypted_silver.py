@@ -58,9 +58,7 @@ class EncryptedTable:
 
     def decrypt(self, stored: DataFrame, *keys: bytes) -> DataFrame:
         """Stored rows with their clear values. While the key is being changed, they need both keys."""
-        secret = F.raise_error(F.format_string("no key with the id %s was given", KEY_ID))
-        for key in keys:
-            secret = F.when(F.col(KEY_ID) == key_id(key), self._hidden(key)).otherwise(secret)
+        secret = self._key_of_row(keys)
         kinds = {column.name: column.metadata.get(_CLEAR_TYPE) for column in self.table.schema()}
         clear = {name: self._opened(name, secret).cast("string").cast(kinds[name]) for name in self.protected}
         return stored.withColumns(clear).drop(KEY_ID)
@@ -74,7 +72,7 @@ class EncryptedTable:
         behind = self.table.read().where(F.col(KEY_ID) != key_id(new)).select("batch", KEY_ID).distinct().collect()
         if strangers := {row[KEY_ID] for row in behind} - {key_id(old)}:
             raise ValueError(f"some rows are under neither key, but under {sorted(strangers)}")
-        old_secret, new_secret = self._hidden(old), self._hidden(new)
+        old_secret, new_secret = self._key_of_row([old, new]), self._hidden(new)
         resealed = {name: self._sealed(self._opened(name, old_secret), name, new_secret) for name in self.protected}
         for change, (batch, _) in enumerate(sorted(behind), len(self.table.applied())):
             rows = self.table.read(batch).withColumns(resealed | {KEY_ID: F.lit(key_id(new))})
@@ -83,6 +81,12 @@ class EncryptedTable:
     def _hidden(self, key: bytes) -> Column:
         return self.table.spark.sql("VALUES (?)", args=[key]).scalar()
 
+    def _key_of_row(self, keys: Sequence[bytes]) -> Column:
+        secret = F.raise_error(F.format_string("no key with the id %s was given", KEY_ID))
+        for key in keys:
+            secret = F.when(F.col(KEY_ID) == key_id(key), self._hidden(key)).otherwise(secret)
+        return secret
+
     def _place(self, name: str) -> Column:
         return F.concat_ws(":", F.col(self.row_id).cast("string"), F.lit(name)).cast("binary")
 

@@ -7,6 +7,7 @@ overwrites folders in place (see ``rewrite``), so a DataFrame that was read befo
 
 import json
 import math
+import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
@@ -25,6 +26,9 @@ REARRANGED = "@"
 
 Rows = DataFrame | Sequence[DataFrame]
 
+# Runs that go on side by side may append to one table.
+_schema_lock = threading.Lock()
+
 
 def _groups(rows: Rows) -> list[DataFrame]:
     return [rows] if isinstance(rows, DataFrame) else list(rows)
@@ -128,9 +132,10 @@ class BatchTable:
         return reader.parquet(*map(self._folder, batches))
 
     def _add_columns(self, schemas: Sequence[StructType]) -> None:
-        known = self.schema() or StructType()
-        if len(wider := storage.all_columns([known, *schemas])) > len(known):
-            storage.create_text(self.spark, f"{self.path}/_schema/{len(wider):06d}.json", wider.json())
+        with _schema_lock:
+            known = self.schema() or StructType()
+            if len(wider := storage.all_columns([known, *schemas])) > len(known):
+                storage.create_text(self.spark, f"{self.path}/_schema/{len(wider):06d}.json", wider.json())
 
 
 class Buckets:

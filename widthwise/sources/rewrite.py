@@ -8,6 +8,7 @@ the staged rows are emptied, so that no second copy of a row outlives it.
 
 import json
 import re
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -37,6 +38,7 @@ class Rewriter:
     def __init__(self, spark: SparkSession, path: str, state: str):
         self.spark, self.path = spark, path
         self._markers, self._stage = f"{state}/_applied", f"{state}/_staged"
+        self._finishing = threading.Lock()
 
     def applied(self) -> list[str]:
         return [name for name in storage.list_names(self.spark, self._markers) if not name.endswith(storage.DRAFT)]
@@ -79,12 +81,13 @@ class Rewriter:
 
     def finish(self) -> None:
         """Complete a change that was stopped after its rows were staged."""
-        if staged := self._staged():
-            change, rows = staged
-            if not self.is_applied(change.name):
-                self.copy_in(change, rows)
-                self.mark_applied(change.name)
-            storage.overwrite(rows.limit(0), self._stage)
+        with self._finishing:
+            if staged := self._staged():
+                change, rows = staged
+                if not self.is_applied(change.name):
+                    self.copy_in(change, rows)
+                    self.mark_applied(change.name)
+                storage.overwrite(rows.limit(0), self._stage)
 
     def copy_in(self, change: Change, rows: DataFrame) -> None:
         if change.sort_by:
