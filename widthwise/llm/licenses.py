@@ -14,6 +14,10 @@ one is read whole. A licence that is stated twice is listed once, repeated rows
 an empty table gives an empty one, and added columns replace those of the same name.
 """
 
+import operator
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +57,11 @@ _OR_LATER = f"your option any later version\\b|^(?=.*(?:{KEYWORDS})).*(?:any lat
 
 # Whatever SENTENCES can match has one of these. A space stands for all that normalising makes one.
 _PHRASES = f"{KEYWORDS}|{_GRANTED}|subject to|governed by|any later version|advertising materials"
-_CUES = _PHRASES.replace("\\b", "").replace(" ", "[^a-z0-9]++")
+# Each cue has the longest word that it must contain, because a search for that is far cheaper than a pattern.
+_CUES = {
+    phrase.replace(" ", "[^a-z0-9]++"): max(re.match("[a-z ]+", phrase)[0].split(), key=len)
+    for phrase in re.split(r"\|(?![^(]*\))", _PHRASES.replace("\\b", ""))
+}
 
 # Identifiers of sentences of well-known licences and notices, and how each reads once normalised.
 SENTENCES = {
@@ -174,7 +182,12 @@ def _normalised(sentence: Column) -> Column:
 
 def _has_cue(text: Column) -> Column:
     """True of every text that holds a keyword or a known sentence once normalised, and cheaper to tell."""
-    return F.lower(text).rlike(_CUES)
+
+    def is_cued(lower: Column) -> Column:
+        return reduce(operator.or_, (lower.contains(word) & lower.rlike(cue) for cue, word in _CUES.items()))
+
+    # The array lets the cues share one lower-cased text.
+    return F.exists(F.array(F.lower(text)), is_cued)
 
 
 def _identifiers(sentence: Column) -> Column:
