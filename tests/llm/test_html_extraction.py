@@ -54,6 +54,7 @@ LOOKALIKES = {
     "<p><a href=a>A long list of further reading</a></p><ul><li><a href=b>and more of it</a></ul>": (
         "A long list of further reading\nand more of it"
     ),
+    "<section><h2>Responses</h2><table><tr><td>Oil<td class=share>12%</table></section>": "Responses\nOil\n12%",
     "<div>Step 1<p>Mix.</div><div>Step 2<p>Bake.</div>": "Step 1\nMix.\nStep 2\nBake.",
     "<article>10:32<p>A live update.</article><article>10:40<p>One more.</article>": (
         "10:32\nA live update.\n10:40\nOne more."
@@ -91,6 +92,8 @@ def test_an_article_keeps_what_only_looks_like_furniture(spark):
         facts = f"<table><tr><th class=k>The colour of the housing<td class=v>{colour}</table>"
         rows.append((f"//{tag}.example/{n}", f"<{tag}><h1>Item {n}</h1><p>{prose(n, 20)}</p>{facts}</{tag}>"))
         expected.append(f"Item {n}\n{prose(n, 20)}\nThe colour of the housing\n{colour}")
+    rows += [("//reprints.example", f"<article><h1>Take {n}</h1><div><p>One story.</div></article>") for n in range(20)]
+    expected += [f"Take {n}\nOne story." for n in range(20)]
     assert texts_of(spark, rows) == expected
 
 

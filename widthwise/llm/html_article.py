@@ -20,8 +20,9 @@ MAX_LINK_SHARE = 0.7
 
 # Captions over adverts, comments and teasers, in English, German, French and Spanish.
 _CAPTION = re.compile(
-    r"(?:[0-9]+ )?(?:advertisements?|sponsored(?: content| links)?|(?:reader )?comments?|replies|responses"
-    r"|leave a (?:comment|reply)|related(?: articles| posts| stories)?|most (?:popular|read)"
+    r"(?:[0-9]+ )?(?:advertisements?|sponsored(?: content| links)?|(?:reader )?comments?"
+    r"|[0-9]+ (?:replies|responses)|leave a (?:comment|reply)"
+    r"|related(?: articles| posts| stories)?|most (?:popular|read)"
     r"|anzeige|werbung|kommentare?|publicité|commentaires?|publicidad|comentarios?)(?: \([0-9]+\))?:?",
     re.IGNORECASE,
 )

@@ -222,7 +222,8 @@ class Page:
             # Classes here belong to a syntax highlighter.
             marks = 0
         elif tag in _PARAGRAPHS:
-            marks &= ~HEADER
+            # The class of a heading or of a table's cell tells what it is about.
+            marks &= ~(HEADER | NAMED * (tag not in ("p", "li")))
         marks |= NAMED * (tag == "form") | HEADER * (tag == "header") | TAGGED * (tag in _FURNITURE_TAGS)
         skipped = tag != "main" and bool(parent.skipped or hidden or tag in _TEXTLESS or marks & NAMED and not is_block)
         branch = self._branch(parent.branch, tag, names, marks) if is_block and not skipped else parent.branch

@@ -28,7 +28,7 @@ from xxhash import xxh64_intdigest
 
 from widthwise.llm.columns import computed, whole_text
 from widthwise.llm.html_article import BESIDE, CORE, FURNITURE, STORY, Article
-from widthwise.llm.html_blocks import Page
+from widthwise.llm.html_blocks import HEADINGS, Page
 from widthwise.llm.tables import read_table
 from widthwise.operators.lookup import lookup
 from widthwise.sources import storage
@@ -77,6 +77,10 @@ def _describe(html: str, host: str) -> tuple:
     units = [article.units.get(block.branch, block.branch).key for block in page.blocks]
     for unit, text_hash in zip(units, hashes):
         wholes[unit] = (31 * wholes[unit] + text_hash) % 2**63
+    placed = zip(page.blocks, article.zones, units)
+    if len({unit for block, zone, unit in placed if zone <= STORY and block.tag not in HEADINGS}) < 2:
+        # A story's only text is the story, however many pages repeat it under other headlines.
+        wholes.clear()
     blocks = [
         (block.branch.key, zone, text_hash, len(block.text), wholes[unit] * (zone == CORE))
         for block, zone, text_hash, unit in zip(page.blocks, article.zones, hashes, units)
