@@ -4,7 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import by_id, documents, prose, with_clashes
+from tests.test_task_retries import unreliable
 from widthwise.llm import (
     bpe,
     decontamination,
@@ -14,10 +15,14 @@ from widthwise.llm import (
     quality,
     resampling,
     simhash,
+    target_resampling,
     token_counts,
+    token_files,
     warc,
+    whitening,
 )
 from widthwise.llm.tables import SCHEMAS
+from widthwise.llm.token_ids import Vocabulary
 
 TWIN = prose(1)
 ROWS = {
@@ -38,6 +43,8 @@ EXPECTED = {
     decontamination.contamination_report: ("n_hit", 0, 150),
     simhash.simhash_groups: ("component_id", 1, 3),
     resampling.quality_sample: ("log_weight IS NULL", True, False),
+    token_files.token_file_round_trip: ("n_tokens > 1", False, True),
+    target_resampling.target_sample: ("n_features", 0, 150),
 }
 
 
@@ -70,3 +77,17 @@ def test_empty_tables_give_no_rows(spark, tmp_path, pool):
     folder = stored(spark, tmp_path, dict.fromkeys(ROWS, []))
     jobs = [*EXPECTED, token_counts.token_length_report]
     assert list(pool.map(lambda job: job(spark, folder).count(), jobs)) == [0] * len(jobs)
+
+
+def test_tasks_that_die_halfway_change_no_count_and_leave_no_file(spark, tmp_path):
+    docs = documents(spark, list(map(prose, range(40))))
+    vectors = spark.range(40, numPartitions=2).selectExpr("array(id, id * id % 7) AS embedding")
+
+    def results(name: str, source) -> tuple:
+        token_files.write_token_files(source(docs), f"{tmp_path}/{name}", Vocabulary.load())
+        tokens = token_files.with_start(token_files.read_token_files(spark, f"{tmp_path}/{name}"))
+        model = whitening.fit_whitening(source(vectors))
+        drawn = target_resampling.resample_to_target(source(docs), source(docs.where("doc_id < 5")))
+        return by_id(tokens.select("doc_id", "start", "ids")), by_id(drawn), model.variances.round(9).tolist()
+
+    assert results("retried", unreliable) == results("plain", lambda rows: rows)

@@ -55,6 +55,7 @@ def test_the_method_adds_what_its_labelers_support(spark):
         "Ask Dr. Maria Quill, who lives at 12 Made Up Street": "Ask Dr. [NAME], who lives at [ADDRESS]",
         "SSN: 123-45-6789 from 192.0.2.1": "SSN: [SSN] from [IP]",
         "Patient Olga Brandt": "Patient [NAME]",
+        "Frau Zoë Müller-Quill and Mr Tam O'Quill": "Frau [NAME] and Mr [NAME]",
         'secret = "wJa1rXUtnFEMI/K7MDENG+bPxRfiCYMADEUPKEY0"': 'secret = "[SECRET]"',
         "+4111 1111 1111 1111@example.org": "+[CARD]",
     }

@@ -27,6 +27,8 @@ _BASE_PATTERNS = {
 }
 _TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear"
 _ROLES = "Applicant|Author|Client|Contact|Customer|Employee|Member|Patient|Tenant|Witness"
+_CAPITAL, _SMALL = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
+_NAME_PART = f"(?:O'|Ma?c)?{_CAPITAL}{_SMALL}{{1,20}}(?:-{_CAPITAL}{_SMALL}{{1,20}})?"
 _LOOSE_PATTERNS = {
     "email": re.compile(r"\b([\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63}){1,4})"),
     "phone": re.compile(r"(?<![\w+.-])((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})\b"),
@@ -36,10 +38,10 @@ _LOOSE_PATTERNS = {
         rf"([A-Za-z0-9_+/-]{{{_MIN_SECRET_CHARS},}}+(?:==?(?![\w=]))?)(?!\w)"
     ),
     "address": re.compile(r"\b([0-9]{1,5}(?: [A-Z][a-z]{1,20}){2,4})\b"),
-    "name": re.compile(rf"\b(?=((?!(?:{_TITLES}|{_ROLES}) )[A-Z][a-z]{{1,20}} [A-Z][a-z]{{1,20}})\b)"),
+    "name": re.compile(rf"(?={_CAPITAL})(?<![\w-])(?=((?!(?:{_TITLES}|{_ROLES}) ){_NAME_PART} {_NAME_PART})\b)"),
 }
 # No pattern crosses a line break, and none matches a line without one of these.
-_TRIGGER = r"[0-9@]|[\[(]at[\])]|[A-Z][a-z]+ [A-Z][a-z]"
+_TRIGGER = rf"[0-9@]|[\[(]at[\])]|{_CAPITAL}{_SMALL}+ (?:O')?{_CAPITAL}{_SMALL}"
 
 # Common given names, kinds of street, words that begin and end the names of places and firms, card issuers'
 # prefixes, prefixes of access keys, mail domains.
