@@ -107,6 +107,23 @@ def test_a_wide_layout_does_not_widen_the_narrow_ones(spark, mixed, plan_of, tmp
     assert rows_of(collection.read(), *together.columns) == rows_of(render_documents(mixed)) == rows_of(together)
 
 
+def test_many_groups_of_layouts_read_the_feed_once(spark, tmp_path):
+    catalog = {n: Layout((RecordType(tuple(Field(f"f{n}_{at}", at, 1) for at in range(1, 41))),)) for n in range(5)}
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    lines = spark.range(50, numPartitions=2).selectExpr("id AS line_id", "id % 5 AS layout_id", "hex(id) AS line_text")
+    lake = Lake(spark, str(tmp_path), catalog)
+    lake.write_bronze(ww.Feed(lines.mapInArrow(counting, lines.schema), catalog).records(), ww.RunStamp())
+    assert rows_read.value == 50 and len(lake.layers.groups(catalog)) == 5
+    firsts = lake.read("bronze").selectExpr("line_id", "array(f0_1, f1_1, f2_1, f3_1, f4_1)[int(layout_id)]")
+    assert dict(firsts.collect()) == {n: f"{n:X}"[0] for n in range(50)}
+
+
 def listing_of(feed: ww.Feed) -> DataFrame:
     return feed.lines.selectExpr("file_id", "int(NULL) AS declared_lines").distinct()
 
@@ -147,13 +164,13 @@ def load_beside_quarantine(spark, feed: ww.Feed, root: str) -> DataFrame:
     "load", [load_incrementally, load_stream_batch, load_revocably, load_through_gate, load_beside_quarantine]
 )
 def test_every_load_cuts_and_stores_a_wide_layout_apart(spark, mixed, plan_of, tmp_path, monkeypatch, load):
-    written, overwrite_apart, own = [], storage.overwrite_apart, mixed.catalog[1].record_type().names
+    written, overwrite, own = [], storage.overwrite, mixed.catalog[1].record_type().names
 
-    def note_and_write(groups, *arguments):
-        written.extend(groups)
-        return overwrite_apart(groups, *arguments)
+    def note_and_write(rows, *arguments, **options):
+        written.append(rows)
+        overwrite(rows, *arguments, **options)
 
-    monkeypatch.setattr(storage, "overwrite_apart", note_and_write)
+    monkeypatch.setattr(storage, "overwrite", note_and_write)
     stored = load(spark, mixed, str(tmp_path))
 
     plans = [plan_of(rows, "formatted") for rows in written if own[0] in rows.columns]

@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,12 +15,17 @@ from widthwise.operators import layers
 from widthwise.operators.feed_layers import FeedLayers
 from widthwise.operators.layers import RunStamp
 from widthwise.operators.records import Records
+from widthwise.operators.slicing import CUT_COLUMNS
 from widthwise.sources import storage
 from widthwise.sources.collection import Collection
 from widthwise.sources.feed import Feed, read_feed
 
 log = logging.getLogger(__name__)
 
+# Sorting the lines into a folder per layout costs about as much as scanning them this many times.
+SCANS_WORTH_ROUTING = 3
+_BY_LAYOUT = ("layout_id",)
+
 
 class Lake:
     """Bronze, silver and gold under one root, each with a folder ``layout_id=<id>`` per layout.
@@ -54,14 +59,16 @@ class Lake:
 
     def write_bronze(self, records: Records, stamp: RunStamp) -> None:
         """Every record type of ``records`` gets a folder, even if it has no rows."""
-        self._write("bronze", self.layers.bronze_groups(records, stamp), list(records.record_types))
+        with storage.releasing_steps(self.spark):
+            self._write("bronze", self.layers.bronze_groups(self._routed(records), stamp), list(records.record_types))
 
     def write_silver(self) -> None:
         self._write("silver", [self.layers.silver(rows) for rows in self._groups("bronze")], self.layout_ids())
 
     def write_silver_from(self, records: Records) -> None:
         """Write silver straight from records, for jobs that keep no bronze."""
-        self._write("silver", self.layers.typed_groups(records), list(records.record_types))
+        with storage.releasing_steps(self.spark):
+            self._write("silver", self.layers.typed_groups(self._routed(records)), list(records.record_types))
 
     def write_gold(self) -> None:
         self._write("gold", [layers.gold(rows) for rows in self._groups("silver")], self.layout_ids())
@@ -108,6 +115,14 @@ class Lake:
         rows = self.read(layer)
         return rows.selectExpr("line_id", "layout_id", *self.layers.member_sql(rows).values())
 
+    def _routed(self, records: Records) -> Records:
+        """With many groups of layouts, the lines are stored by layout, so that each group reads only its own."""
+        if len(self.layers.groups(records.record_types)) <= SCANS_WORTH_ROUTING:
+            return records
+        lines = records.frame.drop(*CUT_COLUMNS)
+        routed = storage.write_layer(lines, storage.step_folder(self.spark), partition_by=_BY_LAYOUT)
+        return Records.from_lines(routed, records.record_types)
+
     def _description(self, layer: str) -> dict:
         path = f"{self.root}/{layer}/_layer.json"
         if not storage.exists(self.spark, path):
@@ -120,12 +135,15 @@ class Lake:
 
     def _write(self, layer: str, groups: list[DataFrame], layout_ids: list[int]) -> None:
         path = f"{self.root}/{layer}"
-        schema = storage.overwrite_apart(groups, path, ("layout_id",))
+        # The first group replaces the layer. The others have partitions of their own, and go side by side.
+        storage.overwrite(groups[0], path, partition_by=_BY_LAYOUT)
+        run_together(self.spark, [partial(storage.overwrite_partitions, rows, path, _BY_LAYOUT) for rows in groups[1:]])
         written = storage.list_names(self.spark, path)
         for rows, group in zip(groups, self.layers.groups(layout_ids)):
             for layout_id in group:
                 if (folder := f"layout_id={layout_id}") not in written:
                     storage.overwrite(rows.drop("layout_id").limit(0), f"{path}/{folder}")
+        schema = storage.all_columns(rows.schema for rows in groups)
         description = {"schema": schema.jsonValue(), "layout_ids": layout_ids}
         storage.create_text(self.spark, f"{path}/_layer.json", json.dumps(description))
         log.info("%s written: %s", layer, path)

@@ -97,7 +97,7 @@ class Rewriter:
             return
         column = change.partition_by[0]
         rows, filled = storage.noting_values(rows, column)
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", change.partition_by)
+        storage.overwrite_partitions(rows, self.path, change.partition_by)
         for value in set(change.partitions) - filled():
             storage.overwrite(rows.limit(0), f"{self.path}/{column}={value}", "parquet", (column,))
 

@@ -145,6 +145,11 @@ def overwrite(
     frame.write.save(path, format, "overwrite", list(partition_by) or None, **options)
 
 
+def overwrite_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace only the partitions for which the frame has rows. Writes to different ones may run side by side."""
+    frame.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by))
+
+
 def all_columns(schemas: Iterable[StructType]) -> StructType:
     """Every column of these schemas, once. Case does not tell columns apart, and their types must agree."""
     columns = {}
