@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType
 
+from widthwise.concurrency import spread
 from widthwise.functions.text import quoted
 from widthwise.members import MEMBER_COLUMNS
 from widthwise.sources.batch_table import BatchTable
@@ -54,7 +55,7 @@ class EncryptedTable:
 
     def stored(self) -> DataFrame:
         """The rows as anyone can read them, with bytes in the protected columns."""
-        return self.table.read().drop("batch")
+        return spread(self.table.read(), self.row_id).drop("batch")
 
     def decrypt(self, stored: DataFrame, *keys: bytes) -> DataFrame:
         """Stored rows with their clear values. While the key is being changed, they need both keys."""
@@ -75,7 +76,7 @@ class EncryptedTable:
         old_secret, new_secret = self._key_of_row([old, new]), self._hidden(new)
         resealed = {name: self._sealed(self._opened(name, old_secret), name, new_secret) for name in self.protected}
         for change, (batch, _) in enumerate(sorted(behind), len(self.table.applied())):
-            rows = self.table.read(batch).withColumns(resealed | {KEY_ID: F.lit(key_id(new))})
+            rows = spread(self.table.read(batch), self.row_id).withColumns(resealed | {KEY_ID: F.lit(key_id(new))})
             self.table.rewrite(rows, f"key-change-{change}", [batch])
 
     def _hidden(self, key: bytes) -> Column:
