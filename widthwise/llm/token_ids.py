@@ -25,7 +25,9 @@ from widthwise.llm.words import BETWEEN_SPACES, cut, split_words, utf8
 DEFAULT_FILE = "word_bpe_49k.json"
 # A worker remembers the first this many words of up to this many bytes. Others are encoded at each slice.
 REMEMBERED_WORDS, REMEMBERED_BYTES = 600_000, 32
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 100
+# The larger a slice, the fewer of its words are distinct.
+_SLICE_BYTES = 6 * 1024 * 1024
 
 # The steps of a lower-casing BPE with word ends. They drop white space, and part letters from punctuation.
 _WORD_END = "</w>"
@@ -114,8 +116,8 @@ def _encode_words(worker: dict, words: pa.Array, kind: np.dtype) -> np.ndarray:
 def _word_by_word(worker: dict, texts: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8(texts)
     stops = np.flatnonzero(np.frombuffer(data.translate(_IS_STOP), bool)[1:]) + 1
-    edges = np.union1d(offsets, stops[_IS_LETTER[np.frombuffer(data, np.uint8)[stops - 1]]])
-    words = split_words(cut(data, edges), BETWEEN_SPACES)
+    stops = stops[_IS_LETTER[np.frombuffer(data, np.uint8)[stops - 1]]]
+    words = split_words(cut(data, np.sort(np.concatenate([offsets, stops]))), BETWEEN_SPACES)
     numbers, distinct = words.numbered()
 
     known, keys = worker["words"], distinct.to_numpy(zero_copy_only=False)
@@ -151,4 +153,4 @@ def token_ids(spark: SparkSession, text: Column, vocabulary: Vocabulary, end_id:
     """The ids of a text that is not null, without added special tokens and followed by ``end_id``."""
     shared = spark.sparkContext.broadcast({"definition": vocabulary.definition})
     tokenize = partial(_tokenize, shared=shared, by_word=vocabulary.by_word, end_id=end_id, kind=kind)
-    return computed(tokenize, "binary", text)
+    return computed(tokenize, "binary", text, slice_bytes=_SLICE_BYTES)
