@@ -166,11 +166,12 @@ def _in_line(line: str) -> Iterator[tuple[int, int, int, int]]:
 
 def _find(texts: pa.Array) -> pa.ListArray:
     lines = split_words(texts, LINES)
-    chosen = np.flatnonzero(pc.match_substring_regex(lines.values, _TRIGGER).to_numpy(zero_copy_only=False))
+    as_text = lines.values.cast(pa.large_string())
+    chosen = np.flatnonzero(pc.match_substring_regex(as_text, _TRIGGER).to_numpy(zero_copy_only=False))
     text_of = owners(lines.bounds)[chosen]
     origin, start = code_points_before(lines.data, np.stack([lines.offsets[text_of], lines.starts[chosen]]))
     found, found_in = [], []
-    chosen_lines = lines.values.take(chosen).cast(pa.string()).to_pylist()
+    chosen_lines = as_text.take(chosen).to_pylist()
     for text, at, line in zip(text_of.tolist(), (start - origin).tolist(), chosen_lines):
         for first, kind, end, checked in sorted(_in_line(line)):
             before, after = line[max(first - CONTEXT_CHARS, 0) : first], line[end : end + CONTEXT_CHARS]
