@@ -32,7 +32,7 @@ def test_any_split_gives_the_same_records_and_no_byte_ends_one(spark, tmp_path,
     whole = read_fixed_blocks(spark, {str(folder): 7}, split_bytes=split_bytes)
     assert sorted(map(tuple, whole.collect())) == sorted(piece for piece in pieces if len(piece[3]) == 7)
     assert whole.rdd.getNumPartitions() == (8 if split_bytes else 1)
-    remainders = read_fixed_blocks(spark, {str(folder): 7}, remainders=True)
+    remainders = read_fixed_blocks(spark.newSession(), {str(folder): 7}, remainders=True)
     assert sorted(map(tuple, remainders.collect())) == sorted(piece for piece in pieces if len(piece[3]) < 7)
     assert spark.read.format("fixed_blocks").option("width", 70).load(str(folder / "x")).count() == 100
 

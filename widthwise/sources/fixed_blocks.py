@@ -9,6 +9,7 @@ import json
 import re
 import sys
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +103,21 @@ class FixedBlocks(DataSource):
         return _BlockReader(self.options)
 
 
+@contextmanager
+def _as_active(spark: SparkSession) -> Iterator[None]:
+    """Spark looks a source's name up in the thread's active session, even while it registers it in another."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        if before.isDefined():
+            sessions.setActiveSession(before.get())
+        else:
+            sessions.clearActiveSession()
+
+
 def read_fixed_blocks(
     spark: SparkSession, widths: Mapping[str, int], remainders: bool = False, split_bytes: int | None = None
 ) -> DataFrame:
@@ -110,11 +126,12 @@ def read_fixed_blocks(
     ``widths`` gives the bytes of a record for each file or folder. With ``remainders``, the rows are instead the
     incomplete records that files end in, and nothing else is read.
     """
-    spark.dataSource.register(FixedBlocks)
-    return spark.read.load(
-        format=FixedBlocks.name(),
-        widths=json.dumps({storage.qualified(spark, path): width for path, width in widths.items()}),
-        remainders=remainders,
-        splitBytes=split_bytes or 0,
-        minTasks=spark.sparkContext.defaultParallelism,
-    )
+    with _as_active(spark):
+        spark.dataSource.register(FixedBlocks)
+        return spark.read.load(
+            format=FixedBlocks.name(),
+            widths=json.dumps({storage.qualified(spark, path): width for path, width in widths.items()}),
+            remainders=remainders,
+            splitBytes=split_bytes or 0,
+            minTasks=spark.sparkContext.defaultParallelism,
+        )
