@@ -225,6 +225,18 @@ def test_a_bloom_filter_passes_all_its_keys_and_few_others_without_a_shuffle(spa
     assert "hashpartitioning" not in plan_of(marked)
 
 
+@pytest.mark.parametrize(("how", "limit"), [("inner", 0), ("left", 200), ("left_semi", 200), ("left_anti", 200)])
+def test_a_dense_lookup_broadcasts_its_commonest_keys_and_loses_no_row(spark, as_if_large, how, limit):
+    rows = spark.range(900).selectExpr("id", "CASE WHEN id % 3 > 0 THEN id % 4 WHEN id > 30 THEN id END AS key")
+    table = spark.range(600).selectExpr("id AS key", "repeat('x', 18) AS payload")
+    with session_settings(spark, {BROADCAST_BYTES: limit}):
+        large = Lookup(table, ["key"])
+        joined, expected = large.join_dense(rows, ["id"], how), rows.join(table, "key", how)
+        assert joined.columns == expected.columns and rows_of(joined) == rows_of(expected)
+        # A row of the table measures 50 bytes.
+        assert rows_of(large._most_used(rows), "key") == [(key,) for key in range(limit // 50)]
+
+
 def test_a_lookup_is_broadcast_only_below_its_measured_size(spark):
     table = spark.range(100).selectExpr("id", "array(repeat('x', 1000)) AS payload")
     for limit, expected in ((200_000, True), (50_000, False)):

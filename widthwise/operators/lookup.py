@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from widthwise.functions.text import quoted
 from widthwise.operators.bloom import BloomFilter, can_filter
+from widthwise.operators.ranking import with_running_total
 from widthwise.settings import BROADCAST_BYTES, ROWS_PER_TASK, setting
 from widthwise.sources.storage import materialize, materialize_measured
 
@@ -16,14 +17,14 @@ from widthwise.sources.storage import materialize, materialize_measured
 MAX_SPLIT_KEYS = 10_000
 
 
-def _table_bytes(schema: StructType) -> Column:
+def _row_bytes(schema: StructType) -> Column:
     sizes = [str(16 + 8 * len(schema))]
     for field in schema:
         if isinstance(field.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             sizes.append(f"coalesce(octet_length(string({quoted(field.name)})), 0)")
-    return F.expr(f"sum({' + '.join(sizes)})")
+    return F.expr(" + ".join(sizes))
 
 
 class Lookup:
@@ -31,7 +32,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table, size = materialize_measured(table, _table_bytes(table.schema))
+        self.table, size = materialize_measured(table, F.sum(_row_bytes(table.schema)))
         self.is_empty = size == 0
         self.fits_broadcast = size <= setting(table.sparkSession, BROADCAST_BYTES)
 
@@ -64,6 +65,27 @@ class Lookup:
             return joined
         return joined.unionByName(marked.where("NOT _likely").drop("_likely"), allowMissingColumns=True)
 
+    def join_dense(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """``join`` for wide, stored rows of which most match. If they must be shuffled, only those of rare keys are.
+
+        The table rows that serve the most rows per byte are broadcast, as many as the limit allows. The rows are
+        then read twice, for these keys and for the others.
+        """
+        if self.fits_broadcast:
+            return self.join(rows, spread_by, how)
+        common = self._most_used(rows)
+        rare = self.join(rows.join(F.broadcast(common.select(*self.keys)), self.keys, "left_anti"), spread_by, how)
+        if how.endswith("anti"):
+            return rare
+        return rare.unionByName(rows.join(F.broadcast(common), self.keys, how if how.endswith("semi") else "inner"))
+
+    def _most_used(self, rows: DataFrame) -> DataFrame:
+        uses, size = rows.groupBy(*self.keys).agg(F.count("*").alias("_uses")), _row_bytes(self.table.schema)
+        order = [F.desc(F.col("_uses") / size), *map(F.col, self.keys)]
+        ranked = with_running_total(materialize(self.table.join(uses, self.keys)), order, size, "_bytes")
+        fitting = ranked.where(F.col("_bytes") <= setting(rows.sparkSession, BROADCAST_BYTES))
+        return materialize(fitting.drop("_uses", "_bytes"))
+
     def _large_keys(self, rows: DataFrame) -> DataFrame:
         rows_per_task = setting(rows.sparkSession, ROWS_PER_TASK)
         sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
