@@ -219,3 +219,13 @@ def test_the_monitor_saves_each_batchs_verdicts_and_lateness(spark, feed, record
     counts = ["unread_count", "load_count", "report_count", "reject_count"]
     assert rows_of(monitor.read(), "batch_no", *counts, "oldest", "late_seconds") == expected
     assert monitor.read().where("lag_seconds > late_seconds AND duration_ms > 0").count() == 2
+
+
+def test_the_monitor_keeps_a_batch_whose_listener_never_heard_of_it(spark, feed, odd_dir, tmp_path, monkeypatch):
+    # A made-up death between the commit and the listener's call.
+    monkeypatch.setattr("widthwise.streaming.monitor._Recorder.onQueryProgress", lambda self, event: None)
+    monitor = FeedMonitor(spark, str(tmp_path), feed.catalog)
+    monitor.catch_up(read_line_stream(spark, f"{odd_dir}/feed_lines.*"))
+    # Spark replays a batch that was saved but not committed.
+    monitor.write(monitor.transform(feed), 0)
+    assert rows_of(monitor.read(), "batch_no", "lines", "duration_ms") == [(0, feed.lines.count(), None)]

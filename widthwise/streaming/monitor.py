@@ -1,13 +1,15 @@
 """Watch a landing feed batch by batch: how its lines fare, and how late they are.
 
-The counts are observed while the lines pass, without a shuffle or any state, and a listener saves them. Spark tells
-a listener of a batch after committing it, so a process that dies between the two leaves that batch without a row.
+The counts are observed while the lines pass, without a shuffle or any state. They are saved before Spark commits
+their batch, so every batch with lines has exactly one row, wherever the process stops. How long a batch took is
+known only after its commit. A listener adds that, and it stays null if the process dies between the two.
 """
 
 import json
 import threading
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -18,14 +20,24 @@ from widthwise.sources.feed import Feed
 from widthwise.streaming.job import StreamJob
 
 _SECONDS_FOR_LAST_EVENTS = 120
-_SAVED = (
-    "batch_no bigint, started_at timestamp_ntz, duration_ms bigint, lines bigint, unread_count bigint, "
+_COUNTS = (
+    "batch_no bigint, started_at timestamp_ntz, lines bigint, unread_count bigint, "
     "load_count bigint, report_count bigint, reject_count bigint, oldest timestamp_ntz, newest timestamp_ntz"
 )
+_DURATIONS = "batch_no bigint, duration_ms bigint"
+
+
+def _save(spark: SparkSession, folder: str, batch_no: int, figures: dict) -> None:
+    if not storage.exists(spark, path := f"{folder}/{batch_no}.json"):
+        storage.create_text(spark, path, json.dumps({"batch_no": batch_no} | figures))
+
+
+def _saved(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).option("pathGlobFilter", "*.json").json([folder] * storage.exists(spark, folder))
 
 
 class _Recorder(StreamingQueryListener):
-    """Saves the observation that is named after ``folder`` as one JSON file per batch, in that folder."""
+    """Saves in ``folder`` how long each batch took, for the stream with an observation of that name."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._session, self._folder = spark, folder
@@ -36,11 +48,8 @@ class _Recorder(StreamingQueryListener):
 
     def onQueryProgress(self, event) -> None:
         progress = event.progress
-        observed, path = progress.observedMetrics.get(self._folder), f"{self._folder}/{progress.batchId}.json"
-        if observed and observed["lines"] and not storage.exists(self._session, path):
-            timing = {"started_at": progress.timestamp.removesuffix("Z"), "duration_ms": progress.batchDuration}
-            figures = {"batch_no": progress.batchId} | timing | observed.asDict()
-            storage.create_text(self._session, path, json.dumps(figures))
+        if (observed := progress.observedMetrics.get(self._folder)) and observed["lines"]:
+            _save(self._session, self._folder, progress.batchId, {"duration_ms": progress.batchDuration})
 
     def onQueryTerminated(self, event) -> None:
         with self._changed:
@@ -60,24 +69,26 @@ class FeedMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, catalog: Catalog):
         super().__init__(spark, root, catalog)
-        self._folder = f"{root}/batches"
-        self._recorder = _Recorder(spark, self._folder)
+        self._counts, self._durations = f"{root}/batches", f"{root}/durations"
+        self._recorder = _Recorder(spark, self._durations)
 
     def transform(self, feed: Feed) -> DataFrame:
         lines = feed.all_lines().with_verdict()
-        verdicts = (
-            F.count_if(lines.is_known() & (F.col(VERDICT) == verdict)).alias(f"{verdict.lower()}_count")
-            for verdict in (LOAD, REPORT, REJECT)
-        )
+        verdict = F.when(lines.is_known(), F.col(VERDICT)).alias(VERDICT)
+        return lines.frame.select("received_at", verdict).observe(self._durations, F.count("*").alias("lines"))
+
+    def write(self, rows: DataFrame, batch_no: int) -> bool:
+        started_at, figures = datetime.now(UTC).replace(tzinfo=None).isoformat(), Observation()
+        counts = (F.count("*").alias("lines"), F.count_if(F.isnull(VERDICT)).alias("unread_count"))
+        verdicts = (F.expr(f"count_if({VERDICT} = '{v}') AS {v.lower()}_count") for v in (LOAD, REPORT, REJECT))
         times = (
             F.expr(f"replace(string({end}(received_at)), ' ', 'T') AS {name}")
             for end, name in (("min", "oldest"), ("max", "newest"))
         )
-        counts = (F.count("*").alias("lines"), F.count_if(~lines.is_known()).alias("unread_count"))
-        return lines.frame.select("layout_id", "received_at", VERDICT).observe(self._folder, *counts, *verdicts, *times)
-
-    def write(self, rows: DataFrame, batch_no: int) -> bool:
-        return False
+        rows.observe(figures, *counts, *verdicts, *times).write.format("noop").mode("overwrite").save()
+        if figures.get.get("lines"):
+            _save(self.spark, self._counts, batch_no, {"started_at": started_at} | figures.get)
+        return True
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the stream and its listener; ``finish`` ends both."""
@@ -102,8 +113,8 @@ class FeedMonitor(StreamJob):
         ``lag_seconds`` is how long the oldest line had waited when the batch began. ``late_seconds`` is how far it
         lies behind the newest line of earlier batches, which is what a watermark would have had to allow for.
         """
-        folders = [self._folder] * storage.exists(self.spark, self._folder)
-        batches = self.spark.read.schema(_SAVED).option("pathGlobFilter", "*.json").json(folders)
+        counts, durations = _saved(self.spark, self._counts, _COUNTS), _saved(self.spark, self._durations, _DURATIONS)
+        batches = counts.join(durations, "batch_no", "left")
         # One row per batch bounds the window.
         seen = "max(newest) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         return batches.selectExpr(
