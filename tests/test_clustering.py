@@ -82,3 +82,27 @@ def test_fewer_rows_than_files_are_numbered_without_gaps(spark, tmp_path):
     table.table.append(spark.range(3).selectExpr("id", "string(NULL) AS a", "0 AS b"), "load")
     table.rearrange(64)
     assert rows_of(table.read(), "id", "file_no") == [(0, 1), (1, 2), (2, 3)] and table.between("a", "", "z").isEmpty()
+
+
+def test_appended_rows_are_tiled_without_touching_the_older_files(spark, tmp_path):
+    def rows(start: int, end: int):
+        return spark.range(start, end).selectExpr("id", "id % 97 AS a", "id div 10 AS b")
+
+    table = ClusteredTable(BatchTable(spark, str(tmp_path)), ["a", "b"], "id")
+    table.table.append(rows(0, 1000), "first")
+    table.rearrange(16)
+    older = set(tmp_path.glob("rows/*/*.parquet"))
+    table.table.append_each({"second": rows(1000, 1200), "third": rows(1200, 1400)})
+    with stopped_while_replacing():
+        table.arrange_appended(5)
+    assert sorted(row.id for row in table.read().collect()) == list(range(1400))
+    for _ in range(2):
+        table.arrange_appended(5)
+    assert not table.table.append(rows(1000, 1200), "second")
+
+    assert older < set(tmp_path.glob("rows/*/*.parquet")) and len(stored_rows(tmp_path / "rows")) == 1400
+    assert rows_of(table.read().where("id >= 1000").groupBy("file_no").count()) == [(n, 100) for n in range(17, 21)]
+    assert table.ranges().selectExpr("count(*)", "sum(rows)").first() == (20, 1400)
+    by_a, by_b = table.between("a", 5, 5), table.between("b", 139, 139)
+    assert sorted(row.id for row in by_a.collect()) == list(range(5, 1400, 97)) and len(by_a.inputFiles()) == 4 + 2
+    assert sorted(row.id for row in by_b.collect()) == list(range(1390, 1400)) and len(by_b.inputFiles()) == 1

@@ -4,15 +4,20 @@ The rows are cut into slabs of equal size by the first column, and each slab int
 second (sort-tile-recursive packing). Of ``n`` files, a value of either column then lies in about the square root.
 Unlike a Z-order curve, this holds however skewed or correlated the columns are: the cuts are exact ranks, and a
 frequent value is divided by row id. Only the two columns are sorted, and whole rows are shuffled once.
+
+Later appends can be tiled on their own, at a cost that follows their size and not the table's. Each such set of
+tiles adds its square root to the files of a lookup, until the whole table is rearranged again.
 """
 
 import hashlib
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widthwise.functions.text import literal
 from widthwise.members import MEMBER_COLUMNS
 from widthwise.operators.ranking import with_row_number
 from widthwise.sources import storage
@@ -22,6 +27,17 @@ from widthwise.sources.feed import Feed, read_feed
 # The cuts between the files are broadcast, and their names are collected for a lookup.
 MAX_FILES = 200_000
 SILVER_FILES = 64
+_TILE = re.compile(f"tiles.*{REARRANGED}([0-9]+)")
+
+
+def _check_file_count(files: int) -> None:
+    if not 1 <= files <= MAX_FILES:
+        raise ValueError(f"a table can be arranged in 1 to {MAX_FILES} files")
+
+
+def _shape(files: int) -> tuple[int, int]:
+    """The number of slabs, and that of the tiles in each."""
+    return math.isqrt(files), files // math.isqrt(files)
 
 
 def _with_place(rows: DataFrame, name: str, key: Column, starts: Column, most_starts: int) -> DataFrame:
@@ -42,22 +58,29 @@ class ClusteredTable:
 
     def rearrange(self, files: int) -> None:
         """Rewrite the table as at most that many files of equal size, unless it already is, and note their ranges."""
-        if not 1 <= files <= MAX_FILES:
-            raise ValueError(f"a table can be arranged in 1 to {MAX_FILES} files")
+        _check_file_count(files)
         scheme = "tiles" + hashlib.sha256(repr((self.first, self.second, files)).encode()).hexdigest()[:8]
         self.table.rewriter.finish()
         if not all(batch.startswith(scheme) for batch in self.table.batches()):
-            name = f"{scheme}-{len(self.table.applied())}"
-            with storage.releasing_steps(self.table.spark):
-                rows = self._with_file_no(self.table.read(), files)
-                tiled = rows.withColumn("batch", F.concat(F.lit(name + REARRANGED), "_file_no")).drop("_file_no")
-                self.table.rewrite(tiled, name, sort_by=[self.first, self.second])
-        ends = [
-            end(name).alias(f"{name}_{side}")
-            for name in (self.first, self.second)
-            for end, side in ((F.min, "from"), (F.max, "to"))
-        ]
-        storage.overwrite(self.table.read().groupBy("batch").agg(F.count("*").alias("rows"), *ends), self._ranges_path)
+            self._tile(f"{scheme}-{len(self.table.applied())}", files)
+        storage.overwrite(self._measure(self.table.read()), self._ranges_path)
+
+    def arrange_appended(self, files: int) -> None:
+        """Rewrite only the batches that are no tiles yet, as at most that many further files, and note their ranges."""
+        _check_file_count(files)
+        self.table.rewriter.finish()
+        tiles = {batch: _TILE.fullmatch(batch) for batch in self.table.batches()}
+        appended = [batch for batch, tile in tiles.items() if not tile]
+        if n_rows := self.table.read(appended).count():
+            last_no = max((int(tile[1]) for tile in tiles.values() if tile), default=0)
+            files = math.prod(_shape(min(files, n_rows)))
+            _check_file_count(last_no + files)
+            self._tile(f"tiles-{len(self.table.applied())}", files, appended, last_no)
+        with storage.releasing_steps(self.table.spark):
+            current = ", ".join(map(literal, self.table.batches()))
+            noted = storage.materialize(self.ranges().where(f"batch IN ({current or 'NULL'})"))
+            unmeasured = self.table.read(skip={row.batch for row in noted.select("batch").collect()})
+            storage.overwrite(noted.unionByName(self._measure(unmeasured)), self._ranges_path)
 
     def ranges(self) -> DataFrame:
         """Per file its ``batch``, its ``rows``, and the least and greatest value of each column that is not null."""
@@ -77,9 +100,26 @@ class ClusteredTable:
         skipped = {row.batch for row in self.ranges().where(~fits.eqNullSafe(True)).select("batch").collect()}
         return self.table.read(skip=skipped).where(F.col(column).between(low, high)).drop("batch")
 
+    def _tile(self, name: str, files: int, batches: list[str] | None = None, last_no: int = 0) -> None:
+        """Replace these batches, or all, by tiles whose numbers go on from ``last_no``."""
+        prefix = name + REARRANGED
+        # The new folders count as replaced too, so that a reader passes over those which a stop left half written.
+        replaced = batches and [*batches, *(f"{prefix}{last_no + n}" for n in range(1, files + 1))]
+        with storage.releasing_steps(self.table.spark):
+            rows = self._with_file_no(self.table.read(batches), files)
+            tiled = rows.withColumn("batch", F.concat(F.lit(prefix), F.col("_file_no") + last_no)).drop("_file_no")
+            self.table.rewrite(tiled, name, replaced, sort_by=[self.first, self.second])
+
+    def _measure(self, rows: DataFrame) -> DataFrame:
+        ends = [
+            end(name).alias(f"{name}_{side}")
+            for name in (self.first, self.second)
+            for end, side in ((F.min, "from"), (F.max, "to"))
+        ]
+        return rows.groupBy("batch").agg(F.count("*").alias("rows"), *ends)
+
     def _with_file_no(self, rows: DataFrame, files: int) -> DataFrame:
-        n_slabs, n_rows = math.isqrt(files), max(rows.count(), 1)
-        per_slab = files // n_slabs
+        (n_slabs, per_slab), n_rows = _shape(files), max(rows.count(), 1)
         first_key, second_key = (F.struct(name, self.row_id) for name in (self.first, self.second))
         keys = rows.select(first_key.alias("first_key"), second_key.alias("second_key"))
         ranked = with_row_number(keys, [F.col("first_key")], "place")
