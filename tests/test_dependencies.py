@@ -7,7 +7,9 @@ from itertools import combinations
 import pytest
 
 from tests.support import AS_IF_LARGE, rows_of, session_settings
-from widthwise.profiling.dependencies import DependencySearch
+from widthwise.profiling.dependencies import MAX_CROWDED_BUCKETS, DependencySearch
+from widthwise.profiling.group_counts import PIECES
+from widthwise.settings import ROWS_PER_TASK
 
 COLUMNS = ["area", "grade", "noise", "price", "region", "serial", "size"]
 
@@ -46,16 +48,36 @@ def try_all(rows: list[dict]) -> tuple[set, set]:
     return {key + counts for key, counts in found.items()}, exceptions
 
 
-@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
-def test_dependencies_and_their_exceptions_are_those_of_brute_force(spark, settings):
+def table_of(spark, rows: list[dict]):
+    schema = ", ".join(["id long", *(f"{name} string" for name in COLUMNS)])
+    return spark.createDataFrame([row | {"id": n} for n, row in enumerate(rows)], schema)
+
+
+@pytest.mark.parametrize(
+    ("settings", "most_crowded"),
+    [({}, MAX_CROWDED_BUCKETS), (AS_IF_LARGE, MAX_CROWDED_BUCKETS), ({ROWS_PER_TASK: 205 * len(COLUMNS)}, 1)],
+)
+def test_dependencies_and_their_exceptions_are_those_of_brute_force(spark, monkeypatch, settings, most_crowded):
+    monkeypatch.setattr("widthwise.profiling.dependencies.MAX_CROWDED_BUCKETS", most_crowded)
     rows = made_up_rows()
     dependencies, exceptions = try_all(rows)
     assert {("area", "region"), ("grade,size", "price")} <= {found[:2] for found in dependencies}
 
-    schema = ", ".join(["id long", *(f"{name} string" for name in COLUMNS)])
-    table = spark.createDataFrame([row | {"id": n} for n, row in enumerate(rows)], schema)
     with session_settings(spark, settings):
-        search = DependencySearch(table, COLUMNS, "id")
+        search = DependencySearch(table_of(spark, rows), COLUMNS, "id")
         found = search.discover()
         assert {row[3:] for row in rows_of(search.describe(found))} == dependencies
         assert Counter(rows_of(search.exceptions(found))) == Counter(exceptions)
+
+
+def test_a_row_is_shuffled_at_most_once_per_column_and_no_task_gets_a_crowd(spark):
+    with session_settings(spark, {ROWS_PER_TASK: 100 * len(COLUMNS)}):
+        search = DependencySearch(table_of(spark, made_up_rows()), COLUMNS, "id")
+    sizes = [row["count"] for row in search._buckets([PIECES, *range(len(COLUMNS))]).count().collect()]
+    assert max(sizes) <= 100 and sum(sizes) < len(COLUMNS) * search.distinct.count()
+
+
+@pytest.mark.parametrize("rows", [[], [dict.fromkeys(COLUMNS), dict.fromkeys(COLUMNS, "")]])
+def test_no_rows_and_blank_rows_have_no_dependencies(spark, rows):
+    search = DependencySearch(table_of(spark, rows), COLUMNS, "id")
+    assert search.discover() == {} and search.exceptions({}).isEmpty()

@@ -5,35 +5,39 @@ values. Every row of a group but one is a *repeat*, which could have contradicte
 the group's commonest dependent value are *exceptions*. A candidate holds if it has enough repeats, and many for
 each exception, so a column that is nearly unique proves nothing.
 
-The search goes level by level. The counts of single columns bound those of every pair, which rules most pairs
-out unread. The rest are counted on a hashed share of their groups first, and dropped if that share alone has too
-many exceptions. Both bounds are exact, and each step is an aggregate, so no group is too large.
+Each row is shuffled once per column, to a bucket of that column's value. All groups of the column, and of its pairs,
+are whole there, so one task counts every candidate on them. A bucket with too many rows for a task is *crowded*
+and is never gathered. Groups whose columns are all crowded are counted by aggregates instead, level by level, and
+only for the candidates that can still hold: a group has at least the exceptions of any pieces into which it is cut,
+so arbitrary pieces rule most of them out. That bound is exact, and the size of a task changes no result.
 """
 
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from widthwise.functions.text import quoted
 from widthwise.members import MEMBER_COLUMNS
 from widthwise.operators.lookup import Lookup
+from widthwise.profiling.group_counts import CANDIDATE, FIGURES, PIECES, count_groups, odd_rows
+from widthwise.settings import ROWS_PER_TASK, setting
 from widthwise.sources import storage
 from widthwise.sources.constants import constant_table
 from widthwise.sources.feed import read_feed
 
 # The counts of all candidates are collected, and their number grows with the cube of this.
 MAX_COLUMNS = 48
-# Pairs are first counted on one in this many of their groups.
-_TRIAL_PARTS = 8
+# The crowded buckets of a column are collected. If it has more than this, all its buckets count as crowded.
+MAX_CROWDED_BUCKETS = 10_000
+# A task may hold this many times the rows of an average bucket, and never fewer rows than the second number.
+_HEADROOM, _LEAST_BUCKET_ROWS = 4, 32
 
-_CANDIDATE = ["first", "second", "dependent"]
-_GROUP = [*_CANDIDATE, "first_value", "second_value"]
+_GROUP = [*CANDIDATE, "first_value", "second_value"]
 _CELL = [*_GROUP, "value"]
 
 
@@ -46,12 +50,18 @@ class Candidate(NamedTuple):
 
 
 class Evidence(NamedTuple):
-    """``cells`` counts the distinct combinations of determining and dependent values."""
+    """The rows on which a candidate is judged, their groups, and the rows that lack their group's usual value."""
 
     combinations: int = 0
     group_count: int = 0
     exceptions: int = 0
-    cells: int = 0
+
+    @property
+    def repeats(self) -> int:
+        return self.combinations - self.group_count
+
+    def plus(self, other: "Evidence") -> "Evidence":
+        return Evidence(*map(sum, zip(self, other)))
 
 
 @dataclass(frozen=True)
@@ -63,11 +73,15 @@ class Strictness:
         return repeats >= max(self.min_repeats, self.repeats_per_exception * exceptions)
 
     def holds(self, found: Evidence) -> bool:
-        return self.allows(found.combinations - found.group_count, found.exceptions)
+        return self.allows(found.repeats, found.exceptions)
+
+    def may_hold(self, whole_groups: Evidence, pieces: Evidence) -> bool:
+        """At best all the pieces are of one group, which has no exceptions but theirs."""
+        return self.allows(whole_groups.repeats + pieces.combinations, whole_groups.exceptions + pieces.exceptions)
 
 
-def _cells(rows: DataFrame, candidates: Iterable[Candidate], groups: str = "true") -> DataFrame:
-    """One row for each row and each candidate that is judged on it, with the values of ``_CELL``."""
+def _crowded_cells(rows: DataFrame, candidates: Iterable[Candidate]) -> DataFrame:
+    """One row for each candidate and each row of its crowded groups, with the values of ``_CELL``."""
     dependents = defaultdict(list)
     for first, second, dependent in candidates:
         dependents[first, second].append(dependent)
@@ -75,22 +89,16 @@ def _cells(rows: DataFrame, candidates: Iterable[Candidate], groups: str = "true
     determinants = F.from_json(F.lit(listed), "array<struct<first: int, second: int, dependents: array<int>>>")
     return (
         rows.select("*", F.inline(determinants))
+        .where("crowded[first] AND crowded[second]")
         .selectExpr("*", "texts[first] AS first_value", "IF(first = second, '', texts[second]) AS second_value")
-        .where(f"first_value IS NOT NULL AND second_value IS NOT NULL AND {groups}")
         .selectExpr("* EXCEPT (dependents)", "explode(dependents) AS dependent")
         .selectExpr("*", "texts[dependent] AS value")
         .where("value IS NOT NULL")
     )
 
 
-def _evidence(counts: DataFrame) -> dict[Candidate, Evidence]:
-    groups = counts.groupBy(*_GROUP).agg(
-        F.sum("count").alias("size"), F.max("count").alias("commonest"), F.count("*").alias("cells")
-    )
-    totals = groups.groupBy(*_CANDIDATE).agg(
-        F.sum("size"), F.count("*"), F.expr("sum(size - commonest)"), F.sum("cells")
-    )
-    return defaultdict(Evidence, {Candidate(*row[:3]): Evidence(*row[3:]) for row in totals.collect()})
+def _longs(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)
 
 
 class DependencySearch:
@@ -102,20 +110,29 @@ class DependencySearch:
         self.columns, self.row_id, self.strictness = sorted(columns), row_id, strictness
         texts = ", ".join(f"nullif(string({quoted(name)}), '')" for name in self.columns)
         self.rows = storage.materialize(rows.selectExpr(row_id, f"array({texts}) AS texts"))
-        # Each row is about to be multiplied, so even a small table is worth all cores.
-        tasks = max(self.rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-        self.distinct = storage.materialize(self.rows.select("texts").distinct().repartition(tasks, "texts"))
+        distinct, n_rows = storage.materialize_measured(self.rows.select("texts").distinct(), F.count("*"))
+        # A task is sized by the values that it holds.
+        most_rows = max(setting(rows.sparkSession, ROWS_PER_TASK) // len(self.columns), _LEAST_BUCKET_ROWS)
+        self._n_buckets = _HEADROOM * n_rows // most_rows + 1
+        self._crowded = self._find_crowded(distinct, most_rows) if n_rows > most_rows else {}
+        flags = (f"texts[{n}] IS NOT NULL AND {self._crowded.get(n, 'false')}" for n in range(len(self.columns)))
+        self.distinct = distinct.selectExpr("texts", f"array({', '.join(flags)}) AS crowded")
 
     def discover(self) -> dict[Candidate, Evidence]:
         """The candidates that hold, without the pairs of which one column holds alone."""
-        singles = self._count_singles()
-        most_repeats = self._promising_pairs(singles)
-        in_trial = f"pmod(xxhash64(first_value, second_value), {_TRIAL_PARTS}) = 0"
-        trial = self._count(most_repeats, in_trial)
-        left = [pair for pair, most in most_repeats.items() if self.strictness.allows(most, trial[pair].exceptions)]
-        rest = self._count(left, f"NOT {in_trial}")
-        pairs = {pair: Evidence(*map(sum, zip(trial[pair], rest[pair]))) for pair in left}
-        return {candidate: found for candidate, found in (singles | pairs).items() if self.strictness.holds(found)}
+        (gathered, pieces), found = self._count_in_buckets(), {}
+        for size in (1, 2):
+            level = [
+                key
+                for key in sorted(gathered.keys() | pieces.keys())
+                if len({key.first, key.second}) == size
+                and not any(Candidate(n, n, key.dependent) in found for n in (key.first, key.second))
+                and self.strictness.may_hold(gathered[key], pieces[key])
+            ]
+            crowded = self._count_crowded([key for key in level if pieces[key].combinations])
+            totals = {key: gathered[key].plus(crowded.get(key, Evidence())) for key in level}
+            found |= {key: evidence for key, evidence in totals.items() if self.strictness.holds(evidence)}
+        return found
 
     def describe(self, found: dict[Candidate, Evidence]) -> DataFrame:
         """Per dependency its column numbers and names, and its counts."""
@@ -132,44 +149,66 @@ class DependencySearch:
 
     def exceptions(self, found: dict[Candidate, Evidence]) -> DataFrame:
         """Per dependency, the id of each row that breaks it. Of equally common values, the least is the usual one."""
-        cells = _cells(self.distinct, (key for key, evidence in found.items() if evidence.exceptions))
-        groups = cells.groupBy(*_CELL).count().groupBy(*_GROUP)
-        mixed = groups.agg(F.expr("min(struct(-count, value)).value AS usual"), F.expr("count(*) > 1 AS is_mixed"))
-        odd_cells = Lookup(mixed.where("is_mixed"), _GROUP).join_sparse(cells, ["texts"]).where("value != usual")
+        broken = [key for key, evidence in found.items() if evidence.exceptions]
+        buckets = self._buckets({n for key in broken for n in (key.first, key.second)})
+        wanted = set(map(tuple, broken))
+        odd = buckets.applyInArrow(lambda rows: odd_rows(rows, wanted), f"texts array<string>, {_longs(CANDIDATE)}")
+        if crowded := [key for key in broken if {key.first, key.second} <= self._crowded.keys()]:
+            odd = odd.union(self._odd_crowded_rows(crowded))
         numbers = "struct(first AS _first, second AS _second, dependent AS _dependent)"
-        broken = Lookup(odd_cells.groupBy("texts").agg(F.expr(f"collect_list({numbers}) AS broken")), ["texts"])
-        breaking = broken.join_sparse(self.rows, [self.row_id]).select(self.row_id, F.inline("broken"))
+        by_texts = Lookup(odd.groupBy("texts").agg(F.expr(f"collect_list({numbers}) AS broken")), ["texts"])
+        breaking = by_texts.join_sparse(self.rows, [self.row_id]).select(self.row_id, F.inline("broken"))
         return breaking.join(self.describe(found), breaking.columns[1:]).select("determinant", "dependent", self.row_id)
 
-    def _count(self, candidates: Iterable[Candidate], groups: str) -> dict[Candidate, Evidence]:
-        return _evidence(_cells(self.distinct, candidates, groups).groupBy(*_CELL).count())
-
-    def _count_singles(self) -> dict[Candidate, Evidence]:
-        """The values of two columns are counted once, and then read in both directions."""
-        one_way = (Candidate(a, a, b) for a, b in combinations(range(len(self.columns)), 2))
-        both_ways = f"""stack(2,
-            first, first, dependent, first_value, '', value,
-            dependent, dependent, first, value, '', first_value) AS ({', '.join(_CELL)})"""
-        return _evidence(_cells(self.distinct, one_way).groupBy(*_CELL).count().selectExpr(both_ways, "count"))
-
-    def _promising_pairs(self, singles: dict[Candidate, Evidence]) -> dict[Candidate, int]:
-        """The pairs that could hold, with the most repeats that each could have.
-
-        Each cell beyond a group's first is an exception. A pair has at least the cells of either of its columns
-        alone, less one for each row that the other column leaves blank.
-        """
-        numbers, promising = range(len(self.columns)), {}
-        blanks = self.distinct.selectExpr(*(f"count_if(texts[{n}] IS NULL)" for n in numbers)).first()
-        for a, b in combinations(numbers, 2):
-            both = singles[Candidate(a, a, b)]
-            most_repeats = both.combinations - both.cells
-            for dependent in set(numbers) - {a, b}:
-                by_a, by_b = singles[Candidate(a, a, dependent)], singles[Candidate(b, b, dependent)]
-                fewest_exceptions = max(by_a.cells - blanks[b], by_b.cells - blanks[a]) - both.cells
-                is_minimal = not self.strictness.holds(by_a) and not self.strictness.holds(by_b)
-                if is_minimal and self.strictness.allows(most_repeats, fewest_exceptions):
-                    promising[Candidate(a, b, dependent)] = most_repeats
-        return promising
+    def _bucket_of(self, value: str) -> str:
+        return f"pmod(xxhash64({value}), {self._n_buckets})"
+
+    def _find_crowded(self, distinct: DataFrame, most_rows: int) -> dict[int, str]:
+        """For each column that has crowded buckets, the test of whether a row is in one."""
+        values = distinct.selectExpr("posexplode(texts) AS (home, value)").where("value IS NOT NULL")
+        sizes = values.groupBy("home", F.expr(f"{self._bucket_of('value')} AS bucket")).count()
+        crowded = sizes.where(F.col("count") > most_rows)
+        numbered = crowded.selectExpr("home", "bucket", "row_number() OVER (PARTITION BY home ORDER BY bucket) AS n")
+        listed = numbered.where(f"n <= {MAX_CROWDED_BUCKETS + 1}").groupBy("home").agg(F.collect_list("bucket"))
+
+        def is_among(home: int, buckets: list[int]) -> str:
+            if len(buckets) > MAX_CROWDED_BUCKETS:
+                return "true"
+            return f"{self._bucket_of(f'texts[{home}]')} IN ({', '.join(map(str, buckets))})"
+
+        return {home: is_among(home, buckets) for home, buckets in listed.collect()}
+
+    def _buckets(self, homes: Iterable[int]) -> GroupedData:
+        """A copy of each row for each of these columns in which it is neither blank nor crowded."""
+        copies = self.distinct.select("*", F.explode(F.lit(sorted(homes)).cast("array<int>")).alias("home"))
+        fits = "get(texts, home) IS NOT NULL AND NOT get(crowded, home)"
+        belongs = f"IF(home = {PIECES}, array_contains(crowded, true), {fits})"
+        bucket = f"IF(home = {PIECES}, {self._bucket_of('texts')}, {self._bucket_of('get(texts, home)')})"
+        return copies.where(belongs).withColumn("bucket", F.expr(bucket)).groupBy("home", "bucket")
+
+    def _count_in_buckets(self) -> list[dict[Candidate, Evidence]]:
+        """The evidence of the groups that fit in a task, and that of pieces of the crowded ones."""
+        buckets = self._buckets([PIECES, *range(len(self.columns))])
+        counts = buckets.applyInArrow(count_groups, _longs(["home", *CANDIDATE, *FIGURES]))
+        found = [defaultdict(Evidence), defaultdict(Evidence)]
+        for of_pieces, *row in counts.groupBy(F.col("home") == PIECES, *CANDIDATE).sum(*FIGURES).collect():
+            found[of_pieces][Candidate(*row[:3])] = Evidence(*row[3:])
+        return found
+
+    def _count_crowded(self, candidates: Sequence[Candidate]) -> dict[Candidate, Evidence]:
+        if not candidates:
+            return {}
+        counts = _crowded_cells(self.distinct, candidates).groupBy(*_CELL).count()
+        groups = counts.groupBy(*_GROUP).agg(F.sum("count").alias("size"), F.max("count").alias("commonest"))
+        totals = groups.groupBy(*CANDIDATE).agg(F.sum("size"), F.count("*"), F.expr("sum(size - commonest)"))
+        return {Candidate(*row[:3]): Evidence(*row[3:]) for row in totals.collect()}
+
+    def _odd_crowded_rows(self, candidates: Sequence[Candidate]) -> DataFrame:
+        cells = _crowded_cells(self.distinct, candidates)
+        groups = cells.groupBy(*_CELL).count().groupBy(*_GROUP)
+        mixed = groups.agg(F.expr("min(struct(-count, value)).value AS usual"), F.expr("count(*) > 1 AS is_mixed"))
+        judged = Lookup(mixed.where("is_mixed"), _GROUP).join_sparse(cells, ["texts"])
+        return judged.where("value != usual").select("texts", *CANDIDATE)
 
 
 def field_dependencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
