@@ -85,7 +85,7 @@ def test_tasks_that_die_halfway_change_no_count_and_leave_no_file(spark, tmp_pat
 
     def results(name: str, source) -> tuple:
         token_files.write_token_files(source(docs), f"{tmp_path}/{name}", Vocabulary.load())
-        tokens = token_files.with_start(token_files.read_token_files(spark, f"{tmp_path}/{name}"))
+        tokens = token_files.read_token_files(spark, f"{tmp_path}/{name}")
         model = whitening.fit_whitening(source(vectors))
         drawn = target_resampling.resample_to_target(source(docs), source(docs.where("doc_id < 5")))
         return by_id(tokens.select("doc_id", "start", "ids")), by_id(drawn), model.variances.round(9).tolist()

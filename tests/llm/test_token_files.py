@@ -13,13 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from widthwise.llm.huffman import HuffmanCode, code_lengths
-from widthwise.llm.token_files import (
-    TokenFormat,
-    read_token_files,
-    token_file_round_trip,
-    with_start,
-    write_token_files,
-)
+from widthwise.llm.token_files import TokenFormat, read_token_files, token_file_round_trip, write_token_files
 from widthwise.llm.token_ids import DEFAULT_FILE, Vocabulary
 
 
@@ -83,7 +77,7 @@ def test_files_give_back_the_librarys_ids(spark, tmp_path, name, end_id):
     settings = TokenFormat(end_id=end_id, max_code_bits=11, block_ids=7)
     written = write_token_files(with_clashes(documents(spark, texts)), f"{tmp_path}/ids", vocabulary, settings)
 
-    rows, expected = by_id(with_start(read_token_files(spark, f"{tmp_path}/ids"))), library_ids(texts, name, end_id)
+    rows, expected = by_id(read_token_files(spark, f"{tmp_path}/ids")), library_ids(texts, name, end_id)
     assert list(map(ids_of, rows)) == expected
     assert [row.start for row in rows] + [written["ids"]] == [0, *itertools.accumulate(map(len, expected))]
     assert max(written["code_lengths"]) == 11
@@ -94,15 +88,29 @@ def test_files_give_back_the_librarys_ids(spark, tmp_path, name, end_id):
 def test_null_ids_come_first_and_copies_spread_over_the_parts(spark, tmp_path, vocabulary, as_if_large):
     docs = documents(spark, ["last", "no id", *["copy"] * 600, "first"], [9, None, *[5] * 600, -3])
     write_token_files(docs, f"{tmp_path}/ids", vocabulary, TokenFormat(ids_per_part=200))
-    rows = with_start(read_token_files(spark, f"{tmp_path}/ids")).orderBy("start").collect()
+    rows = read_token_files(spark, f"{tmp_path}/ids").orderBy("start").collect()
     assert [row.doc_id for row in rows] == [None, -3, *[5] * 600, 9]
     assert all(row.start + row.n_tokens == following.start for row, following in itertools.pairwise(rows))
     assert len({row.part for row in rows if row.doc_id == 5}) > 3
 
 
+def test_a_range_opens_only_the_files_of_its_parts_and_keeps_its_starts(spark, tmp_path, vocabulary):
+    docs = documents(spark, [prose(n, 5) for n in range(500)], [*[None] * 100, *range(0, 800, 2)])
+    written = write_token_files(docs, folder := f"{tmp_path}/ids", vocabulary, TokenFormat(ids_per_part=300))
+    rows = read_token_files(spark, folder).orderBy("start").collect()
+    assert sum(n_ids for *_, n_ids in written["parts"]) == written["ids"] and written["parts"][0][1:3] == [None, None]
+    for low, high in ((0, 0), (301, 420), (798, 5000)):
+        some = read_token_files(spark, folder, between=(low, high))
+        expected = [row for row in rows if row.doc_id is not None and low <= row.doc_id <= high]
+        assert sorted(some.collect()) == expected
+        scan = some._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numFiles").value() == len({row.part for row in expected}) < len(written["parts"])
+    assert read_token_files(spark, folder, between=(-9, -1)).isEmpty()
+
+
 def test_empty_unfinished_and_damaged_folders(spark, tmp_path, vocabulary):
     write_token_files(documents(spark, []), f"{tmp_path}/none", vocabulary)
-    assert with_start(read_token_files(spark, f"{tmp_path}/none")).isEmpty()
+    assert read_token_files(spark, f"{tmp_path}/none").isEmpty()
     write_token_files(documents(spark, [None, ""]), f"{tmp_path}/blank", vocabulary)
     assert list(map(ids_of, read_token_files(spark, f"{tmp_path}/blank").collect())) == [[2], [2]]
     with pytest.raises(FileNotFoundError, match="unfinished"):

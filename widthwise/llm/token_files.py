@@ -1,9 +1,9 @@
 """Write a corpus as Huffman-coded token ids, in the order of its documents, and read it back.
 
-Texts are tokenized once. The counts of all their ids give one canonical, length-limited code, whose
-lengths are stored in ``_code.json``; that file is written last and marks the folder as finished. The
-documents are then sorted into *parts*, ranges of ``doc_id``, and each part is written as *segments* of
-whole documents. A file is a run of segments, each of which is, in little-endian numbers:
+Texts are tokenized once, and the counts of all their ids give one canonical, length-limited code. The
+documents are then sorted into *parts*, ranges of ``doc_id``, one per task. ``_code.json`` holds the lengths
+of the codes and each part's range and size; it is written last and marks the folder as finished. A part is
+written as *segments* of whole documents. A file is a run of segments, each of which is, in little-endian numbers:
 
     magic ``HTOK``, CRC-32 of the rest, size of the rest (u32, u64)
     part, ids of the part before this segment, documents (u32, u64, u32)
@@ -11,9 +11,9 @@ whole documents. A file is a run of segments, each of which is, in little-endian
     per block of ids the bit at which it starts (u64)
     the codes, first bit first; then a line feed
 
-A block can be decoded from its checkpoint alone, so all blocks of a segment are decoded side by side, and
-a reader that wants a few documents decodes only their blocks. Spark's own writer commits the files, so a
-lost task leaves none behind; they keep its names, whose order is that of the documents.
+A block can be decoded from its checkpoint alone, so all blocks of a segment are decoded side by side. A
+reader that wants a few documents opens only the files of their parts, and decodes only their blocks. Spark's
+own writer commits the files, so a lost task leaves none behind; they keep its names, which hold their part.
 
 A null or empty text is its end id alone, and a long one is coded whole. Null ids come first, and rows with
 one ``doc_id`` are all written, in the order of a hash of their ids. An empty table gives a folder without
@@ -30,8 +30,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widthwise.llm.columns import mapped_partitions, whole_text
@@ -40,13 +40,13 @@ from widthwise.llm.tables import read_table
 from widthwise.llm.token_ids import Vocabulary, id_type, token_ids
 from widthwise.llm.totals import summed
 from widthwise.llm.words import cut, utf8
-from widthwise.operators.lookup import lookup
 from widthwise.sources import storage
 
 CODE_FILE = "_code.json"
 _MAGIC = b"HTOK"
 _FRAME, _HEAD = "<4sIQ", "<IQI"
 _FRAME_BYTES, _HEAD_BYTES = struct.calcsize(_FRAME), struct.calcsize(_HEAD)
+_PACKED = pa.schema({"segment": pa.binary(), "extent": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,8 @@ def _count_ids(values: pa.Array, kind: np.dtype, n_ids: int) -> np.ndarray:
 def _pack_part(
     slices: Iterator[list[pa.Array]], code: HuffmanCode, kind: np.dtype, block: int
 ) -> Iterator[pa.RecordBatch]:
-    offset = 0
+    """A part's segments, and then its ``extent``: its number, its first and last ``doc_id``, and how many ids."""
+    part, offset, ends = TaskContext.get().partitionId(), 0, []
     for values, doc_ids in slices:
         data, bounds = utf8(values)
         bits, checkpoints = code.pack(np.frombuffer(data, kind), block)
@@ -77,10 +78,14 @@ def _pack_part(
             doc_ids.is_null().to_numpy(zero_copy_only=False),
             checkpoints.astype("<u8"),
         )
-        head = struct.pack(_HEAD, TaskContext.get().partitionId(), offset, len(values))
-        body = b"".join([head, *(table.tobytes() for table in tables), bits])
-        yield pa.record_batch({"segment": [struct.pack(_FRAME, _MAGIC, zlib.crc32(body), len(body)) + body]})
+        body = b"".join([struct.pack(_HEAD, part, offset, len(values)), *(table.tobytes() for table in tables), bits])
+        segment = struct.pack(_FRAME, _MAGIC, zlib.crc32(body), len(body)) + body
+        yield pa.record_batch([[segment], [None]], _PACKED)
         offset += len(data) // kind.itemsize
+        if len(known := doc_ids.drop_null()):
+            ends = [ends[0] if ends else known[0].as_py(), known[-1].as_py()]
+    if offset:
+        yield pa.record_batch([[None], [json.dumps([part, *(ends or [None, None]), offset])]], _PACKED)
 
 
 def write_token_files(
@@ -88,7 +93,8 @@ def write_token_files(
 ) -> dict:
     """Write ``doc_id`` and the ids of ``text`` into a folder that must not exist.
 
-    Returns what ``_code.json`` holds: ``block_ids``, ``code_lengths``, and the totals of ``ids`` and ``bits``.
+    Returns what ``_code.json`` holds: ``block_ids``, ``code_lengths``, the totals of ``ids`` and ``bits``, and for
+    each of the ``parts`` its number, its first and last ``doc_id`` and its number of ids.
     """
     spark, n_ids = docs.sparkSession, max(vocabulary.size, settings.end_id + 1)
     kind = id_type(n_ids)
@@ -106,13 +112,16 @@ def write_token_files(
         n_parts = max(int(counts.sum()) // settings.ids_per_part + 1, spark.sparkContext.defaultParallelism)
         parts = stored.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).select("ids", "doc_id")
         pack = partial(_pack_part, code=code, kind=kind, block=settings.block_ids)
+        packed = mapped_partitions(parts, pack, "segment binary, extent string")
+        packed, extents = storage.noting_values(packed, "extent")
         # The text writer copies bytes as they are, and ends each segment with the line feed.
-        writer = mapped_partitions(parts, pack, "segment binary").select(F.col("segment").cast("string")).write
+        writer = packed.where("segment IS NOT NULL").select(F.col("segment").cast("string")).write
         writer.option("maxRecordsPerFile", settings.segments_per_file).text(folder, compression="none", lineSep="\n")
     description = {
         "block_ids": settings.block_ids,
         "ids": int(counts.sum()),
         "bits": int(counts @ code.lengths),
+        "parts": sorted(map(json.loads, extents())),
         "code_lengths": code.lengths.tolist(),
     }
     storage.create_text(spark, f"{folder}/{CODE_FILE}", json.dumps(description, separators=(",", ":")))
@@ -132,7 +141,7 @@ def _segments_of(path: str, content: memoryview) -> Iterator[memoryview]:
 
 
 def _unpack_segment(
-    body: memoryview, code: HuffmanCode, block: int, between: tuple[int, int] | None
+    body: memoryview, code: HuffmanCode, block: int, starts: np.ndarray, between: tuple[int, int] | None
 ) -> Iterator[pa.RecordBatch]:
     part, offset, n_docs = struct.unpack_from(_HEAD, body)
     reader = pa.BufferReader(body[_HEAD_BYTES:])
@@ -154,51 +163,56 @@ def _unpack_segment(
         yield pa.record_batch({
             "doc_id": doc_ids.take(wanted),
             "part": np.full(len(wanted), part),
-            "offset": offset + bounds[:-1],
+            "start": starts[part] + offset + bounds[:-1],
             "n_tokens": lengths[wanted],
             "ids": cut(ids.astype("<u4", copy=False), 4 * (bounds - first_block * block)).cast(pa.binary()),
         })
 
 
 def _unpack_files(
-    slices: Iterator[list[pa.Array]], code: HuffmanCode, block: int, between: tuple[int, int] | None
+    slices: Iterator[list[pa.Array]], shared: Broadcast, between: tuple[int, int] | None
 ) -> Iterator[pa.RecordBatch]:
     for contents, paths in slices:
         for content, path in zip(contents, paths.to_pylist()):
             for body in _segments_of(path, memoryview(content.as_buffer())):
-                yield from _unpack_segment(body, code, block, between)
+                yield from _unpack_segment(body, *shared.value, between)
+
+
+def _part_starts(parts: list[list]) -> np.ndarray:
+    sizes = np.zeros(parts[-1][0] + 1 if parts else 0, np.int64)
+    for part, *_, n_ids in parts:
+        sizes[part] = n_ids
+    return np.cumsum(sizes) - sizes
+
+
+def _may_hold(parts: list[list], low: int, high: int) -> Column:
+    """Whether a file belongs to a part with such ids. Spark tests that on the listing, before it opens any."""
+    fitting = [part for part, first, last, _ in parts if first is not None and first <= high and low <= last]
+    number = F.expr("try_cast(split_part(_metadata.file_name, '-', 2) AS INT)")
+    return number.between(fitting[0], fitting[-1]) if fitting else F.lit(False)
 
 
 def read_token_files(spark: SparkSession, folder: str, between: tuple[int, int] | None = None) -> DataFrame:
-    """Per document ``doc_id``, its ``part``, its ``offset`` in that, ``n_tokens`` and ``ids``.
+    """Per document ``doc_id``, its ``part``, its ``start`` among all ids of the folder, ``n_tokens`` and ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. With ``between``, only the blocks of the documents
-    from its first to its last ``doc_id`` are decoded.
+    ``ids`` holds little-endian unsigned 32-bit integers. With ``between``, only the documents from its first
+    to its last ``doc_id`` are read.
     """
     if not storage.exists(spark, f"{folder}/{CODE_FILE}"):
         raise FileNotFoundError(f"{folder} is missing or unfinished")
     description = json.loads(storage.read_text(spark, f"{folder}/{CODE_FILE}"))
-    code = HuffmanCode(np.array(description["code_lengths"], np.uint8))
-    files = spark.read.format("binaryFile").load(folder).select("content", "path")
-    unpack = partial(_unpack_files, code=code, block=description["block_ids"], between=between)
-    return mapped_partitions(files, unpack, "doc_id long, part long, offset long, n_tokens long, ids binary")
-
-
-def with_start(documents: DataFrame) -> DataFrame:
-    """Add ``start``, the number of ids before each document, to all rows that a folder holds.
-
-    The rows are stored on the way, so drop or digest ``ids`` first.
-    """
-    stored = storage.materialize(documents)
-    # One row per part, so the number of writing tasks bounds this window.
-    sizes = stored.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    starts = sizes.selectExpr("part", "sum(size) OVER (ORDER BY part) - size AS start")
-    return lookup(stored.drop("start"), starts, ["part"], ["offset"]).withColumn("start", F.expr("start + offset"))
+    code, parts = HuffmanCode(np.array(description["code_lengths"], np.uint8)), description["parts"]
+    # A byte per id of the vocabulary, and a long per task that wrote.
+    shared = spark.sparkContext.broadcast((code, description["block_ids"], _part_starts(parts)))
+    files = spark.read.format("binaryFile").load(folder)
+    files = files.where(_may_hold(parts, *between)) if between else files
+    unpack = partial(_unpack_files, shared=shared, between=between)
+    schema = "doc_id long, part long, start long, n_tokens long, ids binary"
+    return mapped_partitions(files.select("content", "path"), unpack, schema)
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as token files, and give the place, size and CRC-32 of each as it is read back."""
     folder = output or storage.scratch_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), folder, Vocabulary.load())
-    digests = read_token_files(spark, folder).selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
-    return with_start(digests).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
