@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpus import by_id, with_clashes
 from widthwise.llm.eigen import eigen_decomposition, refinement_step, single_precision_vectors
 from widthwise.llm.tables import SCHEMAS, read_table
-from widthwise.llm.whitening import fit_whitening, identity_error, whiten, whitening_report
+from widthwise.llm.whitening import Centre, fit_whitening, identity_error, whiten, whitening_report
 
 SPECTRA = {
     "apart": np.linspace(1, 2, 40),
@@ -104,6 +104,23 @@ def test_no_rows_no_variance_and_a_deviation_beyond_a_long(spark, tmp_path, vect
     assert list(map(tuple, report.select("component", "deviation", "whitened", "explained").collect())) == expected
 
 
+@pytest.mark.parametrize(("n", "spread"), [(7, 3000), (10**12, 3000), (10**12, 2**40), (3, 2**63)])
+def test_deviations_are_exact_for_any_count_and_spread(n, spread):
+    vectors = np.random.default_rng(3).integers(-spread, spread, (20, 16))
+    sums = [n * entry + place * n // 17 for place, entry in enumerate(vectors[0].tolist())]
+    expected = [sum((n * entry - total) ** 2 for entry, total in zip(vector, sums)) for vector in vectors.tolist()]
+    assert Centre(n, sums).deviations(vectors).tolist() == expected
+
+
+def test_sums_and_deviations_stay_exact_beyond_a_long(spark):
+    vectors = [[2**62 + step * 2**33, -(2**62) - step] for step in range(12)]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<long>").coalesce(2)
+    model, sums = fit_whitening(rows), list(map(sum, zip(*vectors)))
+    expected = [sum((12 * entry - total) ** 2 for entry, total in zip(vector, sums)) for vector in vectors]
+    assert model.centre.sums == sums and min(expected) > 2**63
+    assert [row.deviation for row in by_id(whiten(rows, model), "vec_id")] == expected
+
+
 def test_the_report_on_the_sample(spark, sample_dir):
     vectors = dict(by_id(read_table(spark, sample_dir, "embeddings"), "vec_id"))
     assert_plain_result(whitening_report(spark, sample_dir).collect(), vectors)

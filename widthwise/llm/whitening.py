@@ -1,15 +1,16 @@
 """Whiten embeddings: centre them, and project them on their principal components at unit variance.
 
-Spark sums the vectors, exactly if they are integers, and then the products of the centred vectors. Nothing but
-those sums is shuffled, and only one covariance matrix is collected, whose side ``max_dimensions`` bounds. Its
-eigenvectors are found in single precision and refined to double (see ``eigen``).
+Tasks sum the vectors a slice at a time, exactly if they are integers or are put on a ``Grid``, and then the products
+of the centred vectors. Nothing but those sums is shuffled, and only one covariance matrix is collected, whose side
+``max_dimensions`` bounds. Its eigenvectors are found in single precision and refined to double (see ``eigen``).
 
 A vector that is null or empty, or holds a null or non-finite entry, is left out. So is one whose length is not
 the commonest; of two equally common lengths the greater counts. A component without variance whitens to 0, and
 equal eigenvalues get some orthonormal basis, the same for all rows. Repeated rows count each time and get the
-same result. An empty table gives no rows, and the added column replaces one of its name.
+same result. An empty table gives no rows, and the added columns replace any of their names.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,26 +21,75 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from widthwise.llm.columns import computed
+from widthwise.llm.columns import computed, mapped, struct_of, with_fields
 from widthwise.llm.eigen import eigen_decomposition
 from widthwise.llm.tables import read_table
 from widthwise.llm.totals import summed
 
 MAX_DIMENSIONS = 4096
-# The report works on a grid of whole numbers, on which its sums are exact.
-GRID_STEPS, GRID_ORIGIN = 1024, 100_000
 REPORTED_COMPONENTS = 8
+_DIGITS = 38
 
 
 @dataclass(frozen=True)
-class Whitening:
-    """The count and ``sums`` of the fitted vectors, and their leading ``components`` as columns.
+class Grid:
+    """Reads an entry ``c`` as the whole number ``floor(steps * c) + origin``, so that sums are exact.
 
-    ``variances`` has the components' eigenvalues, with 0 for what is only rounding.
+    A vector that would leave the range of a long is left out.
     """
 
+    steps: int = 1024
+    origin: int = 100_000
+
+    @property
+    def reach(self) -> float:
+        return float(2**63 // self.steps - abs(self.origin))
+
+
+@dataclass(frozen=True)
+class Centre:
+    """The count and ``sums`` of the fitted vectors, as they were read."""
+
     n: int
     sums: list[int] | list[float]
+    grid: Grid | None = None
+
+    @property
+    def is_exact(self) -> bool:
+        return all(isinstance(total, int) for total in self.sums)
+
+    def subtracted(self, vectors: np.ndarray) -> np.ndarray:
+        """The mean goes in two parts, so that whole numbers far from 0 are centred without losing digits."""
+        whole, rest = self._split()
+        centred = vectors - np.array(whole, float)
+        centred -= np.array(rest, float) / self.n
+        return centred
+
+    def deviations(self, vectors: np.ndarray) -> np.ndarray:
+        """Per vector of whole numbers, the exact sum of ``(n * entry - total) ** 2``, as a Python integer.
+
+        Around the whole part of the mean, only three numbers per vector need more than 64 bits.
+        """
+        whole, rest = self._split()
+        widest = max(int(vectors.max()) - min(whole), max(whole) - int(vectors.min()))
+        kind = np.int64 if len(whole) * widest * max(widest, self.n) < 2**63 else object
+        gaps = vectors.astype(kind, copy=False) - np.array(whole, kind)
+        squares, crossed = (gaps * gaps).sum(axis=1).astype(object), (gaps @ np.array(rest, kind)).astype(object)
+        return self.n**2 * squares - 2 * self.n * crossed + sum(part**2 for part in rest)
+
+    def _split(self) -> tuple[list[int], list]:
+        whole = [total // self.n for total in self.sums] if self.is_exact else [0] * len(self.sums)
+        return whole, [total - self.n * part for total, part in zip(self.sums, whole)]
+
+
+@dataclass(frozen=True)
+class Whitening:
+    """The ``centre`` of the fitted vectors, and their leading ``components`` as columns.
+
+    ``variances`` has the components' eigenvalues, with 0 for what is only rounding.
+    """
+
+    centre: Centre
     components: np.ndarray
     variances: np.ndarray
     total_variance: float
@@ -53,82 +103,113 @@ class Whitening:
         return self.components / np.sqrt(np.where(self.variances > 0, self.variances, np.inf))
 
 
-def _mean(n: int, sums: list) -> tuple[np.ndarray, np.ndarray]:
-    """The mean in two parts, so that whole numbers far from 0 are centred without losing digits."""
-    whole = [total // n if isinstance(total, int) else 0 for total in sums]
-    return np.array(whole, float), np.array([(total - n * part) / n for total, part in zip(sums, whole)])
+def _matrix(vectors: pa.ListArray, grid: Grid | None) -> np.ndarray:
+    entries = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    if grid:
+        return np.floor(np.multiply(entries, grid.steps, dtype=float)).astype(np.int64) + grid.origin
+    return entries.astype(np.int64 if entries.dtype.kind == "i" else float, copy=False)
 
 
-def _centred(vectors: pa.ListArray, frame: Broadcast) -> np.ndarray:
-    whole, rest, projection = frame.value
-    centred = vectors.flatten().to_numpy().reshape(len(vectors), -1) - whole - rest
-    return centred if projection is None else centred @ projection
+def _sums(vectors: pa.ListArray, grid: Grid | None) -> Iterator[pa.RecordBatch]:
+    """Per length of vector and place, the count and total of a slice. Longs are summed in halves, to stay exact."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        entries = _matrix(vectors.filter(lengths == length), grid)
+        if entries.dtype.kind == "f":
+            totals = entries.sum(axis=0)
+        else:
+            high, low = (half.sum(axis=0).astype(object) for half in (entries >> 32, entries & 0xFFFFFFFF))
+            totals = pa.array(((high << 32) + low).tolist(), pa.decimal128(_DIGITS))
+        places = {"dimensions": np.full(length, length), "place": np.arange(length, dtype=np.int32)}
+        yield pa.record_batch(places | {"n": np.full(length, len(entries)), "total": totals})
 
 
-def _products(vectors: pa.ListArray, frame: Broadcast) -> np.ndarray:
-    centred = _centred(vectors, frame)
+def _products(vectors: pa.ListArray, shared: Broadcast) -> np.ndarray:
+    centre, projection = shared.value
+    centred = centre.subtracted(_matrix(vectors, centre.grid))
+    centred = centred if projection is None else centred @ projection
     return np.triu(centred.T @ centred)
 
 
-def _projected(vectors: pa.ListArray, frame: Broadcast) -> pa.ListArray:
-    whitened = _centred(vectors, frame)
-    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * whitened.shape[1], whitened.ravel())
+def _projected(vectors: pa.ListArray, shared: Broadcast, is_exact: bool) -> pa.StructArray:
+    centre, projection = shared.value
+    entries = _matrix(vectors, centre.grid)
+    bounds = np.arange(len(vectors) + 1, dtype=np.int32) * projection.shape[1]
+    fields = {"whitened": pa.ListArray.from_arrays(bounds, (centre.subtracted(entries) @ projection).ravel())}
+    if is_exact:
+        exact = centre.deviations(entries)
+        fields["deviation"] = pa.array(np.where(exact < 10**_DIGITS, exact, None).tolist(), pa.decimal128(_DIGITS))
+    return struct_of(**fields)
 
 
-def _is_integral(rows: DataFrame, column: str) -> bool:
-    return isinstance(rows.schema[column].dataType.elementType, IntegralType)
+def _is_whole(rows: DataFrame, column: str, grid: Grid | None) -> bool:
+    return grid is not None or isinstance(rows.schema[column].dataType.elementType, IntegralType)
 
 
-def _is_finite(vector: Column) -> Column:
+def _is_readable(vector: Column, grid: Grid | None) -> Column:
     """NaN sorts above infinity, and a search that fails in an array with a null gives null."""
-    numbers, infinity = vector.cast("array<double>"), float("inf")
-    return (F.array_max(numbers) < infinity) & ~F.array_contains(numbers, -infinity)
+    numbers, reach = vector.cast("array<double>"), grid.reach if grid else float("inf")
+    return (F.array_max(numbers) < reach) & (F.array_min(numbers) > -reach) & ~F.array_contains(numbers, reach)
+
 
+def _usable(rows: DataFrame, column: str, centre: Centre) -> DataFrame:
+    return rows.where((F.size(column) == len(centre.sums)) & _is_readable(F.col(column), centre.grid))
 
-def _usable(rows: DataFrame, column: str, dimensions: int) -> DataFrame:
-    return rows.where((F.size(column) == dimensions) & _is_finite(F.col(column)))
+
+def _find_centre(rows: DataFrame, column: str, grid: Grid | None, max_dimensions: int) -> Centre:
+    is_exact = _is_whole(rows, column, grid)
+    schema = f"dimensions int, place int, n long, total {f'decimal({_DIGITS}, 0)' if is_exact else 'double'}"
+    vectors = rows.where(_is_readable(F.col(column), grid)).select(column)
+    commonest = (
+        mapped(vectors, partial(_sums, grid=grid), schema)
+        .groupBy("dimensions", "place")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .orderBy(F.desc("n"), F.desc("dimensions"), "place")
+        .take(max_dimensions)
+    )
+    if not commonest:
+        return Centre(0, [], grid)
+    if (dimensions := commonest[0].dimensions) > max_dimensions:
+        raise ValueError(f"the vectors have {dimensions} dimensions, over max_dimensions")
+    return Centre(commonest[0].n, [int(row.total) if is_exact else row.total for row in commonest[:dimensions]], grid)
 
 
-def _covariance(rows: DataFrame, column: str, n: int, sums: list, projection: np.ndarray | None = None) -> np.ndarray:
-    frame = rows.sparkSession.sparkContext.broadcast((*_mean(n, sums), projection))
-    side = len(sums) if projection is None else projection.shape[1]
-    vectors = _usable(rows, column, len(sums)).select(column)
-    upper = summed(vectors, partial(_products, frame=frame), np.zeros((side, side)))
-    return (upper + np.triu(upper, 1).T) / n
+def _covariance(rows: DataFrame, column: str, centre: Centre, projection: np.ndarray | None = None) -> np.ndarray:
+    shared = rows.sparkSession.sparkContext.broadcast((centre, projection))
+    side = len(centre.sums) if projection is None else projection.shape[1]
+    vectors = _usable(rows, column, centre).select(column)
+    upper = summed(vectors, partial(_products, shared=shared), np.zeros((side, side)))
+    return (upper + np.triu(upper, 1).T) / centre.n
 
 
 def fit_whitening(
-    rows: DataFrame, column: str = "embedding", components: int | None = None, max_dimensions: int = MAX_DIMENSIONS
+    rows: DataFrame,
+    column: str = "embedding",
+    components: int | None = None,
+    max_dimensions: int = MAX_DIMENSIONS,
+    grid: Grid | None = None,
 ) -> Whitening:
     """Fit that many components, or all, on every usable vector. Covariances are divided by their number."""
-    entry = F.col("entry").cast("decimal(28, 0)" if _is_integral(rows, column) else "double")
-    commonest = (
-        rows.where(_is_finite(F.col(column)))
-        .select(F.size(column).alias("dimensions"), F.col(column).alias("vector"))
-        .select("dimensions", F.posexplode("vector").alias("place", "entry"))
-        .groupBy("dimensions", "place")
-        .agg(F.count("*").alias("n"), F.sum(entry).alias("total"))
-        .groupBy("dimensions")
-        .agg(F.max("n").alias("n"), F.expr("sort_array(collect_list(struct(place, total))).total AS sums"))
-        .orderBy(F.desc("n"), F.desc("dimensions"))
-        .first()
-    )
-    if commonest is None:
-        return Whitening(0, [], np.zeros((0, 0)), np.zeros(0), 0.0)
-    if commonest.dimensions > max_dimensions:
-        raise ValueError(f"the vectors have {commonest.dimensions} dimensions, over max_dimensions")
-    sums = [total if isinstance(total, float) else int(total) for total in commonest.sums]
-    covariance = _covariance(rows, column, commonest.n, sums)
+    centre = _find_centre(rows, column, grid, max_dimensions)
+    if not centre.n:
+        return Whitening(centre, np.zeros((0, 0)), np.zeros(0), 0.0)
+    covariance = _covariance(rows, column, centre)
     variances, vectors = eigen_decomposition(covariance)
-    variances[variances <= len(sums) * np.finfo(float).eps * variances[0]] = 0
-    return Whitening(commonest.n, sums, vectors[:, :components], variances[:components], float(np.trace(covariance)))
+    variances[variances <= len(covariance) * np.finfo(float).eps * variances[0]] = 0
+    return Whitening(centre, vectors[:, :components], variances[:components], float(np.trace(covariance)))
 
 
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
-    """The rows with a usable vector of the model's length, and their ``whitened`` array."""
-    frame = rows.sparkSession.sparkContext.broadcast((*_mean(model.n, model.sums), model.projection))
-    whitened = computed(partial(_projected, frame=frame), "array<double>", F.col(column))
-    return _usable(rows, column, len(model.sums)).withColumn("whitened", whitened)
+    """The rows with a usable vector of the model's length, and their ``whitened`` array.
+
+    Whole numbers also get their exact ``deviation``: the squared distance from the mean, times the square of the
+    fitted count. It is a decimal, and null beyond 38 digits.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast((model.centre, model.projection))
+    is_exact = model.centre.is_exact and _is_whole(rows, column, model.centre.grid)
+    fields = f"whitened array<double>, deviation decimal({_DIGITS}, 0)" if is_exact else "whitened array<double>"
+    added = computed(partial(_projected, shared=shared, is_exact=is_exact), fields, F.col(column))
+    return with_fields(_usable(rows, column, model.centre), added)
 
 
 def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding") -> float:
@@ -136,39 +217,31 @@ def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding")
 
     Components without variance are held against 0.
     """
-    if not model.n:
+    if not model.centre.n:
         return 0.0
-    covariance = _covariance(rows, column, model.n, model.sums, model.projection)
+    covariance = _covariance(rows, column, model.centre, model.projection)
     return float(np.abs(covariance - np.diag(model.variances > 0)).max())
 
 
 def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per embedding and leading component: its ``whitened`` value, and the share of variance ``explained``.
 
-    Entries are first moved onto the grid, and a vector that leaves the range of a long there is left out.
-    ``deviation`` is the exact squared distance from the mean, times the square of the count ``n``; it is null
-    where a long cannot hold it.
+    Entries are read on the default ``Grid``. ``deviation`` is the exact squared distance from the mean, times the
+    square of the count ``n``. Where a long cannot hold that it is null, and only ``deviation_decimal`` has it.
     """
-    on_grid = f"IF(abs(double(c)) < {2**63 // GRID_STEPS - GRID_ORIGIN}, floor({GRID_STEPS} * double(c)), NULL)"
-    rows = read_table(spark, data_dir, "embeddings").selectExpr(
-        # Exploding a one-element array keeps later filters from computing the grid again.
-        "vec_id", f"explode(array(transform(embedding, c -> {on_grid} + {GRID_ORIGIN}))) AS x"
-    )
-    model = fit_whitening(rows, "x", REPORTED_COMPONENTS)
-    n, sums = F.lit(model.n).cast("long"), F.lit(list(map(str, model.sums))).try_cast("array<long>")
-    gaps = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
-    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(rows, components=REPORTED_COMPONENTS, grid=Grid())
     return (
-        whiten(rows, model, "x")
-        .select("vec_id", deviation.alias("deviation"), "whitened")
+        whiten(rows, model)
         .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
         .select(
             "vec_id",
             (F.col("place") + 1).alias("component"),
-            n.alias("n"),
-            "deviation",
+            F.lit(model.centre.n).cast("long").alias("n"),
+            F.col("deviation").try_cast("long").alias("deviation"),
             "whitened",
             F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("place")).alias("explained"),
-            F.lit(identity_error(rows, model, "x")).alias("identity_error"),
+            F.lit(identity_error(rows, model)).alias("identity_error"),
+            F.col("deviation").alias("deviation_decimal"),
         )
     )
