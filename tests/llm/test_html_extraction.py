@@ -10,6 +10,7 @@ from tests.llm.corpus import by_id, prose, with_clashes
 from tests.support import AS_IF_LARGE, session_settings
 from widthwise.llm import html_extraction
 from widthwise.llm.tables import SCHEMAS, read_table
+from widthwise.settings import BROADCAST_BYTES
 
 MARKUP = {
     None: "",
@@ -97,7 +98,7 @@ def test_an_article_keeps_what_only_looks_like_furniture(spark):
     assert texts_of(spark, rows) == expected
 
 
-@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE, AS_IF_LARGE | {BROADCAST_BYTES: 200}])
 def test_a_sites_template_goes_and_its_stories_stay(spark, settings):
     rows = [(f"https://Site.example:8080/{seed}", site_page(seed)) for seed in range(30)]
     rows += [("https://other.example/", site_page(0)), *[("http://copies.example", "<p>Same story")] * 5]

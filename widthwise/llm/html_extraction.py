@@ -11,7 +11,8 @@ captions or signatures show to be such goes as well (see ``html_article``).
 
 Each page is parsed once, into stored blocks. The tree is an aggregate of their hashes, so a host of any size
 spreads over all tasks, and copies of a story count once. A page is sent only the verdicts on its *outline*, the
-set of its own branches, and its text is put together in the JVM.
+set of its own branches, and its text is put together in the JVM. If the verdicts are too many to broadcast, those
+of the commonest outlines still are, and only the other pages are shuffled.
 
 A null or empty page has an empty text, and a long or deeply nested one is read whole. A page without a host is
 a site of its own. Of two equally long articles the first wins. Repeated rows get the same text, an empty table
@@ -30,7 +31,7 @@ from widthwise.llm.columns import computed, whole_text
 from widthwise.llm.html_article import BESIDE, CORE, FURNITURE, STORY, Article
 from widthwise.llm.html_blocks import HEADINGS, Page
 from widthwise.llm.tables import read_table
-from widthwise.operators.lookup import lookup
+from widthwise.operators.lookup import Lookup, lookup
 from widthwise.sources import storage
 
 # ``whole`` hashes all text of the block's unit or branch, and is 0 outside the core of the story.
@@ -189,11 +190,14 @@ def extract_main_text(pages: DataFrame, settings: StyleTree = StyleTree()) -> Da
     Of the characters that were removed, the tree accounts for ``tree_chars``, and markup alone for ``markup_chars``.
     """
     parsed = parse_pages(pages)
-    joined = lookup(parsed, _verdicts_by_outline(parsed, settings), ["outline"], ["page_id", "url"], "left")
-    remover = f"""CASE WHEN array_contains(removed, xxhash64(b.branch, b.zone, b.whole)) THEN 'tree'
-        WHEN {settings.use_markup} AND b.zone = {FURNITURE} THEN 'markup' END"""
+    # A page travels with only what its verdicts ask about, and without the texts that markup removes anyway.
+    block = f"""(xxhash64(b.branch, b.zone, b.whole) AS key, b.chars AS chars,
+        IF({settings.use_markup} AND b.zone = {FURNITURE}, NULL, t) AS text)"""
+    slim = parsed.selectExpr("page_id", "url", "outline", f"zip_with(blocks, texts, (b, t) -> {block}) AS blocks")
+    joined = Lookup(_verdicts_by_outline(parsed, settings), ["outline"]).join_dense(slim, ["page_id", "url"], "left")
+    remover = "CASE WHEN array_contains(removed, b.key) THEN 'tree' WHEN b.text IS NULL THEN 'markup' END"
     judged = joined.withColumn("removed", F.concat("template", "outweighs")).selectExpr(
-        "page_id", "url", f"zip_with(blocks, texts, (b, t) -> (t AS text, b.chars AS chars, {remover} AS by)) AS all"
+        "page_id", "url", f"transform(blocks, b -> (b.text AS text, b.chars AS chars, {remover} AS by)) AS all"
     )
 
     def chars(remover: str) -> Column:
