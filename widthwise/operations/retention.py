@@ -1,9 +1,10 @@
 """Erase former members from every store once their retention time is over, with a receipt.
 
-The receipt is written first and is the list by which a restarted purge goes on. Each store's remaining
-rows are staged and checked, and only then replace all of its files, those of unfinished batches included.
-No erased row is written anywhere. A store keeps its partitions, and a folder collection also keeps the
-markers of its exports, so that repeating an old export brings no erased document back.
+The receipt is written first and is the list by which a restarted purge goes on. In each store, the partitions
+that hold a due member have their remaining rows staged and checked, and are only then replaced; the other files
+stay as they are, unless they hide rows, as those of unfinished batches do. No erased row is written anywhere.
+A folder collection keeps the markers of the exports that changed it, so that repeating one of those brings no
+erased document back.
 """
 
 import hashlib
@@ -23,7 +24,7 @@ from widthwise.operators.documents import with_entries
 from widthwise.operators.lookup import Lookup
 from widthwise.operators.records import Records
 from widthwise.sources import storage
-from widthwise.sources.stored_table import StoredTable
+from widthwise.sources.stored_table import ERASED, StoredTable
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,14 @@ class _Store:
     owners: tuple[str, ...]
     prepared: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
+    def marked(self, due: Lookup, rows: DataFrame) -> DataFrame:
+        """The rows with ``ERASED``: whether one of their members is due."""
+        marked = self.prepared(rows).withColumn(ERASED, F.lit(False))
+        for owner in self.owners:
+            joined = due.join(marked.withColumn("_owner", F.expr(owner)), [self.row_id], "left")
+            marked = joined.withColumn(ERASED, F.expr(f"{ERASED} OR _due IS NOT NULL")).drop("_owner", "_due")
+        return marked.select(*map(quoted, rows.columns), ERASED)
+
 
 _STORES = {
     "enrollments": _Store("enrollment_rows", "enrollment_id", ("member_id",)),
@@ -74,7 +83,8 @@ class RetentionPurge:
                 raise ValueError(f"{self.root} belongs to the purge with the cut-off {begun_with}")
             receipt = self.spark.read.parquet(f"{self.root}/receipt")
             due = Lookup(receipt.selectExpr("member_id AS _owner", "true AS _due"), ["_owner"])
-            run_together(self.spark, [partial(self._purge, name, due) for name in _STORES])
+            marks = {self.stores[name]: partial(store.marked, due) for name, store in _STORES.items()}
+            run_together(self.spark, [partial(table.erase, mark, self._change) for table, mark in marks.items()])
         return receipt
 
     def _write_receipt(self, records: Records, cut_off: date) -> None:
@@ -85,26 +95,3 @@ class RetentionPurge:
             receipt = receipt.join(owned.agg(F.count("*").alias(store.receipt_column)), "member_id", "left")
         counts = [store.receipt_column for store in _STORES.values()]
         storage.overwrite(receipt.fillna(0, counts), f"{self.root}/receipt")
-
-    def _marked(self, name: str, rows: DataFrame, due: Lookup) -> DataFrame:
-        """The rows with ``_erased``: whether one of their members is due."""
-        store = _STORES[name]
-        marked = store.prepared(rows).withColumn("_erased", F.lit(False))
-        for owner in store.owners:
-            joined = due.join(marked.withColumn("_owner", F.expr(owner)), [store.row_id], "left")
-            marked = joined.withColumn("_erased", F.expr("_erased OR _due IS NOT NULL")).drop("_owner", "_due")
-        return marked.select(*map(quoted, rows.columns), "_erased")
-
-    def _purge(self, name: str, due: Lookup) -> None:
-        table, counts = self.stores[name], (F.count("*"), F.count_if("_erased"))
-        if not table.needs(self._change):
-            return
-        before = self._marked(name, table.read(), due)
-
-        def check(staged: DataFrame) -> None:
-            total, removed = before.agg(*counts).first()
-            kept, left_over = self._marked(name, staged, due).agg(*counts).first()
-            if left_over or kept + removed != total:
-                raise RuntimeError(f"{name}: {kept} kept and {removed} removed of {total} rows, {left_over} still due")
-
-        table.rewrite(before.where("NOT _erased").drop("_erased"), self._change, check)

@@ -58,9 +58,11 @@ class BatchTable:
 
     def batches(self) -> list[str]:
         """The finished folders."""
-        applied = set(self.applied())
-        names = (name.partition("batch=")[2] for name in storage.list_names(self.spark, self.rewriter.path))
-        return [name for name in names if name in applied or REARRANGED in name]
+        return [name for name, is_finished in self._folders().items() if is_finished]
+
+    def unfinished(self) -> list[str]:
+        """The folders of appends that were stopped, and have not been tried again."""
+        return [name for name, is_finished in self._folders().items() if not is_finished]
 
     def read(
         self, batch: str | Sequence[str] | None = None, if_new: str | None = None, skip: Collection[str] = ()
@@ -121,6 +123,13 @@ class BatchTable:
     def _folder(self, batch: str) -> str:
         return f"{self.rewriter.path}/batch={batch}"
 
+    def _folders(self) -> dict[str, bool]:
+        """Whether each folder is finished. A stream adds a marker with every batch, so only appends list those."""
+        listed = storage.list_names(self.spark, self.rewriter.path)
+        names = [name.removeprefix("batch=") for name in listed if name.startswith("batch=")]
+        applied = () if all(REARRANGED in name for name in names) else set(self.applied())
+        return {name: REARRANGED in name or name in applied for name in names}
+
     def _is_finished(self, batch: str) -> bool:
         is_marked = REARRANGED in batch or self.rewriter.is_applied(batch)
         return is_marked and storage.exists(self.spark, self._folder(batch))

@@ -74,7 +74,8 @@ class FolderCollection:
 
         The first upsert stores each document's key and digest beside it and buckets them by key, so
         later ones parse no stored document again. A document that an earlier export left as the
-        only one of its key is not sent again.
+        only one of its key is not sent again. An upsert that changes nothing leaves no file, not even
+        a marker, so if it is repeated later it is judged anew.
         """
         if not self.table.needs(stamp.run_id):
             return 0

@@ -12,18 +12,25 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from widthwise.functions.text import quoted
 from widthwise.sources import storage
 
 
+def partition_of(column: str) -> Column:
+    """A row's value in a partition column as text, with Spark's name for the partition of nulls."""
+    return F.coalesce(F.col(quoted(column)).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
 @dataclass(frozen=True)
 class Change:
     """How staged rows go into a table.
 
     They replace the ``partitions`` with these values of the first of ``partition_by``, or else everything.
-    With ``sort_by``, each partition becomes one file in that order.
+    Any partitions inside those must each get rows again. With ``sort_by``, each becomes one file in that order.
     """
 
     name: str
@@ -94,12 +101,12 @@ class Rewriter:
             rows = rows.repartition(*change.partition_by).sortWithinPartitions(*change.partition_by, *change.sort_by)
         if change.partitions is None:
             storage.overwrite(rows, self.path, "parquet", tuple(change.partition_by))
-            return
-        column = change.partition_by[0]
-        rows, filled = storage.noting_values(rows, column)
-        storage.overwrite_partitions(rows, self.path, change.partition_by)
-        for value in set(change.partitions) - filled():
-            storage.overwrite(rows.limit(0), f"{self.path}/{column}={value}", "parquet", (column,))
+        elif change.partitions:
+            column = change.partition_by[0]
+            rows, filled = storage.noting_values(rows, partition_of(column))
+            storage.overwrite_partitions(rows, self.path, change.partition_by)
+            for value in set(change.partitions) - filled():
+                storage.overwrite(rows.limit(0), f"{self.path}/{column}={value}", "parquet", (column,))
 
     def _staged(self) -> tuple[Change, DataFrame] | None:
         if not storage.exists(self.spark, f"{self._stage}/ready.json"):

@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits a Hadoop glob."""
+    file_system, target = _locate(spark, pattern)
+    return bool(file_system.globStatus(target))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, which names the same place to a reader that does not know Spark's defaults."""
     file_system, target = _locate(spark, path)
@@ -168,7 +174,7 @@ def overwrite_apart(groups: Sequence[DataFrame], path: str, partition_by: tuple[
     return all_columns(rows.schema for rows in groups)
 
 
-def noting_values(frame: DataFrame, column: str) -> tuple[DataFrame, Callable[[], set]]:
+def noting_values(frame: DataFrame, column: Column | str) -> tuple[DataFrame, Callable[[], set]]:
     """The frame, and a function that gives the few distinct values of a column once the frame is written."""
     observation = Observation()
     noted = frame.observe(observation, F.collect_set(column).alias("found"))

@@ -1,42 +1,94 @@
 """A folder that a caller names, whether it holds plain Parquet or one of the library's own tables."""
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from widthwise.functions.text import quoted
 from widthwise.sources import storage
 from widthwise.sources.batch_table import BatchTable
-from widthwise.sources.rewrite import Change, Rewriter
+from widthwise.sources.rewrite import Change, Rewriter, partition_of
+
+ERASED = "_erased"
+
+# The folders in which a write that Spark never committed leaves its files.
+_UNCOMMITTED = "{_temporary,.spark-staging-*}"
+
+
+def _partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns that name the folders on the way to a data file. Folders without one are passed over."""
+    for name in storage.list_names(spark, folder):
+        inside = storage.list_names(spark, f"{folder}/{name}") if "=" in name else ()
+        if any("=" in inner or not inner.startswith(("_", ".")) for inner in inside):
+            return [unquote(name.partition("=")[0]), *_partition_columns(spark, f"{folder}/{name}")]
+    return []
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The finished rows of a ``BatchTable`` or ``FolderCollection``, or a Parquet table with all its files' columns."""
+    """The finished rows of a ``BatchTable`` or ``FolderCollection``, or a Parquet table with all its files' columns.
+
+    The values that name a Parquet table's folders are read as text, because Spark would take ``007`` for 7.
+    """
     table = BatchTable(spark, path)
-    return table.read() if table.schema() else spark.read.parquet(path, mergeSchema=True)
+    if table.schema():
+        return table.read()
+    named, found = _partition_columns(spark, path), spark.read.parquet(path, mergeSchema=True)
+    columns = [StructField(column.name, StringType()) if column.name in named else column for column in found.schema]
+    return spark.read.schema(StructType(columns)).parquet(path) if named else found
 
 
 class StoredTable:
-    """A folder whose rows can be replaced. ``state`` takes the notes of that if the folder has no place for them."""
+    """A folder whose rows can be erased. ``state`` takes the notes of that if the folder has no place for them."""
 
     def __init__(self, spark: SparkSession, path: str, state: str):
         self.spark, self.path = spark, path
         table = BatchTable(spark, path)
-        self._rewriter = table.rewriter if table.schema() else Rewriter(spark, path, state)
-
-    def needs(self, name: str) -> bool:
-        return self._rewriter.needs(name)
+        self._batch_table = table if table.schema() else None
+        self._rewriter = table.rewriter if self._batch_table else Rewriter(spark, path, state)
 
     def read(self) -> DataFrame:
         return read_folder(self.spark, self.path)
 
-    def rewrite(self, rows: DataFrame, name: str, check: Callable[[DataFrame], None]) -> None:
-        """Replace every file by these rows, in partitions like the present ones."""
-        self._rewriter.rewrite([rows], Change(name, self._partition_columns(self._rewriter.path)), check)
-
-    def _partition_columns(self, folder: str) -> list[str]:
-        """The columns that name the folders on the way to a data file. Folders without one are passed over."""
-        for name in storage.list_names(self.spark, folder):
-            inside = storage.list_names(self.spark, f"{folder}/{name}") if "=" in name else ()
-            if any("=" in inner or not inner.startswith(("_", ".")) for inner in inside):
-                return [name.partition("=")[0], *self._partition_columns(f"{folder}/{name}")]
-        return []
+    def erase(self, mark: Callable[[DataFrame], DataFrame], name: str) -> None:
+        """Once per name, leave in no file a row to which ``mark`` adds a true ``ERASED``.
+
+        Only the outermost partitions that hold such a row are rewritten. The whole table is if it has no
+        partitions, if one of them loses all its rows, or if a stopped write has left files that no reader sees.
+        The remaining rows are counted and marked again before they replace anything.
+        """
+        if not self._rewriter.needs(name):
+            return
+        columns, marked = _partition_columns(self.spark, self._rewriter.path), mark(self.read())
+        counts = F.count_if(~F.col(ERASED)).alias("_kept"), F.count_if(ERASED).alias("_removed")
+        outermost = partition_of(columns[0]) if columns else F.lit("")
+        # One row per folder at the top of the table.
+        folders = (
+            marked.groupBy(*map(quoted, columns))
+            .agg(*counts)
+            .groupBy(outermost.alias("name"))
+            .agg(F.expr("sum(_kept) AS kept"), F.expr("sum(_removed) AS removed"), F.expr("min(_kept) = 0 AS emptied"))
+            .collect()
+        )
+        touched = [folder for folder in folders if folder.removed]
+        remaining = marked.where(~F.col(ERASED)).drop(ERASED)
+        if any(folder.emptied or not columns for folder in touched) or self._has_unseen_files(len(columns)):
+            touched, partitions = folders, None
+        else:
+            partitions = sorted(folder.name for folder in touched)
+            remaining = remaining.where(outermost.isin(partitions))
+
+        def check(staged: DataFrame) -> None:
+            (kept, left_over), expected = mark(staged).agg(*counts).first(), sum(folder.kept for folder in touched)
+            if left_over or kept != expected:
+                raise RuntimeError(f"{self.path}: {kept} rows instead of {expected} remain, {left_over} of them marked")
+
+        self._rewriter.rewrite([remaining], Change(name, columns, partitions), check)
+
+    def _has_unseen_files(self, depth: int) -> bool:
+        if self._batch_table and self._batch_table.unfinished():
+            return True
+        patterns = (f"{self._rewriter.path}/{'*/' * level}{_UNCOMMITTED}" for level in range(depth + 1))
+        return any(storage.matches_any(self.spark, pattern) for pattern in patterns)
