@@ -124,6 +124,17 @@ def test_empty_unfinished_and_damaged_folders(spark, tmp_path, vocabulary):
         read_token_files(spark, f"{tmp_path}/one").collect()
 
 
+def test_a_lost_file_is_noticed_by_whoever_reads_its_part(spark, tmp_path, vocabulary):
+    docs = documents(spark, [prose(n, 5) for n in range(40)])
+    write_token_files(docs, folder := f"{tmp_path}/ids", vocabulary, TokenFormat(ids_per_part=100))
+    # Made-up damage: the last file is lost.
+    max((tmp_path / "ids").glob("part-*")).unlink()
+    assert read_token_files(spark, folder, between=(0, 3)).count() == 4
+    for between in (None, (39, 39)):
+        with pytest.raises(ValueError, match="has 0 bytes instead of"):
+            read_token_files(spark, folder, between)
+
+
 def test_the_round_trip_of_the_sample(spark, sample_dir, sample_docs, tmp_path):
     expected = library_ids([row.text for row in by_id(sample_docs)])
     starts = itertools.accumulate(map(len, expected), initial=0)

@@ -17,7 +17,7 @@ own writer commits the files, so a lost task leaves none behind; they keep its n
 
 A null or empty text is its end id alone, and a long one is coded whole. Null ids come first, and rows with
 one ``doc_id`` are all written, in the order of a hash of their ids. An empty table gives a folder without
-documents, and other columns are ignored. A damaged file raises an error when it is read.
+documents, and other columns are ignored. A damaged, shortened or lost file raises an error when its part is read.
 """
 
 import json
@@ -67,8 +67,8 @@ def _count_ids(values: pa.Array, kind: np.dtype, n_ids: int) -> np.ndarray:
 def _pack_part(
     slices: Iterator[list[pa.Array]], code: HuffmanCode, kind: np.dtype, block: int
 ) -> Iterator[pa.RecordBatch]:
-    """A part's segments, and then its ``extent``: its number, its first and last ``doc_id``, and how many ids."""
-    part, offset, ends = TaskContext.get().partitionId(), 0, []
+    """A part's segments, and then its ``extent``: its number, its first and last ``doc_id``, its bytes and ids."""
+    part, offset, n_bytes, ends = TaskContext.get().partitionId(), 0, 0, []
     for values, doc_ids in slices:
         data, bounds = utf8(values)
         bits, checkpoints = code.pack(np.frombuffer(data, kind), block)
@@ -81,11 +81,11 @@ def _pack_part(
         body = b"".join([struct.pack(_HEAD, part, offset, len(values)), *(table.tobytes() for table in tables), bits])
         segment = struct.pack(_FRAME, _MAGIC, zlib.crc32(body), len(body)) + body
         yield pa.record_batch([[segment], [None]], _PACKED)
-        offset += len(data) // kind.itemsize
+        offset, n_bytes = offset + len(data) // kind.itemsize, n_bytes + len(segment) + 1
         if len(known := doc_ids.drop_null()):
             ends = [ends[0] if ends else known[0].as_py(), known[-1].as_py()]
     if offset:
-        yield pa.record_batch([[None], [json.dumps([part, *(ends or [None, None]), offset])]], _PACKED)
+        yield pa.record_batch([[None], [json.dumps([part, *(ends or [None, None]), n_bytes, offset])]], _PACKED)
 
 
 def write_token_files(
@@ -94,7 +94,7 @@ def write_token_files(
     """Write ``doc_id`` and the ids of ``text`` into a folder that must not exist.
 
     Returns what ``_code.json`` holds: ``block_ids``, ``code_lengths``, the totals of ``ids`` and ``bits``, and for
-    each of the ``parts`` its number, its first and last ``doc_id`` and its number of ids.
+    each of the ``parts`` its number, its first and last ``doc_id``, and its numbers of bytes and of ids.
     """
     spark, n_ids = docs.sparkSession, max(vocabulary.size, settings.end_id + 1)
     kind = id_type(n_ids)
@@ -185,11 +185,21 @@ def _part_starts(parts: list[list]) -> np.ndarray:
     return np.cumsum(sizes) - sizes
 
 
-def _may_hold(parts: list[list], low: int, high: int) -> Column:
-    """Whether a file belongs to a part with such ids. Spark tests that on the listing, before it opens any."""
-    fitting = [part for part, first, last, _ in parts if first is not None and first <= high and low <= last]
-    number = F.expr("try_cast(split_part(_metadata.file_name, '-', 2) AS INT)")
-    return number.between(fitting[0], fitting[-1]) if fitting else F.lit(False)
+def _part_of_file() -> Column:
+    return F.expr("try_cast(split_part(_metadata.file_name, '-', 2) AS INT)")
+
+
+def _files_of(spark: SparkSession, folder: str, parts: list[list], between: tuple[int, int] | None) -> DataFrame:
+    """The files, or those of the parts with such ids. The listing alone picks them, and shows if any are amiss."""
+    files = spark.read.format("binaryFile").load(folder)
+    if between:
+        parts = [part for part in parts if part[1] is not None and part[1] <= between[1] and between[0] <= part[2]]
+        files = files.where(_part_of_file().between(parts[0][0], parts[-1][0]) if parts else F.lit(False))
+    listed = dict(files.select(_part_of_file().alias("part"), "length").groupBy("part").sum("length").collect())
+    for part, _, _, n_bytes, _ in parts:
+        if listed.get(part) != n_bytes:
+            raise ValueError(f"{folder} is damaged: part {part} has {listed.get(part, 0)} bytes instead of {n_bytes}")
+    return files
 
 
 def read_token_files(spark: SparkSession, folder: str, between: tuple[int, int] | None = None) -> DataFrame:
@@ -204,8 +214,7 @@ def read_token_files(spark: SparkSession, folder: str, between: tuple[int, int]
     code, parts = HuffmanCode(np.array(description["code_lengths"], np.uint8)), description["parts"]
     # A byte per id of the vocabulary, and a long per task that wrote.
     shared = spark.sparkContext.broadcast((code, description["block_ids"], _part_starts(parts)))
-    files = spark.read.format("binaryFile").load(folder)
-    files = files.where(_may_hold(parts, *between)) if between else files
+    files = _files_of(spark, folder, parts, between)
     unpack = partial(_unpack_files, shared=shared, between=between)
     schema = "doc_id long, part long, start long, n_tokens long, ids binary"
     return mapped_partitions(files.select("content", "path"), unpack, schema)
