@@ -10,12 +10,12 @@ mean gain, and adding Gumbel noise to it and taking the best is a draw without r
 Words are runs of letters and digits, with A to Z in lower case. A null or empty text has no features and
 weight 0, and a long one is weighed whole. The noise depends only on the seed and ``doc_id``, so repeated rows
 score alike and take consecutive ranks. Ties go to the lower id; a null id is hashed as an empty one and loses
-ties. An empty target is a flat one, an empty table gives no rows, and other columns are ignored.
+ties. An empty target is a flat one, an empty table gives no rows, and other columns play no part.
 """
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,7 +31,7 @@ from widthwise.llm.tables import read_table
 from widthwise.llm.totals import summed
 from widthwise.llm.words import ALPHANUMERIC, owners, split_words
 from widthwise.operators.ranking import with_row_number
-from widthwise.sources.storage import materialize_measured
+from widthwise.sources.storage import materialize
 
 # A slice of text proposes for the head what it holds this often. With the length, this bounds the broadcast.
 _MIN_TIMES_IN_SLICE = 3
@@ -53,6 +53,8 @@ class TargetResampling:
     def __post_init__(self):
         if self.run_words not in (1, 2):
             raise ValueError("features are single words, or single words and pairs")
+        if not 0 <= self.percent <= 100:
+            raise ValueError("from 0 to 100 in a hundred can be drawn")
 
 
 def _pair_starts(text_of: np.ndarray) -> np.ndarray:
@@ -160,6 +162,37 @@ def _noise(seed: int) -> Column:
     return F.floor(-1000.0 * F.log(-F.log(uniform)))
 
 
+def _scorer(docs: DataFrame, target: DataFrame, settings: TargetResampling) -> Callable[[DataFrame], DataFrame]:
+    """A function that replaces ``text`` by ``n_words``, ``n_features``, ``weight`` and ``score``."""
+    head = fit_head(docs, settings)
+    gains = bucket_gains(bucket_totals(target, head, settings), bucket_totals(docs, head, settings))
+    weigh = partial(_weigh, head=head, gains=gains, settings=settings)
+
+    def score(rows: DataFrame) -> DataFrame:
+        weights = computed(weigh, "n_words long, n_features long, weight long", whole_text())
+        return with_fields(rows, weights).drop("text").withColumn("score", F.col("weight") + _noise(settings.seed))
+
+    return score
+
+
+def _with_rank(scored: DataFrame, settings: TargetResampling) -> DataFrame:
+    """An exact histogram gives the lowest score that is drawn, so only the rows that reach it are sorted.
+
+    Scores are thousandths of the logarithms of 64-bit counts, so there are under 120,000 of them in any corpus.
+    """
+    scored, eligible = materialize(scored), F.col("n_words") >= settings.min_words
+    histogram = scored.where(eligible).groupBy("score").count().toArrow().sort_by([("score", "descending")])
+    counts = histogram["count"].to_numpy()
+    unranked = scored.withColumn("rank", F.lit(None).cast("long"))
+    if not (n_drawn := settings.percent * int(counts.sum()) // 100):
+        return unranked
+    lowest = histogram["score"][np.searchsorted(np.cumsum(counts), n_drawn)].as_py()
+    contends = eligible & (F.col("score") >= lowest)
+    placed = with_row_number(scored.where(contends), [F.desc("score"), F.asc_nulls_last("doc_id")], "rank")
+    ranked = placed.withColumn("rank", F.when(F.col("rank") <= n_drawn, F.col("rank")))
+    return ranked.unionByName(unranked.where(~contends))
+
+
 def resample_to_target(
     docs: DataFrame, target: DataFrame, settings: TargetResampling = TargetResampling()
 ) -> DataFrame:
@@ -167,18 +200,8 @@ def resample_to_target(
 
     Of the documents with ``min_words``, ``percent`` in a hundred are drawn, rounded down. The others have no rank.
     """
-    head = fit_head(docs, settings)
-    gains = bucket_gains(bucket_totals(target, head, settings), bucket_totals(docs, head, settings))
-    weigh = partial(_weigh, head=head, gains=gains, settings=settings)
-    weights = computed(weigh, "n_words long, n_features long, weight long", whole_text())
-    scored = with_fields(docs.select(F.col("doc_id").cast("long"), "text"), weights).drop("text")
-    eligible = F.col("n_words") >= settings.min_words
-    scored, n_eligible = materialize_measured(
-        scored.withColumn("score", F.col("weight") + _noise(settings.seed)), F.count_if(eligible)
-    )
-    placed = with_row_number(scored, [F.desc(eligible), F.desc("score"), F.asc_nulls_last("doc_id")], "place")
-    rank = F.when(F.col("place") <= settings.percent * n_eligible // 100, F.col("place"))
-    return placed.select("doc_id", "n_features", "weight", "score", rank.alias("rank"), "n_words")
+    scored = _scorer(docs, target, settings)(docs.select(F.col("doc_id").cast("long"), "text"))
+    return _with_rank(scored, settings).select("doc_id", "n_features", "weight", "score", "rank", "n_words")
 
 
 def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
