@@ -9,7 +9,13 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from widthwise.llm.tables import read_table
-from widthwise.llm.target_resampling import TargetResampling, fit_head, resample_to_target, target_sample
+from widthwise.llm.target_resampling import (
+    TargetResampling,
+    draw_documents,
+    fit_head,
+    resample_to_target,
+    target_sample,
+)
 
 
 def plain_draw(docs: list[tuple], targets: list[str | None], settings: TargetResampling) -> Counter:
@@ -64,6 +70,18 @@ def test_equal_scores_go_to_the_lower_id_and_empty_tables_are_allowed(spark, as_
     assert resample_to_target(documents(spark, []), documents(spark, texts)).isEmpty()
 
 
+@pytest.mark.parametrize(("copied_id", "percent"), [(7, 50), (None, 50), (7, 0)])
+def test_the_drawn_rows_come_whole_even_if_the_draw_ends_among_copies(spark, copied_id, percent):
+    texts, ids = [None, "", prose(1, 19), *map(prose, range(12)), *[prose(40)] * 25], [*range(15), *[copied_id] * 25]
+    docs, settings = with_clashes(documents(spark, texts, ids)), TargetResampling(percent=percent)
+    plain = plain_draw(list(zip(ids, texts)), [prose(3)], settings)
+    expected = Counter(row[0] for row in plain.elements() if row[4])
+    drawn = draw_documents(docs, documents(spark, [prose(3)]), settings)
+    rows = drawn.collect()
+    assert Counter(row.doc_id for row in rows) == expected and (1 < expected[copied_id] < 25 or not percent)
+    assert drawn.dtypes == docs.dtypes and Counter(rows) <= Counter(docs.collect())
+
+
 def test_the_draw_from_the_sample(spark, sample_dir, sample_docs):
     targets = [row.text for row in read_table(spark, sample_dir, "benchmark").collect()]
     expected = plain_draw(sample_docs.select("doc_id", "text").collect(), targets, TargetResampling())

@@ -204,6 +204,28 @@ def resample_to_target(
     return _with_rank(scored, settings).select("doc_id", "n_features", "weight", "score", "rank", "n_words")
 
 
+def draw_documents(docs: DataFrame, target: DataFrame, settings: TargetResampling = TargetResampling()) -> DataFrame:
+    """The rows that ``resample_to_target`` ranks, with all their columns.
+
+    No text is shuffled to meet its rank: each is weighed again where it lies, and held against the last row that
+    was drawn. Of the rows with that one's id and score, as many are kept as were drawn.
+    """
+    score = _scorer(docs, target, settings)
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.struct("*").alias("row"))
+    drawn = _with_rank(score(rows.drop("row")), settings).where("rank IS NOT NULL")
+    if (last := drawn.orderBy(F.desc("rank")).first()) is None:
+        return docs.limit(0)
+    eligible, same_score = F.col("n_words") >= settings.min_words, F.col("score") == last.score
+    same_id = F.col("doc_id").eqNullSafe(last.doc_id)
+    lower_id = F.isnotnull("doc_id") if last.doc_id is None else F.col("doc_id") < last.doc_id
+    ahead = score(rows).where(eligible & ((F.col("score") > last.score) | same_score & lower_id))
+    # The stored row number lets many copies of the last row spread over several tasks.
+    level = score(rows.where(same_id)).where(eligible & same_score).withColumn("at", F.monotonically_increasing_id())
+    level = with_row_number(materialize(level), [F.xxhash64("row.text"), F.col("at")], "place")
+    level = level.where(F.col("place") <= drawn.where(same_id & same_score).count())
+    return ahead.select("row.*").union(level.select("row.*"))
+
+
 def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's weight towards the benchmark's words, and its rank if it is among the tenth drawn."""
     return resample_to_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
