@@ -6,7 +6,14 @@ import pytest
 from tests.llm.corpus import by_id, with_clashes
 from widthwise.llm.eigen import eigen_decomposition, refinement_step, single_precision_vectors
 from widthwise.llm.tables import SCHEMAS, read_table
-from widthwise.llm.whitening import Centre, fit_whitening, identity_error, whiten, whitening_report
+from widthwise.llm.totals import summed
+from widthwise.llm.whitening import (
+    Centre,
+    fit_whitening,
+    identity_error,
+    whiten,
+    whitening_report,
+)
 
 SPECTRA = {
     "apart": np.linspace(1, 2, 40),
@@ -121,6 +128,19 @@ def test_sums_and_deviations_stay_exact_beyond_a_long(spark):
     assert [row.deviation for row in by_id(whiten(rows, model), "vec_id")] == expected
 
 
+def test_wide_vectors_in_small_partitions_send_one_matrix_per_core(spark, monkeypatch):
+    def counting(frame, *arguments):
+        tasks.append(frame.rdd.getNumPartitions())
+        return summed(frame, *arguments)
+
+    tasks, cores = [], spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("widthwise.llm.whitening.summed", counting)
+    vectors = np.random.default_rng(5).normal(size=(200, 50)).astype(np.float32).tolist()
+    model = fit_whitening(embeddings(spark, vectors).repartition(3 * cores))
+    assert model.variances == pytest.approx(np.linalg.eigvalsh(np.cov(vectors, rowvar=False, ddof=0))[::-1])
+    assert tasks == [cores]
+
+
 def test_the_report_on_the_sample(spark, sample_dir):
     vectors = dict(by_id(read_table(spark, sample_dir, "embeddings"), "vec_id"))
     assert_plain_result(whitening_report(spark, sample_dir).collect(), vectors)

@@ -28,6 +28,9 @@ from widthwise.llm.totals import summed
 
 MAX_DIMENSIONS = 4096
 REPORTED_COMPONENTS = 8
+# Each task sends a whole matrix of products. With this many vectors per row of it, that is small beside its input.
+_VECTORS_PER_ROW = 64
+_MAX_TASKS = 1_000_000
 _DIGITS = 38
 
 
@@ -177,7 +180,8 @@ def _find_centre(rows: DataFrame, column: str, grid: Grid | None, max_dimensions
 def _covariance(rows: DataFrame, column: str, centre: Centre, projection: np.ndarray | None = None) -> np.ndarray:
     shared = rows.sparkSession.sparkContext.broadcast((centre, projection))
     side = len(centre.sums) if projection is None else projection.shape[1]
-    vectors = _usable(rows, column, centre).select(column)
+    tasks = max(centre.n // (_VECTORS_PER_ROW * side), rows.sparkSession.sparkContext.defaultParallelism)
+    vectors = _usable(rows, column, centre).select(column).coalesce(min(tasks, _MAX_TASKS))
     upper = summed(vectors, partial(_products, shared=shared), np.zeros((side, side)))
     return (upper + np.triu(upper, 1).T) / centre.n
 
