@@ -9,8 +9,11 @@ from widthwise.llm.tables import SCHEMAS, read_table
 from widthwise.llm.totals import summed
 from widthwise.llm.whitening import (
     Centre,
+    Grid,
     fit_whitening,
     identity_error,
+    load_whitening,
+    save_whitening,
     whiten,
     whitening_report,
 )
@@ -128,6 +131,21 @@ def test_sums_and_deviations_stay_exact_beyond_a_long(spark):
     assert [row.deviation for row in by_id(whiten(rows, model), "vec_id")] == expected
 
 
+@pytest.mark.parametrize(("n", "grid"), [(30, None), (30, Grid()), (0, None)])
+def test_a_stored_model_whitens_later_vectors_alike(spark, tmp_path, n, grid):
+    vectors = np.random.default_rng(4).normal(size=(35, 6)).tolist()
+    model, later = fit_whitening(embeddings(spark, vectors[:n]), components=4, grid=grid), vectors[30:]
+    save_whitening(spark, model, f"{tmp_path}/model")
+    loaded = load_whitening(spark, f"{tmp_path}/model")
+    assert loaded.centre == model.centre and loaded.centre.is_exact == model.centre.is_exact
+    assert np.array_equal(loaded.projection, model.projection) and np.array_equal(loaded.explained, model.explained)
+    found, expected = (by_id(whiten(embeddings(spark, later), one), "vec_id") for one in (loaded, model))
+    assert np.array([row.whitened for row in found]) == pytest.approx(np.array([row.whitened for row in expected]))
+    assert len(found) == (5 if n else 0)
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        load_whitening(spark, str(tmp_path))
+
+
 def test_wide_vectors_in_small_partitions_send_one_matrix_per_core(spark, monkeypatch):
     def counting(frame, *arguments):
         tasks.append(frame.rdd.getNumPartitions())

@@ -10,8 +10,9 @@ equal eigenvalues get some orthonormal basis, the same for all rows. Repeated ro
 same result. An empty table gives no rows, and the added columns replace any of their names.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -25,9 +26,11 @@ from widthwise.llm.columns import computed, mapped, struct_of, with_fields
 from widthwise.llm.eigen import eigen_decomposition
 from widthwise.llm.tables import read_table
 from widthwise.llm.totals import summed
+from widthwise.sources import storage
 
 MAX_DIMENSIONS = 4096
 REPORTED_COMPONENTS = 8
+CENTRE_FILE = "_centre.json"
 # Each task sends a whole matrix of products. With this many vectors per row of it, that is small beside its input.
 _VECTORS_PER_ROW = 64
 _MAX_TASKS = 1_000_000
@@ -203,6 +206,26 @@ def fit_whitening(
     return Whitening(centre, vectors[:, :components], variances[:components], float(np.trace(covariance)))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Store a model exactly, so that later vectors, such as queries, are whitened alike. The folder must not exist."""
+    vectors = pa.array(list(np.ascontiguousarray(model.components.T)), pa.list_(pa.float64()))
+    components = pa.table({"component": np.arange(len(vectors)) + 1, "variance": model.variances, "vector": vectors})
+    spark.createDataFrame(components).write.parquet(folder)
+    centre = asdict(model.centre) | {"total_variance": model.total_variance}
+    storage.create_text(spark, f"{folder}/{CENTRE_FILE}", json.dumps(centre))
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The model that ``save_whitening`` stored."""
+    if not storage.exists(spark, f"{folder}/{CENTRE_FILE}"):
+        raise FileNotFoundError(f"{folder} is missing or unfinished")
+    stored = json.loads(storage.read_text(spark, f"{folder}/{CENTRE_FILE}"))
+    centre = Centre(stored["n"], stored["sums"], stored["grid"] and Grid(**stored["grid"]))
+    table = spark.read.parquet(folder).toArrow().sort_by("component")
+    vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), len(centre.sums))
+    return Whitening(centre, vectors.T, table["variance"].to_numpy(), stored["total_variance"])
+
+
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
     """The rows with a usable vector of the model's length, and their ``whitened`` array.
 
