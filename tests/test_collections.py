@@ -175,6 +175,17 @@ def test_an_upsert_rewrites_only_its_buckets_and_their_number_follows_the_size(s
     assert sorted(rows_of(table.current())) == [(0, 2), *((n, 0) for n in range(1, 100))]
 
 
+def test_a_large_first_load_gets_enough_buckets_and_their_number_never_falls(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    with session_settings(spark, {TABLE_BUCKETS: 1, BUCKET_BYTES: 10_000}):
+        table.upsert(versions(spark, 10_000, 0), "first")
+    files = data_files(tmp_path)
+    with session_settings(spark, {TABLE_BUCKETS: 1}):
+        table.upsert(versions(spark, 1, 1), "second")
+    assert len(files - data_files(tmp_path)) == 1 and len(table.batches()) == len(files) >= 4
+    assert table.current().selectExpr("count(DISTINCT id)", "count(*)", "sum(version)").first() == (10_000, 10_000, 1)
+
+
 @pytest.mark.parametrize("next_batch", ["stopped", "another"])
 def test_a_stop_while_buckets_are_replaced_loses_no_row(spark, tmp_path, next_batch):
     table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])

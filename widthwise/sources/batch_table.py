@@ -6,7 +6,7 @@ overwrites folders in place (see ``rewrite``), so a DataFrame that was read befo
 """
 
 import json
-import math
+import re
 import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
@@ -150,16 +150,21 @@ class BatchTable:
 class Buckets:
     """Divides a table by a hash of ``keys``, so that a change by key rewrites few of its folders.
 
-    Their number doubles as the table grows, and is part of their names, as is ``scheme``. Any other folder may
-    hold any key, so while there is one, the next change divides the whole table anew.
+    Their number doubles as soon as the table or the incoming rows outgrow it, and never falls, so a size near a
+    limit cannot make each change divide the table again. It is part of their names, as is ``scheme``. Any other
+    folder may hold any key, so while there is one, the next change divides the whole table anew.
     """
 
     def __init__(self, table: BatchTable, keys: Sequence[str], scheme: str = "keys"):
-        self.table, self.keys = table, keys
-        least = setting(table.spark, TABLE_BUCKETS)
-        needed = storage.folder_size(table.spark, table.rewriter.path) / setting(table.spark, BUCKET_BYTES)
-        self.count = least << math.ceil(math.log2(max(needed / least, 1)))
-        self.prefix = f"{scheme}-{self.count}{REARRANGED}"
+        self.table, self.keys, self.scheme = table, keys, scheme
+        self._folders = table.batches()
+        present = (re.match(f"{scheme}-([0-9]+){REARRANGED}", name) for name in self._folders)
+        self.count = max([setting(table.spark, TABLE_BUCKETS), *(int(found[1]) for found in present if found)])
+        self._make_room(table.rewriter.path)
+
+    @property
+    def prefix(self) -> str:
+        return f"{self.scheme}-{self.count}{REARRANGED}"
 
     def of_row(self) -> Column:
         return F.concat(F.lit(self.prefix), F.pmod(F.xxhash64(*self.keys), F.lit(self.count)))
@@ -167,13 +172,19 @@ class Buckets:
     def stored(self, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
         """The rows, computed once, and the buckets that they touch; ``None`` if that must be the whole table."""
         noted, touched = storage.noting_values(rows.withColumn("batch", self.of_row()), "batch")
-        rows = storage.materialize(noted).drop("batch")
-        is_divided = all(name.startswith(self.prefix) for name in self.table.batches())
+        rows = storage.write_layer(noted, folder := storage.step_folder(self.table.spark)).drop("batch")
+        self._make_room(folder)
+        is_divided = all(name.startswith(self.prefix) for name in [*self._folders, *touched()])
         return rows, sorted(touched()) if is_divided or not touched() else None
 
     def rewrite(self, rows: DataFrame, name: str, buckets: Sequence[str] | None) -> bool:
         return self.table.rewrite(rows.withColumn("batch", self.of_row()).hint("rebalance", "batch"), name, buckets)
 
+    def _make_room(self, folder: str) -> None:
+        needed = storage.folder_size(self.table.spark, folder) / setting(self.table.spark, BUCKET_BYTES)
+        while needed / self.count > 1:
+            self.count *= 2
+
 
 def merge_by_key(
     table: BatchTable,
