@@ -77,6 +77,16 @@ def test_a_stopped_change_of_key_finishes_and_leaves_nothing_under_the_old_one(s
     assert rows_of(table.read(FIRST)) == expected
 
 
+def test_many_batches_change_their_key_in_few_steps(spark, tmp_path):
+    table = EncryptedTable(spark, str(tmp_path), ["name", "born"], "id")
+    for start in (0, 8, 16):
+        table.append(people(spark, start), f"from-{start}", FIRST)
+    expected, places = rows_of(table.read(FIRST)), rows_of(table.table.read(), "id", "batch")
+    table.change_key(FIRST, SECOND, steps=2)
+    assert rows_of(table.read(SECOND)) == expected and rows_of(table.table.read(), "id", "batch") == places
+    assert sum(name.startswith("key-change") for name in table.table.applied()) == 2
+
+
 def null_first(value) -> tuple:
     return value is not None, value
 

@@ -67,17 +67,24 @@ class EncryptedTable:
     def read(self, *keys: bytes) -> DataFrame:
         return self.decrypt(self.stored(), *keys)
 
-    def change_key(self, old: bytes, new: bytes) -> None:
-        """Seal every row under the new key, a batch at a time. After a stop it goes on with the batches left."""
+    def change_key(self, old: bytes, new: bytes, steps: int = 16) -> None:
+        """Seal every row under the new key, in at most that many ``steps`` of whole batches.
+
+        A step bounds the space that is needed beside the table, and the work that a stop can lose.
+        """
+        if steps < 1:
+            raise ValueError("a change of key needs at least one step")
         self.table.rewriter.finish()
         behind = self.table.read().where(F.col(KEY_ID) != key_id(new)).select("batch", KEY_ID).distinct().collect()
         if strangers := {row[KEY_ID] for row in behind} - {key_id(old)}:
             raise ValueError(f"some rows are under neither key, but under {sorted(strangers)}")
         old_secret, new_secret = self._key_of_row([old, new]), self._hidden(new)
         resealed = {name: self._sealed(self._opened(name, old_secret), name, new_secret) for name in self.protected}
-        for change, (batch, _) in enumerate(sorted(behind), len(self.table.applied())):
-            rows = spread(self.table.read(batch), self.row_id).withColumns(resealed | {KEY_ID: F.lit(key_id(new))})
-            self.table.rewrite(rows, f"key-change-{change}", [batch])
+        batches, earlier = sorted(row.batch for row in behind), len(self.table.applied())
+        for step in range(min(steps, len(batches))):
+            share = batches[step::steps]
+            rows = spread(self.table.read(share), self.row_id).withColumns(resealed | {KEY_ID: F.lit(key_id(new))})
+            self.table.rewrite(rows, f"key-change-{earlier + step}", share)
 
     def _hidden(self, key: bytes) -> Column:
         return self.table.spark.sql("VALUES (?)", args=[key]).scalar()
