@@ -96,6 +96,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Write an event log of the block into ``folder``. Afterwards the list holds the metrics of each task."""
+    context, jvm, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "tasks").read_bytes().splitlines())
+    tasks.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+
 @contextmanager
 def stopped_while_replacing(folder: str = "") -> Iterator[None]:
     """Expect a made-up stop at the worst moment: a table below ``folder`` has lost all but one of its rows."""

@@ -3,11 +3,11 @@
 import random
 from collections import defaultdict
 from datetime import date, datetime
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
-from tests.support import connect, enrollment, rows_of, write_table
+from tests.support import connect, enrollment, logged_tasks, rows_of, write_table
 from widthwise.identity import near_duplicates
 from widthwise.identity.clusters import household_clusters, member_identity_clusters
 from widthwise.operators import components
@@ -117,3 +117,31 @@ def test_near_duplicates_on_a_crowded_date(spark, as_if_large, tmp_path, monkeyp
     rows.append(enrollment(999, "M1", loaded_at=datetime(2024, 1, 1)))
     write_table(tmp_path, "enrollments", rows)
     assert_finds_every_pair(spark, str(tmp_path))
+
+
+def test_many_names_on_a_date_cost_a_few_shuffled_rows_each(spark, tmp_path):
+    # Made-up names of random letters, a hundred on each date. Every tenth has a twin that lacks a letter.
+    make, rows = random.Random(3), []
+    for n in range(500):
+        first, last = ("".join(make.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(2))
+        person = {"last_name": last, "date_of_birth": date(1980, 1, 1 + n // 100)}
+        rows.append(enrollment(n, f"M{n}", first_name=first, **person))
+        if n % 10 == 0:
+            rows.append(enrollment(1000 + n, f"T{n}", first_name=first[1:], **person))
+    write_table(tmp_path, "enrollments", rows)
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert_finds_every_pair(spark, str(tmp_path))
+    assert len(rows) < sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 30 * len(rows)
+
+
+@pytest.mark.parametrize("names_per_block", [40, 10_000])
+def test_edits_in_any_place_are_found_whether_or_not_pieces_are_common(spark, tmp_path, monkeypatch, names_per_block):
+    monkeypatch.setattr(near_duplicates, "NAMES_PER_BLOCK", names_per_block)
+    # Made-up names: every way to write two short words with two letters.
+    words = ["".join(letters) for size in range(1, 5) for letters in product("a😀", repeat=size)]
+    rows = [
+        enrollment(n, f"M{n}", first_name=first, last_name=last, date_of_birth=date(1980, 1, 1))
+        for n, (first, last) in enumerate(product(words, words[:14]))
+    ]
+    write_table(tmp_path, "enrollments", rows)
+    assert_finds_every_pair(spark, str(tmp_path))

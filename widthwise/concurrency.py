@@ -12,6 +12,8 @@ from widthwise.sources import storage
 
 MAX_JOBS_AT_ONCE = 8
 MIN_BYTES_TO_SPREAD = 512 * 1024
+# A task sorts about this many narrow rows within a few hundred megabytes.
+SORTED_ROWS_PER_TASK = 1_000_000
 
 T = TypeVar("T")
 
@@ -37,3 +39,8 @@ def spread(scan: DataFrame, *ids: str, parts: int = 1) -> DataFrame:
         return scan
     sizes = accumulate(storage.size_of(spark, uri) for uri in scan.inputFiles())
     return scan.repartition(cores, *ids) if any(size >= MIN_BYTES_TO_SPREAD for size in sizes) else scan
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Into how many partitions to shuffle this many rows, so that more rows mean more tasks and not larger ones."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // SORTED_ROWS_PER_TASK))

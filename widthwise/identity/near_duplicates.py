@@ -1,14 +1,15 @@
 """Find pairs of member ids with the same birth date whose names differ by a typing error.
 
-The search is exact and never compares everyone who shares a crowded birth date. Each name is given
-signatures such that two close names always have one in common, and names meet only on those. A date
-with just a few names skips that and compares them directly.
+The search is exact and never compares everyone who shares a birth date. Each name is cut into three
+pieces. Two edits leave one of them whole, so a close name has that piece in nearly the same place, and
+names meet only on those. Where very many names share a piece, they meet on finer signatures instead,
+of which each name needs about ten times as many.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widthwise.concurrency import spread
+from widthwise.concurrency import spread, tasks_for
 from widthwise.functions.text import is_filled
 from widthwise.members import ENROLLMENT_ORDER
 from widthwise.operators.lookup import Lookup
@@ -18,20 +19,44 @@ from widthwise.sources.tables import read_table
 
 MAX_EDITS = 2
 
-# Up to this many names on a date, comparing them directly is cheaper than shortening each.
-FEW_NAMES = 48
+PIECES = MAX_EDITS + 1
+# Where a name may hold a piece of a close one that is ``shorter`` by some characters. If piece k is the first
+# with at most k edits up to its end, it is whole, and the edits before and after it bound its ``shift``.
+_PLACES = [
+    (piece, shorter, shift)
+    for piece in range(PIECES)
+    for shorter in range(MAX_EDITS + 1)
+    for shift in range(-piece, piece + 1)
+    if abs(shorter - shift) <= MAX_EDITS - piece
+]
+_OWN_PLACES = [(piece, 0, 0) for piece in range(PIECES)]
+
 # The ways to delete two characters grow with the square of the length, so names longer than this
 # meet on classes of characters instead. Characters fall into this many classes.
 LONG_NAME, CHARACTER_CLASSES = 40, 8
 # Members with one name and birth date are paired in blocks of about this many.
 MEMBERS_PER_BLOCK = 1000
-# Names with one signature are compared in blocks of about this many.
+# Names with one signature are compared in blocks of about this many. A piece that more look for is common.
 NAMES_PER_BLOCK = 500
 
 _PERSON = ["date_of_birth", "name"]
 _NAME_COLUMNS = [*_PERSON, "blocks"]
 
 
+def _pieces(names: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
+    """One row per name and place, whose ``signature`` stands for the date, the piece and the length it is cut from."""
+    listed = ", ".join(
+        f"({piece} AS piece, {shorter} AS shorter, {shift} AS shift)" for piece, shorter, shift in places
+    )
+    start, end = f"size * piece DIV {PIECES}", f"size * (piece + 1) DIV {PIECES}"
+    text = f"substring(name, {start} + shift + 1, {end} - {start})"
+    return (
+        names.selectExpr("*", f"inline(array({listed}))")
+        .selectExpr("*", "length(name) - shorter AS size")
+        .selectExpr(*_NAME_COLUMNS, f"xxhash64(date_of_birth, size, piece, {text}) AS signature")
+    )
+
+
 def _deletion_forms(names: DataFrame) -> DataFrame:
     """Close names become equal once at most two characters are deleted from each."""
     # The characters at positions i < j are deleted. Positions past the end delete nothing, which
@@ -54,46 +79,34 @@ def _class_forms(names: DataFrame) -> DataFrame:
     )
 
 
-def _with_signatures(names: DataFrame) -> DataFrame:
-    """One row per name and signature. On a date with few names, all have the same single one."""
-    # One row per day of the calendar at most, which bounds the broadcast.
-    crowded = names.groupBy("date_of_birth").count().where(f"count > {FEW_NAMES}")
-    texts = (
-        spread(names, *_PERSON)
-        .join(F.broadcast(crowded), "date_of_birth", "left")
-        .selectExpr("*", "IF(count IS NULL, '', name) AS text")
-    )
+def _fine_signatures(names: DataFrame) -> DataFrame:
+    """One row per name and signature. Unlike a piece, each of these depends on the whole name."""
+    texts = spread(names, *_PERSON).selectExpr("*", "name AS text")
     # The two ranges overlap, so that close names always lie in one of them together.
     short = texts.where(f"length(text) <= {LONG_NAME + MAX_EDITS}")
     long = texts.where(f"length(text) > {LONG_NAME}")
     return _deletion_forms(short).union(_class_forms(long))
 
 
-def _crowded_signatures(names: DataFrame) -> Lookup:
-    """The signatures that need several ``parts``. Only a date with that many names can have one."""
-    crowded_dates = names.groupBy("date_of_birth").count().where(f"count > {NAMES_PER_BLOCK}")
-    signed = _with_signatures(names.join(F.broadcast(crowded_dates), "date_of_birth", "left_semi"))
+def _crowded_signatures(signed: DataFrame) -> Lookup:
+    """The signatures that have too many names for one block, and into how many ``parts`` those divide."""
     parts = signed.groupBy("signature").agg(F.expr(f"ceil(count(*) / {NAMES_PER_BLOCK}) AS parts"))
     return Lookup(parts.where("parts > 1"), ["signature"])
 
 
-def _close_names(names: DataFrame) -> DataFrame:
-    """Pairs of different names on one date that are within ``MAX_EDITS``."""
-    signed = _crowded_signatures(names).join(_with_signatures(names), ["name"], "left")
-    # Each name goes to every pair of parts that includes its own, so each two parts meet in one task.
-    own, other = "pmod(xxhash64(name), coalesce(parts, 1))", "explode(sequence(0L, coalesce(parts, 1) - 1))"
-    signed = signed.selectExpr("*", f"{own} AS own", f"{other} AS other")
-    a, b = (
-        signed.selectExpr(
-            *(f"{name} AS {name}_{side}" for name in _NAME_COLUMNS), f"xxhash64(signature, {cell}) AS signature_{side}"
-        )
-        for side, cell in (("a", "own, other"), ("b", "other, own"))
-    )
+def _side(signed: DataFrame, side: str, signature: str = "signature") -> DataFrame:
+    columns = (f"{name} AS {name}_{side}" for name in _NAME_COLUMNS)
+    return signed.selectExpr(*columns, f"{signature} AS signature_{side}")
+
+
+def _compared(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The close names among those that share a signature, with the shorter or else the lower one as ``a``."""
     # Sorting by one number is far cheaper than by several columns, so the dates are compared after
     # the join. Spark's size estimate overlooks the explode, so the hint rules out a broadcast.
     return (
         a.join(b.hint("merge"), F.expr("signature_a = signature_b"))
-        .where("name_a < name_b AND datediff(date_of_birth_a, date_of_birth_b) = 0")
+        .where("length(name_a) < length(name_b) OR length(name_a) = length(name_b) AND name_a < name_b")
+        .where("datediff(date_of_birth_a, date_of_birth_b) = 0")
         .selectExpr(
             "date_of_birth_a AS date_of_birth",
             "name_a",
@@ -103,10 +116,42 @@ def _close_names(names: DataFrame) -> DataFrame:
             f"levenshtein(name_a, name_b, {MAX_EDITS}) AS edit_distance",
         )
         .where("edit_distance >= 0")
-        .distinct()
     )
 
 
+def _close_by_fine_signatures(names: DataFrame) -> DataFrame:
+    signed = _fine_signatures(names)
+    signed = _crowded_signatures(signed).join(signed, ["name"], "left")
+    # Each name goes to every pair of parts that includes its own, so each two parts meet in one task.
+    own, other = "pmod(xxhash64(name), coalesce(parts, 1))", "explode(sequence(0L, coalesce(parts, 1) - 1))"
+    signed = signed.selectExpr("*", f"{own} AS own", f"{other} AS other")
+    return _compared(
+        _side(signed, "a", "xxhash64(signature, own, other)"), _side(signed, "b", "xxhash64(signature, other, own)")
+    )
+
+
+def _close_names(names: DataFrame) -> DataFrame:
+    """Pairs of different names on one date that are within ``MAX_EDITS``."""
+    tasks = tasks_for(names.sparkSession, names.count() * len(_PLACES))
+    # One row per day of the calendar at most, which bounds the broadcast.
+    crowded_dates = names.groupBy("date_of_birth").count().where(f"count > {NAMES_PER_BLOCK}")
+    crowded = _pieces(names.join(F.broadcast(crowded_dates), "date_of_birth", "left_semi"), _PLACES)
+    common = _crowded_signatures(crowded)
+
+    dealt = names.repartition(tasks, *_PERSON)
+    held, sought = _pieces(dealt, _OWN_PLACES), _pieces(dealt, _PLACES)
+    if not common.is_empty:
+        held, sought = (common.join(pieces, ["name"], "left_anti") for pieces in (held, sought))
+    pairs = _compared(
+        _side(held, "a").repartition(tasks, "signature_a"), _side(sought, "b").repartition(tasks, "signature_b")
+    )
+    if not common.is_empty:
+        # A name also looks for its own pieces, so both names of a pair with a common piece are among these.
+        alike = common.join(crowded, ["name"], "left_semi").select(*_NAME_COLUMNS).distinct()
+        pairs = pairs.union(_close_by_fine_signatures(materialize(alike)))
+    return pairs.distinct()
+
+
 def find_near_duplicates(enrollments: DataFrame) -> DataFrame:
     """The pairs and their edit distance, with each member described by its newest row."""
     described = enrollments.where(is_filled("member_id")).select(
