@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widthwise.concurrency import tasks_for
 from widthwise.functions.dates import months_from
 from widthwise.functions.text import is_filled
 from widthwise.members import ENROLLMENT_ORDER
@@ -17,8 +18,11 @@ from widthwise.sources.storage import materialize
 REPORTING_END = date(2024, 12, 31)
 
 # Periods of one member that start on one day are paired in blocks of about this many.
+# A member with no more than that in all is a single block.
 PERIODS_PER_BLOCK = 1000
 
+_PERIOD = "struct(enrollment_id AS id, first_day, last_day, plan)"
+
 
 def find_spans(periods: DataFrame) -> DataFrame:
     """Each member's unbroken spans of cover, and the uncovered days before each."""
@@ -28,14 +32,33 @@ def find_spans(periods: DataFrame) -> DataFrame:
     )
 
 
-def find_overlaps(periods: DataFrame) -> DataFrame:
-    """Pairs of periods that cover one member on a common day.
+def _pairs_by_member(periods: DataFrame, tasks: int) -> DataFrame:
+    """Periods ``a`` and ``b`` where ``b`` starts while ``a`` runs, for members with few periods.
 
-    Two periods overlap exactly if one starts while the other runs. A member's periods are put in
-    numbered blocks by starting day, a crowded day in several, so those that start while a period
-    runs are a range of blocks. The work follows the number of overlaps, not a member's periods.
+    One sorted pass drops the periods that overlap no other, so that only the rest are joined.
+    """
+    in_order = "PARTITION BY member_id ORDER BY first_day"
+    reach = f"max(last_day) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    overlapping = materialize(
+        periods.repartition(tasks, "member_id")
+        .selectExpr("*", f"first_day <= {reach} OR lead(first_day) OVER ({in_order}) <= last_day AS overlapping")
+        .where("overlapping")
+        .drop("overlapping")
+        .distinct()
+    ).repartition(tasks, "member_id")
+    a, b = (overlapping.selectExpr("member_id", f"{_PERIOD} AS {side}") for side in "ab")
+    # The hint rules out a broadcast, which Spark would choose by the compressed size.
+    return a.join(b.hint("merge"), "member_id").where("b.first_day BETWEEN a.first_day AND a.last_day")
+
+
+def _pairs_by_block(periods: DataFrame) -> DataFrame:
+    """Periods ``a`` and ``b`` where ``b`` starts while ``a`` runs, for members with any number of periods.
+
+    A member's periods are put in numbered blocks by starting day, a crowded day in several, so those
+    that start while a period runs are a range of blocks. The work follows the number of overlaps, not
+    a member's periods.
     """
-    distinct = periods.select("enrollment_id", "member_id", "first_day", "last_day", "plan").distinct()
+    distinct = periods.distinct()
     both_ends = "array((first_day AS day, 1 AS starts), (last_day AS day, 0 AS starts))"
     edges = distinct.selectExpr("member_id", f"inline({both_ends})")
     # One row per day on which a period starts or ends, so the calendar bounds these windows.
@@ -54,25 +77,38 @@ def find_overlaps(periods: DataFrame) -> DataFrame:
         "member_id",
         "enrollment_id",
         "last_day AS day",
-        "struct(enrollment_id AS id, first_day, last_day, plan) AS period",
+        f"{_PERIOD} AS period",
         "last_block - blocks + 1 AS first_block",
         "last_block - pmod(xxhash64(enrollment_id), blocks) AS own_block",
     )
     placed = materialize(days.join(placed, ["enrollment_id"]))
     running = placed.selectExpr("member_id", "period AS a", "explode(sequence(first_block, last_block)) AS block")
-    starting = placed.selectExpr("member_id", "period AS b", "period.first_day AS day", "own_block AS block")
-    return (
-        running.join(starting, ["member_id", "block"])
-        .where("a.first_day < b.first_day OR a.id < b.id")
-        .selectExpr(
-            "least(a.id, b.id) AS enrollment_id_a",
-            "greatest(a.id, b.id) AS enrollment_id_b",
-            "member_id",
-            "day AS overlap_start",
-            "least(a.last_day, b.last_day) AS overlap_end",
-            "datediff(least(a.last_day, b.last_day), day) + 1 AS overlap_days",
-            "a.plan <=> b.plan AS same_plan",
-        )
+    starting = placed.selectExpr("member_id", "period AS b", "own_block AS block")
+    return running.join(starting, ["member_id", "block"]).drop("block")
+
+
+def find_overlaps(periods: DataFrame) -> DataFrame:
+    """Pairs of periods that cover one member on a common day.
+
+    Two periods overlap exactly if one starts while the other runs. Each member's periods are compared
+    in one task, unless they are so many that they must be shared out.
+    """
+    periods = periods.select("enrollment_id", "member_id", "first_day", "last_day", "plan")
+    tasks = tasks_for(periods.sparkSession, periods.count())
+    crowded = Lookup(periods.groupBy("member_id").count().where(f"count > {PERIODS_PER_BLOCK}"), ["member_id"])
+    if crowded.is_empty:
+        pairs = _pairs_by_member(periods, tasks)
+    else:
+        few, many = (crowded.join(periods, ["enrollment_id"], how) for how in ("left_anti", "left_semi"))
+        pairs = _pairs_by_member(few, tasks).unionByName(_pairs_by_block(materialize(many)))
+    return pairs.where("a.first_day < b.first_day OR a.id < b.id").selectExpr(
+        "least(a.id, b.id) AS enrollment_id_a",
+        "greatest(a.id, b.id) AS enrollment_id_b",
+        "member_id",
+        "b.first_day AS overlap_start",
+        "least(a.last_day, b.last_day) AS overlap_end",
+        "datediff(least(a.last_day, b.last_day), b.first_day) + 1 AS overlap_days",
+        "a.plan <=> b.plan AS same_plan",
     )
 
 
