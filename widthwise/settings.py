@@ -1,6 +1,9 @@
 """Size limits, each of which a Spark setting of the given name overrides."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.widthwise.broadcastBytes"
 FILTER_BYTES = "spark.widthwise.filterBytes"
@@ -27,3 +30,16 @@ DEFAULTS = {
 
 def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(DEFAULTS[name])))
+
+
+def under_settings(frame: DataFrame, changes: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own with these changes, which jobs running beside it do not see."""
+    spark, view = frame.sparkSession, f"widthwise_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **changes}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    frame.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
